@@ -12,12 +12,6 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field texts that mean "no value", quoted or not.
-NA_WORDS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
-
 # All repetitions are possessive, so Java neither backtracks nor recurses, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _SETTLED_QUOTES = rf'(?<![^,\r\n]){_QUOTED}|(?<=[^,\r\n])"'
@@ -62,20 +56,10 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(record, ","))
 
 
-def has_value(field: Column) -> Column:
-    """Whether a field is there and is not an NA word."""
-    return F.coalesce(~field.isin(*NA_WORDS), F.lit(False))
-
-
 def count_lines(text: Column) -> Column:
     """Physical lines, ended by LF, CRLF or CR. A rest without a line end is a line too."""
-
-    def occurrences(mark: str) -> Column:
-        removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
-        return (removed / len(mark)).cast("bigint")
-
     open_rest = (text != "") & ~text.endswith("\n") & ~text.endswith("\r")
-    return occurrences("\n") + occurrences("\r") - occurrences("\r\n") + open_rest.cast("int")
+    return F.regexp_count(text, F.lit(r"[\r\n](?<!\r\n)")) + open_rest.cast("bigint")
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -85,4 +69,4 @@ def ends_inside_quotes(text: Column) -> Column:
 
 def first_record_length(text: Column) -> Column:
     """Characters up to and including the first line end outside quotes, or 0 if there is none."""
-    return F.length(F.regexp_extract(text, rf'^(?:[^"\r\n]++|{_SETTLED_QUOTES})*+[\r\n]', 0))
+    return F.length(F.regexp_extract(text, rf'^(?:[^"\r\n]++|{_SETTLED_QUOTES})*+(?:\r\n?|\n)', 0))

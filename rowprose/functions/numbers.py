@@ -12,19 +12,10 @@ from pyspark.sql import functions as F
 # The number that stands for "no answer" once a table has been filled.
 NO_ANSWER = -1
 
-INTEGER_PATTERN = r"^ *+[+-]?[0-9]++ *+\z"
-DECIMAL_PATTERN = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-
 # From this magnitude on, the shortest decimal form of a double no longer fixes its hundredths.
 _COARSE_DOUBLES = 2.0**45
 
 
-def parse_number(text: Column) -> Column:
-    """A finite ASCII decimal as a double. Anything else, such as `inf`, `36,5` or `1d`, gives null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < math.inf), number)
-
-
 def parse_digits(digits: Column) -> Column:
     """A run of decimal digits of any script as a bigint, or null if it does not fit."""
     return F.translate(digits, *_foreign_digits()).try_cast("bigint")

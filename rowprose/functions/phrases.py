@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowprose.functions.numbers import NO_ANSWER, is_answered, two_decimals, whole_text
-from rowprose.functions.text import is_word, quoted
+from rowprose.functions.literals import quoted
+from rowprose.functions.text import is_word
 
 LIST_PLACEHOLDER = "{list}"
 

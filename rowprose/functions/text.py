@@ -8,6 +8,8 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowprose.functions.literals import quoted
+
 # Unicode White_Space plus the separators U+001C to U+001F. Spark's own trim knows only the blank.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 WHITE_SPACE_CLASS = "[" + "".join(f"\\x{{{ord(char):x}}}" for char in WHITE_SPACE) + "]"
@@ -15,16 +17,17 @@ WHITE_SPACE_CLASS = "[" + "".join(f"\\x{{{ord(char):x}}}" for char in WHITE_SPAC
 _CASED = r"[\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}]"
 
 
-def quoted(name: str) -> str:
-    """A column name as an identifier that is safe in SQL text and in `F.col`, whatever it contains."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_long(column: str) -> Column:
+    """`strip` for a column of long texts. Trimming the end walks the whole text, so the last byte is tested first."""
+    ends_visibly = F.expr(f"substring(binary({column}), -1) BETWEEN X'21' AND X'7E'")
+    return F.ltrim(F.when(ends_visibly, F.col(column)).otherwise(strip(column)), F.lit(WHITE_SPACE))
+
+
 def has_text(text: Column | str) -> Column:
     """Whether anything but white space is there. False for null."""
     return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))

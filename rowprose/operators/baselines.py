@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.functions.text import is_word, quoted
+from rowprose.functions.literals import quoted
+from rowprose.functions.text import is_word
 from rowprose.operators.sample import as_fraction, draw_key
 
 HELD_OUT_SHARE = 0.1
@@ -56,7 +57,7 @@ class Baseline:
     @classmethod
     def fit(cls, examples: DataFrame) -> Baseline:
         """Learn from the examples that are not held out, or from all if that would leave none."""
-        stages = [LinearRegression(labelCol="known", solver="normal", regParam=_RIDGE)]
+        stages = [GeneralizedLinearRegression(labelCol="known", regParam=_RIDGE)]
         if "words" in examples.columns:
             counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
             stages.insert(0, counter)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowprose.functions import privacy
 from rowprose.functions.numbers import NO_ANSWER
-from rowprose.functions.text import quoted
+from rowprose.functions.literals import quoted
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.functions.text import quoted
+from rowprose.functions.literals import constant_array, constant_map, quoted
 from rowprose.operators.joins import lookup
 from rowprose.workspace import store
 
@@ -72,7 +71,7 @@ def code_shares(
     sizes = table.groupBy(stratum).agg(F.count("*").alias("size"))
     n_rows = F.coalesce("count", F.lit(0))
     return (
-        codebook.withColumn(stratum, F.explode(F.lit(list(strata))))
+        codebook.withColumn(stratum, F.explode(constant_array(strata, "int")))
         .join(counts, ["survey_column", "code", stratum], "left")
         .join(sizes, stratum, "left")
         .select("survey_column", "code", stratum, "label_text", n_rows.alias("n_rows"), "size")
@@ -86,9 +85,7 @@ def _code(column: str) -> Column:
 
 
 def _inline_label(codebook: Mapping[str, Mapping[int, str]], decoding: Decoding) -> Column:
-    """The label from a constant map. It is handed over as one JSON text, which Spark folds into a literal."""
-    entries = [{"code": code, "label": label} for code, label in codebook.get(decoding.column, {}).items()]
-    labels = F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), "array<struct<code: int, label: string>>"))
+    labels = constant_map(codebook.get(decoding.column, {}), "int", "string")
     return F.coalesce(F.try_element_at(labels, _code(decoding.column)), F.lit(decoding.fallback))
 
 

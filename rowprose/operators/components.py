@@ -1,57 +1,71 @@
 """Connected components by repeated contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every node
-merges into the neighbour of lowest priority, and the smaller graph that results is treated in the same way. With
+merges into a nearby node of low priority, and the smaller graph that results is treated in the same way. With
 random priorities the graph shrinks by a constant factor per step, so even a long chain takes logarithmically many.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.operators.joins import lookup
-from rowprose.workspace import Stored, store
+from rowprose.operators.joins import fits_broadcast, lookup
+from rowprose.workspace import Sized, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node of the undirected edges `(a, b)`, apart from nodes with only self-loops.
 
-    A component is named after one of its nodes. Each step is written to scratch space, so a lost executor costs one
-    step at most, and components that are done take no part in later steps.
+    A component is named after one of its nodes. Each step's graph is written to scratch space, so a lost executor
+    costs one step at most, and components that are done take no part in later steps.
     """
     graph = _simplified(edges)
-    merges: list[Stored] = []
+    merges: list[Sized] = []
     while graph.n_rows or not merges:
-        leaders = _leaders(graph.frame, step=len(merges))
+        leaders = _leaders(graph, step=len(merges))
         merges.append(leaders)
-        graph = _simplified(_follow(_follow(graph.frame, "a", leaders, ["b"]), "b", leaders, ["a", "_old_a"]))
+        half_merged = _follow(graph.frame, "a", leaders, salt_by="b")
+        graph = _simplified(_follow(half_merged, "b", leaders, salt_by="_former_a"))
     components = merges.pop()
     for earlier in reversed(merges):
-        components = store(_follow(earlier.frame, "leader", components, ["node"]).select("node", "leader"), "merged")
+        components = _chained(earlier, components)
     return components.frame.withColumnRenamed("leader", "component")
 
 
-def _simplified(edges: DataFrame) -> Stored:
-    pairs = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return store(pairs.distinct(), "edges")
+def _simplified(edges: DataFrame) -> Sized:
+    return store(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
 
-def _leaders(graph: DataFrame, step: int) -> Stored:
-    """Each node's `leader` among itself and its neighbours.
+def _leaders(graph: Sized, step: int) -> Sized:
+    """Each `node` with its `leader`: the choice of its own choice, where a node chooses among itself and its neighbours.
 
     Every other step goes by plain id, which folds a star around its smallest id at once. Hashing one integer is
     one-to-one, so priorities never tie.
     """
-    ends = graph.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("ends"))
-    candidates = ends.select("node", F.explode("ends").alias("candidate"))
+    candidates = graph.frame.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
     priority = F.xxhash64(F.lit(step), "candidate") if step & 1 else F.col("candidate")
-    return store(candidates.groupBy("node").agg(F.min_by("candidate", priority).alias("leader")), "leaders")
+    choices = candidates.groupBy("node").agg(F.min_by("candidate", priority).alias("leader"))
+    chosen = _for_lookup(Sized(choices, 2 * graph.n_rows, 2 * graph.n_bytes))
+    return _chained(chosen, chosen)
+
+
+def _chained(first: Sized, then: Sized) -> Sized:
+    """The leaders that result from following `first` and after that `then`."""
+    leaders = _follow(first.frame, "leader", then, salt_by="node").select("node", "leader")
+    return _for_lookup(replace(first, frame=leaders))
+
+
+def _for_lookup(table: Sized) -> Sized:
+    """A table whose bound already allows a broadcast is cheap to compute again. Any other is stored and measured."""
+    return table if fits_broadcast(table) else store(table.frame, "leaders")
 
 
-def _follow(rows: DataFrame, column: str, leaders: Stored, salt_by: list[str]) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, if they have one. The former value stays as `_old_<column>`."""
-    old = f"_old_{column}"
-    renamed = Stored(leaders.frame.toDF(old, "_leader"), leaders.n_rows, leaders.n_bytes)
-    joined = lookup(rows.withColumnRenamed(column, old), renamed, [old], salt_by)
-    return joined.withColumn(column, F.coalesce("_leader", old)).drop("_leader")
+def _follow(rows: DataFrame, column: str, leaders: Sized, salt_by: str) -> DataFrame:
+    """Replace the nodes in `column` by their leaders, if they have one. The old value stays as `_former_<column>`."""
+    former = f"_former_{column}"
+    renamed = replace(leaders, frame=leaders.frame.toDF(former, "_leader"))
+    joined = lookup(rows.withColumnRenamed(column, former), renamed, [former], [salt_by])
+    return joined.withColumn(column, F.coalesce("_leader", former)).drop("_leader")

@@ -2,62 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.functions.csv_text import has_value, split_fields
-from rowprose.functions.numbers import INTEGER_PATTERN, parse_number
-from rowprose.functions.text import quoted
+from rowprose.functions.csv_fields import has_value, is_integer, number, typed
+from rowprose.functions.csv_text import split_fields
+from rowprose.functions.literals import constant_array, quoted
 from rowprose.operators.layout import with_costly_columns
-from rowprose.profiles.profile import NUMERIC_TYPES
+from rowprose.session import prefer_short_methods
 
 RECORD_KEY = ("file_id", "record_no")
 
 
 def typed_records(
-    blocks: DataFrame, columns: Mapping[str, str], strict: Sequence[str] = (), absent_text: str | None = None
+    blocks: DataFrame, columns: Mapping[str, str], strict: Sequence[str] = (), blank_if_absent: bool = False
 ) -> DataFrame:
     """One row per record: `file_id`, `record_no` and the declared columns, matched by exact header name.
 
-    NA words, fields beyond the end of a record and unreadable values give null; integer columns are truncated. A text
-    column that the file's header lacks gives `absent_text`. Records that `rejected_records` lists for the `strict`
-    columns are left out.
+    NA words, fields beyond the end of a record and unreadable values give null. So does a column that the file's
+    header lacks, unless it is text and `blank_if_absent` is set. The records that `rejected_records` lists for the
+    `strict` columns are left out.
     """
-    numeric = [name for name, kind in columns.items() if kind in NUMERIC_TYPES]
-    textual = [name for name in columns if name not in numeric]
-    records = _records(blocks, number_places=numeric, text_places=textual, strict_places=strict)
-    if strict:
-        records = records.where(~F.exists("strict_places", _is_unreadable))
-
-    def text(place: Column) -> Column:
-        return F.when(has_value(_field(place)), _field(place)).when(place < 0, F.lit(absent_text))
-
-    values = records.select(
-        *RECORD_KEY,
-        F.transform("number_places", lambda place: parse_number(_field(place))).alias("numbers"),
-        F.transform("text_places", text).alias("texts"),
-    )
-    sources = {name: f"numbers[{index}]" for index, name in enumerate(numeric)}
-    sources |= {name: f"texts[{index}]" for index, name in enumerate(textual)}
-    casts = (f"try_cast({sources[name]} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-    return values.selectExpr(*RECORD_KEY, *casts)
+    prefer_short_methods(blocks.sparkSession)
+    fields = _named_fields(blocks, columns).where(f"NOT ({_any_unreadable(strict)})")
+    values = []
+    for index, (name, kind) in enumerate(columns.items()):
+        value = typed(quoted(name), kind)
+        if blank_if_absent and kind == "string":
+            value = f"if(_places[{index}] < 0, '', {value})"
+        values.append(f"{value} AS {quoted(name)}")
+    return fields.selectExpr(*RECORD_KEY, *values)
 
 
 def rejected_records(blocks: DataFrame, strict: Sequence[str]) -> DataFrame:
     """The records with a `strict` field that has a value but is no number.
 
     `bad_columns` names those fields, joined by commas, and the map `bad_values` holds their text. The rest of the
-    record is left in its file, so that a quarantine holds no personal data.
+    record stays in its file, so that a quarantine is not a second copy of names and card numbers.
     """
-    texts = F.transform("strict_places", lambda place: F.when(_is_unreadable(place), _field(place)))
-    bad_values = F.map_filter(F.map_from_arrays(_names(strict), texts), lambda _, text: text.isNotNull())
+    texts = F.array(*(F.expr(f"if({_any_unreadable([name])}, {quoted(name)}, NULL)") for name in strict))
+    bad_values = F.map_filter(F.map_from_arrays(constant_array(strict), texts), lambda _, text: text.isNotNull())
     return (
-        _records(blocks, strict_places=strict)
-        .where(F.exists("strict_places", _is_unreadable))
-        .select(*RECORD_KEY, bad_values.alias("bad_values"))
-        .select(*RECORD_KEY, F.array_join(F.map_keys("bad_values"), ",").alias("bad_columns"), "bad_values")
+        _named_fields(blocks, strict)
+        .where(_any_unreadable(strict))
+        .select(*RECORD_KEY, bad_values.cast("map<string, string>").alias("bad_values"))
+        .selectExpr(*RECORD_KEY, "array_join(map_keys(bad_values), ',') AS bad_columns", "bad_values")
     )
 
 
@@ -68,10 +59,10 @@ def line_counts(blocks: DataFrame) -> DataFrame:
 
 def missing_fields(blocks: DataFrame) -> DataFrame:
     """Per header name with any: `n_missing` fields without a value, and the `n_files` that have one."""
-    missing = F.filter("header", lambda _, place: ~has_value(_field(place)))
+    missing = f"filter(header, (name, place) -> NOT {has_value('get(fields, place)')})"
     return (
-        _records(blocks)
-        .select("file_id", F.explode(missing).alias("column_name"))
+        _records(blocks, "header")
+        .selectExpr("file_id", f"explode({missing}) AS column_name")
         .groupBy("column_name", "file_id")
         .count()
         .groupBy("column_name")
@@ -79,60 +70,46 @@ def missing_fields(blocks: DataFrame) -> DataFrame:
     )
 
 
-def schema_report(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+def schema_report(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
     """Per file and column name: `status` against the declared columns, `position`, and the type its values imply."""
-    field = F.col("field")
+    narrowest = f"CASE WHEN {is_integer('field')} THEN 1 WHEN {number('field')} IS NOT NULL THEN 2 ELSE 3 END"
     kinds = (
         _records(blocks)
-        .select("file_id", F.posexplode("fields").alias("place", "field"))
-        .where(has_value(field))
+        .selectExpr("file_id", "posexplode(fields) AS (place, field)")
+        .where(has_value("field"))
         .groupBy("file_id", "place")
-        .agg(
-            F.every(field.rlike(INTEGER_PATTERN)).alias("integers"),
-            F.every(parse_number(field).isNotNull()).alias("numbers"),
-        )
+        .agg(F.expr(f"max({narrowest}) AS kind"))
     )
-    declared = _names(columns)
+    declared = constant_array(columns)
     header_then_absent = F.posexplode(F.concat("header", F.array_except(declared, "header")))
     names = blocks.where("starts_file").select(
         "file_id", F.size("header").alias("width"), header_then_absent.alias("place", "column_name")
     )
-    in_header = F.col("place") < F.col("width")
-    status = F.when(~in_header, "absent").when(F.array_contains(declared, F.col("column_name")), "present")
-    kind = F.when(F.col("integers"), "integer").when(F.col("numbers"), "decimal").when(~F.col("numbers"), "text")
-    return names.join(kinds, ["file_id", "place"], "left").select(
+    names = names.withColumn("is_declared", F.array_contains(declared, F.col("column_name")))
+    return names.join(kinds, ["file_id", "place"], "left").selectExpr(
         "file_id",
         "column_name",
-        status.otherwise("extra").alias("status"),
-        F.when(in_header, F.col("place") + 1).alias("position"),
-        F.when(in_header, kind.otherwise("empty")).alias("inferred_type"),
+        "CASE WHEN place >= width THEN 'absent' WHEN is_declared THEN 'present' ELSE 'extra' END AS status",
+        "if(place < width, place + 1, NULL) AS position",
+        "if(place < width, array('empty', 'integer', 'decimal', 'text')[coalesce(kind, 0)], NULL) AS inferred_type",
     )
 
 
-def _records(blocks: DataFrame, **wanted: Sequence[str]) -> DataFrame:
-    """One row per record with its `header` and `fields`.
-
-    Each keyword adds an array with the places of those columns in the header, from 0, or -1 where one is absent.
-    Places are looked up once per block.
-    """
-    places = {
-        name: F.transform(_names(columns), lambda column: (F.array_position("header", column) - 1).cast("int"))
-        for name, columns in wanted.items()
-    }
-    records = blocks.withColumns(places).select(
-        "file_id", "header", "records_before", *places, F.posexplode("records").alias("index", "record")
+def _records(blocks: DataFrame, *carried: str) -> DataFrame:
+    """One row per record with its key, the array of its `fields`, and the `carried` columns of its block."""
+    records = blocks.selectExpr("*", "posexplode(records) AS (index, record)").selectExpr(
+        "file_id", "records_before + index + 1 AS record_no", "record", *carried
     )
-    numbered = records.withColumn("record_no", F.expr("records_before + index + 1"))
-    return with_costly_columns(numbered, fields=split_fields(F.col("record")))
-
-
-def _field(place: Column) -> Column:
-    return F.get("fields", place)
+    return with_costly_columns(records, fields=split_fields(F.col("record")))
 
 
-def _is_unreadable(place: Column) -> Column:
-    return has_value(_field(place)) & parse_number(_field(place)).isNull()
+def _named_fields(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The raw text of some columns per record. Their `_places` in the header, or -1, are looked up once per block."""
+    places = F.transform(constant_array(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    texts = (f"get(fields, _places[{index}]) AS {quoted(name)}" for index, name in enumerate(columns))
+    return _records(blocks.withColumn("_places", places), "_places").selectExpr(*RECORD_KEY, "_places", *texts)
 
 
-def _names(columns: Sequence[str]) -> Column:
-    return F.lit(list(columns)).cast("array<string>")
+def _any_unreadable(columns: Sequence[str]) -> str:
+    tests = (f"{has_value(quoted(name))} AND {number(quoted(name))} IS NULL" for name in columns)
+    return " OR ".join(tests) or "false"

@@ -14,7 +14,7 @@ from rowprose.functions.leaks import LONG_NUMBER, REGION_CODE
 from rowprose.operators.clean import ColumnPolicy
 from rowprose.operators.components import connected_components
 from rowprose.operators.joins import lookup
-from rowprose.workspace import Stored, store
+from rowprose.workspace import Sized, materialize, store
 
 _ANY_LONG_NUMBER = replace(LONG_NUMBER, exempt_prefixes=())
 _NOT_ALL_ZEROS = "[^0]"
@@ -80,13 +80,13 @@ def exposed_rows(parsed: DataFrame, register: DataFrame, key: str, kinds: Mappin
     return lookup(identifiers(register, kinds, [key]), leaked, ["number"], [key], "inner").drop("number")
 
 
-def identifier_index(register: DataFrame, kinds: Mapping[str, str]) -> Stored:
+def identifier_index(register: DataFrame, kinds: Mapping[str, str]) -> Sized:
     """One row per different `number` of the register, with a flag for each kind of identifier that it is."""
     flags = (F.bool_or(F.col("kind") == kind).alias(kind) for kind in kinds)
     return store(identifiers(register, kinds).groupBy("number").agg(*flags), "identifiers")
 
 
-def registered_numbers(numbers: DataFrame, index: Stored, keep: Sequence[str]) -> DataFrame:
+def registered_numbers(numbers: DataFrame, index: Sized, keep: Sequence[str]) -> DataFrame:
     """Per record with any of its `numbers_in_records` in an `identifier_index`: how many of each kind, as `n_<kind>s`."""
     counts = (F.count_if(kind).cast("int").alias(f"n_{kind}s") for kind in index.frame.columns if kind != "number")
     return lookup(numbers, index, ["number"], keep, "inner").groupBy(*keep).agg(*counts)
@@ -125,7 +125,7 @@ def link_rows(table: DataFrame, key: str, patterns: Mapping[str, str]) -> DataFr
     shared = store(holders.where(F.col("n_rows") > 1).drop("n_rows"), "shared-numbers")
     edges = lookup(numbers, shared, ["kind", "number"], [key], "inner").select("a", F.col(key).alias("b"))
 
-    members = connected_components(edges).withColumnRenamed("node", key)
+    members = materialize(connected_components(edges).withColumnRenamed("node", key), "members")
     groups = members.groupBy("component").agg(F.min(key).alias("group_id"), F.count("*").alias("group_size"))
     grouped = lookup(members, store(groups, "groups"), ["component"], [key])
     return (

@@ -7,19 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.workspace import Stored
+from rowprose.workspace import Sized
 
 BROADCAST_SETTING = "spark.rowprose.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 _SALTS = 1024
 
 
-def fits_broadcast(table: Stored) -> bool:
+def fits_broadcast(table: Sized) -> bool:
     """Whether a table's measured size allows sending it to every executor."""
     return table.n_bytes <= int(table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def lookup(facts: DataFrame, table: Stored, on: Sequence[str], salt_by: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(facts: DataFrame, table: Sized, on: Sequence[str], salt_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a table that has one row per key; `how` is `left` or `inner`.
 
     A small table is broadcast. Otherwise the facts of each key are split by a hash of the `salt_by` columns, which

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.functions.text import quoted
+from rowprose.functions.literals import constant_array, quoted
 
 # The fixed texts of the report, and the layout of one column's line.
 REPORT_TITLE = "=== LAPORAN MISSING VALUES (PER KOLOM) ==="
@@ -15,48 +15,53 @@ NOTHING_MISSING = "Tidak ada missing values yang ditemukan."
 COLUMN_LINE = "  %-45s: %8d baris"
 
 
-def flag_missing(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns, and in place of each of `columns` whether its value is missing."""
-    floating = {name for name, kind in table.dtypes if kind in ("float", "double")}
-    tests = (
-        f"{quoted(name)} IS NULL{f' OR isnan({quoted(name)})' if name in floating else ''} AS {quoted(name)}"
-        for name in columns
-    )
-    return table.selectExpr(*map(quoted, keep), *tests)
-
+def missing_counts(table: DataFrame, columns: Collection[str]) -> Column:
+    """Aggregate `counts`: an array with the number of missing values in each of the columns."""
+    counts = ", ".join(f"count_if({test})" for test in _tests(table, columns).values())
+    return F.expr(f"CAST(array({counts}) AS array<bigint>) AS counts")
 
-def count_flags(flags: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group of `flag_missing` rows: `n_rows`, and `counts`, an array of the missing values per column."""
-    counts = ", ".join(f"count_if({quoted(name)})" for name in columns)
-    return flags.groupBy(*by).agg(F.count("*").alias("n_rows"), F.expr(f"array({counts})").alias("counts"))
 
+def counts_by_column(counted: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Replace `counts` by one row of `column_name` and `n_missing` per column that has a missing value."""
+    per_column = F.explode(F.map_from_arrays(constant_array(columns), "counts")).alias("column_name", "n_missing")
+    return counted.select(*(per_column if name == "counts" else name for name in counted.columns)).where("n_missing > 0")
 
-def counts_by_column(counted: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The result of `count_flags` as one row per group and column with a missing value."""
-    per_column = F.explode(F.map_from_arrays(F.lit(list(columns)), "counts")).alias("column_name", "n_missing")
-    return counted.select(*by, per_column, "n_rows").where(F.col("n_missing") > 0)
 
-
-def missing_profile(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def missing_profile(table: DataFrame, columns: Collection[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column with any missing value: `column_name`, `n_missing` and the group's `n_rows`.
 
     All columns are counted in one aggregation, so only one row per group and task is shuffled.
     """
-    return counts_by_column(count_flags(flag_missing(table, columns, by), columns, by), columns, by)
+    counted = table.groupBy(*by).agg(missing_counts(table, columns), F.count("*").alias("n_rows"))
+    return counts_by_column(counted, columns)
+
 
+def presence_only(table: DataFrame, columns: Collection[str], keep: Sequence[str]) -> DataFrame:
+    """A narrow table with the same gaps: the `keep` columns, and true or null in place of each of `columns`."""
+    marks = (f"if({test}, NULL, true) AS {quoted(name)}" for name, test in _tests(table, columns).items())
+    return table.selectExpr(*map(quoted, keep), *marks)
 
-def report_lines(profile: DataFrame, column_order: Sequence[str]) -> DataFrame:
-    """The text report of a profile with one row per column, as `line_no` and `report_line`.
+
+def report_lines(profile: DataFrame, column_order: Collection[str]) -> DataFrame:
+    """The text report of a profile with one row per column, as `line_no` and `report_line`, in order.
 
     The largest count comes first. Ties follow `column_order`, and other columns come after those by name.
     """
-    place = F.nullif(F.array_position(F.lit(list(column_order)), F.col("column_name")), F.lit(0))
+    place = F.nullif(F.array_position(constant_array(column_order), F.col("column_name")), F.lit(0))
     entry = F.struct(
-        -F.col("n_missing"),
+        F.negative("n_missing"),
         F.coalesce(place, F.lit(len(column_order) + 1)),
         F.format_string(COLUMN_LINE, "column_name", "n_missing").alias("line"),
     )
     body = profile.agg(F.sort_array(F.collect_list(entry)).line.alias("lines"))
-    lines = F.when(F.size("lines") > 0, F.col("lines")).otherwise(F.lit([NOTHING_MISSING]))
-    report = body.select(F.posexplode(F.concat(F.lit([REPORT_TITLE, ""]), lines)).alias("index", "report_line"))
-    return report.select((F.col("index") + 1).alias("line_no"), "report_line")
+    lines = F.when(F.size("lines") > 0, F.col("lines")).otherwise(constant_array([NOTHING_MISSING]))
+    report = body.select(F.posexplode(F.concat(constant_array([REPORT_TITLE, ""]), lines)))
+    return report.selectExpr("pos + 1 AS line_no", "col AS report_line")
+
+
+def _tests(table: DataFrame, columns: Collection[str]) -> dict[str, str]:
+    """Per column, the SQL that tells whether its value is missing."""
+    floating = {name for name, kind in table.dtypes if kind in ("float", "double")}
+    return {
+        name: f"{quoted(name)} IS NULL" + (f" OR isnan({quoted(name)})" if name in floating else "") for name in columns
+    }

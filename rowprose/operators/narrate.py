@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.functions.chat import pack_messages
-from rowprose.functions.numbers import parse_number
-from rowprose.functions.text import WHITE_SPACE, quoted, strip
+from rowprose.functions.csv_fields import typed
+from rowprose.functions.literals import quoted
+from rowprose.functions.text import WHITE_SPACE, strip_long
 from rowprose.operators.clean import clean_table
 from rowprose.operators.codes import Decoding, decode_codes
-from rowprose.profiles.profile import NUMERIC_TYPES, Profile
+from rowprose.profiles import Profile
 from rowprose.profiles.slots import Code
+from rowprose.session import prefer_short_methods
 
 TEXT_COLUMNS = ("user_content", "assistant_content")
 CONTENT_COLUMNS = ("system_content", *TEXT_COLUMNS)
@@ -26,6 +28,7 @@ def narrate(table: DataFrame, profile: Profile, outputs: Sequence[str] = TEXT_CO
     A declared column that the table lacks, or that the policy drops, reads as null. Columns that the profile does
     not declare pass through unfilled.
     """
+    prefer_short_methods(table.sparkSession)
     cleaned = clean_table(_with_declared_types(table, profile), profile.policy, list(profile.columns))
     kept = cleaned.columns
     absent = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in profile.columns.items() if name not in kept]
@@ -40,7 +43,7 @@ def chat_records(table: DataFrame, profile: Profile, keys: Sequence[str] = ()) -
     system_prompt = profile.system_prompt.strip(WHITE_SPACE)
     if not system_prompt:
         raise ValueError("a chat build needs a system prompt")
-    texts = (strip(name).alias(name) for name in TEXT_COLUMNS)
+    texts = (strip_long(name).alias(name) for name in TEXT_COLUMNS)
     return narrate(table, profile).select(*keys, F.lit(system_prompt).alias("system_content"), *texts)
 
 
@@ -55,9 +58,8 @@ def _with_declared_types(table: DataFrame, profile: Profile) -> DataFrame:
     for name, stored in table.dtypes:
         declared = profile.columns.get(name, stored)
         if declared != stored:
-            value = F.col(quoted(name))
-            is_number_text = stored == "string" and declared in NUMERIC_TYPES
-            casts[name] = (parse_number(value) if is_number_text else value).try_cast(declared)
+            column = quoted(name)
+            casts[name] = F.expr(typed(column, declared)) if stored == "string" else F.col(column).try_cast(declared)
     return table.withColumns(casts) if casts else table
 
 
@@ -77,7 +79,7 @@ def _add_slots(rows: DataFrame, profile: Profile, names: Sequence[str], input_co
         if isinstance(slot, Code):
             decodings[name] = Decoding(slot.column, slot.fallback)
         else:
-            computed.update(zip(slot.outputs(name), slot.expressions(profile), strict=True))
+            computed.update(profile.slot_expressions(name))
     if hidden := [name for name in input_columns if name in decodings or name in computed]:
         raise ValueError(f"input columns have the names of slots: {hidden}")
     if decodings:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowprose.functions.literals import quoted
 from rowprose.operators.layout import shuffle_width
 
 _LANES = 1024
@@ -73,7 +74,7 @@ def _rank(
     if limit is not None:
         offsets = offsets.where(F.col("_before") < limit)
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ranked = ranged.join(offsets, keys).withColumn(name, rank).drop("_before", *levels)
+    ranked = ranged.join(offsets, keys).select(*map(quoted, frame.columns), rank.alias(name))
     return ranked if limit is None else ranked.where(F.col(name) <= limit)
 
 

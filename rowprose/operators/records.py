@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from rowprose.functions import chat
 from rowprose.functions.chat import DECILES, LabelScheme
-from rowprose.functions.text import has_text, strip
+from rowprose.functions.text import has_text, strip_long
 from rowprose.operators.layout import with_costly_columns
+from rowprose.session import set_default
 
 PREVIEW_LENGTH = 400
 
 
 def records_of(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, with the stripped line as `record`."""
-    return lines.where(has_text("raw_line")).withColumn("record", strip("raw_line")).drop("raw_line")
+    return lines.where(has_text("raw_line")).withColumn("record", strip_long("raw_line")).drop("raw_line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -29,12 +30,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     `is_json` means exactly one strict JSON value. Spark's parser stops after the first value and ignores what
     follows, so the record is parsed as the first item of a list whose second item is the record's own hash. Text
     after the value then breaks the list or displaces the hash, and a record cannot contain its own hash to fake it.
+    Of a key that is repeated within one object, the last value counts.
     """
+    set_default(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", True)
     seal = F.xxhash64("record")
     sealed = F.try_parse_json(F.concat(F.lit("["), "record", F.lit(","), seal.cast("string"), F.lit("]")))
     is_json = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
     parsed = (
-        lines.withColumn("record", F.nullif(strip("raw_line"), F.lit("")))
+        lines.withColumn("record", F.nullif(strip_long("raw_line"), F.lit("")))
         .withColumn("_sealed", sealed)
         .withColumn("is_json", F.when(F.col("record").isNotNull(), is_json))
     )

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowprose.functions.literals import constant_array, constant_map
+
 
 def stratum_sizes(rows: DataFrame, stratum: str, classes: Sequence[int]) -> dict[int, int]:
     """The number of rows of each of the classes that occurs."""
@@ -15,20 +17,18 @@ def stratum_sizes(rows: DataFrame, stratum: str, classes: Sequence[int]) -> dict
 
 def per_class(stratum: str, values: Mapping[int, float], kind: str = "double") -> Column:
     """The value that belongs to a row's class, or null."""
-    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))).cast(f"map<int, {kind}>")
-    return F.try_element_at(table, stratum)
+    return F.try_element_at(constant_map(values, "int", kind), stratum)
 
 
 def class_rows(spark: SparkSession, stratum: str, name: str, counts: Mapping[int, int]) -> DataFrame:
     """Counts per class as a table."""
-    classes = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(counts))).alias(stratum))
-    return classes.withColumn(name, per_class(stratum, counts, "bigint"))
+    return spark.range(1, numPartitions=1).select(F.explode(constant_map(counts, "int", "bigint")).alias(stratum, name))
 
 
 def count_every_class(rows: DataFrame, stratum: str, classes: Sequence[int], name: str, weight: str = "1") -> DataFrame:
     """One row per class, also an absent one, with its number of rows or the sum of their `weight` column."""
     totals = ", ".join(f"coalesce(sum({weight}) FILTER (WHERE {stratum} = {label:d}), 0)" for label in classes)
-    counted = rows.agg(F.map_from_arrays(F.lit(list(classes)), F.expr(f"array({totals})")).alias("totals"))
+    counted = rows.agg(F.map_from_arrays(constant_array(classes, "int"), F.expr(f"array({totals})")).alias("totals"))
     return counted.select(F.explode("totals").alias(stratum, name))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.functions.text import quoted
+from rowprose.functions.literals import quoted
 
 
 def recency() -> Column:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,21 +30,32 @@ class Checks:
     def rule_names(self) -> list[str]:
         return [*STRUCTURE_RULES, *(rule.name for rule in self.leak_rules)]
 
+    @cached_property
     def structure(self) -> Column:
         """The structure violations of a parsed record."""
         return structure_violations(F.col("is_json"), F.col("messages"), self.roles)
 
+    @cached_property
     def leaks(self) -> Column:
         """The leak violations of a parsed record."""
         return leak_violations(F.col("messages"), self.leak_rules)
 
+    def exempting(self, *prefixes: str) -> Checks:
+        """These checks, but nothing directly after one of the prefixes is a leak. Useful for scores like 45.67."""
+        rules = (replace(rule, exempt_prefixes=rule.exempt_prefixes + prefixes) for rule in self.leak_rules)
+        return replace(self, leak_rules=tuple(rules))
+
+    def without_echo(self) -> Checks:
+        """These checks, but no violation quotes what leaked."""
+        return replace(self, leak_rules=tuple(replace(rule, echo=False) for rule in self.leak_rules))
+
 
 DEFAULT_CHECKS = Checks()
 
 
 def with_violations(parsed: DataFrame, checks: Checks = DEFAULT_CHECKS) -> DataFrame:
     """Add the array `violations`: those of structure, then leaks. It is empty for a good record or a blank line."""
-    return with_costly_columns(parsed, violations=F.concat(checks.structure(), checks.leaks()))
+    return with_costly_columns(parsed, violations=F.concat(checks.structure, checks.leaks))
 
 
 def violation_rows(rows: DataFrame, keep: Sequence[str], violations: Column | str = "violations") -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.functions.text import quoted
+from rowprose.functions.literals import quoted
 
 
 @dataclass(frozen=True)

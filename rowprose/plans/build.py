@@ -7,10 +7,11 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.config import BuildConfig
+from rowprose.functions.literals import constant_array
 from rowprose.operators import csv_records, missing
 from rowprose.operators.csv_records import RECORD_KEY
 from rowprose.operators.layout import cached, spread
@@ -54,7 +55,7 @@ def read_blocks(spark: SparkSession, config: BuildConfig) -> DataFrame:
 
 def csv_chat_records(blocks: DataFrame, profile: Profile) -> DataFrame:
     """The chat contents of every CSV record that is not set aside. Text that a file was never asked for is blank."""
-    rows = csv_records.typed_records(blocks, profile.columns, profile.strict, absent_text="")
+    rows = csv_records.typed_records(blocks, profile.columns, profile.strict, blank_if_absent=True)
     return chat_records(rows, profile, RECORD_KEY)
 
 
@@ -68,7 +69,7 @@ def build_from_csv(blocks: DataFrame, profile: Profile, corpus_path: str, report
             F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
             F.coalesce(F.sum(F.size("records")), F.lit(0)).alias("n_records"),
         ).first()
-        written = write_corpus(records, corpus_path)
+        written = write_corpus(records, corpus_path, n_characters=F.sum(sum(map(F.length, CONTENT_COLUMNS))))
         rejected = jsonl.write_objects(csv_records.rejected_records(blocks, profile.strict), f"{report_dir}/{QUARANTINE}")
         n_columns_missing = write_missing_report(
             csv_records.missing_fields(blocks), list(profile.columns), f"{report_dir}/{MISSING_REPORT}"
@@ -80,21 +81,20 @@ def build_from_csv(blocks: DataFrame, profile: Profile, corpus_path: str, report
 def build_from_table(
     table: DataFrame, profile: Profile, corpus_path: str, report_dir: str, keys: Sequence[str] = ()
 ) -> BuildResult:
-    """Build from typed rows, one record per row and without a shuffle. `keys` are returned but not written."""
+    """Build from typed rows, one record per row, in one pass without a shuffle. `keys` are returned, not written."""
     started = time.perf_counter()
-    records = chat_records(table, profile, keys)
-    written = write_corpus(records, corpus_path)
     columns = [name for name in table.columns if name not in keys]
-    n_columns_missing = write_missing_report(
-        missing.missing_profile(table, columns), columns, f"{report_dir}/{MISSING_REPORT}"
-    )
-    return _finish(records, {**written, "n_columns_missing": n_columns_missing}, corpus_path, report_dir, started)
+    raw = Observation()
+    written = write_corpus(chat_records(table.observe(raw, missing.missing_counts(table, columns)), profile), corpus_path)
+    counted = _one_row(table.sparkSession).select(constant_array(raw.get["counts"], "bigint").alias("counts"))
+    gaps = missing.counts_by_column(counted, columns)
+    figures = {**written, "n_columns_missing": write_missing_report(gaps, columns, f"{report_dir}/{MISSING_REPORT}")}
+    return _finish(chat_records(table, profile, keys), figures, corpus_path, report_dir, started)
 
 
-def write_corpus(records: DataFrame, path: str) -> dict[str, int]:
-    """Write chat contents as lines whose only field is `messages`. Returns `n_written` and `n_characters`."""
-    n_characters = F.expr(f"sum({' + '.join(f'length({name})' for name in CONTENT_COLUMNS)})")
-    return jsonl.write_objects(records, path, [messages_column()], n_characters=n_characters)
+def write_corpus(records: DataFrame, path: str, **figures: Column) -> dict[str, int]:
+    """Write chat contents as lines whose only field is `messages`. Returns `n_written` and any other `figures`."""
+    return jsonl.write_objects(records, path, [messages_column()], **figures)
 
 
 def write_missing_report(profile: DataFrame, column_order: Sequence[str], path: str) -> int:
@@ -106,6 +106,10 @@ def write_missing_report(profile: DataFrame, column_order: Sequence[str], path:
     return seen.get["n_columns"]
 
 
+def _one_row(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1)
+
+
 def _finish(
     records: DataFrame, figures: Mapping[str, int], corpus_path: str, report_dir: str, started: float
 ) -> BuildResult:
@@ -113,7 +117,7 @@ def _finish(
     spark = records.sparkSession
     elapsed = time.perf_counter() - started
     figures = {**figures, "n_bytes": files.size_in_bytes(spark, corpus_path), "elapsed_ms": round(elapsed * 1000)}
-    row = spark.range(1, numPartitions=1).selectExpr(*(f"{value:d}L AS {name}" for name, value in figures.items()))
+    row = _one_row(spark).selectExpr(*(f"{value:d}L AS {name}" for name, value in figures.items()))
     row.write.json(f"{report_dir}/{RUN_METRICS}", mode="overwrite")
     log.info("Built %s: %s", corpus_path, ", ".join(f"{name}={value:,}" for name, value in figures.items()))
     if figures["n_columns_missing"]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowprose.functions.text import quoted
+from rowprose.functions.literals import quoted
 from rowprose.operators.clean import clean_table
 from rowprose.operators.csv_records import rejected_records, typed_records
 from rowprose.operators.layout import cached

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.functions.chat import DECILES, LabelScheme, text_of_role
-from rowprose.functions.text import strip
+from rowprose.functions.text import strip_long
 from rowprose.operators import records, sample
 from rowprose.operators.joins import lookup
 from rowprose.operators.layout import shuffle_width
@@ -129,7 +129,7 @@ def _write_subset(
     shuffled = sample.shuffle(chosen, identity, settings.seed, at_most=max(settings.total, 1))
     drawn = store(shuffled.select("line_id", "decile", "slot", "position"), "drawn")
 
-    texts = lookup(lines, drawn, ["line_id"], salt_by=(), how="inner").withColumn("record", strip("raw_line"))
+    texts = lookup(lines, drawn, ["line_id"], salt_by=(), how="inner").withColumn("record", strip_long("raw_line"))
     progress = (F.col("position") - 1) / max(drawn.n_rows, 1)
     jsonl.write_records_in_order(texts, path, ["position"], progress, 1 + drawn.n_rows // _RECORDS_PER_FILE)
 

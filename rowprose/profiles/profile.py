@@ -6,19 +6,21 @@ import tomllib
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, fields
+from functools import cached_property
 from graphlib import TopologicalSorter
 from importlib import resources
 from pathlib import Path
 from typing import Any
 
-from rowprose.functions.text import quoted
+from pyspark.sql import Column
+
+from rowprose.functions.csv_fields import NUMERIC_TYPES
+from rowprose.functions.literals import quoted
 from rowprose.operators.clean import ColumnPolicy
 from rowprose.operators.codes import Codebook
 from rowprose.profiles.slots import Code, Slot, slot_from_settings
 from rowprose.settings import read_settings, reject_unknown_keys
 
-NUMERIC_TYPES = ("int", "bigint", "double")
-
 
 @dataclass(frozen=True)
 class Profile:
@@ -97,6 +99,13 @@ class Profile:
             raise ValueError(f"columns without a label: {unlabelled}")
         return {column: self.labels[column] for column in self.group(name)}
 
+    def slot_expressions(self, name: str) -> Mapping[str, Column]:
+        """Output -> expression for a computed slot. It is built once, as a stream applies it to every batch."""
+        if name not in self._expressions:
+            slot = self.slots[name]
+            self._expressions[name] = dict(zip(slot.outputs(name), slot.expressions(self), strict=True))
+        return self._expressions[name]
+
     def slot_dependencies(self, outputs: Collection[str]) -> dict[str, set[str]]:
         """Every slot that is needed for `outputs`, with the slots that it reads."""
         makers = {output: name for name, slot in self.slots.items() for output in slot.outputs(name)}
@@ -117,6 +126,10 @@ class Profile:
         used = {name for slot in slots for name in (*slot.inputs(self), *slot.sql_words())}
         return [name for name in self.columns if name in used]
 
+    @cached_property
+    def _expressions(self) -> dict[str, Mapping[str, Column]]:
+        return {}
+
 
 def load_profile(source: str | Path, folder: Path = Path()) -> Profile:
     """Load a bundled profile by name, such as `household`, or a profile file by its path from `folder`."""

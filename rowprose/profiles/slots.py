@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowprose.functions import phrases
-from rowprose.functions.text import placeholders, quoted, render, text_or_default, title_or_default
+from rowprose.functions.literals import quoted
+from rowprose.functions.text import placeholders, render, text_or_default, title_or_default
 
 if TYPE_CHECKING:
     from rowprose.profiles.profile import Profile

@@ -4,3 +4,38 @@ Each takes `(spark, data_dir)` and returns a DataFrame. Files that a query write
 (see `rowprose.workspace`); to choose their place, call the job in `rowprose.plans` or `rowprose.streaming` instead.
 A module's `_sql` neighbour states the same results in DuckDB's SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    "builds",
+    "deliveries",
+    "privacy",
+    "prose",
+    "register",
+    "corpus",
+    "conversations",
+    "validation",
+    "sampling",
+    "streams",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{module}") for module in _MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -26,7 +26,7 @@ def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which a record is not valid JSON with a system, a user and an assistant text, in that order."""
-    return validate.violation_rows(parsed_records(spark, data_dir), ["line_id"], DEFAULT_CHECKS.structure())
+    return validate.violation_rows(parsed_records(spark, data_dir), ["line_id"], DEFAULT_CHECKS.structure)
 
 
 def check_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +118,5 @@ def _broken(spark: SparkSession, data_dir: str, *rules: str) -> DataFrame:
 
 
 def _leaking(spark: SparkSession, data_dir: str, *rules: leaks.LeakRule) -> DataFrame:
-    found = validate.violation_rows(parsed_records(spark, data_dir), ["line_id"], Checks(leak_rules=rules).leaks())
+    found = validate.violation_rows(parsed_records(spark, data_dir), ["line_id"], Checks(leak_rules=rules).leaks)
     return found.select("line_id", "rule", "detail")

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Spark sessions. The library runs in any classic session; `get_session` is for the command line and for tests."""
 
 from __future__ import annotations
 
@@ -6,14 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Without this, a record that repeats a key within one object is reported as invalid JSON. With it, the last wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+# Recording the Python line behind every Column operation doubles the time that it takes to build a wide plan.
+_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Without `master`, that of `spark-submit` applies, or else all local cores."""
     builder = SparkSession.builder.appName("rowprose").config(map={**_SETTINGS, **(settings or {})})
     return (builder if master is None else builder.master(master)).getOrCreate()
+
+
+def set_default(spark: SparkSession, key: str, value: str | int | bool) -> None:
+    """Give a SQL setting a value unless the session already has one of its own."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
+def prefer_short_methods(spark: SparkSession) -> None:
+    """Have Spark compile a very wide projection as many short methods rather than one long one.
+
+    The JVM only interprets methods of more than 8,000 bytes, which halves the speed of a full narration.
+    """
+    set_default(spark, "spark.sql.codegen.hugeMethodLimit", 8000)

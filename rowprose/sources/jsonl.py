@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from rowprose.operators.joins import lookup
 from rowprose.operators.layout import shuffle_width
+from rowprose.session import set_default
 from rowprose.sources import files
 from rowprose.workspace import store
 
 # Part numbers have five digits, so name order is part order only up to this many.
 MAX_ORDERED_PARTS = 100_000
 
-_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -32,8 +32,7 @@ def scan_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
     `only` restricts the scan to files with these `path` values.
     """
     files.require(spark, path)
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS raw_line"
     )

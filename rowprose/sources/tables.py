@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowprose.functions.literals import constant_array
 from rowprose.operators.codes import inline_if_small
 from rowprose.operators.layout import spread
 from rowprose.profiles import Profile, load_profile
@@ -53,5 +54,6 @@ def with_codebook(profile: Profile, codebook: DataFrame) -> Profile:
 
 def with_labels(profile: Profile, labels: DataFrame) -> Profile:
     """The profile with the words of a table that has one `label_text` per `survey_column`."""
-    wanted = labels.where(F.col("survey_column").isin(list(profile.columns))).select("survey_column", "label_text")
+    is_declared = F.array_contains(constant_array(profile.columns), F.col("survey_column"))
+    wanted = labels.where(is_declared).select("survey_column", "label_text")
     return replace(profile, labels={**profile.labels, **dict(wanted.take(len(profile.columns)))})

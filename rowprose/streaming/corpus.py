@@ -28,7 +28,7 @@ class RunningAudit(StreamingJob):
         self.files = self.table("files", "file_name", f"file_name string, {counts}, max_tokens bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        found = (self.checks.structure().alias("structure"), self.checks.leaks().alias("leaks"))
+        found = (self.checks.structure.alias("structure"), self.checks.leaks.alias("leaks"))
         return records.with_tokens(records.parse_lines(stream)).select(*_LINE, "is_json", "tokens", *found)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -56,20 +56,20 @@ class DailyMissingValues(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
         super().__init__(spark, folder)
         self.columns = columns
-        self.days = self.table("days", "survey_day", "survey_day date, n_rows bigint, counts array<bigint>")
+        self.days = self.table("days", "survey_day", "survey_day date, counts array<bigint>, n_updates bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         seconds = F.unix_seconds(F.coalesce("surveyed_at", "received_at"))
         dated = stream.withColumn("survey_day", F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int")))
-        flags = missing.flag_missing(dated, self.columns, keep=["update_id", "survey_day"])
-        return missing.count_flags(flags.dropDuplicates(["update_id"]), self.columns, ["survey_day"])
+        updates = missing.presence_only(dated, self.columns, ["update_id", "survey_day"]).dropDuplicates(["update_id"])
+        counts = missing.missing_counts(updates, self.columns)
+        return updates.groupBy("survey_day").agg(counts, F.count("*").alias("n_updates"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.days.overwrite(batch, batch_id)
 
     def result(self) -> DataFrame:
-        counts = missing.counts_by_column(self.days.read(), self.columns, ["survey_day"])
-        return counts.withColumnRenamed("n_rows", "n_updates")
+        return missing.counts_by_column(self.days.read(), self.columns)
 
 
 class CurrentStrata(StreamingJob):

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowprose.functions.text import quoted
+from rowprose.functions.literals import quoted
 from rowprose.sources.files import hadoop_path
 
 _RUN_FOLDER = f"rowprose-{uuid.uuid4().hex}"
@@ -17,8 +17,8 @@ _BYTES_PER_VALUE = 16
 
 
 @dataclass(frozen=True)
-class Stored:
-    """A table written to scratch space, with its row count and its size in memory as measured on the way."""
+class Sized:
+    """A table with upper bounds on its rows and on its size in memory."""
 
     frame: DataFrame
     n_rows: int
@@ -54,14 +54,14 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def store(frame: DataFrame, purpose: str) -> Stored:
+def store(frame: DataFrame, purpose: str) -> Sized:
     """`materialize`, measuring the table in the same pass."""
     variable = [name for name, kind in frame.dtypes if kind in ("string", "binary") or "<" in kind]
     lengths = (f"coalesce(octet_length(string({quoted(name)})), 0)" for name in variable)
     row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(frame.columns)}L", *lengths])
     seen = Observation()
     measured = frame.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"))
-    return Stored(materialize(measured, purpose), **seen.get)
+    return Sized(materialize(measured, purpose), **seen.get)
 
 
 def _run_folder(spark: SparkSession) -> str:

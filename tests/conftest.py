@@ -3,9 +3,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rowprose.session import get_session
+from tests import odd_rows
+from tests.helpers import connect
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.session.timeZone": "Asia/Jakarta",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -30,10 +37,26 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
+def data_dir(data_root, tmp_path_factory) -> str:
+    """The smallest tables with the odd rows added."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name, rows in odd_rows.TABLES.items():
+        table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        pq.write_table(pa.concat_tables([pa.Table.from_pylist(rows, table.schema), table]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def larger_data_dir(data_root) -> str:
+    """Tables with enough rows for quotas and statistics."""
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def duck(data_dir):
+    return connect(data_dir)
+
+
 @pytest.fixture
 def spark_settings(spark):
     """A function that changes session settings until the test ends."""
