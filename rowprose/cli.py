@@ -21,6 +21,8 @@ from rowprose.plans.resume import run_resumable_build
 from rowprose.plans.subset import SubsetSettings, subset_of_corpus
 from rowprose.queries import all_queries
 from rowprose.session import get_session
+from rowprose.sources import files
+from rowprose.workspace import OUTPUT_SETTING
 
 OK, FAILED_AUDIT, BAD_INPUT = 0, 1, 2
 
@@ -69,11 +71,13 @@ def _sample(arguments: argparse.Namespace) -> int:
 
 
 def _query(arguments: argparse.Namespace) -> int:
-    result = all_queries()[arguments.name](get_session(), arguments.data_dir)
+    spark, query = get_session(), all_queries()[arguments.name]
     if arguments.output:
-        result.write.parquet(arguments.output)
+        spark.conf.set(OUTPUT_SETTING, arguments.output)
+        result_path = files.replaceable(spark, f"{arguments.output}/{arguments.name}")
+        query(spark, arguments.data_dir).write.parquet(result_path, mode="overwrite")
     else:
-        result.show(truncate=60)
+        query(spark, arguments.data_dir).show(truncate=60)
     return OK
 
 
@@ -119,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query on a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the queries command")
     query.add_argument("data_dir", help="the folder of the tables")
-    query.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
+    query.add_argument("--output", help="a folder for the result and all else that is written; or show the first rows")
 
     command("queries", _list_queries, "list the ready-made queries")
     return parser

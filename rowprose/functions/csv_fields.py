@@ -45,15 +45,18 @@ def is_integer(field: str) -> str:
     return f"{field} RLIKE r'{_INTEGER}'"
 
 
-def number(field: str) -> str:
-    """A finite ASCII decimal as a double. Anything else, such as `inf`, `1e999`, `36,5` or `1d`, gives null."""
-    value = f"try_cast({field} AS double)"
-    # The shortest text that overflows a double has five characters, so most fields are converted only once.
-    is_finite = f"(octet_length({field}) < 5 OR abs({value}) < double('inf'))"
-    return f"if({field} RLIKE r'{_DECIMAL}' AND {is_finite}, {value}, NULL)"
+def is_number(field: str) -> str:
+    """Whether a field is a finite ASCII decimal. `inf`, `1e999`, `36,5` and `1d` are not."""
+    return f"{typed(field, 'double')} IS NOT NULL"
 
 
 def typed(field: str, kind: str) -> str:
     """A field as a Spark SQL type, or null if it has no value of that type. Integer types truncate toward zero."""
-    value = number(field) if kind in NUMERIC_TYPES else f"if({has_value(field)}, {field}, NULL)"
-    return f"try_cast({value} AS {kind})"
+    if kind not in NUMERIC_TYPES:
+        return f"try_cast(if({has_value(field)}, {field}, NULL) AS {kind})"
+    is_decimal, value = f"{field} RLIKE r'{_DECIMAL}'", f"try_cast({field} AS double)"
+    if kind == "double":
+        return f"if({is_decimal} AND abs({value}) < double('inf'), {value}, NULL)"
+    # Nearly all codes are one digit, which needs no regular expression.
+    one_digit = f"WHEN octet_length({field}) = 1 THEN try_cast({field} AS {kind})"
+    return f"CASE {one_digit} WHEN {is_decimal} THEN try_cast({value} AS {kind}) END"

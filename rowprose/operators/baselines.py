@@ -14,12 +14,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.functions.literals import quoted
 from rowprose.functions.text import is_word
 from rowprose.operators.sample import as_fraction, draw_key
+from rowprose.sources import files
 
 HELD_OUT_SHARE = 0.1
 
@@ -71,10 +72,10 @@ class Baseline:
     def load(cls, path: str) -> Baseline:
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, if there is one, in place of an earlier one."""
         if self.model is not None:
-            self.model.write().overwrite().save(path)
+            self.model.write().overwrite().save(files.replaceable(spark, path))
 
     def predict(self, examples: DataFrame, low: float, high: float, whole: bool = False) -> DataFrame:
         """Add `predicted`, kept between `low` and `high`, and rounded to an int if `whole`."""
@@ -92,7 +93,7 @@ def is_held_out(identity: Sequence[str]) -> Column:
 
 def prompt_words(text: Column | str) -> Column:
     """The different words and numbers of a text."""
-    return F.array_distinct(F.split(text, r"(?U)\W+"))
+    return F.array_distinct(F.split(text, r'[ \t\r\n.,;:!?()"]+'))
 
 
 def errors(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

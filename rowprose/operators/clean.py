@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.functions import privacy
-from rowprose.functions.numbers import NO_ANSWER
 from rowprose.functions.literals import quoted
+from rowprose.functions.numbers import NO_ANSWER, is_answered, whole_text
 
 
 @dataclass(frozen=True)
@@ -67,9 +67,8 @@ def anonymise(table: DataFrame, policy: ColumnPolicy) -> DataFrame:
         **{name.lower(): policy.mask_of for name in policy.mask},
         **{name.lower(): lambda _: F.lit(policy.redaction) for name in policy.redact},
     }
-    return table.withColumns(
-        {name: treatments[name.lower()](F.col(quoted(name))) for name in table.columns if name.lower() in treatments}
-    )
+    treated = [(name, kind) for name, kind in table.dtypes if name.lower() in treatments]
+    return table.withColumns({name: treatments[name.lower()](_identifier(name, kind)) for name, kind in treated})
 
 
 def fill_missing(table: DataFrame, policy: ColumnPolicy, columns: Sequence[str] | None = None) -> DataFrame:
@@ -84,3 +83,9 @@ def fill_missing(table: DataFrame, policy: ColumnPolicy, columns: Sequence[str]
 def clean_table(table: DataFrame, policy: ColumnPolicy, fill_columns: Sequence[str] | None = None) -> DataFrame:
     """Drop, anonymise, then fill. In that order a missing identifier is never hashed as its fill value."""
     return fill_missing(anonymise(drop_columns(table, policy), policy), policy, fill_columns)
+
+
+def _identifier(name: str, kind: str) -> Column:
+    """An identifier that was stored as a floating-point number is its integer part, and NaN is none."""
+    value = F.col(quoted(name))
+    return F.when(is_answered(value, None), whole_text(value)) if kind in ("float", "double") else value

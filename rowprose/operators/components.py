@@ -40,7 +40,7 @@ def _simplified(edges: DataFrame) -> Sized:
 
 
 def _leaders(graph: Sized, step: int) -> Sized:
-    """Each `node` with its `leader`: the choice of its own choice, where a node chooses among itself and its neighbours.
+    """Every `node` chooses among itself and its neighbours. Its `leader` is what its choice chose in turn.
 
     Every other step goes by plain id, which folds a star around its smallest id at once. Hashing one integer is
     one-to-one, so priorities never tie.

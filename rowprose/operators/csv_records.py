@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.functions.csv_fields import has_value, is_integer, number, typed
+from rowprose.functions.csv_fields import has_value, is_integer, is_number, typed
 from rowprose.functions.csv_text import split_fields
 from rowprose.functions.literals import constant_array, quoted
 from rowprose.operators.layout import with_costly_columns
@@ -57,6 +57,15 @@ def line_counts(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("file_id").agg(F.sum("n_lines").alias("n_lines"), F.sum(F.size("records")).alias("n_records"))
 
 
+def input_totals(blocks: DataFrame) -> DataFrame:
+    """One row with `n_files`, `n_lines` and `n_records`."""
+    return blocks.selectExpr(
+        "count_if(starts_file) AS n_files",
+        "coalesce(sum(n_lines), 0) AS n_lines",
+        "coalesce(sum(size(records)), 0) AS n_records",
+    )
+
+
 def missing_fields(blocks: DataFrame) -> DataFrame:
     """Per header name with any: `n_missing` fields without a value, and the `n_files` that have one."""
     missing = f"filter(header, (name, place) -> NOT {has_value('get(fields, place)')})"
@@ -72,7 +81,7 @@ def missing_fields(blocks: DataFrame) -> DataFrame:
 
 def schema_report(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
     """Per file and column name: `status` against the declared columns, `position`, and the type its values imply."""
-    narrowest = f"CASE WHEN {is_integer('field')} THEN 1 WHEN {number('field')} IS NOT NULL THEN 2 ELSE 3 END"
+    narrowest = f"CASE WHEN {is_integer('field')} THEN 1 WHEN {is_number('field')} THEN 2 ELSE 3 END"
     kinds = (
         _records(blocks)
         .selectExpr("file_id", "posexplode(fields) AS (place, field)")
@@ -97,19 +106,21 @@ def schema_report(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
 
 def _records(blocks: DataFrame, *carried: str) -> DataFrame:
     """One row per record with its key, the array of its `fields`, and the `carried` columns of its block."""
-    records = blocks.selectExpr("*", "posexplode(records) AS (index, record)").selectExpr(
-        "file_id", "records_before + index + 1 AS record_no", "record", *carried
-    )
-    return with_costly_columns(records, fields=split_fields(F.col("record")))
+    records = blocks.selectExpr("*", "posexplode(records) AS (index, record)")
+    record_no = F.expr("records_before + index + 1 AS record_no")
+    numbered = records.select("file_id", record_no, "record", *carried)
+    return with_costly_columns(numbered, fields=split_fields(F.col("record")))
 
 
 def _named_fields(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
     """The raw text of some columns per record. Their `_places` in the header, or -1, are looked up once per block."""
     places = F.transform(constant_array(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    texts = (f"get(fields, _places[{index}]) AS {quoted(name)}" for index, name in enumerate(columns))
-    return _records(blocks.withColumn("_places", places), "_places").selectExpr(*RECORD_KEY, "_places", *texts)
+    records = _records(blocks.withColumn("_places", places), "_places")
+    picked = with_costly_columns(records, texts=F.expr("transform(_places, place -> get(fields, place))"))
+    texts = (f"texts[{index}] AS {quoted(name)}" for index, name in enumerate(columns))
+    return picked.selectExpr(*RECORD_KEY, "_places", *texts)
 
 
 def _any_unreadable(columns: Sequence[str]) -> str:
-    tests = (f"{has_value(quoted(name))} AND {number(quoted(name))} IS NULL" for name in columns)
+    tests = (f"{has_value(quoted(name))} AND NOT {is_number(quoted(name))}" for name in columns)
     return " OR ".join(tests) or "false"

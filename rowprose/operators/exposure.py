@@ -27,13 +27,15 @@ def hash_collisions(table: DataFrame, column: str, key: str, policy: ColumnPolic
         .groupBy(column)
         .agg(F.count("*").alias("n_rows"), F.min(key).alias("first_key"))
         .groupBy(policy.pseudonym_of(F.col(column)).alias("pseudonym"))
-        .agg(F.count("*").alias("n_identifiers"), F.sum("n_rows").alias("n_rows"), F.min("first_key").alias("first_key"))
+        .agg(
+            F.count("*").alias("n_identifiers"), F.sum("n_rows").alias("n_rows"), F.min("first_key").alias("first_key")
+        )
         .where(F.col("n_identifiers") > 1)
     )
 
 
 def mask_exposure(table: DataFrame, column: str, policy: ColumnPolicy) -> DataFrame:
-    """Per `id_length`: characters hidden, rows, different numbers and masks, and numbers that their mask singles out."""
+    """Per `id_length`: characters hidden, rows, different numbers and masks, and numbers that a mask singles out."""
     number = F.col(column)
     per_mask = (
         table.where(number.isNotNull())
@@ -87,12 +89,14 @@ def identifier_index(register: DataFrame, kinds: Mapping[str, str]) -> Sized:
 
 
 def registered_numbers(numbers: DataFrame, index: Sized, keep: Sequence[str]) -> DataFrame:
-    """Per record with any of its `numbers_in_records` in an `identifier_index`: how many of each kind, as `n_<kind>s`."""
+    """Per record with any `numbers_in_records` in an `identifier_index`: how many of each kind, as `n_<kind>s`."""
     counts = (F.count_if(kind).cast("int").alias(f"n_{kind}s") for kind in index.frame.columns if kind != "number")
     return lookup(numbers, index, ["number"], keep, "inner").groupBy(*keep).agg(*counts)
 
 
-def triage_region_codes(parsed: DataFrame, register: DataFrame, code_columns: Sequence[str], score_marker: str) -> DataFrame:
+def triage_region_codes(
+    parsed: DataFrame, register: DataFrame, code_columns: Sequence[str], score_marker: str
+) -> DataFrame:
     """Every match of the region-code pattern, with its `match_no`, `matched_text` and a `verdict`.
 
     The verdict is `score` directly after `score_marker`, `region` for a code of the register, and otherwise `other`.
@@ -128,8 +132,5 @@ def link_rows(table: DataFrame, key: str, patterns: Mapping[str, str]) -> DataFr
     members = materialize(connected_components(edges).withColumnRenamed("node", key), "members")
     groups = members.groupBy("component").agg(F.min(key).alias("group_id"), F.count("*").alias("group_size"))
     grouped = lookup(members, store(groups, "groups"), ["component"], [key])
-    return (
-        table.select(key)
-        .join(grouped, key, "left")
-        .select(key, F.coalesce("group_id", key).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    every_row = table.select(key).join(grouped, key, "left").fillna(1, ["group_size"])
+    return every_row.select(key, F.coalesce("group_id", key).alias("group_id"), "group_size")

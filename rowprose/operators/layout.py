@@ -1,31 +1,39 @@
-"""Control over where rows are computed, and how often."""
+"""Control over where, when and how often rows are computed."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A scan that keeps this share of the cores busy is not worth a shuffle.
-_BUSY_ENOUGH = 0.75
+# Spark cuts files into splits of at least 4 MiB, so a scan with less than this per core leaves many of them idle.
+_BUSY_BYTES_PER_CORE = 2.5 * 1024 * 1024
+_STORED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits for them. A large input is returned as it is."""
+    """Deal a scan out to all cores if it is too small to reach them by itself. A large input is returned as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= _BUSY_ENOUGH * cores:
-        return scan
-    return scan.repartition(cores, *keys)
+    return scan.repartition(cores, *keys) if _estimated_bytes(scan) < _BUSY_BYTES_PER_CORE * cores else scan
 
 
 def shuffle_width(frame: DataFrame) -> int:
-    """Partitions for a shuffle that feeds heavy work: the session's setting, but at least one per core."""
+    """Partitions for a shuffle that feeds heavy work: one per core, and more as the input grows.
+
+    The session's shuffle partitions limit that growth. Adaptive execution would merge partitions by shuffled bytes
+    alone, which leaves a few tasks to turn short rows into long texts.
+    """
     spark = frame.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = initial or spark.conf.get("spark.sql.shuffle.partitions", None) or 0
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = int(min(_estimated_bytes(frame) / _STORED_BYTES_PER_TASK, configured))
+    return max(spark.sparkContext.defaultParallelism, by_size)
 
 
 def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -47,3 +55,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions together, so that one's planning or last tasks do not leave the cores idle.
+
+    Returns their results once all have ended, or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's estimate, which comes from file sizes and runs no job. A stream has no bound."""
+    if frame.isStreaming:
+        return sys.maxsize
+    return min(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes(), sys.maxsize)

@@ -24,7 +24,8 @@ def missing_counts(table: DataFrame, columns: Collection[str]) -> Column:
 def counts_by_column(counted: DataFrame, columns: Collection[str]) -> DataFrame:
     """Replace `counts` by one row of `column_name` and `n_missing` per column that has a missing value."""
     per_column = F.explode(F.map_from_arrays(constant_array(columns), "counts")).alias("column_name", "n_missing")
-    return counted.select(*(per_column if name == "counts" else name for name in counted.columns)).where("n_missing > 0")
+    exploded = counted.select(*(per_column if name == "counts" else name for name in counted.columns))
+    return exploded.where("n_missing > 0")
 
 
 def missing_profile(table: DataFrame, columns: Collection[str], by: Sequence[str] = ()) -> DataFrame:

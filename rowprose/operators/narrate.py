@@ -40,11 +40,15 @@ def narrate(table: DataFrame, profile: Profile, outputs: Sequence[str] = TEXT_CO
 
 def chat_records(table: DataFrame, profile: Profile, keys: Sequence[str] = ()) -> DataFrame:
     """The `keys` and the stripped system, user and assistant contents of every row."""
-    system_prompt = profile.system_prompt.strip(WHITE_SPACE)
-    if not system_prompt:
-        raise ValueError("a chat build needs a system prompt")
     texts = (strip_long(name).alias(name) for name in TEXT_COLUMNS)
-    return narrate(table, profile).select(*keys, F.lit(system_prompt).alias("system_content"), *texts)
+    return narrate(table, profile).select(*keys, F.lit(system_content(profile)).alias("system_content"), *texts)
+
+
+def system_content(profile: Profile) -> str:
+    """The stripped system prompt. Raises `ValueError` if there is none."""
+    if content := profile.system_prompt.strip(WHITE_SPACE):
+        return content
+    raise ValueError("a chat build needs a system prompt")
 
 
 def messages_column() -> Column:

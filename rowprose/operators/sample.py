@@ -18,6 +18,7 @@ SEED = 42
 
 # Spark limits each group before the shuffle only up to this many rows (its default windowGroupLimitThreshold).
 _SMALL_QUOTA = 1000
+_SMALL_SHUFFLE = 100_000
 
 
 def draw_key(identity: Sequence[str], seed: int = SEED) -> Column:
@@ -78,14 +79,16 @@ def shuffle(rows: DataFrame, identity: Sequence[str], seed: int = SEED, at_most:
     """
     keyed = rows.withColumn("_shuffle", shuffle_key(identity, seed))
     order = ["_shuffle", *identity]
-    if at_most is not None and at_most <= 100 * _SMALL_QUOTA:
+    if at_most is not None and at_most <= _SMALL_SHUFFLE:
         ranked = first_rows(keyed, order, at_most, "position").withColumn("position", F.col("position").cast("bigint"))
     else:
         ranked = rank_by_hash(keyed, [], order, "position")
     return ranked.drop("_shuffle")
 
 
-def sample_head(rows: DataFrame, order: Sequence[Column | str], n: int = 5, pool: int = 1000, seed: int = SEED) -> DataFrame:
+def sample_head(
+    rows: DataFrame, order: Sequence[Column | str], n: int = 5, pool: int = 1000, seed: int = SEED
+) -> DataFrame:
     """`n` random rows from the first `pool` along `order`, with `sample_no` and the real `pool_size`."""
     head = first_rows(rows, order, pool, "_place").withColumn("pool_size", F.count("*").over(Window.partitionBy()))
     return first_rows(head, [draw_key(["_place"], seed), "_place"], max(n, 0), "sample_no").drop("_place")

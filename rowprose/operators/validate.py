@@ -79,8 +79,8 @@ def with_leak_columns(rows: DataFrame, text: Column) -> DataFrame:
         "long_number": matches[2],
         "passed": F.coalesce(matches[0], matches[1], matches[2]).isNull(),
     }
-    searched = rows.withColumn("_text", text)
-    matched = with_costly_columns(searched, _matches=first_leaks(F.col("_text"), (REGION_CODE, CARD_NUMBER, LONG_NUMBER)))
+    first_matches = first_leaks(F.col("_text"), (REGION_CODE, CARD_NUMBER, LONG_NUMBER))
+    matched = with_costly_columns(rows.withColumn("_text", text), _matches=first_matches)
     return matched.withColumns(findings).drop("_text", "_matches")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,8 +14,8 @@ from rowprose.config import BuildConfig
 from rowprose.functions.literals import constant_array
 from rowprose.operators import csv_records, missing
 from rowprose.operators.csv_records import RECORD_KEY
-from rowprose.operators.layout import cached, spread
-from rowprose.operators.narrate import CONTENT_COLUMNS, chat_records, messages_column
+from rowprose.operators.layout import cached, side_by_side, spread
+from rowprose.operators.narrate import CONTENT_COLUMNS, chat_records, messages_column, system_content
 from rowprose.profiles import Profile
 from rowprose.sources import deliveries, files, jsonl
 
@@ -33,10 +33,12 @@ class BuildResult:
 
 
 def run_build(spark: SparkSession, config: BuildConfig) -> BuildResult:
-    """Build the corpus that a configuration describes."""
+    """Build the corpus that a configuration describes. One that cannot work is refused before anything is written."""
+    system_content(config.profile)
     files.require(spark, config.input_path)
     reports = (f"{config.report_dir}/{name}" for name in (MISSING_REPORT, QUARANTINE, RUN_METRICS))
     files.require_apart(spark, config.input_path, config.corpus_path, *reports)
+    files.replaceable(spark, config.corpus_path)
     if config.input_format == "table":
         table = spread(spark.read.parquet(config.input_path))
         return build_from_table(table, config.profile, config.corpus_path, config.report_dir)
@@ -62,20 +64,16 @@ def csv_chat_records(blocks: DataFrame, profile: Profile) -> DataFrame:
 def build_from_csv(blocks: DataFrame, profile: Profile, corpus_path: str, report_dir: str) -> BuildResult:
     """Build from CSV blocks. A record with an unreadable strict field goes to the quarantine; the rest carry on."""
     started = time.perf_counter()
-    records = csv_chat_records(blocks, profile)
     with cached(blocks):
-        read = blocks.agg(
-            F.count_if("starts_file").alias("n_files"),
-            F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
-            F.coalesce(F.sum(F.size("records")), F.lit(0)).alias("n_records"),
-        ).first()
-        written = write_corpus(records, corpus_path, n_characters=F.sum(sum(map(F.length, CONTENT_COLUMNS))))
-        rejected = jsonl.write_objects(csv_records.rejected_records(blocks, profile.strict), f"{report_dir}/{QUARANTINE}")
-        n_columns_missing = write_missing_report(
-            csv_records.missing_fields(blocks), list(profile.columns), f"{report_dir}/{MISSING_REPORT}"
+        read, written, n_quarantined, n_columns_missing = side_by_side(
+            blocks.sparkSession,
+            lambda: csv_records.input_totals(blocks).first().asDict(),
+            lambda: write_corpus(csv_chat_records(blocks, profile), corpus_path, n_characters=_total_characters()),
+            lambda: write_quarantine(blocks, profile, f"{report_dir}/{QUARANTINE}"),
+            lambda: write_missing_report(csv_records.missing_fields(blocks), profile.columns, report_dir),
         )
-    figures = {**read.asDict(), "n_quarantined": rejected["n_written"], **written, "n_columns_missing": n_columns_missing}
-    return _finish(records, figures, corpus_path, report_dir, started)
+    figures = {**read, "n_quarantined": n_quarantined, **written, "n_columns_missing": n_columns_missing}
+    return _finish(csv_chat_records(blocks, profile), figures, corpus_path, report_dir, started)
 
 
 def build_from_table(
@@ -85,10 +83,11 @@ def build_from_table(
     started = time.perf_counter()
     columns = [name for name in table.columns if name not in keys]
     raw = Observation()
-    written = write_corpus(chat_records(table.observe(raw, missing.missing_counts(table, columns)), profile), corpus_path)
+    watched = table.observe(raw, missing.missing_counts(table, columns))
+    written = write_corpus(chat_records(watched, profile), corpus_path)
     counted = _one_row(table.sparkSession).select(constant_array(raw.get["counts"], "bigint").alias("counts"))
     gaps = missing.counts_by_column(counted, columns)
-    figures = {**written, "n_columns_missing": write_missing_report(gaps, columns, f"{report_dir}/{MISSING_REPORT}")}
+    figures = {**written, "n_columns_missing": write_missing_report(gaps, columns, report_dir)}
     return _finish(chat_records(table, profile, keys), figures, corpus_path, report_dir, started)
 
 
@@ -97,15 +96,24 @@ def write_corpus(records: DataFrame, path: str, **figures: Column) -> dict[str,
     return jsonl.write_objects(records, path, [messages_column()], **figures)
 
 
-def write_missing_report(profile: DataFrame, column_order: Sequence[str], path: str) -> int:
+def write_quarantine(blocks: DataFrame, profile: Profile, path: str) -> int:
+    """Write the origin and the reason of every record that is set aside, and return their number."""
+    return jsonl.write_objects(csv_records.rejected_records(blocks, profile.strict), path)["n_written"]
+
+
+def write_missing_report(gaps: DataFrame, column_order: Collection[str], report_dir: str) -> int:
     """Write the text report of a missing-value profile, and return the number of columns that it lists."""
     seen = Observation()
-    lines = missing.report_lines(profile, column_order).select("report_line")
-    is_entry = ~F.col("report_line").isin(missing.REPORT_TITLE, "", missing.NOTHING_MISSING)
-    lines.observe(seen, F.count_if(is_entry).alias("n_columns")).write.mode("overwrite").text(path)
+    lines = missing.report_lines(gaps, column_order).withColumnRenamed("report_line", "record")
+    is_entry = ~F.col("record").isin(missing.REPORT_TITLE, "", missing.NOTHING_MISSING)
+    jsonl.write_records(lines.observe(seen, F.count_if(is_entry).alias("n_columns")), f"{report_dir}/{MISSING_REPORT}")
     return seen.get["n_columns"]
 
 
+def _total_characters() -> Column:
+    return F.sum(sum(map(F.length, CONTENT_COLUMNS)))
+
+
 def _one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
@@ -118,8 +126,8 @@ def _finish(
     elapsed = time.perf_counter() - started
     figures = {**figures, "n_bytes": files.size_in_bytes(spark, corpus_path), "elapsed_ms": round(elapsed * 1000)}
     row = _one_row(spark).selectExpr(*(f"{value:d}L AS {name}" for name, value in figures.items()))
-    row.write.json(f"{report_dir}/{RUN_METRICS}", mode="overwrite")
+    jsonl.write_objects(row, f"{report_dir}/{RUN_METRICS}")
     log.info("Built %s: %s", corpus_path, ", ".join(f"{name}={value:,}" for name, value in figures.items()))
-    if figures["n_columns_missing"]:
-        log.warning("%d columns have missing values; see %s/%s", figures["n_columns_missing"], report_dir, MISSING_REPORT)
+    if n_columns := figures["n_columns_missing"]:
+        log.warning("%d columns have missing values; see %s/%s", n_columns, report_dir, MISSING_REPORT)
     return BuildResult(records, figures)

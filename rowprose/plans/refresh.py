@@ -34,7 +34,7 @@ class ChatTable:
         self.stored.overwrite(texts.withColumns({name: F.lit(value) for name, value in untouched.items()}))
 
     def merge(self, updates: DataFrame) -> None:
-        """Upsert each key's winning update if it beats the stored one. Merging the same updates again changes nothing."""
+        """Upsert each key's winning update if it beats the stored one. A repeated merge changes nothing."""
         starting = F.col("starting_digest")
         digest_so_far = F.when(F.col("update_id").isNull(), _digest()).otherwise(starting)
         winners = newer_than_stored(updates, self.stored.read(), self.stored.key, starting_digest=digest_so_far)

@@ -147,9 +147,10 @@ def _report_strata(index: DataFrame, settings: SubsetSettings) -> dict[int, int]
     strata = index.groupBy("decile").agg(F.count("*").alias("n_lines"), F.count("is_json").alias("n_records")).collect()
     available = dict(sorted((row.decile, row.n_records) for row in strata if row.decile is not None))
     n_skipped = sum(row.n_records for row in strata if row.decile is None)
-    log.info("Read %d lines and skipped %d records; per decile: %s", sum(row.n_lines for row in strata), n_skipped, available)
-    short = {label: available.get(label, 0) for label in settings.labels.classes if available.get(label, 0) < settings.quota}
-    if short:
+    n_lines = sum(row.n_lines for row in strata)
+    sizes = {label: available.get(label, 0) for label in settings.labels.classes}
+    log.info("Read %d lines and skipped %d records; per decile: %s", n_lines, n_skipped, sizes)
+    if short := {label: size for label, size in sizes.items() if size < settings.quota}:
         log.warning("Deciles below the quota of %d are taken whole: %s", settings.quota, short)
     return available
 

@@ -12,7 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowprose.functions import phrases
+from rowprose.functions.csv_fields import NUMERIC_TYPES
 from rowprose.functions.literals import quoted
+from rowprose.functions.numbers import is_answered
 from rowprose.functions.text import placeholders, render, text_or_default, title_or_default
 
 if TYPE_CHECKING:
@@ -61,10 +63,13 @@ class Code(_ColumnSlot):
 
 @dataclass(frozen=True, kw_only=True)
 class Text(_ColumnSlot, ComputedSlot):
-    """A text column, stripped."""
+    """A column as stripped text. A blank text or an unanswered number gives the fallback."""
 
     def expressions(self, profile: Profile) -> Sequence[Column]:
-        return [text_or_default(quoted(self.column), self.fallback)]
+        value = F.col(quoted(self.column))
+        if profile.columns.get(self.column) in NUMERIC_TYPES:
+            value = F.when(is_answered(value, profile.policy.number_fill), value)
+        return [text_or_default(value.cast("string"), self.fallback)]
 
 
 @dataclass(frozen=True, kw_only=True)

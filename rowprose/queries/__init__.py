@@ -1,7 +1,7 @@
 """Ready-made queries on a data folder of Parquet tables (see `rowprose.sources.tables`).
 
-Each takes `(spark, data_dir)` and returns a DataFrame. Files that a query writes on the way go to scratch space
-(see `rowprose.workspace`); to choose their place, call the job in `rowprose.plans` or `rowprose.streaming` instead.
+Each takes `(spark, data_dir)` and returns a DataFrame. Corpora, reports and models that a query writes on the way
+are kept if the session names a folder in `spark.rowprose.outputDir`, and otherwise last until the application ends.
 A module's `_sql` neighbour states the same results in DuckDB's SQL, which the tests compare them with.
 """
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rowprose.operators import conversations
 from rowprose.sources.jsonl import write_objects
 from rowprose.sources.tables import read_system_prompt, read_table
-from rowprose.workspace import scratch_path
+from rowprose.workspace import output_path
 
 log = logging.getLogger(__name__)
 
 
 def jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one JSON line per conversation, and return the messages as they read back."""
-    path = scratch_path(spark, "conversations")
+    path = output_path(spark, "conversations", fresh=True)
     written = write_objects(conversations.nest_turns(read_table(spark, data_dir, "conversations")), path)
     log.info("Wrote %d lines to %s", written["n_written"], path)
     return conversations.unnest_messages(spark.read.schema(conversations.NESTED_SCHEMA).json(path, mode="FAILFAST"))

@@ -29,7 +29,8 @@ VALIDATE_CONVERSATIONS = f"""
             string_agg(content, ' ' ORDER BY position) AS all_text,
             concat(arg_min(content, position) FILTER (role = 'user'),
                 arg_min(content, position) FILTER (role = 'assistant')) AS exchange
-        FROM (SELECT conv_id, position, coalesce(role, '') AS role, coalesce(content, '') AS content FROM ({JSONL_SINK}))
+        FROM (SELECT conv_id, position, coalesce(role, '') AS role, coalesce(content, '') AS content
+            FROM ({JSONL_SINK}))
         GROUP BY conv_id)
     SELECT conv_id, n_messages, n_wrong_roles, n_empty,
         (region_code IS NOT NULL)::INT + has_card_number::INT + (long_number IS NOT NULL)::INT AS n_leaks,

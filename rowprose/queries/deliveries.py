@@ -10,7 +10,7 @@ from rowprose.operators.layout import cached
 from rowprose.plans.ingest import SurveyStore
 from rowprose.queries.inputs import FAMILY_SIZE, FLOOR_AREA, delivery_blocks
 from rowprose.sources.tables import HOUSEHOLD
-from rowprose.workspace import materialize, output_path, scratch_path
+from rowprose.workspace import output_path
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +35,11 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records with an unreadable family size or floor area apart from the rest, and return them."""
+    folder = output_path(spark, "sorted-records", fresh=True)
     with cached(delivery_blocks(spark, data_dir)) as blocks:
-        kept = csv_records.typed_records(blocks, HOUSEHOLD.columns, HOUSEHOLD.strict)
-        kept.write.parquet(output_path(spark, "kept-records"), mode="overwrite")
-        rejected = materialize(csv_records.rejected_records(blocks, HOUSEHOLD.strict), "quarantine")
-    return rejected.select(
+        csv_records.typed_records(blocks, HOUSEHOLD.columns, HOUSEHOLD.strict).write.parquet(f"{folder}/kept")
+        csv_records.rejected_records(blocks, HOUSEHOLD.strict).write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine").select(
         *csv_records.RECORD_KEY,
         "bad_columns",
         F.col("bad_values")[FAMILY_SIZE].alias("size_text"),
@@ -49,6 +49,6 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files into a stored, anonymised table, and read it back."""
-    survey = SurveyStore(spark, scratch_path(spark, "survey-store"), HOUSEHOLD)
+    survey = SurveyStore(spark, output_path(spark, "survey-store", fresh=True), HOUSEHOLD)
     survey.load(delivery_blocks(spark, data_dir))
     return survey.records.read()

@@ -34,8 +34,8 @@ def two_decimals(number: str, fallback: str) -> str:
 
 def missing_counts() -> str:
     """One aggregate per survey column, named after it."""
-    tests = {name: f"{name} IS NULL" + f" OR isnan({name})" * (kind == "double") for name, kind in HOUSEHOLD.columns.items()}
-    return ", ".join(f"count(*) FILTER ({test}) AS {name}" for name, test in tests.items())
+    or_nan = {name: f" OR isnan({name})" if kind == "double" else "" for name, kind in HOUSEHOLD.columns.items()}
+    return ", ".join(f"count(*) FILTER ({name} IS NULL{test}) AS {name}" for name, test in or_nan.items())
 
 
 def leak_columns(text: str) -> str:

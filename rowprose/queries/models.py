@@ -60,7 +60,8 @@ def learn_decile_from_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     interviews = _survey_examples(read_table(spark, data_dir, "household_updates"), known)
     predictions = _fitted(register, "decile-model").predict(interviews, 1, DECILES.n_classes, whole=True)
     predictions = materialize(predictions.select("update_id", "known", "predicted").distinct(), "predictions")
-    log.info("Error per known decile on later interviews: %s", sorted(baselines.errors(predictions, ["known"]).collect()))
+    for error in sorted(baselines.errors(predictions, ["known"]).collect()):
+        log.info("Later interviews of decile %d: %d rows, mean absolute error %.2f", *error[:3])
     return predictions.toDF("update_id", "known_decile", "predicted_decile")
 
 
@@ -87,5 +88,5 @@ def _survey_examples(table: DataFrame, known: Column) -> DataFrame:
 
 def _fitted(examples: DataFrame, name: str) -> Baseline:
     baseline = Baseline.fit(examples)
-    baseline.save(output_path(examples.sparkSession, name))
+    baseline.save(examples.sparkSession, output_path(examples.sparkSession, name))
     return baseline

@@ -7,7 +7,8 @@ from rowprose.queries.inputs_sql import each
 from rowprose.sources.tables import HOUSEHOLD
 
 _PSEUDONYM = "'NKK-' || coalesce(upper(left(sha256(nomor_kartu_keluarga), 8)), 'UNKNOWN')"
-_MASK = "'PLN-' || coalesce(repeat('X', greatest(length(id_pelanggan_pln) - 4, 4)) || right(id_pelanggan_pln, 4), 'UNKNOWN')"
+_MASK = """'PLN-' || coalesce(
+    repeat('X', greatest(length(id_pelanggan_pln) - 4, 4)) || right(id_pelanggan_pln, 4), 'UNKNOWN')"""
 _REDACTION = "'[NAMA DISEMBUNYIKAN]'"
 _DROPPED = "kode_provinsi, kode_kabupaten_kota, kode_kecamatan, kode_kelurahan_desa, alamat"
 _FILLS = {"string": "coalesce(@, 'Tidak Diketahui')", "int": "coalesce(@, -1)", "double": "if(NOT isnan(@), @, -1)"}

@@ -59,7 +59,8 @@ def narrated(source: str) -> str:
                     || if(sumber_penerangan_utama = 3, '', ' dengan daya terpasang ' || daya_terpasang_label) || '.',
                 'Penerangan utama bukan listrik (' || sumber_penerangan_utama_label || ').') AS lighting_sentence,
             if(bahan_bakar_utama_memasak = 0, 'Keluarga ini tidak memasak di rumah.',
-                'Bahan bakar utama untuk memasak adalah ' || bahan_bakar_utama_memasak_label || '.') AS cooking_sentence,
+                'Bahan bakar utama untuk memasak adalah ' || bahan_bakar_utama_memasak_label || '.')
+                AS cooking_sentence,
             coalesce('Aset bergerak yang dimiliki: ' || movables || '.',
                 'Tidak memiliki aset bergerak yang tercatat.') AS movable_sentence,
             coalesce('Memiliki aset tidak bergerak berupa: ' || properties || '.',

@@ -37,7 +37,7 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fixed-width report of missing values per column, and return its lines."""
     columns = list(HOUSEHOLD.columns)
     profile = materialize(missing.missing_profile(households(spark, data_dir), columns), "missing-values")
-    write_missing_report(profile, columns, output_path(spark, "missing-report"))
+    write_missing_report(profile, columns, output_path(spark, "register-reports"))
     return missing.report_lines(profile, columns)
 
 

@@ -22,6 +22,5 @@ BALANCE_CHECK = f"""
     FROM (SELECT file_name, decile, count(decile) AS n FROM {LINES} GROUP BY file_name, decile) GROUP BY file_name"""
 
 FIRST_PER_STRATUM = f"""
-    SELECT decile, line_id, assistant_text
-    FROM (SELECT decile, line_id, [m.content FOR m IN messages IF m.role = 'assistant'][1] AS assistant_text FROM {LINES})
-    WHERE decile IS NOT NULL QUALIFY line_id = min(line_id) OVER (PARTITION BY decile)"""
+    SELECT decile, line_id, [m.content FOR m IN messages IF m.role = 'assistant'][1] AS assistant_text
+    FROM {LINES} WHERE decile IS NOT NULL QUALIFY line_id = min(line_id) OVER (PARTITION BY decile)"""

@@ -9,7 +9,8 @@ from rowprose.queries.validation_sql import WITH_VIOLATIONS
 from rowprose.sources.tables import HOUSEHOLD
 
 STREAM_REFRESH_CHAT_DATASET = f"""
-    SELECT household_id, update_id, make_timestamp(epoch_us(surveyed_at)) AS surveyed_at, user_content, assistant_content
+    SELECT household_id, update_id, make_timestamp(epoch_us(surveyed_at)) AS surveyed_at,
+        user_content, assistant_content
     FROM {narrated(f"({LATEST_UPDATES})")}"""
 
 STREAM_MISSING_PROFILE = f"""

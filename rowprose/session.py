@@ -6,8 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Recording the Python line behind every Column operation doubles the time that it takes to build a wide plan.
-_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_SETTINGS = {
+    # Recording the Python line behind every Column operation slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -49,7 +49,7 @@ def split_deliveries(deliveries: DataFrame, default_encoding: str = "utf-8") ->
         ),
     )
     headed = split.withColumn("header", _header(F.get(records, 0)))
-    return _dealt_out(headed.select("file_id", "header", F.inline(blocks)))
+    return _dealt_out(headed.select("file_id", "header", F.inline(blocks)), shuffle_width(deliveries))
 
 
 def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +97,8 @@ def read_csv_in_splits(
         csv_text.split_records("text").alias("records"),
     )
     outlined = split.withColumns({"n_records": F.size("records"), "first_record": F.get("records", 0)})
-    return _dealt_out(_chunks_as_blocks(materialize(outlined, "csv-records")))
+    stored = materialize(outlined, "csv-records")
+    return _dealt_out(_chunks_as_blocks(stored), shuffle_width(stored))
 
 
 def _mend_cuts(chunks: DataFrame) -> DataFrame:
@@ -177,5 +178,5 @@ def _joined(order: str, text: str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text))).getField(text), separator)
 
 
-def _dealt_out(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition(shuffle_width(blocks), "file_id", "records_before")
+def _dealt_out(blocks: DataFrame, width: int) -> DataFrame:
+    return blocks.repartition(width, "file_id", "records_before")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: parts, partitions, an unfinished attempt, or the two halves of a model.
+_OUTPUT_NAME = re.compile(r"part-\d+.*|\w+=.*|_temporary|\.spark-staging-.*|metadata|stages", re.DOTALL)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path qualified against it."""
@@ -57,3 +62,20 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
     for outer, inner in zip(folders, folders[1:], strict=False):
         if inner.startswith(outer):
             raise ValueError(f"inputs and outputs must not overlap, but {inner} lies in {outer}")
+
+
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """The folder, after checking that writing to it would replace nothing but earlier output of Spark's.
+
+    Raises `ValueError` for a file, or for a folder with anything else in it, as a mistyped path would be.
+    """
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        return folder
+    if not file_system.isDirectory(path):
+        raise ValueError(f"{folder} is a file, but the output is a folder; remove the file or choose another path")
+    if not file_system.exists(path.suffix("/_SUCCESS")):
+        for status in file_system.listStatus(path):
+            if not _OUTPUT_NAME.fullmatch(status.getPath().getName()):
+                raise ValueError(f"{folder} would be replaced, but {status.getPath().getName()} in it is not output")
+    return folder

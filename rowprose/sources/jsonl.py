@@ -1,7 +1,7 @@
 """JSON-lines corpora: reading with true line numbers, and writing.
 
 A corpus is a file, a folder or a pattern. The `part-...` files of one folder count as a single file, in the order of
-their numbers, because that is how Spark writes one. Every writer creates its folder and replaces earlier output.
+their numbers, because that is how Spark writes one. Writers create their folder and replace earlier output.
 """
 
 from __future__ import annotations
@@ -70,13 +70,15 @@ def write_objects(
     """
     seen = Observation()
     aggregates = (figure.alias(name) for name, figure in {"n_written": F.count("*"), **figures}.items())
-    rows.observe(seen, *aggregates).select(*fields).write.json(path, mode="overwrite", ignoreNullFields=False)
+    objects = rows.observe(seen, *aggregates).select(*fields)
+    objects.write.json(files.replaceable(rows.sparkSession, path), mode="overwrite", ignoreNullFields=False)
     return {name: value or 0 for name, value in seen.get.items()}
 
 
 def write_records(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
     """Write the column `record` as it is, one line per row, optionally in one folder per value of other columns."""
-    rows.select(*folders_by, "record").write.mode("overwrite").partitionBy(list(folders_by)).text(path)
+    writer = rows.select(*folders_by, "record").write.mode("overwrite").partitionBy(list(folders_by))
+    writer.text(files.replaceable(rows.sparkSession, path))
 
 
 def write_records_in_order(rows: DataFrame, path: str, order: Sequence[str], progress: Column, n_parts: int) -> None:
@@ -93,12 +95,15 @@ def write_records_in_order(rows: DataFrame, path: str, order: Sequence[str], pro
 def export_lines(lines: DataFrame, path: str, by_file: bool = False) -> None:
     """Write a table of `line_id`, `file_name` and `raw_line` out in `line_id` order, blank and broken lines included.
 
-    The result is a single corpus file, or with `by_file` one per `file_name`, which `read_lines` gives back.
+    The result is a single corpus file, or with `by_file` one per `file_name`, which `read_lines` gives back. A line
+    that starts with a byte-order mark is indented, because readers drop that mark at the start of a part.
     """
     folders = ["file_name"] if by_file else []
     order = [*folders, "line_id"]
     ordered = lines.repartitionByRange(shuffle_width(lines), *order).sortWithinPartitions(*order)
-    write_records(ordered.withColumnRenamed("raw_line", "record"), path, folders)
+    line = F.col("raw_line")
+    record = F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(" "), line)).otherwise(line)
+    write_records(ordered.withColumn("record", record), path, folders)
 
 
 def _file_name(spark: SparkSession, corpus: str) -> Column:

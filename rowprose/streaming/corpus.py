@@ -15,6 +15,7 @@ from rowprose.streaming.job import StreamingJob
 
 _LINE = ("line_id", "file_name")
 _VIOLATIONS = "line_id bigint, file_name string, seq int, rule string, message_index int, detail string"
+_SAMPLE = "decile int, slot bigint, line_id bigint, record string, n_seen bigint"
 _FILE_COUNTS = ("n_records", "n_structure_errors", "n_leak_errors", "n_over_limit")
 
 
@@ -45,8 +46,8 @@ class RunningAudit(StreamingJob):
             )
             earlier = self.files.read(batch_id).join(batch.select("file_name").distinct(), "file_name", "left_semi")
             sums = (F.sum(name).alias(name) for name in _FILE_COUNTS)
-            figures = added.unionByName(earlier).groupBy("file_name").agg(*sums, F.max("max_tokens").alias("max_tokens"))
-            self.files.upsert(figures, batch_id)
+            per_file = added.unionByName(earlier).groupBy("file_name")
+            self.files.upsert(per_file.agg(*sums, F.max("max_tokens").alias("max_tokens")), batch_id)
 
     def result(self) -> DataFrame:
         return self.files.read().withColumn("passed", F.expr("n_structure_errors + n_leak_errors = 0"))
@@ -94,7 +95,7 @@ class RunningSample(StreamingJob):
             raise ValueError("the quota must be at least 1")
         super().__init__(spark, folder)
         self.quota, self.labels, self.seed = quota, labels, seed
-        self.kept = self.table("sample", "line_id", "decile int, slot bigint, line_id bigint, record string, n_seen bigint")
+        self.kept = self.table("sample", "line_id", _SAMPLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         labelled = records.with_label(records.parse_records(stream), self.labels)

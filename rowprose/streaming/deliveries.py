@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowprose.operators.csv_records import rejected_records
-from rowprose.operators.layout import cached
-from rowprose.plans.build import csv_chat_records, write_corpus
+from rowprose.operators.layout import cached, side_by_side
+from rowprose.plans.build import csv_chat_records, write_corpus, write_quarantine
 from rowprose.profiles import Profile
 from rowprose.sources.deliveries import split_deliveries
-from rowprose.sources.jsonl import write_objects
 from rowprose.streaming.job import StreamingJob
 
 _RECORDS = "file_id bigint, record_no bigint, system_content string, user_content string, assistant_content string"
 
 
 class CorpusBuild(StreamingJob):
-    """Appends each delivered file once to `corpus` and `quarantine`, and keeps the texts with their origin in `records`.
+    """Appends each file once to `corpus` and `quarantine`, and keeps the texts with their origin in `records`.
 
     The stream has the columns of `rowprose.sources.deliveries.DELIVERIES_SCHEMA`. State is one id per file.
     """
@@ -30,11 +28,17 @@ class CorpusBuild(StreamingJob):
         return split_deliveries(stream.dropDuplicates(["file_id"]), self.default_encoding)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        records = self.batch_folder("records", batch_id)
         with cached(batch):
-            csv_chat_records(batch, self.profile).write.parquet(records, mode="overwrite")
-            write_objects(rejected_records(batch, self.profile.strict), self.batch_folder("quarantine", batch_id))
-        write_corpus(self.spark.read.schema(_RECORDS).parquet(records), self.batch_folder("corpus", batch_id))
+            side_by_side(
+                self.spark,
+                lambda: self._append_records(batch, batch_id),
+                lambda: write_quarantine(batch, self.profile, self.batch_folder("quarantine", batch_id)),
+            )
 
     def result(self) -> DataFrame:
         return self.appended("records", _RECORDS)
+
+    def _append_records(self, blocks: DataFrame, batch_id: int) -> None:
+        records = self.batch_folder("records", batch_id)
+        csv_chat_records(blocks, self.profile).write.parquet(records, mode="overwrite")
+        write_corpus(self.spark.read.schema(_RECORDS).parquet(records), self.batch_folder("corpus", batch_id))

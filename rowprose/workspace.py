@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from rowprose.functions.literals import quoted
 from rowprose.sources.files import hadoop_path
 
+OUTPUT_SETTING = "spark.rowprose.outputDir"
+
 _RUN_FOLDER = f"rowprose-{uuid.uuid4().hex}"
 _BYTES_PER_VALUE = 16
 
@@ -42,9 +44,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """The same scratch path for every call with this name, so that a repeated job replaces its earlier output."""
-    return f"{_run_folder(spark)}/{name}"
+def output_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
+    """Where a ready-made query writes: in the folder named by `spark.rowprose.outputDir`, or else in scratch space.
+
+    The path is the same on every call, so that a repeated query replaces its output, unless it has to be `fresh`.
+    """
+    path = f"{spark.conf.get(OUTPUT_SETTING, None) or _run_folder(spark)}/{name}"
+    return f"{path}-{uuid.uuid4().hex[:12]}" if fresh else path
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:

@@ -63,7 +63,7 @@ def written_lines(folder):
     return [line.decode() for part in parts for line in part.read_bytes().splitlines()]
 
 
-def chat_line(assistant="Desil Nasional: 3", user="A family.", system="Judge it."):
+def chat_line(assistant="Desil Nasional: 3", user="A family.", system="Assess it."):
     """A well-formed corpus line. Its chat turns are made up for the tests."""
     contents = {"system": system, "user": user, "assistant": assistant}
     messages = [{"role": role, "content": content} for role, content in contents.items()]

@@ -16,10 +16,10 @@ COLLIDING_CARDS = ("9900000000006540", "9900000000046759")
 
 _HOUSEHOLDS = [
     {},
-    {"kelurahan_desa": "　zor-vek\x1f", "kecamatan": "vo'xal  a1b", "kabupaten_kota": "\xa0\t", "provinsi": "-1"},
+    {"kelurahan_desa": "\u3000zor-vek\x1f", "kecamatan": "vo'xal  a1b", "kabupaten_kota": "\xa0\t", "provinsi": "-1"},
     {"kelurahan_desa": 'a "b" \\ {c} $0\nd', "kecamatan": "desil nasional: 9", "desil_nasional": 2},
     {"kelurahan_desa": f"blok {CARD}", "kecamatan": "PLN-12345678", "skor": 45.67, "desil_nasional": 11},
-    {"skor": math.inf, "luas_lantai": math.inf, "jumlah_anggota_keluarga": -3, "pbi_nas": " yA\n"},
+    {"skor": math.inf, "luas_lantai": math.inf, "jumlah_anggota_keluarga": -3, "pbi_nas": "\u2003yA\n"},
     {"skor": -0.001, "luas_lantai": 1e12, "jumlah_anggota_keluarga": 0, "pbi_pemda": "Y A"},
     {"skor": 2.675, "luas_lantai": 0.999, "jumlah_ternak_kuda": 2**31 - 1, "jumlah_ternak_sapi": -4},
     {"skor": 1234567890123456.75, "status_kepemilikan_rumah": 0, "bahan_bakar_utama_memasak": 0},
@@ -46,14 +46,18 @@ _UPDATES = [
 HOUSEHOLD_UPDATES = [{"received_at": _MIDNIGHT, **row} for row in _UPDATES]
 
 
+def _reply(content):
+    return {"role": "assistant", "content": content}
+
+
 def _messages(*items):
     return json.dumps({"messages": items})
 
 
 _LINES = [
     "",
-    " \x1c",
-    f"\xa0{chat_line()}　",
+    "\u2028\x1c",
+    f"\xa0{chat_line()}\u3000",
     f"{chat_line()}]",
     f"{chat_line()},1",
     '{"messages": [], "score": NaN}',
@@ -61,15 +65,15 @@ _LINES = [
     "null",
     "1 2",
     "[1",
-    _messages(None, [], {"role": None}, {"role": "assistant", "content": "Desil Nasional: 4"}),
-    _messages({"content": "x"}, {"role": "assistant", "content": "none"}, {"role": "assistant", "content": "DESIL NASIONAL:07"}),
-    _messages({"role": "assistant", "content": 5}, {"role": "assistant", "content": "Desil Nasional: 4"}),
+    _messages(None, [], {"role": None}, _reply("Desil Nasional: 4")),
+    _messages({"content": "x"}, _reply("none"), _reply("DESIL NASIONAL:07")),
+    _messages(_reply(5), _reply("Desil Nasional: 4")),
     _messages({"role": 1, "content": True}, {"role": "user", "content": {"text": CARD}}),
     chat_line("Desil Nasional: 9223372036854775808"),
-    chat_line("Desil Nasional: １０", user="🏠" * 2001),
-    chat_line(f"Skor Evaluasi: 45.67 skor evaluasi: 12.34 98.76.54.3210 x11.22 {CARD}", user="\x1f "),
+    chat_line("Desil Nasional:\u2028１０", user="🏠" * 2001),
+    chat_line(f"Skor Evaluasi: 45.67 skor evaluasi: 12.34 98.76.54.3210 x11.22 {CARD}", user="\x1f\u2003"),
     chat_line(f"PLN-{METER} {METER} {METER} 00000000 ²{CARD} _{CARD} 𐐀{CARD}"),
-    chat_line(f"é{CARD}", system=""),
+    chat_line(f"e\u0301{CARD}", system=""),
 ]
 _FILE_NAMES = ["main.jsonl", "_odd/é 1+1=%41?.jsonl", "007", ""]
 CHAT_LINES = [
@@ -81,8 +85,8 @@ _FILES = [
     (None, b""),
     ("utf-8", b"\xef\xbb\xbf"),
     ("utf-8", b"\n\r\nskor,kecamatan"),
-    ("utf-8", b'\xef\xbb\xbf"kecamatan",luas_lantai,note\r"a\r\nb ""c"", d",1.2e2,\\\r\r"NA", \r5" pipe,"36,5",,surplus'),
-    ("iso-8859-1", b"provinsi,jumlah_anggota_keluarga,desil_nasional\n\xe9\x85\xa0x,2.9,3e9\nb,1e999\n,-1,-2.7\n\"\"\n"),
+    ("utf-8", b'\xef\xbb\xbf"kecamatan",luas_lantai,note\r"a\r\nb ""c"", d",1.2e2,\\\r\r"NA", \r5" pipe,"36,5",,more'),
+    ("iso-8859-1", b'provinsi,jumlah_anggota_keluarga,desil_nasional\n\xe9\x85\xa0x,2.9,3e9\nb,1e999\n,-1,-2.7\n""\n'),
     (None, b"provinsi, skor,jumlah_ternak_sapi,luas_lantai\n\xff\xe2\x82,1,1d,+.5\nn/a,x,\t3,5.\n"),
 ]
 SURVEY_FILES = [

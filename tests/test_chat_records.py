@@ -69,7 +69,7 @@ def test_violations_come_in_reporting_order(spark):
 
 
 def test_leak_rules_agree_with_pythons_regular_expressions(spark):
-    pieces = ["12", "34", "٤١", "𝟏𝟐", "1234", "12345678", ".", ".", " ", "PLN-", "pln-", "a", "_", "²", "́", "𐐀", "🏠"]
+    pieces = ["12", "34", "٤١", "𝟏𝟐", "1234", "12345678", *".. ", "PLN-", "pln-", *"a_²\u0301𐐀🏠"]
     texts = random_texts(pieces, 20_000, 9)
     patterns = [re.compile(pattern) for pattern in (REGION_PATTERN, r"\b\d{16}\b", r"(?<!PLN-)\b\d{8,}\b")]
     expected = [[next(iter(pattern.findall(text)), None) for pattern in patterns] for text in texts]
@@ -104,7 +104,8 @@ def test_tokens_are_a_quarter_of_the_code_points(spark):
 
 
 def test_region_triage_agrees_with_a_plain_search(spark, data_dir, duck):
-    codes = {row[name] for row in table_rows(data_dir, "households") for name in ("kode_kabupaten_kota", "kode_kecamatan")}
+    households = table_rows(data_dir, "households")
+    codes = {row[name] for row in households for name in ("kode_kabupaten_kota", "kode_kecamatan")}
 
     def verdict(match):
         if match.string.endswith("Skor Evaluasi: ", 0, match.start()):

@@ -18,7 +18,7 @@ from rowprose.operators import csv_records
 from rowprose.queries import builds, builds_sql, deliveries, privacy_sql, streams
 from rowprose.sources.deliveries import DELIVERIES_SCHEMA, read_csv_files, read_csv_in_splits, split_deliveries
 from rowprose.sources.tables import HOUSEHOLD, SCHEMAS
-from rowprose.workspace import output_path
+from rowprose.workspace import OUTPUT_SETTING, output_path
 from tests.helpers import arrow_table, assert_same_rows, connect, frame, table_rows, written_lines
 
 
@@ -92,7 +92,9 @@ def chats(files, data_dir):
 
 @pytest.fixture(scope="module")
 def gaps(files):
-    counts = Counter((name, file.file_id) for file, _, record in numbered(files) for name in set(file.header) - set(record))
+    counts = Counter(
+        (name, file.file_id) for file, _, record in numbered(files) for name in file.header if name not in record
+    )
     per_name = {name: [n for (other, _), n in counts.items() if other == name] for name, _ in counts}
     return [(name, sum(per_file), len(per_file)) for name, per_file in per_name.items()]
 
@@ -126,14 +128,15 @@ def test_schema_report(spark, data_dir, files):
     assert_same_rows(deliveries.csv_schema_report(spark, data_dir).collect(), expected)
 
 
-def test_quarantine_and_kept_records_make_up_the_input(spark, data_dir, files):
+def test_quarantine_and_kept_records_make_up_the_input(spark, data_dir, files, spark_settings, tmp_path):
+    spark_settings({OUTPUT_SETTING: str(tmp_path)})
     expected = [
         (file.file_id, record_no, ",".join(bad), *map(bad.get, HOUSEHOLD.strict))
         for file, record_no, record in numbered(files)
         if (bad := bad_fields(record))
     ]
     assert_same_rows(deliveries.quarantine_rows(spark, data_dir).collect(), expected)
-    assert spark.read.parquet(output_path(spark, "kept-records")).count() == len(numbered(files)) - len(expected)
+    assert spark.read.parquet(f"{tmp_path}/*/kept").count() == len(numbered(files)) - len(expected)
 
 
 def test_ingest(spark, data_dir, files):
@@ -179,12 +182,13 @@ def test_files_read_in_splits_equal_files_read_whole(spark, spark_settings, tmp_
     for index in range(4):
         records = (f"{index},{chance.choice(fields)},{chance.choice(fields)}" for _ in range(300))
         body = "".join(record + chance.choice(["\n", "\r\n", "\r", "\n\n"]) for record in records)
-        contents.append(("﻿" + "\n" * 4 * index + f'file,a,"b"\n{body}{index},last').encode())
+        contents.append(("\ufeff" + "\n" * 4 * index + f'file,a,"b"\n{body}{index},last').encode())
         (tmp_path / f"{index}.csv").write_bytes(contents[-1])
     expected = [read_with_python(index, content, None) for index, content in enumerate(contents)]
 
     spark_settings({"spark.sql.files.maxPartitionBytes": 1500})
-    for blocks in (read_csv_in_splits(spark, str(tmp_path), chunk_lines=chunk_lines), read_csv_files(spark, str(tmp_path))):
+    folder = str(tmp_path)
+    for blocks in (read_csv_in_splits(spark, folder, chunk_lines=chunk_lines), read_csv_files(spark, folder)):
         rows = csv_records.typed_records(blocks, {"file": "int", "a": "string", "b": "string"})
         assert_same_rows(
             rows.select("file", "record_no", "a", "b").collect(),
@@ -196,7 +200,9 @@ def test_files_read_in_splits_equal_files_read_whole(spark, spark_settings, tmp_
 
 def test_a_quote_that_is_never_closed_costs_no_other_record(spark, tmp_path):
     (tmp_path / "cut.csv").write_bytes(b'a\n\x80\n"open\n \t\nlater\nlast\n')
-    for blocks in (read_csv_files(spark, str(tmp_path), "cp1252"), read_csv_in_splits(spark, str(tmp_path), "cp1252", 1)):
+    source = (spark, str(tmp_path), "cp1252")
+    readings = (read_csv_files(*source), read_csv_files(*source, whole_file_bytes=9), read_csv_in_splits(*source, 1))
+    for blocks in readings:
         rows = csv_records.typed_records(blocks, {"a": "string"}).select("record_no", "a")
         assert sorted(rows.collect()) == [(1, "€"), (2, '"open'), (3, "later"), (4, "last")]
 

@@ -42,13 +42,13 @@ def test_token_quantiles(spark, data_dir, duck):
 
 
 def test_score_cutpoints(spark, data_dir, duck):
-    scored = duck.sql("SELECT skor, coalesce(desil_nasional, 0) AS d FROM households WHERE isfinite(skor) AND skor <> -1")
-    scored = scored.df()
+    sql = "SELECT skor, coalesce(desil_nasional, 0) AS decile FROM households WHERE isfinite(skor) AND skor <> -1"
+    scored = duck.sql(sql).df()
     rows = sorted(register.approx_score_cutpoints(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [(cut, len(scored)) for cut in range(1, 10)]
     for row in rows:
         assert_is_quantile(row.cut_score, row.cut_no / 10, scored.skor)
-        assert row.stated_share == pytest.approx(scored.d.between(1, row.cut_no).mean())
+        assert row.stated_share == pytest.approx(scored.decile.between(1, row.cut_no).mean())
 
 
 def test_distinct_families(spark, data_dir, duck):
@@ -92,7 +92,8 @@ def test_the_score_is_learned_and_the_saved_model_scores_alike(spark, data_dir):
 
 def test_the_decile_is_learned_for_later_interviews(spark, larger_data_dir):
     rows = models.learn_decile_from_survey(spark, larger_data_dir).toArrow().to_pandas()
-    assert sorted(rows.update_id) == sorted(set(pd.read_parquet(f"{larger_data_dir}/household_updates.parquet").update_id))
+    updates = pd.read_parquet(f"{larger_data_dir}/household_updates.parquet")
+    assert sorted(rows.update_id) == sorted(set(updates.update_id))
     assert rows.predicted_decile.between(1, 10).all()
     assert error_against_median(rows) < 0.6
 
@@ -110,7 +111,7 @@ def test_the_decile_is_learned_from_unseen_prompts(spark, larger_data_dir):
 
 @pytest.mark.parametrize(("known", "expected"), [(None, None), (4, 4)])
 def test_learning_from_one_example_or_none(spark, known, expected):
-    examples = frame(spark, [(known, True, "?"), (None, False, "new words")], "known int, held_out boolean, text string")
+    examples = frame(spark, [(known, True, "?"), (None, False, "a b")], "known int, held_out boolean, text string")
     examples = examples.withColumn("words", baselines.prompt_words(F.col("text")))
     predictions = Baseline.fit(examples).predict(examples, 1, 10, whole=True)
     assert [row.predicted for row in predictions.collect()] == [expected, expected]

@@ -18,6 +18,7 @@ from rowprose.plans.ingest import SurveyStore
 from rowprose.plans.subset import SubsetSettings, subset_of_corpus
 from rowprose.sources import jsonl
 from rowprose.sources.tables import HOUSEHOLD
+from rowprose.workspace import OUTPUT_SETTING
 from tests.helpers import assert_same_rows, chat_line, frame, written_lines
 
 SURVEY_CSV = (
@@ -32,7 +33,7 @@ def write_config(folder, paths=(), **settings):
     paths = {"input_csv": "survey.csv", "output_file": "out/corpus", "log_dir": "out/logs", **dict(paths)}
     paths = {key: str(folder / name) for key, name in paths.items() if name}
     config = folder / "build.json"
-    config.write_text(json.dumps({"paths": paths, "chatml": {"system_prompt": " Judge it.\n"}, **settings}))
+    config.write_text(json.dumps({"paths": paths, "chatml": {"system_prompt": " Assess it.\n"}, **settings}))
     return str(config)
 
 
@@ -45,7 +46,7 @@ def test_build_validate_and_sample_from_the_command_line(spark, tmp_path, caplog
 
     assert cli.main(["build", "--config", config]) == cli.OK
     first, second = (json.loads(line)["messages"] for line in written_lines(corpus))
-    assert first[0] == {"role": "system", "content": "Judge it."}
+    assert first[0] == {"role": "system", "content": "Assess it."}
     assert "Kecamatan Suatu Kecamatan, Suatu Kabupaten/Kota, Provinsi Étox." in first[1]["content"]
     assert "Provinsi Tidak Diketahui." in second[1]["content"]
     [rejected] = map(json.loads, written_lines(tmp_path / "out/logs/quarantine"))
@@ -102,6 +103,15 @@ def test_missing_or_overlapping_paths_stop_a_job_before_it_writes(spark, tmp_pat
     assert sorted(path.name for path in tmp_path.iterdir()) == ["build.json", "survey.csv"]
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "survey.csv").write_text(SURVEY_CSV)
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes/thesis.txt").write_text("years of work")
+    for output in ("notes", "notes/thesis.txt"):
+        assert cli.main(["build", "--config", write_config(tmp_path, {"output_file": output})]) == cli.BAD_INPUT
+    assert (tmp_path / "notes/thesis.txt").read_text() == "years of work"
+
+
 def test_configurations(tmp_path):
     assert load_config(Path(__file__).parent.parent / "examples" / "build.toml").profile.policy == HOUSEHOLD.policy
     with pytest.raises(ValueError, match="unknown keys.*masked"):
@@ -122,11 +132,13 @@ def test_a_yaml_configuration(tmp_path):
     assert config.profile.policy.hash == HOUSEHOLD.policy.hash
 
 
-def test_queries_can_be_listed_and_run(spark, data_dir, tmp_path, capsys):
+def test_queries_can_be_listed_and_run(spark, data_dir, tmp_path, capsys, spark_settings):
+    spark_settings({OUTPUT_SETTING: ""})
     assert cli.main(["queries"]) == cli.OK
     assert "strata_shortfall: Whether each decile" in capsys.readouterr().out
-    assert cli.main(["query", "strata_shortfall", data_dir, "--output", str(tmp_path / "result")]) == cli.OK
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+    assert cli.main(["query", "missing_report", data_dir, "--output", str(tmp_path)]) == cli.OK
+    returned = sorted(spark.read.parquet(str(tmp_path / "missing_report")).collect())
+    assert written_lines(tmp_path / "register-reports") == [row.report_line for row in returned]
 
 
 def test_a_failed_audit_names_file_and_line(spark, tmp_path):
@@ -155,7 +167,7 @@ def test_every_record_goes_to_exactly_one_side(spark, tmp_path):
 
 
 def test_line_numbers_hold_across_splits_parts_and_compression(spark, spark_settings, tmp_path):
-    lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 901)]
+    lines = ["" if number % 7 == 0 else f"line\u2028{number}" for number in range(1, 901)]
     (tmp_path / "parts").mkdir()
     (tmp_path / "one file.jsonl").write_text("\r\n".join(lines))
     (tmp_path / "packed.jsonl.gz").write_bytes(gzip.compress("\n".join(lines).encode()))

@@ -1,4 +1,4 @@
-"""Profiles and narration. The households are made up for the tests."""
+"""Profiles and narration. The households and patients are made up for the tests."""
 
 from __future__ import annotations
 
@@ -68,8 +68,9 @@ def test_a_household_is_told_word_for_word(spark):
 
 
 def test_absent_columns_and_other_storage_types_are_tolerated(spark):
-    table = frame(spark, [(None, " 4.0", "lots", None)], "provinsi string, desil_nasional string, skor string, note int")
-    row = narrate(table, HOUSEHOLD, ["province_name", "regency_name", "decile_text", "score_text", "size_reason"]).first()
+    schema = "provinsi string, desil_nasional string, skor string, note int"
+    slots = ["province_name", "regency_name", "decile_text", "score_text", "size_reason"]
+    row = narrate(frame(spark, [(None, " 4.0", "lots", None)], schema), HOUSEHOLD, slots).first()
     assert row[3:] == (None, "Tidak Diketahui", "Suatu Kabupaten/Kota", "4", "tidak tersedia", None)
 
 
@@ -103,8 +104,9 @@ def test_a_profile_file_brings_its_own_policy_rules_and_wording(spark, tmp_path)
         cases = [{ when = "excess > 0", band = "fast", text = "{excess} too many." }, { band = "calm", text = "Fine." }]
         """
     )
-    table = frame(spark, [("a", "555", 1, 120), (None, None, 7, None)], "patient string, phone string, ward int, pulse int")
-    assert sorted(chat_records(table, load_profile(tmp_path / "ward.toml")).collect()) == [
+    profile = load_profile(tmp_path / "ward.toml")
+    table = frame(spark, [("a", "555", 1, 120), (None, None, 7, None)], profile.schema)
+    assert sorted(chat_records(table, profile).collect()) == [
         ("Triage.", "P-CA97 is in the east ward.", "20 too many. [fast]"),
         ("Triage.", "P-UNKNOWN is in the other ward.", "Fine. [calm]"),
     ]
@@ -136,6 +138,20 @@ def test_a_policy_ignores_columns_that_the_table_lacks(spark):
     assert clean_table(table, policy).collect() == [("[REDACTED]", "?", -1.0)]
 
 
+def test_an_identifier_is_anonymised_alike_in_any_storage_type(spark):
+    table = frame(spark, [("123456789012", 123456789012, 123456789012.0)], "a string, b bigint, c double")
+    assert set(clean_table(table, ColumnPolicy(mask=table.columns)).first()) == {"XXXXXXXX9012"}
+    assert len(set(clean_table(table, ColumnPolicy(hash=table.columns)).first())) == 1
+
+
+def test_a_text_slot_falls_back_for_blanks_and_unanswered_numbers(spark):
+    columns = {"text": "string", "number": "double"}
+    slots = {f"{name}_slot": {"kind": "text", "column": name, "fallback": "?"} for name in columns}
+    profile = Profile.from_settings({"columns": columns, "slots": slots})
+    table = frame(spark, [(" -1", -1.0), ("\t", 2.5), (None, float("nan"))], profile.schema)
+    assert narrate(table, profile, list(slots)).drop(*columns).collect() == [("-1", "?"), ("?", "2.5"), ("?", "?")]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_a_long_codebook_is_joined(spark, spark_settings, broadcast_bytes):
     spark_settings({BROADCAST_SETTING: broadcast_bytes})

@@ -98,7 +98,12 @@ def test_merges_compare_with_the_starting_table_and_can_be_repeated(spark, tmp_p
     table.start_from(frame(spark, [(1, 1), (2, 2), (3, 3)], "household_id bigint, n int"))
     table.merge(frame(spark, [(1, 10, MARCH, 5), (2, 11, APRIL, 6), (4, 12, None, 7)], UPDATES))
     later = frame(spark, [(1, 13, APRIL, 1), (2, 14, MARCH, 8), (4, 9, MARCH, 9)], UPDATES)
-    expected = [(1, 13, "unchanged", "1"), (2, 11, "changed", "6"), (3, None, "unchanged", "3"), (4, 9, "inserted", "9")]
+    expected = [
+        (1, 13, "unchanged", "1"),
+        (2, 11, "changed", "6"),
+        (3, None, "unchanged", "3"),
+        (4, 9, "inserted", "9"),
+    ]
     for _ in range(2):
         table.merge(later)
         assert sorted(table.read().drop("surveyed_at", "user_content").collect()) == expected
@@ -125,7 +130,7 @@ def test_a_resumed_build_keeps_finished_parts_and_replaces_half_written_ones(spa
 def test_a_streaming_build_appends_each_file_once(spark, tmp_path):
     first, second = [(1, "a.csv", None, b"n\n1\nmany\n")], [(2, "a.csv", None, b"n\n1\n2\nfew")]
     rows = run_with_a_crash(CorpusBuild(spark, str(tmp_path), PROFILE), DELIVERIES_SCHEMA, first, first + second)
-    assert [(row.file_id, row.record_no, row.assistant_content) for row in rows] == [(1, 1, "1"), (2, 1, "1"), (2, 2, "2")]
+    assert [(*row[:2], row.assistant_content) for row in rows] == [(1, 1, "1"), (2, 1, "1"), (2, 2, "2")]
     assert (len(written_lines(tmp_path / "corpus")), len(written_lines(tmp_path / "quarantine"))) == (3, 2)
 
 

@@ -37,7 +37,8 @@ def test_a_salted_lookup_spreads_a_hot_key_and_keeps_every_row(spark, spark_sett
 def test_a_table_with_few_but_long_rows_is_not_broadcast(spark, spark_settings):
     spark_settings({**NO_BROADCASTS, BROADCAST_SETTING: 10_000})
     tables = [store(spark.range(2).selectExpr("id", f"repeat('x', {n}) AS text"), "test") for n in (10, 10_000)]
-    assert ["Broadcast" in physical_plan(lookup(spark.range(9), table, ["id"], ())) for table in tables] == [True, False]
+    plans = [physical_plan(lookup(spark.range(9), table, ["id"], salt_by=())) for table in tables]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
 def test_ranks_by_id_are_exact_for_dense_sparse_and_negative_ids(spark):
@@ -85,7 +86,8 @@ def test_medians_are_exact_beyond_the_accuracy_of_the_sketch(spark):
         3: [2.0, 1.0],
         4: [-3.5],
     }
-    rows = frame(spark, [(label, value) for label, values in groups.items() for value in values], "label int, value double")
+    pairs = [(label, value) for label, values in groups.items() for value in values]
+    rows = frame(spark, pairs, "label int, value double").repartition(4)
     medians = lower_medians(rows, "label", "value", {label: len(values) for label, values in groups.items()})
     assert medians == {label: statistics.median_low(values) for label, values in groups.items()}
 

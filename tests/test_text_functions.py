@@ -14,7 +14,7 @@ from rowprose.functions import numbers, phrases, privacy, text
 from tests.helpers import evaluate
 
 in_batches = settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-NAMES = st.text("aZé Ññßǆŉİяª'’-/.1家🏠$\\\t\n\x1c\xa0 ​́", max_size=12)
+NAMES = st.text("aZé Ññßǆŉİяª'’-/.1家🏠$\\\t\n\x1c\xa0\u2003\u200b\u0301", max_size=12)
 
 
 def batches_of(values):
