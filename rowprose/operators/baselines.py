@@ -78,11 +78,14 @@ class Baseline:
             self.model.write().overwrite().save(files.replaceable(spark, path))
 
     def predict(self, examples: DataFrame, low: float, high: float, whole: bool = False) -> DataFrame:
-        """Add `predicted`, kept between `low` and `high`, and rounded to an int if `whole`."""
+        """Add `predicted`, kept between `low` and `high`, as an int if `whole` and otherwise with four decimals.
+
+        Further digits would depend on the order in which a dot product is summed, and differ between equal rows.
+        """
         if self.model is None:
             return examples.withColumn("predicted", F.lit(None).cast("int" if whole else "double"))
         bounded = F.least(F.greatest("prediction", F.lit(float(low))), F.lit(float(high)))
-        predicted = F.rint(bounded).cast("int") if whole else bounded
+        predicted = F.rint(bounded).cast("int") if whole else F.rint(bounded * 10_000) / 10_000
         return self.model.transform(examples).withColumn("predicted", predicted).drop("prediction")
 
 

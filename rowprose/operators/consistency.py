@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowprose.functions.numbers import is_answered
+from rowprose.operators.layout import for_sketching
 from rowprose.operators.quantiles import approximate_quantiles, lower_medians
 from rowprose.operators.strata import per_class, stratum_sizes
 
@@ -61,7 +62,7 @@ def score_overlap(rows: DataFrame, stratum: str, score: str, classes: Sequence[i
 def score_cutpoints(rows: DataFrame, stratum: str, score: str, n_classes: int) -> DataFrame:
     """The scores that would cut the rows into equal classes, beside the share that is stated to lie below each cut."""
     cuts = range(1, n_classes)
-    figures = rows.where(is_answered(F.col(score))).agg(
+    figures = for_sketching(rows).where(is_answered(F.col(score))).agg(
         F.count("*").alias("n_scores"),
         approximate_quantiles(score, [cut / n_classes for cut in cuts]).alias("cut_scores"),
         F.array(*(F.count_if(F.col(stratum).between(1, cut)) for cut in cuts)).alias("stated"),

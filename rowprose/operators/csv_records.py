@@ -80,27 +80,26 @@ def missing_fields(blocks: DataFrame) -> DataFrame:
 
 
 def schema_report(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Per file and column name: `status` against the declared columns, `position`, and the type its values imply."""
-    narrowest = f"CASE WHEN {is_integer('field')} THEN 1 WHEN {is_number('field')} THEN 2 ELSE 3 END"
-    kinds = (
-        _records(blocks)
-        .selectExpr("file_id", "posexplode(fields) AS (place, field)")
-        .where(has_value("field"))
-        .groupBy("file_id", "place")
-        .agg(F.expr(f"max({narrowest}) AS kind"))
-    )
-    declared = constant_array(columns)
-    header_then_absent = F.posexplode(F.concat("header", F.array_except(declared, "header")))
-    names = blocks.where("starts_file").select(
-        "file_id", F.size("header").alias("width"), header_then_absent.alias("place", "column_name")
+    """Per file and column name: `status` against the declared columns, `position`, and the type its values imply.
+
+    Each block is reduced to the widest kind of value per place, from 0 for none to 3 for text, before the shuffle.
+    """
+    kind = f"if({has_value('f')}, CASE WHEN {is_integer('f')} THEN 1 WHEN {is_number('f')} THEN 2 ELSE 3 END, 0)"
+    widen = f"(kinds, fields) -> zip_with(kinds, fields, (so_far, f) -> greatest(so_far, {kind}))"
+    per_name = (
+        blocks.withColumns({"declared": constant_array(columns), "rows": F.transform("records", split_fields)})
+        .withColumn("kinds", F.expr(f"aggregate(rows, CAST(array() AS array<int>), {widen})"))
+        .selectExpr("*", "posexplode(concat(header, array_except(declared, header))) AS (place, column_name)")
     )
-    names = names.withColumn("is_declared", F.array_contains(declared, F.col("column_name")))
-    return names.join(kinds, ["file_id", "place"], "left").selectExpr(
+    in_header = F.expr("if(array_contains(declared, column_name), 'present', 'extra')")
+    status = F.when(F.col("place") < F.size("header"), in_header).otherwise("absent")
+    per_file = per_name.groupBy("file_id", "column_name", status.alias("status"), "place")
+    return per_file.agg(F.expr("coalesce(max(get(kinds, place)), 0) AS kind")).selectExpr(
         "file_id",
         "column_name",
-        "CASE WHEN place >= width THEN 'absent' WHEN is_declared THEN 'present' ELSE 'extra' END AS status",
-        "if(place < width, place + 1, NULL) AS position",
-        "if(place < width, array('empty', 'integer', 'decimal', 'text')[coalesce(kind, 0)], NULL) AS inferred_type",
+        "status",
+        "if(status = 'absent', NULL, place + 1) AS position",
+        "if(status = 'absent', NULL, array('empty', 'integer', 'decimal', 'text')[kind]) AS inferred_type",
     )
 
 

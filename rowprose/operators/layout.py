@@ -10,7 +10,8 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from rowprose.functions.literals import quoted
 
 # Spark cuts files into splits of at least 4 MiB, so a scan with less than this per core leaves many of them idle.
 _BUSY_BYTES_PER_CORE = 2.5 * 1024 * 1024
@@ -36,6 +37,11 @@ def shuffle_width(frame: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Merge the partitions of a very large input. Every task emits a large sketch, and one task must merge them all."""
+    return frame.coalesce(shuffle_width(frame))
+
+
 def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, but each expression is evaluated once per row even if it is filtered on later.
 
@@ -43,8 +49,9 @@ def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     means parsing again for every mention. It does not push through a generator, so the values pass through one.
     """
     temporary = {f"_costly_{name}": column for name, column in columns.items()}
-    values = F.struct(*(F.col(source).alias(name) for source, name in zip(temporary, columns, strict=True)))
-    return frame.withColumns(temporary).drop(*columns).select("*", F.inline(F.array(values))).drop(*temporary)
+    others = (quoted(name) for name in frame.columns if name not in columns)
+    values = ", ".join(f"{quoted(source)} AS {quoted(name)}" for source, name in zip(temporary, columns, strict=True))
+    return frame.withColumns(temporary).selectExpr(*others, f"inline(array(struct({values})))")
 
 
 @contextmanager

@@ -6,13 +6,15 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowprose.functions.literals import constant_array
+from rowprose.operators.layout import for_sketching
 from rowprose.operators.strata import per_class
 
 # Spark's quantile sketch errs by at most 1 / accuracy in rank.
-_ACCURACY = 10_000
+_ACCURACY = 4000
 
 
 class _Search(NamedTuple):
@@ -25,17 +27,27 @@ class _Search(NamedTuple):
 
 
 def approximate_quantiles(value: Column | str, fractions: Sequence[float]) -> Column:
-    """Aggregate: for each fraction, a value that occurs and whose rank is off by at most one in ten thousand."""
+    """Aggregate: for each fraction, a value that occurs and whose rank is off by at most one in 4,000."""
     return F.percentile_approx(value, list(fractions), _ACCURACY)
 
 
 def percentiles_by_group(rows: DataFrame, by: str, value: str, percentiles: Sequence[int]) -> DataFrame:
-    """Per group and `percentile`: the exact `n_measured` of non-null values, and the approximate value."""
-    estimates = approximate_quantiles(value, [percentile / 100 for percentile in percentiles])
-    groups = rows.where(F.col(value).isNotNull()).groupBy(by)
-    sketched = groups.agg(F.count("*").alias("n_measured"), estimates.alias("estimates"))
-    per_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias("percentile", value)
-    return sketched.select(by, "n_measured", per_percentile).select(by, "percentile", "n_measured", value)
+    """Per group and `percentile`: `n_measured`, the number of non-null values, and the value at that rank.
+
+    It is meant for values with few different levels, such as lengths. Their histogram is smaller than a sketch would
+    be, and makes the answer exact.
+    """
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(by, value).count()
+    group = Window.partitionBy(by)
+    ranked = histogram.select(
+        by,
+        value,
+        F.sum("count").over(group.orderBy(value)).alias("rank"),
+        F.sum("count").over(group).alias("n_measured"),
+    )
+    reached = ranked.withColumn("percentile", F.explode(constant_array(percentiles, "int")))
+    reached = reached.where("rank * 100 >= percentile * n_measured")
+    return reached.groupBy(by, "percentile", "n_measured").agg(F.min(value).alias(value))
 
 
 def lower_medians(rows: DataFrame, stratum: str, value: str, sizes: Mapping[int, int]) -> dict[int, float]:
@@ -43,7 +55,7 @@ def lower_medians(rows: DataFrame, stratum: str, value: str, sizes: Mapping[int,
 
     A sketch proposes two values that closely enclose the median. Exact counts around them show where it really lies:
     on one of the two, or in a stretch some thousand times smaller, which is searched next. Every pass is a plain
-    aggregation, and a hundred billion rows need about four.
+    aggregation, and a hundred billion rows need about four searches.
     """
     searches = {label: _Search(-math.inf, math.inf, (size + 1) // 2, size) for label, size in sizes.items()}
     medians: dict[int, float] = {}
@@ -71,7 +83,7 @@ def _pivots(rows: DataFrame, stratum: str, number: Column, searches: Mapping[int
         margin = 2 / _ACCURACY if search.size > _ACCURACY else 0
         fractions = [max(centre - margin, 0.0), min(centre + margin, 1.0)]
         sketches.append(approximate_quantiles(F.when(F.col(stratum) == label, number), fractions))
-    return dict(zip(searches, rows.agg(*sketches).first(), strict=True))
+    return dict(zip(searches, for_sketching(rows).agg(*sketches).first(), strict=True))
 
 
 def _narrowed(

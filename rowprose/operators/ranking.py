@@ -35,26 +35,34 @@ def rank_by_hash(
 
 
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[str], k: int, name: str) -> DataFrame:
-    """The first `k` rows of each group along a total order, ranked in `name`, in a single pass.
+    """The first `k` rows of each group along a total order, ranked in `name`, in a single pass."""
+    ranked = _keep_first(shortlist(frame, groups, order, k), groups, order, k, name)
+    return ranked.withColumn(name, F.col(name).cast("bigint"))
 
-    Input partitions are pooled into lanes. Each lane keeps its own first `k`, so the final ranking sees at most
-    `k` rows per lane and group. The result does not depend on which lane a row takes.
-    """
 
-    def keep_first(rows: DataFrame, *partition: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        return rows.withColumn(name, rank).where(F.col(name) <= k)
+def shortlist(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """A bounded superset of the first `k` rows of each group, however many partitions the input has.
 
+    Partitions are pooled into lanes, and each lane keeps its own first `k`. Which lane a row takes does not change
+    the final choice.
+    """
     in_lanes = frame.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_LANES)))
-    finalists = keep_first(in_lanes, *groups, "_lane").drop("_lane", name)
-    return keep_first(finalists, *groups).withColumn(name, F.col(name).cast("bigint"))
+    return _keep_first(in_lanes, [*groups, "_lane"], order, k, "_lane_rank").drop("_lane", "_lane_rank")
 
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], n: int, name: str) -> DataFrame:
-    """The first `n` rows along a total order, numbered from 1. Each task passes on at most `n` rows."""
+    """The first `n` rows along a total order, numbered from 1. Only those `n` reach the window.
+
+    Every task sends its own first `n` to one place, so give it a `shortlist` if that would be much.
+    """
     return frame.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def _keep_first(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn(name, rank).where(F.col(name) <= k)
+
+
 def _rank(
     frame: DataFrame,
     groups: Sequence[str],

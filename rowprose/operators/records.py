@@ -6,6 +6,7 @@ The input is any DataFrame with a `raw_line` column. A *record* is a line, strip
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +34,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Of a key that is repeated within one object, the last value counts.
     """
     set_default(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", True)
-    seal = F.xxhash64("record")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "record", F.lit(","), seal.cast("string"), F.lit("]")))
-    is_json = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
-    parsed = (
-        lines.withColumn("record", F.nullif(strip_long("raw_line"), F.lit("")))
-        .withColumn("_sealed", sealed)
-        .withColumn("is_json", F.when(F.col("record").isNotNull(), is_json))
-    )
-    messages = F.when(F.col("is_json"), chat.parsed_messages(F.col("_sealed"), "$[0].messages"))
+    record, sealed, is_json, messages = _parsing_steps()
+    parsed = lines.withColumn("record", record).withColumn("_sealed", sealed).withColumn("is_json", is_json)
     return with_costly_columns(parsed, is_json=F.col("is_json"), messages=messages).drop("raw_line", "_sealed")
 
 
@@ -81,3 +75,15 @@ def message_previews(parsed: DataFrame, keep: Sequence[str], length: int = PREVI
             (F.length(content) > length).alias("was_cut"),
         )
     )
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column, Column]:
+    """The expressions for `record`, `_sealed`, `is_json` and `messages`, each of which reads the ones before."""
+    seal = F.xxhash64("record")
+    return (
+        F.nullif(strip_long("raw_line"), F.lit("")),
+        F.try_parse_json(F.concat(F.lit("["), "record", F.lit(","), seal.cast("string"), F.lit("]"))),
+        F.when(F.col("record").isNotNull(), F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)),
+        F.when(F.col("is_json"), chat.parsed_messages(F.col("_sealed"), "$[0].messages")),
+    )

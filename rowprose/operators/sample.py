@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowprose.operators.ranking import first_rows, rank_by_hash, top_per_group
+from rowprose.operators.ranking import first_rows, rank_by_hash, shortlist, top_per_group
 from rowprose.operators.strata import per_class, stratum_sizes
 
 SEED = 42
@@ -90,5 +90,6 @@ def sample_head(
     rows: DataFrame, order: Sequence[Column | str], n: int = 5, pool: int = 1000, seed: int = SEED
 ) -> DataFrame:
     """`n` random rows from the first `pool` along `order`, with `sample_no` and the real `pool_size`."""
-    head = first_rows(rows, order, pool, "_place").withColumn("pool_size", F.count("*").over(Window.partitionBy()))
+    head = first_rows(shortlist(rows, [], order, pool), order, pool, "_place")
+    head = head.withColumn("pool_size", F.count("*").over(Window.partitionBy()))
     return first_rows(head, [draw_key(["_place"], seed), "_place"], max(n, 0), "sample_no").drop("_place")

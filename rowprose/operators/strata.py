@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowprose.functions.literals import constant_array, constant_map
+from rowprose.functions.literals import constant_array, constant_map, quoted
 
 
 def stratum_sizes(rows: DataFrame, stratum: str, classes: Sequence[int]) -> dict[int, int]:
@@ -25,9 +25,10 @@ def class_rows(spark: SparkSession, stratum: str, name: str, counts: Mapping[int
     return spark.range(1, numPartitions=1).select(F.explode(constant_map(counts, "int", "bigint")).alias(stratum, name))
 
 
-def count_every_class(rows: DataFrame, stratum: str, classes: Sequence[int], name: str, weight: str = "1") -> DataFrame:
+def count_every_class(rows: DataFrame, stratum: str, classes: Sequence[int], name: str, weight: str = "") -> DataFrame:
     """One row per class, also an absent one, with its number of rows or the sum of their `weight` column."""
-    totals = ", ".join(f"coalesce(sum({weight}) FILTER (WHERE {stratum} = {label:d}), 0)" for label in classes)
+    total = f"sum({quoted(weight)})" if weight else "count(*)"
+    totals = ", ".join(f"coalesce({total} FILTER (WHERE {quoted(stratum)} = {label:d}), 0)" for label in classes)
     counted = rows.agg(F.map_from_arrays(constant_array(classes, "int"), F.expr(f"array({totals})")).alias("totals"))
     return counted.select(F.explode("totals").alias(stratum, name))
 

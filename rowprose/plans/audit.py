@@ -27,6 +27,7 @@ class AuditReport:
     """The outcome of an audit.
 
     Attributes:
+        path: The corpus.
         findings: One short row per line, with its `violations` and `tokens`, in scratch space.
         summary: The one-row table behind `figures`.
         figures: Records, errors, token statistics and `passed`.
@@ -34,6 +35,7 @@ class AuditReport:
         previews: The messages of a few random records, cut short.
     """
 
+    path: str
     findings: DataFrame
     summary: DataFrame
     figures: Row
@@ -50,7 +52,8 @@ class AuditReport:
         for error in self.errors:
             place = "" if error.message_index is None else f" in message {error.message_index}"
             detail = "" if error.detail is None else f": {error.detail!r}"
-            lines.append(f"{error.file_name}:{error.line_no}: {error.rule}{place}{detail}")
+            file = self.path if error.file_name == jsonl.WHOLE_FOLDER else error.file_name
+            lines.append(f"{file}:{error.line_no}: {error.rule}{place}{detail}")
         for message in self.previews:
             lines.append(f"--- sample {message.sample_no}, {message.role}")
             lines.append(message.preview + (" [cut]" if message.was_cut else ""))
@@ -83,7 +86,7 @@ def audit_corpus(
             errors = validate.error_digest(numbered, ["file_name", "line_no"]).collect()
         if n_previews > 0:
             previews = _previews(numbered, path, n_previews, seed)
-    report = AuditReport(findings, summary, figures, errors, previews)
+    report = AuditReport(path, findings, summary, figures, errors, previews)
     log.info("Audit of %s\n%s", path, report)
     if not report.passed:
         log.warning("%s failed its audit with %d errors", path, figures.n_errors)
@@ -122,10 +125,21 @@ def split_by_validity(
 
 def _previews(numbered: DataFrame, path: str, n: int, seed: int) -> list[Row]:
     """Random records from the head of the corpus. Only the files that hold the head are read again."""
-    head = numbered.where(F.col("is_json").isNotNull()).orderBy("file_name", "line_no").limit(PREVIEW_POOL)
-    paths = list(dict.fromkeys(row.path for row in head.select("path").collect()))
+    paths = _files_of_head(numbered)
     lines = jsonl.scan_lines(numbered.sparkSession, path, only=paths)
     order = [F.array_position(F.lit(paths), F.col("path")), "split", "line_id"]
     drawn = sample_head(records.records_of(lines), order, n, PREVIEW_POOL, seed)
     parsed = records.parse_lines(drawn.withColumnRenamed("record", "raw_line"))
     return sorted(records.message_previews(parsed, ["sample_no"]).collect())
+
+
+def _files_of_head(numbered: DataFrame) -> list[str]:
+    """The physical files, in corpus order, that hold the pool of the previews."""
+    parts = numbered.where(F.col("is_json").isNotNull()).groupBy("file_name", "path")
+    sizes = parts.agg(F.min("line_no").alias("start"), F.count("*").alias("n_records"))
+    paths, n_records = [], 0
+    for part in sizes.orderBy("file_name", "start").take(PREVIEW_POOL):
+        if n_records < PREVIEW_POOL:
+            paths.append(part.path)
+        n_records += part.n_records
+    return paths

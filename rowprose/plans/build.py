@@ -42,7 +42,8 @@ def run_build(spark: SparkSession, config: BuildConfig) -> BuildResult:
     if config.input_format == "table":
         table = spread(spark.read.parquet(config.input_path))
         return build_from_table(table, config.profile, config.corpus_path, config.report_dir)
-    return build_from_csv(read_blocks(spark, config), config.profile, config.corpus_path, config.report_dir)
+    started = time.perf_counter()
+    return build_from_csv(read_blocks(spark, config), config.profile, config.corpus_path, config.report_dir, started)
 
 
 def read_blocks(spark: SparkSession, config: BuildConfig) -> DataFrame:
@@ -61,9 +62,14 @@ def csv_chat_records(blocks: DataFrame, profile: Profile) -> DataFrame:
     return chat_records(rows, profile, RECORD_KEY)
 
 
-def build_from_csv(blocks: DataFrame, profile: Profile, corpus_path: str, report_dir: str) -> BuildResult:
-    """Build from CSV blocks. A record with an unreadable strict field goes to the quarantine; the rest carry on."""
-    started = time.perf_counter()
+def build_from_csv(
+    blocks: DataFrame, profile: Profile, corpus_path: str, report_dir: str, started: float | None = None
+) -> BuildResult:
+    """Build from CSV blocks. A record with an unreadable strict field goes to the quarantine; the rest carry on.
+
+    `started` is the `time.perf_counter()` at which reading began, if that is to count as elapsed time.
+    """
+    started = started or time.perf_counter()
     with cached(blocks):
         read, written, n_quarantined, n_columns_missing = side_by_side(
             blocks.sparkSession,

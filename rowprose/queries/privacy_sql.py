@@ -47,12 +47,13 @@ LINK_HOUSEHOLDS = """
         UNION ALL
         SELECT household_id, 'meter' || id_pelanggan_pln FROM households
         WHERE id_pelanggan_pln SIMILAR TO '[0-9]{8,}' AND trim(id_pelanggan_pln, '0') <> ''
+    ), ties AS (
+        SELECT unnest([household_id, first]) AS here, unnest([first, household_id]) AS there
+        FROM (SELECT household_id, min(household_id) OVER (PARTITION BY identifier) AS first FROM usable)
     ), reached(household_id, origin) AS (
         SELECT household_id, household_id FROM households
         UNION
-        SELECT there.household_id, origin
-        FROM reached JOIN usable AS here USING (household_id) JOIN usable AS there USING (identifier)
-        WHERE origin < there.household_id
+        SELECT there, origin FROM reached JOIN ties ON here = household_id WHERE origin < there
     )
     SELECT household_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
     FROM reached GROUP BY household_id"""

@@ -15,16 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowprose.functions import csv_text
+from rowprose.operators.joins import lookup
 from rowprose.operators.layout import shuffle_width, with_costly_columns
 from rowprose.sources import files
-from rowprose.workspace import materialize
+from rowprose.workspace import materialize, store
 
 DELIVERIES_SCHEMA = "file_id bigint, file_name string, file_encoding string, file_bytes binary"
 
 _DECLARED_ENCODINGS = ("utf-8", "iso-8859-1")
 _FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
 _BLOCK_RECORDS = 1000
-_CHUNK_LINES = 8192
+_CHUNK_LINES = 2048
 _WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
@@ -49,7 +50,8 @@ def split_deliveries(deliveries: DataFrame, default_encoding: str = "utf-8") ->
         ),
     )
     headed = split.withColumn("header", _header(F.get(records, 0)))
-    return _dealt_out(headed.select("file_id", "header", F.inline(blocks)), shuffle_width(deliveries))
+    all_blocks = headed.select("file_id", "header", F.inline(blocks))
+    return all_blocks.repartition(shuffle_width(deliveries), "file_id", "records_before")
 
 
 def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -97,8 +99,7 @@ def read_csv_in_splits(
         csv_text.split_records("text").alias("records"),
     )
     outlined = split.withColumns({"n_records": F.size("records"), "first_record": F.get("records", 0)})
-    stored = materialize(outlined, "csv-records")
-    return _dealt_out(_chunks_as_blocks(stored), shuffle_width(stored))
+    return _chunks_as_blocks(materialize(outlined, "csv-records"))
 
 
 def _mend_cuts(chunks: DataFrame) -> DataFrame:
@@ -111,8 +112,7 @@ def _mend_cuts(chunks: DataFrame) -> DataFrame:
         stays_open=~text.contains('"') | csv_text.ends_inside_quotes(reopened),
         rest=F.when(text.contains('"'), F.nullif(csv_text.first_record_length(reopened), F.lit(0)) - 1),
     )
-    cuts = materialize(_cuts_inside_records(outcomes.drop("text")), "csv-cuts")
-    cut = chunks.join(cuts, ["file_id", "chunk"], "left")
+    cut = _with_notes(chunks, _cuts_inside_records(outcomes.drop("text")))
     n_moved = F.when(F.col("owner").isNull(), 0).otherwise(F.coalesce("rest", F.length(text)))
     gained = (
         cut.where(F.col("owner").isNotNull())
@@ -122,7 +122,7 @@ def _mend_cuts(chunks: DataFrame) -> DataFrame:
         .withColumnRenamed("owner", "chunk")
     )
     mended = F.concat_ws("", F.substr(text, n_moved + 1), "gained")
-    return cut.join(gained, ["file_id", "chunk"], "left").select("file_id", "chunk", mended.alias("text"))
+    return _with_notes(cut, gained).select("file_id", "chunk", mended.alias("text"))
 
 
 def _cuts_inside_records(outcomes: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def _chunks_as_blocks(chunks: DataFrame) -> DataFrame:
         (F.sum("n_records").over(in_order) - F.col("n_records")).alias("earlier"),
     )
     holds_header = (F.col("earlier") == 0).cast("int")
-    return chunks.join(places, ["file_id", "chunk"]).select(
+    return _with_notes(chunks, places).select(
         "file_id",
         _header(F.col("header_record")).alias("header"),
         "starts_file",
@@ -178,5 +178,6 @@ def _joined(order: str, text: str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text))).getField(text), separator)
 
 
-def _dealt_out(blocks: DataFrame, width: int) -> DataFrame:
-    return blocks.repartition(width, "file_id", "records_before")
+def _with_notes(chunks: DataFrame, notes: DataFrame) -> DataFrame:
+    """Join at most one short row to each chunk. Measuring them first usually spares the chunks a shuffle."""
+    return lookup(chunks, store(notes, "csv-notes"), ["file_id", "chunk"], salt_by=())

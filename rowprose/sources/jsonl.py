@@ -20,6 +20,8 @@ from rowprose.workspace import store
 
 # Part numbers have five digits, so name order is part order only up to this many.
 MAX_ORDERED_PARTS = 100_000
+# The file name of parts that lie directly in the corpus folder.
+WHOLE_FOLDER = "."
 
 _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -112,8 +114,8 @@ def _file_name(spark: SparkSession, corpus: str) -> Column:
     while re.search(r"[*?\[{]", root.toString()) or not file_system.isDirectory(root):
         root = root.getParent()
     below_root = F.regexp_replace("path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{root.depth()}}}/", "")
-    without_part = F.regexp_replace(F.regexp_replace(below_root, r"^part-\d+[^/]*$", "."), r"/part-\d+[^/]*$", "")
-    name = _unescaped(without_part)
+    without_part = F.regexp_replace(below_root, r"(?:^|/)part-\d+[^/]*$", "")
+    name = _unescaped(F.regexp_replace(without_part, "^$", WHOLE_FOLDER))
     exported = _unescaped(F.regexp_replace(name, f"^file_name=(?:{_UNNAMED_FOLDER}$)?", ""))
     return F.when(name.startswith("file_name="), exported).otherwise(name)
 

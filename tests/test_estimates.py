@@ -15,7 +15,7 @@ from rowprose.queries.corpus_sql import RECORDS
 from rowprose.queries.inputs import ASSETS
 from rowprose.sources.tables import read_table
 from rowprose.workspace import output_path
-from tests.helpers import connect, frame
+from tests.helpers import connect, frame, physical_plan
 
 
 def assert_is_quantile(value, fraction, values):
@@ -55,9 +55,11 @@ def test_distinct_families(spark, data_dir, duck):
     counts = "count(*), count(DISTINCT nomor_kartu_keluarga), count(DISTINCT id_pelanggan_pln) FROM households"
     provinces = f"SELECT 'province', coalesce(kode_provinsi, 'Tidak Diketahui'), {counts} GROUP BY ALL"
     exact = sorted(duck.sql(f"{provinces} UNION ALL SELECT 'all', 'all', {counts}").fetchall())
-    for row, truth in zip(sorted(register.approx_distinct_families(spark, data_dir).collect()), exact, strict=True):
+    estimates = register.approx_distinct_families(spark, data_dir)
+    for row, truth in zip(sorted(estimates.collect()), exact, strict=True):
         assert row[:3] == truth[:3]
         assert row[3:] == pytest.approx(truth[3:], rel=0.02)
+    assert "ReusedExchange" in physical_plan(estimates)
 
 
 def test_wealth_index_is_the_first_principal_component(spark, data_dir):
