@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,21 @@ def set_default(spark: SparkSession, key: str, value: str | int | bool) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int | bool | None) -> Iterator[None]:
+    """Give a SQL setting a value for the length of a block. `None` leaves it as it is."""
+    earlier = spark.conf.get(key, None)
+    if value is not None:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
 def prefer_short_methods(spark: SparkSession) -> None:
     """Have Spark compile a very wide projection as many short methods rather than one long one.
 

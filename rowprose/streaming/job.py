@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowprose.session import setting
 from rowprose.sources import files
 from rowprose.sources.keyed_table import KeyedTable
 
@@ -25,16 +26,21 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start, or continue from saved progress. Without a trigger, the job stops once it has caught up."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self.store)
-            .start()
-        )
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start, or continue from saved progress. Without a trigger, the job stops once it has caught up.
+
+        `partitions` replaces the session's shuffle partitions for this job. Every batch commits each partition of
+        its state, and Spark keeps the number of the first start for good.
+        """
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", partitions):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .trigger(**(trigger or {"availableNow": True}))
+                .foreachBatch(self.store)
+                .start()
+            )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark plans on the stream itself, including any state."""

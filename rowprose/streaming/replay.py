@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowprose.operators.layout import shuffle_width
 from rowprose.operators.sample import SEED
 from rowprose.sources import files
 from rowprose.streaming.job import StreamingJob
@@ -27,5 +28,5 @@ def replay(job: StreamingJob, table: DataFrame, n_deliveries: int = 3) -> DataFr
     table.withColumn("delivery", F.floor(F.rand(SEED) * n_deliveries)).write.partitionBy("delivery").parquet(pending)
     for number, delivery in enumerate(files.glob(job.spark, f"{pending}/delivery=*")):
         files.move(job.spark, delivery, f"{inbox}/{number}")
-        job.start(watch_folder(job.spark, inbox, table.schema)).awaitTermination()
+        job.start(watch_folder(job.spark, inbox, table.schema), shuffle_width(table)).awaitTermination()
     return job.result()

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rowprose.session import get_session
+from rowprose.session import get_session, setting
 from tests import odd_rows
 from tests.helpers import connect
 
@@ -60,16 +61,10 @@ def duck(data_dir):
 @pytest.fixture
 def spark_settings(spark):
     """A function that changes session settings until the test ends."""
-    earlier = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+
+        def change(settings):
+            for key, value in settings.items():
+                changes.enter_context(setting(spark, key, value))
+
+        yield change
