@@ -12,10 +12,10 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All repetitions are possessive, so Java neither backtracks nor recurses, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+# Every repeated group is possessive, so Java neither backtracks nor recurses, however long a field is.
+_QUOTED = r'"(?:[^"]+|"")*+"'
 _SETTLED_QUOTES = rf'(?<![^,\r\n]){_QUOTED}|(?<=[^,\r\n])"'
-_RECORD = rf'(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z))(?:[^"\r\n]++|{_SETTLED_QUOTES}|")++'
+_RECORD = rf'(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z))(?:[^"\r\n]+|{_SETTLED_QUOTES}|")++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
@@ -49,7 +49,7 @@ def split_fields(record: Column) -> Column:
     """The unquoted fields of a record."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"', "$1")
+        inner = F.regexp_replace(field, r'^"((?:[^"]+|"")*+)"', "$1")
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
@@ -59,14 +59,15 @@ def split_fields(record: Column) -> Column:
 def count_lines(text: Column) -> Column:
     """Physical lines, ended by LF, CRLF or CR. A rest without a line end is a line too."""
     open_rest = (text != "") & ~text.endswith("\n") & ~text.endswith("\r")
-    return F.regexp_count(text, F.lit(r"[\r\n](?<!\r\n)")) + open_rest.cast("bigint")
+    after_lone_cr = F.filter(F.split(text, "\r"), lambda piece, index: (index > 0) & ~piece.startswith("\n"))
+    return open_rest.cast("bigint") + F.size(F.split(text, "\n")) - 1 + F.size(after_lone_cr)
 
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether a run of whole lines leaves a quoted field open."""
-    return text.contains('"') & text.rlike(rf'^(?:[^"]++|{_SETTLED_QUOTES})*+"')
+    return text.contains('"') & text.rlike(rf'^(?:[^"]+|{_SETTLED_QUOTES})*+"')
 
 
 def first_record_length(text: Column) -> Column:
     """Characters up to and including the first line end outside quotes, or 0 if there is none."""
-    return F.length(F.regexp_extract(text, rf'^(?:[^"\r\n]++|{_SETTLED_QUOTES})*+(?:\r\n?|\n)', 0))
+    return F.length(F.regexp_extract(text, rf'^(?:[^"\r\n]+|{_SETTLED_QUOTES})*+(?:\r\n?|\n)', 0))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # U+FFFF, which is why the letter U+10000 is spelled out.
 _WORD = "[\\p{L}\\p{N}_\U00010000]"
 
-# What every region code and every long number contains.
-_NUMBER_CLUE = r"\d\d[.\d]\d\d"
+# Every region code and long number starts like `12.34` or `12345`. Hopping from digit to digit until one starts such
+# a run is about twice as fast as trying for it at every character.
+_NUMBER_CLUE = r"^(?:(?>\D*)(?!\d\d[.\d]\d\d)\d)*+(?>\D*)\d"
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class LeakRule:
         pattern: A Java regular expression, in which `\\d` is a decimal digit of any script.
         exempt_prefixes: A match directly after one of these texts is not a leak.
         echo: Whether a violation may quote the match.
-        clue: A cheaper pattern that every match contains. Rules with the same clue share one scan for it.
+        clue: A cheaper pattern that is found in every text with a match. Rules with the same clue share one scan.
     """
 
     name: str

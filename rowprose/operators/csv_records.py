@@ -4,51 +4,70 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.functions.csv_fields import has_value, is_integer, is_number, typed
 from rowprose.functions.csv_text import split_fields
 from rowprose.functions.literals import constant_array, quoted
-from rowprose.operators.layout import with_costly_columns
 from rowprose.session import prefer_short_methods
 
 RECORD_KEY = ("file_id", "record_no")
 
 
-def typed_records(
+def parse_blocks(
     blocks: DataFrame, columns: Mapping[str, str], strict: Sequence[str] = (), blank_if_absent: bool = False
 ) -> DataFrame:
-    """One row per record: `file_id`, `record_no` and the declared columns, matched by exact header name.
+    """One row per record: `file_id`, `record_no`, the declared columns, and notes on its bad and missing fields.
 
-    NA words, fields beyond the end of a record and unreadable values give null. So does a column that the file's
-    header lacks, unless it is text and `blank_if_absent` is set. The records that `rejected_records` lists for the
-    `strict` columns are left out.
+    Columns are matched by exact header name. NA words, fields beyond the end of a record and unreadable values give
+    null. So does a column that the file's header lacks, unless it is text and `blank_if_absent` is set. A field is
+    bad if it belongs to one of the `strict` columns and has a value that is no number.
+
+    `kept_records`, `rejected_records` and `missing_fields` each read their part of the result, and Spark computes
+    only that part. A job that needs several caches it, so that every record is split once.
     """
     prefer_short_methods(blocks.sparkSession)
-    fields = _named_fields(blocks, columns).where(f"NOT ({_any_unreadable(strict)})")
+    # A column's place in the header, or -1, is looked up once per block.
+    places = F.transform(constant_array(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    one_per_record = F.posexplode(F.transform("records", split_fields)).alias("index", "fields")
+    records = blocks.withColumn("places", places).select("*", one_per_record)
+    fields = {name: f"get(fields, places[{index}])" for index, name in enumerate(columns)}
     values = []
     for index, (name, kind) in enumerate(columns.items()):
-        value = typed(quoted(name), kind)
+        value = typed(fields[name], kind)
         if blank_if_absent and kind == "string":
-            value = f"if(_places[{index}] < 0, '', {value})"
+            value = f"if(places[{index}] < 0, '', {value})"
         values.append(f"{value} AS {quoted(name)}")
-    return fields.selectExpr(*RECORD_KEY, *values)
+    missing = F.expr(f"filter(header, (name, place) -> NOT {has_value('get(fields, place)')})")
+    notes = {"_bad": _bad_values({name: fields[name] for name in strict}), "_missing": missing}
+    return records.withColumns(notes).selectExpr("file_id", "records_before + index + 1 AS record_no", *values, *notes)
+
 
+def kept_records(parsed: DataFrame) -> DataFrame:
+    """The key and the declared columns of the records without a bad field."""
+    return parsed.where("_bad IS NULL").drop("_bad", "_missing")
 
-def rejected_records(blocks: DataFrame, strict: Sequence[str]) -> DataFrame:
-    """The records with a `strict` field that has a value but is no number.
 
-    `bad_columns` names those fields, joined by commas, and the map `bad_values` holds their text. The rest of the
-    record stays in its file, so that a quarantine is not a second copy of names and card numbers.
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    """The key of each record with a bad field, their names in `bad_columns`, and their text in the map `bad_values`.
+
+    The rest of the record stays in its file, so that a quarantine is not a second copy of names and card numbers.
     """
-    texts = F.array(*(F.expr(f"if({_any_unreadable([name])}, {quoted(name)}, NULL)") for name in strict))
-    bad_values = F.map_filter(F.map_from_arrays(constant_array(strict), texts), lambda _, text: text.isNotNull())
+    reasons = ("array_join(map_keys(_bad), ',') AS bad_columns", "_bad AS bad_values")
+    return parsed.where("_bad IS NOT NULL").selectExpr(*RECORD_KEY, *reasons)
+
+
+def missing_fields(parsed: DataFrame) -> DataFrame:
+    """Per header name, declared or not, with any: `n_missing` fields without a value, and the `n_files` with one."""
+    # A plain explode would make Spark compute the array again, to filter out the empty ones first.
     return (
-        _named_fields(blocks, strict)
-        .where(_any_unreadable(strict))
-        .select(*RECORD_KEY, bad_values.cast("map<string, string>").alias("bad_values"))
-        .selectExpr(*RECORD_KEY, "array_join(map_keys(bad_values), ',') AS bad_columns", "bad_values")
+        parsed.selectExpr("file_id", "explode_outer(_missing) AS column_name")
+        .where("column_name IS NOT NULL")
+        .groupBy("column_name", "file_id")
+        .count()
+        .groupBy("column_name")
+        .agg(F.sum("count").alias("n_missing"), F.count("*").alias("n_files"))
     )
 
 
@@ -66,19 +85,6 @@ def input_totals(blocks: DataFrame) -> DataFrame:
     )
 
 
-def missing_fields(blocks: DataFrame) -> DataFrame:
-    """Per header name with any: `n_missing` fields without a value, and the `n_files` that have one."""
-    missing = f"filter(header, (name, place) -> NOT {has_value('get(fields, place)')})"
-    return (
-        _records(blocks, "header")
-        .selectExpr("file_id", f"explode({missing}) AS column_name")
-        .groupBy("column_name", "file_id")
-        .count()
-        .groupBy("column_name")
-        .agg(F.sum("count").alias("n_missing"), F.count("*").alias("n_files"))
-    )
-
-
 def schema_report(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
     """Per file and column name: `status` against the declared columns, `position`, and the type its values imply.
 
@@ -103,23 +109,9 @@ def schema_report(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
     )
 
 
-def _records(blocks: DataFrame, *carried: str) -> DataFrame:
-    """One row per record with its key, the array of its `fields`, and the `carried` columns of its block."""
-    records = blocks.selectExpr("*", "posexplode(records) AS (index, record)")
-    record_no = F.expr("records_before + index + 1 AS record_no")
-    numbered = records.select("file_id", record_no, "record", *carried)
-    return with_costly_columns(numbered, fields=split_fields(F.col("record")))
-
-
-def _named_fields(blocks: DataFrame, columns: Collection[str]) -> DataFrame:
-    """The raw text of some columns per record. Their `_places` in the header, or -1, are looked up once per block."""
-    places = F.transform(constant_array(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    records = _records(blocks.withColumn("_places", places), "_places")
-    picked = with_costly_columns(records, texts=F.expr("transform(_places, place -> get(fields, place))"))
-    texts = (f"texts[{index}] AS {quoted(name)}" for index, name in enumerate(columns))
-    return picked.selectExpr(*RECORD_KEY, "_places", *texts)
-
-
-def _any_unreadable(columns: Sequence[str]) -> str:
-    tests = (f"{has_value(quoted(name))} AND NOT {is_number(quoted(name))}" for name in columns)
-    return " OR ".join(tests) or "false"
+def _bad_values(fields: Mapping[str, str]) -> Column:
+    """Column name -> text for those of the fields that have a value but are no number, or null if there are none."""
+    tests = [f"{has_value(field)} AND NOT {is_number(field)}" for field in fields.values()]
+    texts = ", ".join(f"if({test}, {field}, NULL)" for test, field in zip(tests, fields.values(), strict=True))
+    by_name = F.map_from_arrays(constant_array(fields), F.expr(f"CAST(array({texts}) AS array<string>)"))
+    return F.when(F.expr(" OR ".join(tests) or "false"), F.map_filter(by_name, lambda _, text: text.isNotNull()))

@@ -15,7 +15,7 @@ from rowprose.functions.literals import constant_array
 from rowprose.operators import csv_records, missing
 from rowprose.operators.csv_records import RECORD_KEY
 from rowprose.operators.layout import cached, side_by_side, spread
-from rowprose.operators.narrate import CONTENT_COLUMNS, chat_records, messages_column, system_content
+from rowprose.operators.narrate import CONTENT_COLUMNS, TEXT_COLUMNS, chat_records, messages_column, system_content
 from rowprose.profiles import Profile
 from rowprose.sources import deliveries, files, jsonl
 
@@ -56,10 +56,15 @@ def read_blocks(spark: SparkSession, config: BuildConfig) -> DataFrame:
     raise ValueError(f"expected CSV files or a table of deliveries, not {config.input_format!r}")
 
 
-def csv_chat_records(blocks: DataFrame, profile: Profile) -> DataFrame:
-    """The chat contents of every CSV record that is not set aside. Text that a file was never asked for is blank."""
-    rows = csv_records.typed_records(blocks, profile.columns, profile.strict, blank_if_absent=True)
-    return chat_records(rows, profile, RECORD_KEY)
+def parse_for_chat(blocks: DataFrame, profile: Profile) -> DataFrame:
+    """Parse the columns that the texts and the quarantine need. Text that a file was never asked for is blank."""
+    needed = {name: profile.columns[name] for name in (*profile.columns_behind(TEXT_COLUMNS), *profile.strict)}
+    return csv_records.parse_blocks(blocks, needed, profile.strict, blank_if_absent=True)
+
+
+def csv_chat_records(parsed: DataFrame, profile: Profile) -> DataFrame:
+    """The origin and the chat contents of every parsed record that is not set aside."""
+    return chat_records(csv_records.kept_records(parsed), profile, RECORD_KEY)
 
 
 def build_from_csv(
@@ -70,16 +75,21 @@ def build_from_csv(
     `started` is the `time.perf_counter()` at which reading began, if that is to count as elapsed time.
     """
     started = started or time.perf_counter()
-    with cached(blocks):
-        read, written, n_quarantined, n_columns_missing = side_by_side(
+    with cached(blocks), cached(parse_for_chat(blocks, profile)) as parsed:
+        # The long narration plan is put together while the executors parse.
+        read, n_quarantined, records = side_by_side(
             blocks.sparkSession,
             lambda: csv_records.input_totals(blocks).first().asDict(),
-            lambda: write_corpus(csv_chat_records(blocks, profile), corpus_path, n_characters=_total_characters()),
-            lambda: write_quarantine(blocks, profile, f"{report_dir}/{QUARANTINE}"),
-            lambda: write_missing_report(csv_records.missing_fields(blocks), profile.columns, report_dir),
+            lambda: write_quarantine(parsed, f"{report_dir}/{QUARANTINE}"),
+            lambda: csv_chat_records(parsed, profile),
+        )
+        written, n_columns_missing = side_by_side(
+            blocks.sparkSession,
+            lambda: write_corpus(records, corpus_path, n_characters=_total_characters()),
+            lambda: write_missing_report(csv_records.missing_fields(parsed), profile.columns, report_dir),
         )
     figures = {**read, "n_quarantined": n_quarantined, **written, "n_columns_missing": n_columns_missing}
-    return _finish(csv_chat_records(blocks, profile), figures, corpus_path, report_dir, started)
+    return _finish(records, figures, corpus_path, report_dir, started)
 
 
 def build_from_table(
@@ -102,9 +112,9 @@ def write_corpus(records: DataFrame, path: str, **figures: Column) -> dict[str,
     return jsonl.write_objects(records, path, [messages_column()], **figures)
 
 
-def write_quarantine(blocks: DataFrame, profile: Profile, path: str) -> int:
+def write_quarantine(parsed: DataFrame, path: str) -> int:
     """Write the origin and the reason of every record that is set aside, and return their number."""
-    return jsonl.write_objects(csv_records.rejected_records(blocks, profile.strict), path)["n_written"]
+    return jsonl.write_objects(csv_records.rejected_records(parsed), path)["n_written"]
 
 
 def write_missing_report(gaps: DataFrame, column_order: Collection[str], report_dir: str) -> int:

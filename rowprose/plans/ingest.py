@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowprose.functions.literals import quoted
 from rowprose.operators.clean import clean_table
-from rowprose.operators.csv_records import rejected_records, typed_records
+from rowprose.operators.csv_records import kept_records, parse_blocks, rejected_records
 from rowprose.operators.layout import cached
 from rowprose.profiles import Profile
 from rowprose.sources.keyed_table import KeyedTable
@@ -31,8 +31,7 @@ class SurveyStore:
     def load(self, blocks: DataFrame) -> None:
         """Clean and store the files of `rowprose.sources.deliveries` blocks."""
         profile = self.profile
-        with cached(blocks):
+        with cached(blocks), cached(parse_blocks(blocks, profile.columns, profile.strict)) as parsed:
             file_ids = blocks.where("starts_file").select("file_id")
-            kept = typed_records(blocks, profile.columns, profile.strict)
-            self.records.upsert(clean_table(kept, profile.policy), keys=file_ids)
-            self.quarantine.upsert(rejected_records(blocks, profile.strict), keys=file_ids)
+            self.records.upsert(clean_table(kept_records(parsed), profile.policy), keys=file_ids)
+            self.quarantine.upsert(rejected_records(parsed), keys=file_ids)

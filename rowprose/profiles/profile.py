@@ -115,16 +115,20 @@ class Profile:
         pending = {makers[output] for output in outputs}
         while pending:
             name = pending.pop()
-            slot = self.slots[name]
-            dependencies[name] = {makers[used] for used in (*slot.inputs(self), *slot.sql_words()) if used in makers}
+            dependencies[name] = {makers[output] for output in self._read_by(name, makers)}
             pending |= dependencies[name] - dependencies.keys()
         return dependencies
 
     def columns_behind(self, outputs: Collection[str]) -> list[str]:
         """The columns that `outputs` are computed from, in table order."""
-        slots = [self.slots[name] for name in self.slot_dependencies(outputs)]
-        used = {name for slot in slots for name in (*slot.inputs(self), *slot.sql_words())}
-        return [name for name in self.columns if name in used]
+        used = {column for name in self.slot_dependencies(outputs) for column in self._read_by(name, self.columns)}
+        return [column for column in self.columns if column in used]
+
+    def _read_by(self, slot_name: str, names: Collection[str]) -> list[str]:
+        """Those of the names that a slot reads."""
+        slot = self.slots[slot_name]
+        inputs, words = set(slot.inputs(self)), set(slot.sql_words())
+        return [name for name in names if name in inputs or name.lower() in words]
 
     @cached_property
     def _expressions(self) -> dict[str, Mapping[str, Column]]:

@@ -22,6 +22,8 @@ if TYPE_CHECKING:
 
 BAND_SUFFIX = "_band"
 
+_SQL_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\w+\(|`([^`]+)`|(\w+)""")
+
 
 class Slot:
     """What all slots have in common: the names they read and the columns they give."""
@@ -31,7 +33,7 @@ class Slot:
         return ()
 
     def sql_words(self) -> Iterable[str]:
-        """Words in the slot's SQL, any of which may name a column or slot."""
+        """Lower-case words of the slot's SQL, any of which may name a column or slot."""
         return ()
 
     def outputs(self, name: str) -> tuple[str, ...]:
@@ -263,8 +265,8 @@ _KINDS: Mapping[str, type[Slot]] = {
 
 
 def _words(sql: str) -> list[str]:
-    """The words of a SQL expression, without its string literals and function names."""
-    return [word for word in re.findall(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\w+\(|(\w+)""", sql) if word]
+    """The names in a SQL expression, in lower case, without its string literals and function names."""
+    return [name.lower() for names in _SQL_NAME.findall(sql) for name in names if name]
 
 
 def slot_from_settings(name: str, settings: str | Mapping[str, Any]) -> Slot:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from rowprose.workspace import output_path
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record in the 50 typed survey columns, whatever its file's encoding and layout."""
-    return csv_records.typed_records(delivery_blocks(spark, data_dir), HOUSEHOLD.columns)
+    return csv_records.kept_records(_parsed(spark, data_dir))
 
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +32,15 @@ def source_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing fields per header name over all files, before anything is dropped or filled."""
-    return csv_records.missing_fields(delivery_blocks(spark, data_dir))
+    return csv_records.missing_fields(_parsed(spark, data_dir))
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records with an unreadable family size or floor area apart from the rest, and return them."""
     folder = output_path(spark, "sorted-records", fresh=True)
-    with cached(delivery_blocks(spark, data_dir)) as blocks:
-        csv_records.typed_records(blocks, HOUSEHOLD.columns, HOUSEHOLD.strict).write.parquet(f"{folder}/kept")
-        csv_records.rejected_records(blocks, HOUSEHOLD.strict).write.parquet(f"{folder}/quarantine")
+    with cached(_parsed(spark, data_dir, HOUSEHOLD.strict)) as parsed:
+        csv_records.kept_records(parsed).write.parquet(f"{folder}/kept")
+        csv_records.rejected_records(parsed).write.parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine").select(
         *csv_records.RECORD_KEY,
         "bad_columns",
@@ -52,3 +54,7 @@ def ingest_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = SurveyStore(spark, output_path(spark, "survey-store", fresh=True), HOUSEHOLD)
     survey.load(delivery_blocks(spark, data_dir))
     return survey.records.read()
+
+
+def _parsed(spark: SparkSession, data_dir: str, strict: Sequence[str] = ()) -> DataFrame:
+    return csv_records.parse_blocks(delivery_blocks(spark, data_dir), HOUSEHOLD.columns, strict)

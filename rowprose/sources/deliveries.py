@@ -69,10 +69,10 @@ def read_csv_files(
 ) -> DataFrame:
     """Blocks from the CSV files at a path, folder or pattern.
 
-    Files are read whole if none is longer than `whole_file_bytes`, and otherwise by `read_csv_in_splits`.
+    Files are read whole, unless one is compressed or longer than `whole_file_bytes`; see `read_csv_in_splits`.
     """
     listing = list_csv_files(spark, path)
-    if not listing.where(F.col("length") > whole_file_bytes).isEmpty():
+    if not listing.where((F.col("length") > whole_file_bytes) | F.col("file_name").rlike(r"\.(gz|bz2)$")).isEmpty():
         return read_csv_in_splits(spark, path, encoding)
     return split_deliveries(listing.withColumn("file_encoding", F.lit(None).cast("string")), encoding)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowprose.operators.layout import cached, side_by_side
-from rowprose.plans.build import csv_chat_records, write_corpus, write_quarantine
+from rowprose.plans.build import csv_chat_records, parse_for_chat, write_corpus, write_quarantine
 from rowprose.profiles import Profile
 from rowprose.sources.deliveries import split_deliveries
 from rowprose.streaming.job import StreamingJob
@@ -25,20 +25,21 @@ class CorpusBuild(StreamingJob):
         self.default_encoding = default_encoding
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return split_deliveries(stream.dropDuplicates(["file_id"]), self.default_encoding)
+        blocks = split_deliveries(stream.dropDuplicates(["file_id"]), self.default_encoding)
+        return parse_for_chat(blocks, self.profile)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             side_by_side(
                 self.spark,
                 lambda: self._append_records(batch, batch_id),
-                lambda: write_quarantine(batch, self.profile, self.batch_folder("quarantine", batch_id)),
+                lambda: write_quarantine(batch, self.batch_folder("quarantine", batch_id)),
             )
 
     def result(self) -> DataFrame:
         return self.appended("records", _RECORDS)
 
-    def _append_records(self, blocks: DataFrame, batch_id: int) -> None:
+    def _append_records(self, parsed: DataFrame, batch_id: int) -> None:
         records = self.batch_folder("records", batch_id)
-        csv_chat_records(blocks, self.profile).write.parquet(records, mode="overwrite")
+        csv_chat_records(parsed, self.profile).write.parquet(records, mode="overwrite")
         write_corpus(self.spark.read.schema(_RECORDS).parquet(records), self.batch_folder("corpus", batch_id))

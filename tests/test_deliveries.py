@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import json
 import math
@@ -169,7 +170,7 @@ def test_streaming_build_equals_the_batch_build(spark, data_dir, chats):
 def test_one_large_file_is_dealt_out_to_many_tasks(spark):
     content = "\n".join(["n", *map(str, range(1, 20_001))]).encode()
     blocks = split_deliveries(frame(spark, [(1, "large.csv", None, content)], DELIVERIES_SCHEMA))
-    rows = csv_records.typed_records(blocks, {"n": "int"}).selectExpr("*", "spark_partition_id() AS task").collect()
+    rows = csv_records.parse_blocks(blocks, {"n": "int"}).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted((row.record_no, row.n) for row in rows) == [(n, n) for n in range(1, 20_001)]
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
 
@@ -189,7 +190,7 @@ def test_files_read_in_splits_equal_files_read_whole(spark, spark_settings, tmp_
     spark_settings({"spark.sql.files.maxPartitionBytes": 1500})
     folder = str(tmp_path)
     for blocks in (read_csv_in_splits(spark, folder, chunk_lines=chunk_lines), read_csv_files(spark, folder)):
-        rows = csv_records.typed_records(blocks, {"file": "int", "a": "string", "b": "string"})
+        rows = csv_records.parse_blocks(blocks, {"file": "int", "a": "string", "b": "string"})
         assert_same_rows(
             rows.select("file", "record_no", "a", "b").collect(),
             [(file.file_id, number, record.get("a"), record.get("b")) for file, number, record in numbered(expected)],
@@ -203,10 +204,19 @@ def test_a_quote_that_is_never_closed_costs_no_other_record(spark, tmp_path):
     source = (spark, str(tmp_path), "cp1252")
     readings = (read_csv_files(*source), read_csv_files(*source, whole_file_bytes=9), read_csv_in_splits(*source, 1))
     for blocks in readings:
-        rows = csv_records.typed_records(blocks, {"a": "string"}).select("record_no", "a")
+        rows = csv_records.parse_blocks(blocks, {"a": "string"}).select("record_no", "a")
         assert sorted(rows.collect()) == [(1, "€"), (2, '"open'), (3, "later"), (4, "last")]
 
 
+def test_compressed_files_and_very_long_fields_are_read(spark, tmp_path):
+    field = 'a "b",\n' * 50_000
+    content = io.StringIO()
+    csv.writer(content).writerows([["text"], [field], ["end"]])
+    (tmp_path / "long.csv.gz").write_bytes(gzip.compress(content.getvalue().encode()))
+    rows = csv_records.parse_blocks(read_csv_files(spark, str(tmp_path)), {"text": "string"})
+    assert sorted(rows.select("record_no", "text").collect()) == [(1, field), (2, "end")]
+
+
 @pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "no-such-code"])
 def test_unsupported_encodings_are_refused(spark, encoding):
     with pytest.raises(ValueError, match=encoding):

@@ -98,10 +98,10 @@ def test_a_profile_file_brings_its_own_policy_rules_and_wording(spark, tmp_path)
         extends = "base.toml"
         system_prompt = " Triage. "
         [slots]
-        excess = { kind = "sql", expression = "pulse - 100" }
+        excess = { kind = "sql", expression = "`Pulse` - 100" }
         [slots.verdict]
         kind = "rule"
-        cases = [{ when = "excess > 0", band = "fast", text = "{excess} too many." }, { band = "calm", text = "Fine." }]
+        cases = [{ when = "EXCESS > 0", band = "fast", text = "{excess} too many." }, { band = "calm", text = "Fine." }]
         """
     )
     profile = load_profile(tmp_path / "ward.toml")
