@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from pathlib import Path
-from typing import Any, Literal
+from typing import Any, Literal, get_args
 
 from rowprose.profiles import Profile, load_profile
 from rowprose.settings import read_settings, reject_unknown_keys
 
-InputFormat = Literal["csv", "deliveries", "table"]
+InputFormat = Literal["csv", "deliveries", "table", "store"]
 
-_INPUT_KEYS: Mapping[str, InputFormat] = {"input_csv": "csv", "input_deliveries": "deliveries", "input_table": "table"}
+_INPUT_KEYS: Mapping[str, InputFormat] = {f"input_{name}": name for name in get_args(InputFormat)}
 # `chunk_size` is accepted and has no effect: Spark's partitions bound the memory of a build.
 _SECTIONS = {
     "paths": (*_INPUT_KEYS, "output_file", "output_dir", "log_dir"),
@@ -27,10 +27,12 @@ class BuildConfig:
     """Where a build reads and writes, and the profile that it applies.
 
     Attributes:
-        input_path: CSV files, a Parquet table of whole CSV files, or a Parquet table of rows, by `input_format`.
+        input_path: What to read.
         corpus_path: The folder that the JSON-lines corpus replaces.
         report_dir: The folder that receives `missing_report`, `quarantine` and `run_metrics`.
         profile: Columns, column policy, wording and system prompt.
+        input_format: `csv` files, Parquet `deliveries` of whole CSV files, a Parquet `table` of rows, or the `store`
+            that an ingest has filled.
         encoding: The encoding of CSV files that declare none.
     """
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowprose.functions.literals import quoted
 
-# Spark cuts files into splits of at least 4 MiB, so a scan with less than this per core leaves many of them idle.
-_BUSY_BYTES_PER_CORE = 2.5 * 1024 * 1024
+# Spark cuts files into splits of at least 4 MiB, so a scan with less than this per core leaves some of them idle.
+_BUSY_BYTES_PER_CORE = 4 * 1024 * 1024
 _STORED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 

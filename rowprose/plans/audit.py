@@ -28,6 +28,7 @@ class AuditReport:
 
     Attributes:
         path: The corpus.
+        lines: The scan of it that was audited.
         findings: One short row per line, with its `violations` and `tokens`, in scratch space.
         summary: The one-row table behind `figures`.
         figures: Records, errors, token statistics and `passed`.
@@ -36,6 +37,7 @@ class AuditReport:
     """
 
     path: str
+    lines: DataFrame
     findings: DataFrame
     summary: DataFrame
     figures: Row
@@ -73,7 +75,8 @@ def audit_corpus(
     The corpus is read and parsed once, and all reports are made from the short findings of that pass. With `labels`,
     the findings also hold each record's `decile`.
     """
-    checked = check_lines(jsonl.scan_lines(spark, path), checks)
+    lines = jsonl.scan_lines(spark, path)
+    checked = check_lines(lines, checks)
     if labels is not None:
         checked = records.with_label(checked, labels)
     findings = materialize(checked.drop("record", "messages"), "findings")
@@ -86,7 +89,7 @@ def audit_corpus(
             errors = validate.error_digest(numbered, ["file_name", "line_no"]).collect()
         if n_previews > 0:
             previews = _previews(numbered, path, n_previews, seed)
-    report = AuditReport(path, findings, summary, figures, errors, previews)
+    report = AuditReport(path, lines, findings, summary, figures, errors, previews)
     log.info("Audit of %s\n%s", path, report)
     if not report.passed:
         log.warning("%s failed its audit with %d errors", path, figures.n_errors)

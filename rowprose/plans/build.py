@@ -16,6 +16,7 @@ from rowprose.operators import csv_records, missing
 from rowprose.operators.csv_records import RECORD_KEY
 from rowprose.operators.layout import cached, side_by_side, spread
 from rowprose.operators.narrate import CONTENT_COLUMNS, TEXT_COLUMNS, chat_records, messages_column, system_content
+from rowprose.plans.ingest import SurveyStore
 from rowprose.profiles import Profile
 from rowprose.sources import deliveries, files, jsonl
 
@@ -39,13 +40,24 @@ def run_build(spark: SparkSession, config: BuildConfig) -> BuildResult:
     reports = (f"{config.report_dir}/{name}" for name in (MISSING_REPORT, QUARANTINE, RUN_METRICS))
     files.require_apart(spark, config.input_path, config.corpus_path, *reports)
     files.replaceable(spark, config.corpus_path)
-    if config.input_format == "table":
-        table = spread(spark.read.parquet(config.input_path))
-        return build_from_table(table, config.profile, config.corpus_path, config.report_dir)
+    if config.input_format in ("table", "store"):
+        return build_from_table(read_rows(spark, config), config.profile, config.corpus_path, config.report_dir)
     started = time.perf_counter()
     return build_from_csv(read_blocks(spark, config), config.profile, config.corpus_path, config.report_dir, started)
 
 
+def read_rows(spark: SparkSession, config: BuildConfig) -> DataFrame:
+    """The configured input of typed rows."""
+    if config.input_format == "table":
+        return spread(spark.read.parquet(config.input_path))
+    if config.input_format == "store":
+        records = SurveyStore(spark, config.input_path, config.profile).records
+        if not records.exists():
+            raise FileNotFoundError(f"nothing has been loaded into {config.input_path}")
+        return spread(records.read())
+    raise ValueError(f"expected a table or a store, not {config.input_format!r}")
+
+
 def read_blocks(spark: SparkSession, config: BuildConfig) -> DataFrame:
     """The configured CSV input as blocks of records."""
     if config.input_format == "csv":

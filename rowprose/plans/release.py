@@ -6,25 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.operators.strata import class_rows
-from rowprose.operators.validate import DEFAULT_CHECKS, Checks
+from rowprose.operators.validate import DEFAULT_CHECKS
 from rowprose.plans.audit import audit_corpus
 from rowprose.plans.build import build_from_table
-from rowprose.plans.subset import SubsetSettings, subset_of_corpus
+from rowprose.plans.subset import SubsetSettings, subset_after_audit
 from rowprose.profiles import Profile
 
 
-def prepare_release(
-    table: DataFrame, profile: Profile, folder: str, settings: SubsetSettings, checks: Checks = DEFAULT_CHECKS
-) -> DataFrame:
+def prepare_release(table: DataFrame, profile: Profile, folder: str, settings: SubsetSettings) -> DataFrame:
     """Write `corpus`, `reports` and `subset` in a folder, and reconcile their counts per decile.
 
-    Decile 0 stands for records without a valid label. Audit errors are reported; they neither stop the run nor keep
-    a record out of the subset.
+    Decile 0 stands for records without a valid label. Audit errors are reported and do not stop the run. They keep
+    a record out of the subset only if `settings` has checks.
     """
-    spark, corpus = table.sparkSession, f"{folder}/corpus"
+    spark, corpus, checks = table.sparkSession, f"{folder}/corpus", settings.checks or DEFAULT_CHECKS
     build_from_table(table, profile, corpus, f"{folder}/reports")
     audit = audit_corpus(spark, corpus, checks, labels=settings.labels)
-    subset = subset_of_corpus(spark, corpus, f"{folder}/subset", settings, None if settings.checks else audit.findings)
+    subset = subset_after_audit(audit, f"{folder}/subset", settings)
 
     built = audit.findings.groupBy(F.coalesce("decile", F.lit(0)).alias("decile")).agg(
         F.count("is_json").alias("n_built"),

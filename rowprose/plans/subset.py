@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.functions.chat import DECILES, LabelScheme, text_of_role
@@ -15,12 +15,13 @@ from rowprose.operators import records, sample
 from rowprose.operators.joins import lookup
 from rowprose.operators.layout import shuffle_width
 from rowprose.operators.validate import Checks, with_violations
-from rowprose.plans.audit import check_lines
+from rowprose.plans.audit import AuditReport, check_lines
 from rowprose.sources import files, jsonl
 from rowprose.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
+_PLACE_IN_FILES = ("file_name", "line_no")
 _RECORDS_PER_FILE = 50_000
 
 
@@ -69,17 +70,20 @@ class Subset:
         return self.drawn.join(lines.selectExpr("line_no AS position", "raw_line AS record"), "position")
 
 
-def subset_of_corpus(
-    spark: SparkSession, input_path: str, output_path: str, settings: SubsetSettings, findings: DataFrame | None = None
-) -> Subset:
-    """Draw a balanced subset of JSON-lines files. A record is known by its file name and line number.
-
-    The labelled `findings` of an audit of the same files in this session spare parsing them again.
-    """
+def subset_of_corpus(spark: SparkSession, input_path: str, output_path: str, settings: SubsetSettings) -> Subset:
+    """Draw a balanced subset of JSON-lines files. A record is known by its file name and line number."""
     files.require_apart(spark, input_path, output_path)
+    files.replaceable(spark, output_path)
     lines = jsonl.scan_lines(spark, input_path)
-    index = jsonl.with_line_numbers(_index(lines, settings) if findings is None else findings, input_path)
-    return _write_subset(lines, index, ["file_name", "line_no"], output_path, settings)
+    index = jsonl.with_line_numbers(_index(lines, settings), input_path)
+    return _write_subset(lines, index, _PLACE_IN_FILES, output_path, settings)
+
+
+def subset_after_audit(audit: AuditReport, output_path: str, settings: SubsetSettings) -> Subset:
+    """`subset_of_corpus` without parsing again. The audit must have used the labels and any checks of `settings`."""
+    files.require_apart(audit.lines.sparkSession, audit.path, output_path)
+    index = jsonl.with_line_numbers(audit.findings.withColumn("decile", _eligible_decile(settings)), audit.path)
+    return _write_subset(audit.lines, index, _PLACE_IN_FILES, output_path, settings)
 
 
 def subset_of_lines(lines: DataFrame, output_path: str, settings: SubsetSettings) -> Subset:
@@ -110,13 +114,15 @@ def split_by_label(lines: DataFrame, output_path: str, labels: LabelScheme = DEC
 def _index(lines: DataFrame, settings: SubsetSettings) -> DataFrame:
     """Parse every line once, and keep only where it is and the `decile` that it is eligible for."""
     place = [name for name in lines.columns if name != "raw_line"]
-    if settings.checks is None:
-        parsed, eligible = records.parse_lines(lines), F.lit(True)
-    else:
-        parsed = check_lines(lines, settings.checks)
-        eligible = (F.size("violations") == 0) & (F.col("tokens") <= settings.checks.token_limit)
+    parsed = records.parse_lines(lines) if settings.checks is None else check_lines(lines, settings.checks)
     labelled = records.with_label(parsed, settings.labels)
-    return materialize(labelled.select(*place, "is_json", F.when(eligible, F.col("decile")).alias("decile")), "index")
+    return materialize(labelled.select(*place, "is_json", _eligible_decile(settings).alias("decile")), "index")
+
+
+def _eligible_decile(settings: SubsetSettings) -> Column:
+    if settings.checks is None:
+        return F.col("decile")
+    return F.when((F.size("violations") == 0) & (F.col("tokens") <= settings.checks.token_limit), F.col("decile"))
 
 
 def _write_subset(

@@ -59,7 +59,8 @@ def learn_decile_from_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     register = _survey_examples(households(spark, data_dir, heavy=True), known).withColumn("held_out", F.lit(False))
     interviews = _survey_examples(read_table(spark, data_dir, "household_updates"), known)
     predictions = _fitted(register, "decile-model").predict(interviews, 1, DECILES.n_classes, whole=True)
-    predictions = materialize(predictions.select("update_id", "known", "predicted").distinct(), "predictions")
+    per_update = predictions.select("update_id", "known", "predicted").dropDuplicates(["update_id"])
+    predictions = materialize(per_update, "predictions")
     for error in sorted(baselines.errors(predictions, ["known"]).collect()):
         log.info("Later interviews of decile %d: %d rows, mean absolute error %.2f", *error[:3])
     return predictions.toDF("update_id", "known_decile", "predicted_decile")

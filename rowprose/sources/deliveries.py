@@ -4,7 +4,7 @@ A block is one row that holds a bounded run of one file's records, still as text
 
     file_id, header, starts_file, n_lines, records_before, records
 
-Every file has exactly one block with `starts_file`, even an empty file. `n_lines` adds up to the file's physical
+Every file has one block with `starts_file`, even if it has no records. `n_lines` adds up to the file's physical
 lines after the header. Blocks are dealt out evenly, so one large file does not hold up a job, and the header travels
 once per block instead of once per record. `rowprose.operators.csv_records` turns them into typed rows.
 """

@@ -16,6 +16,8 @@ OUTPUT_SETTING = "spark.rowprose.outputDir"
 
 _RUN_FOLDER = f"rowprose-{uuid.uuid4().hex}"
 _BYTES_PER_VALUE = 16
+# A reader may hold a whole row group of long texts in memory, at many times its stored size.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def output_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a DataFrame once into a scratch table and read it from there, which also cuts its lineage."""
     path = scratch_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

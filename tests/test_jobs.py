@@ -91,6 +91,10 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     (tmp_path / "in/b.csv").write_text("kecamatan\n")
     assert load("in/[ab].csv") == ({"ZORVEK": 1, "HUXVEK": 1, "CORRECTED": 1}, 1)
 
+    from_store = write_config(tmp_path, {"input_csv": None, "input_store": "store"})
+    assert cli.main(["build", "--config", from_store]) == cli.OK
+    assert sorted("Corrected" in line for line in written_lines(tmp_path / "out/corpus")) == [False, False, True]
+
 
 def test_missing_or_overlapping_paths_stop_a_job_before_it_writes(spark, tmp_path, capsys):
     assert cli.main(["build", "--config", str(tmp_path / "absent.toml")]) == cli.BAD_INPUT
