@@ -6,7 +6,6 @@ The input is any DataFrame with a `raw_line` column. A *record* is a line, strip
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from rowprose.functions import chat
 from rowprose.functions.chat import DECILES, LabelScheme
 from rowprose.functions.text import has_text, strip_long
 from rowprose.operators.layout import with_costly_columns
-from rowprose.session import set_default
+from rowprose.session import built_once, set_default
 
 PREVIEW_LENGTH = 400
 
@@ -46,13 +45,13 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def with_label(parsed: DataFrame, scheme: LabelScheme = DECILES) -> DataFrame:
     """Add `label`, the number that the response states, and `decile`, the label where it is one of the classes."""
-    labelled = with_costly_columns(parsed, label=scheme.in_messages(F.col("messages")))
+    labelled = with_costly_columns(parsed, label=_label(scheme))
     return labelled.withColumn("decile", scheme.valid(F.col("label")))
 
 
 def with_tokens(parsed: DataFrame) -> DataFrame:
     """Add `n_characters` and `tokens` of the first user and assistant texts. Null where those are unreadable."""
-    measured = with_costly_columns(parsed, n_characters=chat.dialogue_length(F.col("messages")))
+    measured = with_costly_columns(parsed, n_characters=_dialogue_length())
     return measured.withColumn("tokens", chat.token_estimate(F.col("n_characters")))
 
 
@@ -77,7 +76,7 @@ def message_previews(parsed: DataFrame, keep: Sequence[str], length: int = PREVI
     )
 
 
-@cache
+@built_once
 def _parsing_steps() -> tuple[Column, Column, Column, Column]:
     """The expressions for `record`, `_sealed`, `is_json` and `messages`, each of which reads the ones before."""
     seal = F.xxhash64("record")
@@ -87,3 +86,13 @@ def _parsing_steps() -> tuple[Column, Column, Column, Column]:
         F.when(F.col("record").isNotNull(), F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)),
         F.when(F.col("is_json"), chat.parsed_messages(F.col("_sealed"), "$[0].messages")),
     )
+
+
+@built_once
+def _label(scheme: LabelScheme) -> Column:
+    return scheme.in_messages(F.col("messages"))
+
+
+@built_once
+def _dialogue_length() -> Column:
+    return chat.dialogue_length(F.col("messages"))

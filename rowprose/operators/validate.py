@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from rowprose.functions.leaks import CARD_NUMBER, LEAK_RULES, LONG_NUMBER, REGIO
 from rowprose.functions.violations import STRUCTURE_RULES, leak_violations, structure_violations
 from rowprose.operators.layout import with_costly_columns
 from rowprose.operators.ranking import first_rows
+from rowprose.session import built_once
 
 TOKEN_LIMIT = 500
 
@@ -26,16 +26,21 @@ class Checks:
     leak_rules: tuple[LeakRule, ...] = LEAK_RULES
     token_limit: int = TOKEN_LIMIT
 
+    def __hash__(self) -> int:
+        return hash((*self.roles, *self.leak_rules, self.token_limit))
+
     @property
     def rule_names(self) -> list[str]:
         return [*STRUCTURE_RULES, *(rule.name for rule in self.leak_rules)]
 
-    @cached_property
+    @property
+    @built_once
     def structure(self) -> Column:
         """The structure violations of a parsed record."""
         return structure_violations(F.col("is_json"), F.col("messages"), self.roles)
 
-    @cached_property
+    @property
+    @built_once
     def leaks(self) -> Column:
         """The leak violations of a parsed record."""
         return leak_violations(F.col("messages"), self.leak_rules)

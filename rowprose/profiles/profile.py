@@ -12,6 +12,7 @@ from importlib import resources
 from pathlib import Path
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 
 from rowprose.functions.csv_fields import NUMERIC_TYPES
@@ -101,10 +102,11 @@ class Profile:
 
     def slot_expressions(self, name: str) -> Mapping[str, Column]:
         """Output -> expression for a computed slot. It is built once, as a stream applies it to every batch."""
-        if name not in self._expressions:
+        key = (SparkContext.getOrCreate(), name)
+        if key not in self._expressions:
             slot = self.slots[name]
-            self._expressions[name] = dict(zip(slot.outputs(name), slot.expressions(self), strict=True))
-        return self._expressions[name]
+            self._expressions[key] = dict(zip(slot.outputs(name), slot.expressions(self), strict=True))
+        return self._expressions[key]
 
     def slot_dependencies(self, outputs: Collection[str]) -> dict[str, set[str]]:
         """Every slot that is needed for `outputs`, with the slots that it reads."""
@@ -131,7 +133,7 @@ class Profile:
         return [name for name in names if name in inputs or name.lower() in words]
 
     @cached_property
-    def _expressions(self) -> dict[str, Mapping[str, Column]]:
+    def _expressions(self) -> dict[tuple[SparkContext, str], Mapping[str, Column]]:
         return {}
 
 

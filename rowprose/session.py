@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -48,3 +50,13 @@ def prefer_short_methods(spark: SparkSession) -> None:
     The JVM only interprets methods of more than 8,000 bytes, which halves the speed of a full narration.
     """
     set_default(spark, "spark.sql.codegen.hugeMethodLimit", 8000)
+
+
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Remember a function's expressions per Spark context. A large one takes hundreds of calls to the JVM to build."""
+
+    @lru_cache
+    def remembered(_context: SparkContext, *arguments) -> T:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
