@@ -141,6 +141,9 @@ def _write_subset(
 
     classes = _read_back(lines.sparkSession, path, settings)
     subset = Subset(path, drawn.frame, available, {row.decile: row.n_records for row in classes})
+    expected = {label: min(size, settings.quota) for label, size in available.items() if settings.quota}
+    if subset.written != expected or any(row.n_errors for row in classes):
+        raise RuntimeError(f"the subset at {path} is not what was drawn; did the corpus change during the run?")
     n_bytes = files.size_in_bytes(lines.sparkSession, path)
     log.info("Wrote %d records, %d bytes, to %s", sum(subset.written.values()), n_bytes, path)
     log.info("The subset is %s: %s", "balanced" if subset.is_balanced else "not balanced", subset.written)
@@ -162,21 +165,15 @@ def _report_strata(index: DataFrame, settings: SubsetSettings) -> dict[int, int]
 
 
 def _read_back(spark: SparkSession, path: str, settings: SubsetSettings) -> list[Row]:
-    """Per class of the written files: its records and its first response. Raises if a checked subset has errors."""
+    """Per class of the written files: its records, its first response, and its errors if there are checks."""
     written = records.with_label(records.parse_lines(jsonl.scan_lines(spark, path)), settings.labels)
     n_errors = F.lit(0)
     if settings.checks is not None:
         written, n_errors = with_violations(written, settings.checks), F.size("violations")
     place = F.struct("path", "split", "line_id")
-    classes = (
-        written.groupBy("decile")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.sum(n_errors).alias("n_errors"),
-            F.min_by(text_of_role(F.col("messages"), "assistant"), place).alias("first_response"),
-        )
-        .collect()
+    classes = written.groupBy("decile").agg(
+        F.count("*").alias("n_records"),
+        F.sum(n_errors).alias("n_errors"),
+        F.min_by(text_of_role(F.col("messages"), "assistant"), place).alias("first_response"),
     )
-    if any(row.n_errors or row.decile is None for row in classes):
-        raise RuntimeError(f"the subset at {path} holds records that should not have been drawn")
-    return sorted(classes)
+    return sorted(classes.collect(), key=lambda row: row.decile or 0)

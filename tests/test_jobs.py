@@ -13,9 +13,10 @@ import pytest
 from rowprose import cli
 from rowprose.config import load_config
 from rowprose.functions.chat import LabelScheme
+from rowprose.operators.validate import Checks
 from rowprose.plans.audit import audit_corpus, split_by_validity
 from rowprose.plans.ingest import SurveyStore
-from rowprose.plans.subset import SubsetSettings, subset_of_corpus
+from rowprose.plans.subset import SubsetSettings, subset_after_audit, subset_of_corpus
 from rowprose.sources import jsonl
 from rowprose.sources.tables import HOUSEHOLD
 from rowprose.workspace import OUTPUT_SETTING
@@ -201,3 +202,18 @@ def test_a_subset_depends_on_the_seed_but_not_on_the_layout(spark, tmp_path, cap
     assert set(drawn) < set(lines)
     assert drawn == draw("cut", 1) != draw("cut", 2)
     assert "First response of decile 2:\nClass 2" in caplog.text
+
+
+def test_a_large_checked_subset_is_the_same_with_or_without_an_audit_before_it(spark, tmp_path):
+    good = [chat_line(f"Class {1 + n % 2}", user=f"family {n}") for n in range(3000)]
+    leaking, long = chat_line("Class 1", user="12345678"), chat_line("Class 2", user="x" * 100)
+    corpus = tmp_path / "corpus.jsonl"
+    corpus.write_text("\n".join(good + [leaking, long] * 500))
+    settings = SubsetSettings(total=2400, labels=LabelScheme("class", 2), checks=Checks(token_limit=20))
+
+    subset_of_corpus(spark, str(corpus), str(tmp_path / "direct"), settings)
+    audit = audit_corpus(spark, str(corpus), settings.checks, n_previews=0, labels=settings.labels)
+    subset_after_audit(audit, str(tmp_path / "audited"), settings)
+    drawn = written_lines(tmp_path / "direct")
+    assert drawn == written_lines(tmp_path / "audited")
+    assert len(set(drawn) & set(good)) == len(drawn) == 2400
