@@ -2,34 +2,56 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowprose.workspace import Sized
 
 BROADCAST_SETTING = "spark.rowprose.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
-_SALTS = 1024
+_MOST_BROADCAST_BYTES = 128 * 1024 * 1024
+# A hash table and its serialised copies take several times the bytes of their rows.
+_HEAP_BYTES_PER_BROADCAST_BYTE = 16
+# A key is hot if it has more than one part in `_SHARES` of the rows, so there are fewer hot keys than that.
+_SHARES = 1024
+_FEWEST_HOT_ROWS = 64
 
 
 def fits_broadcast(table: Sized) -> bool:
     """Whether a table's measured size allows sending it to every executor."""
-    return table.n_bytes <= int(table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    spark = table.frame.sparkSession
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    default = min(_MOST_BROADCAST_BYTES, heap // _HEAP_BYTES_PER_BROADCAST_BYTE)
+    return table.n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
 def lookup(facts: DataFrame, table: Sized, on: Sequence[str], salt_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a table that has one row per key; `how` is `left` or `inner`.
 
-    A small table is broadcast. Otherwise the facts of each key are split by a hash of the `salt_by` columns, which
-    must vary within a key, and a table row is copied only to the salts that its key really has. Rare keys are thus
-    not multiplied, and a hot key is shared by many tasks. Leave `salt_by` empty only if no key can be hot.
+    A small table is broadcast. Otherwise the facts' keys are counted, and the facts themselves are shuffled once.
+    Those of a hot key are split by a hash of the `salt_by` columns, which must vary within a key, and only the table's
+    rows for hot keys are copied. Leave `salt_by` empty to skip the count if no key can be hot.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.frame), list(on), how)
-    if not salt_by:
+    hot_hashes, n_salts = _hot_keys(facts, on) if salt_by else ([], 1)
+    if not hot_hashes:
         return facts.join(table.frame, list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(_SALTS)))
-    needed = salted.select(*on, "_salt").distinct().join(table.frame, list(on))
-    return salted.join(needed, [*on, "_salt"], how).drop("_salt")
+    is_hot = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on)).isin(hot_hashes)
+    salts = F.when(is_hot, n_salts).otherwise(1).cast("bigint")
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), salts))
+    copied = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
+    """The hashes of the hot keys, and the number of parts that the hottest of them needs."""
+    seen = Observation()
+    counts = facts.groupBy(F.xxhash64(*on)).count().observe(seen, F.sum("count").alias("total"))
+    largest = counts.where(F.col("count") > _FEWEST_HOT_ROWS).orderBy(F.desc("count")).take(_SHARES)
+    if not largest:
+        return [], 1
+    fair = max(seen.get["total"] / _SHARES, _FEWEST_HOT_ROWS)
+    return [key for key, count in largest if count > fair], min(math.ceil(largest[0]["count"] / fair), _SHARES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,10 +42,16 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, and the folders above it."""
+    file_system, path = hadoop_path(spark, file)
+    with closing(file_system.create(path)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, and the folders above it."""
-    file_system, path = hadoop_path(spark, file)
-    file_system.create(path).close()
+    write_bytes(spark, file, b"")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
