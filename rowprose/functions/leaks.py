@@ -27,6 +27,7 @@ class LeakRule:
         exempt_prefixes: A match directly after one of these texts is not a leak.
         echo: Whether a violation may quote the match.
         clue: A cheaper pattern that is found in every text with a match. Rules with the same clue share one scan.
+        start: A pattern for the first character of a match, which spares the test for a word boundary elsewhere.
     """
 
     name: str
@@ -34,11 +35,13 @@ class LeakRule:
     exempt_prefixes: tuple[str, ...] = ()
     echo: bool = True
     clue: str = ""
+    start: str = ""
 
     @property
     def regex(self) -> str:
+        """The pattern is tried only where a word begins, so a long run of digits is scanned once."""
         exemptions = "".join(f"(?<!{re.escape(prefix)})" for prefix in self.exempt_prefixes)
-        return f"(?U)(?={self.pattern})(?<!{_WORD}){exemptions}(?:{self.pattern})(?!{_WORD})"
+        return f"(?U)(?={self.start})(?<!{_WORD}){exemptions}(?:{self.pattern})(?!{_WORD})"
 
     def may_match(self, text: Column) -> Column:
         """A quick test that is false only where the rule cannot match."""
@@ -53,10 +56,12 @@ class LeakRule:
         return F.regexp_extract_all(text, F.lit(self.regex), 0)
 
 
+_NUMBER_HINTS = {"clue": _NUMBER_CLUE, "start": r"\d"}
+
 # Dotted region codes, 16-digit family-card numbers, and raw meter numbers of 8 digits or more.
-REGION_CODE = LeakRule("leak_region_code", r"\d{2}\.\d{2}(?:\.\d{2,5})?", clue=_NUMBER_CLUE)
-CARD_NUMBER = LeakRule("leak_card_number", r"\d{16}", echo=False, clue=_NUMBER_CLUE)
-LONG_NUMBER = LeakRule("leak_long_number", r"\d{8,}", exempt_prefixes=("PLN-",), clue=_NUMBER_CLUE)
+REGION_CODE = LeakRule("leak_region_code", r"\d{2}\.\d{2}(?:\.\d{2,5})?", **_NUMBER_HINTS)
+CARD_NUMBER = LeakRule("leak_card_number", r"\d{16}", echo=False, **_NUMBER_HINTS)
+LONG_NUMBER = LeakRule("leak_long_number", r"\d{8,}", exempt_prefixes=("PLN-",), **_NUMBER_HINTS)
 LEAK_RULES = (REGION_CODE, CARD_NUMBER, LONG_NUMBER)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 import unicodedata
 from functools import cache
 
@@ -14,6 +15,8 @@ NO_ANSWER = -1
 
 # From this magnitude on, the shortest decimal form of a double no longer fixes its hundredths.
 _COARSE_DOUBLES = 2.0**45
+# The largest double has 309 digits.
+_GROUP_DIGITS, _N_GROUPS = 18, 18
 
 
 def parse_digits(digits: Column) -> Column:
@@ -28,8 +31,11 @@ def is_answered(number: Column, no_answer: float | None = NO_ANSWER) -> Column:
 
 
 def whole_text(number: Column) -> Column:
-    """The integer part of a finite number, without grouping or exponent."""
-    return F.coalesce(number.try_cast("bigint").cast("string"), _format(number, "0"))
+    """The exact integer part of a finite number, without grouping or exponent."""
+    is_huge = F.abs(number.cast("double")).between(2.0**63, sys.float_info.max)
+    is_binary = F.typeof(number).isin("float", "double")
+    plain = F.coalesce(number.try_cast("bigint").cast("string"), _format(number, "0"))
+    return F.when(is_binary & is_huge, _huge_text(number.cast("double"))).otherwise(plain)
 
 
 def two_decimals(number: Column) -> Column:
@@ -42,6 +48,26 @@ def two_decimals(number: Column) -> Column:
     return F.when(F.abs(number) < _COARSE_DOUBLES, _format(number, "0.00")).otherwise(in_parts)
 
 
+def _huge_text(number: Column) -> Column:
+    """All digits of a double from 2**63 up, where Java would print 17 and then zeros.
+
+    The number is an integer of about 56 bits, doubled many times. Doubling groups of decimal digits needs no running
+    carry: a group passes one on exactly if it is at least half full.
+    """
+    base = 10**_GROUP_DIGITS
+    n_doublings = F.floor(F.log2(F.abs(number))) - 55
+    mantissa = (F.abs(number) / F.pow(F.lit(2.0), n_doublings)).cast("bigint")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), _N_GROUPS - 1), mantissa)
+
+    def doubled(groups: Column, _: Column) -> Column:
+        carries = F.transform(F.slice(groups, 2, _N_GROUPS), lambda group: (group >= base // 2).cast("bigint"))
+        return F.zip_with(groups, carries, lambda group, carry: group * 2 % base + F.coalesce(carry, F.lit(0)))
+
+    groups = F.aggregate(F.sequence(F.lit(1), n_doublings), start, doubled)
+    digits = F.array_join(F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0")), "")
+    return F.concat(F.when(number < 0, "-").otherwise(""), F.ltrim(digits, F.lit("0")))
+
+
 def _format(number: Column, pattern: str) -> Column:
     return F.call_function("format_number", number, F.lit(pattern))
 

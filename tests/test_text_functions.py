@@ -6,7 +6,7 @@ import hashlib
 import math
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -30,7 +30,8 @@ def test_stripping_and_title_case_agree_with_python(spark, names):
 
 
 @in_batches
-@given(batches_of(st.floats(-9e18, 9e18)))
+@given(batches_of(st.floats(allow_nan=False, allow_infinity=False)))
+@example([2.0**63, -(2.0**63), 2.0**70, math.nextafter(2.0**70, 0), -1e23, 1.7976931348623157e308])
 def test_printed_numbers_agree_with_python(spark, values):
     printed = F.struct(numbers.two_decimals(F.col("value")), numbers.whole_text(F.col("value")))
     assert evaluate(spark, printed, values, "double") == [(f"{value:.2f}", str(int(value))) for value in values]
