@@ -74,7 +74,7 @@ def _query(arguments: argparse.Namespace) -> int:
     spark, query = get_session(), all_queries()[arguments.name]
     if arguments.output:
         spark.conf.set(OUTPUT_SETTING, arguments.output)
-        result_path = files.replaceable(spark, f"{arguments.output}/{arguments.name}")
+        result_path = files.replaceable(spark, f"{arguments.output}/{arguments.name}", "parquet")
         query(spark, arguments.data_dir).write.parquet(result_path, mode="overwrite")
     else:
         query(spark, arguments.data_dir).show(truncate=60)

@@ -10,13 +10,13 @@ from typing import Any, Literal, get_args
 from rowprose.profiles import Profile, load_profile
 from rowprose.settings import read_settings, reject_unknown_keys
 
-InputFormat = Literal["csv", "deliveries", "table", "store"]
+InputFormat = Literal["csv", "deliveries", "pieces", "table", "store"]
 
 _INPUT_KEYS: Mapping[str, InputFormat] = {f"input_{name}": name for name in get_args(InputFormat)}
 # `chunk_size` is accepted and has no effect: Spark's partitions bound the memory of a build.
 _SECTIONS = {
     "paths": (*_INPUT_KEYS, "output_file", "output_dir", "log_dir"),
-    "processing": ("csv_encoding", "chunk_size"),
+    "processing": ("csv_encoding", "keep_order", "chunk_size"),
     "pii_columns": ("hash", "mask", "redact"),
     "chatml": ("system_prompt",),
 }
@@ -31,9 +31,11 @@ class BuildConfig:
         corpus_path: The folder that the JSON-lines corpus replaces.
         report_dir: The folder that receives `missing_report`, `quarantine` and `run_metrics`.
         profile: Columns, column policy, wording and system prompt.
-        input_format: `csv` files, Parquet `deliveries` of whole CSV files, a Parquet `table` of rows, or the `store`
-            that an ingest has filled.
+        input_format: `csv` files, Parquet `deliveries` of whole CSV files, Parquet `pieces` of one CSV file, a Parquet
+            `table` of rows, or the `store` that an ingest with the same policy has filled.
         encoding: The encoding of CSV files that declare none.
+        keep_order: Whether the corpus follows the order of the CSV input, at the cost of one more shuffle. The report
+            `line_index` then leads from every line to its file, record and physical line.
     """
 
     input_path: str
@@ -42,6 +44,11 @@ class BuildConfig:
     profile: Profile
     input_format: InputFormat = "csv"
     encoding: str = "utf-8"
+    keep_order: bool = False
+
+    def __post_init__(self) -> None:
+        if self.keep_order and self.input_format in ("table", "store"):
+            raise ValueError("keep_order needs CSV input; the rows of a table have no order")
 
 
 def load_config(path: str | Path) -> BuildConfig:
@@ -65,6 +72,7 @@ def load_config(path: str | Path) -> BuildConfig:
         profile=_profile({**settings, **sections}, Path(path).parent),
         input_format=_INPUT_KEYS[inputs[0]],
         encoding=sections["processing"].get("csv_encoding", "utf-8"),
+        keep_order=sections["processing"].get("keep_order", False),
     )
 
 

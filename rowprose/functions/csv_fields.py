@@ -31,6 +31,8 @@ NA_WORDS = (
     "null",
 )
 
+# From here on, a double no longer holds every integer.
+_EXACT_DOUBLES = 2**53
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -57,6 +59,10 @@ def typed(field: str, kind: str) -> str:
     is_decimal, value = f"{field} RLIKE r'{_DECIMAL}'", f"try_cast({field} AS double)"
     if kind == "double":
         return f"if({is_decimal} AND abs({value}) < double('inf'), {value}, NULL)"
+    whole = f"try_cast({value} AS {kind})"
+    if kind == "bigint":
+        exact = f"try_cast(try_cast({field} AS decimal(38, 18)) AS bigint)"
+        whole = f"if(abs({value}) BETWEEN {_EXACT_DOUBLES}D AND 1e19D, {exact}, {whole})"
     # Nearly all codes are one digit, which needs no regular expression.
     one_digit = f"WHEN octet_length({field}) = 1 THEN try_cast({field} AS {kind})"
-    return f"CASE {one_digit} WHEN {is_decimal} THEN try_cast({value} AS {kind}) END"
+    return f"CASE {one_digit} WHEN {is_decimal} THEN {whole} END"

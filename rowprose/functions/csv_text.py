@@ -17,10 +17,11 @@ _QUOTED = r'"(?:[^"]+|"")*+"'
 _SETTLED_QUOTES = rf'(?<![^,\r\n]){_QUOTED}|(?<=[^,\r\n])"'
 _RECORD = rf'(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z))(?:[^"\r\n]+|{_SETTLED_QUOTES}|")++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_LINE_END = r"\r\n?|\n"
 
 
-def decode(content: Column, encoding: str) -> Column:
-    """Bytes as text. UTF-8 loses a leading byte-order mark, and its undecodable bytes become U+FFFD.
+def decode(content: Column, encoding: str, starts_file: Column | bool = True) -> Column:
+    """Bytes as text. UTF-8 loses a byte-order mark that starts the file, and its undecodable bytes become U+FFFD.
 
     Besides UTF-8, any single-byte extension of ASCII is supported, such as ISO-8859-1 or Windows-1252.
     """
@@ -29,7 +30,7 @@ def decode(content: Column, encoding: str) -> Column:
     except LookupError as error:
         raise ValueError(f"unknown encoding {encoding!r}") from error
     if codec.name in ("utf-8", "utf-8-sig"):
-        has_mark = F.substring(content, 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8)
+        has_mark = (F.substring(content, 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8)) & starts_file
         unmarked = F.when(has_mark, F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(content)
         return F.make_valid_utf8(unmarked.cast("string"))
     meanings = [codec.incrementaldecoder("replace").decode(bytes([byte])) for byte in range(256)]
@@ -45,6 +46,23 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def record_lines(text: Column) -> Column:
+    """The physical line, from 1, on which each record of a text starts: the lines that change if records are marked."""
+    marked = F.split(F.regexp_replace(text, _RECORD, ">$0"), _LINE_END)
+    starts = F.zip_with(F.split(text, _LINE_END), marked, lambda line, twin: line != twin)
+    return F.array_compact(F.transform(starts, lambda is_start, index: F.when(is_start, index.cast("bigint") + 1)))
+
+
+def per_record_arrays(text: Column, traced: bool) -> dict[str, Column]:
+    """A text's `records`, and if `traced` their `source_lines`."""
+    return {"records": split_records(text), **({"source_lines": record_lines(text)} if traced else {})}
+
+
+def header_names(record: Column) -> Column:
+    """The fields of a file's first record; none if the file is empty."""
+    return F.coalesce(split_fields(record), F.array())
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of a record."""
 
@@ -69,5 +87,5 @@ def ends_inside_quotes(text: Column) -> Column:
 
 
 def first_record_length(text: Column) -> Column:
-    """Characters up to and including the first line end outside quotes, or 0 if there is none."""
-    return F.length(F.regexp_extract(text, rf'^(?:[^"\r\n]+|{_SETTLED_QUOTES})*+(?:\r\n?|\n)', 0))
+    """Characters up to and including the first line end outside quotes, or all if there is none; 0 in an open quote."""
+    return F.length(F.regexp_extract(text, rf'^(?:[^"\r\n]+|{_SETTLED_QUOTES})*+(?:{_LINE_END}|\z)', 0))

@@ -1,8 +1,9 @@
 """Linear baselines that tell how much signal a survey or a prompt carries before a language model is tuned on it.
 
 *Examples* are rows with the target in `known`, null where it is not known, a flag `held_out`, and the model's input:
-the vector `features` for a survey, or the array `words` for a prompt. Ridge regression is solved from its normal
-equations, so training takes a fixed number of passes at any size.
+the vector `features` for a survey, or the array `words` for a prompt. Both models are ridge regressions. That of a
+survey is solved from its normal equations. That of a prompt hashes every word into a wide vector, and is fitted by
+L-BFGS.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,25 +26,27 @@ from rowprose.sources import files
 HELD_OUT_SHARE = 0.1
 
 _RIDGE = 0.01
-_VOCABULARY_SIZE = 384
+_WORD_FEATURES = 2**16
+_WORD_RIDGE = 0.1
+_WORD_MODEL_PASSES = 50
 
 
 @dataclass(frozen=True)
 class SurveyFeatures:
-    """Which answers a model may see: coded columns, text flags, and amounts with the largest plausible value of each.
+    """Which answers a model may see: coded columns, text flags, and amounts.
 
-    Every listed code and word gives an indicator, so null and unlisted values need no filling. An amount gives its
-    logarithm and an indicator of being usable.
+    Every listed code and word gives an indicator, so null and unlisted values need no filling. Every finite, positive
+    amount gives its logarithm, which damps outliers, and an indicator of being there.
     """
 
     codes: Mapping[str, Sequence[int]]
     words: Mapping[str, Sequence[str]]
-    amounts: Mapping[str, float]
+    amounts: Sequence[str]
 
     def vector(self) -> Column:
         terms = [f"double({quoted(name)} <=> {code:d})" for name, codes in self.codes.items() for code in codes]
-        for name, largest in self.amounts.items():
-            usable = f"{quoted(name)} > 0 AND {quoted(name)} <= {float(largest)!r}D"
+        for name in self.amounts:
+            usable = f"{quoted(name)} > 0 AND {quoted(name)} < double('inf')"
             terms += [f"if({usable}, 1D, 0D)", f"if({usable}, log1p({quoted(name)}), 0D)"]
         flags = [is_word(quoted(name), word) for name, words in self.words.items() for word in words]
         return array_to_vector(F.concat(F.expr(f"array({', '.join(terms)})"), F.array(*flags).cast("array<double>")))
@@ -60,8 +63,10 @@ class Baseline:
         """Learn from the examples that are not held out, or from all if that would leave none."""
         stages = [GeneralizedLinearRegression(labelCol="known", regParam=_RIDGE)]
         if "words" in examples.columns:
-            counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
-            stages.insert(0, counter)
+            stages = [
+                HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES, binary=True),
+                LinearRegression(labelCol="known", solver="l-bfgs", regParam=_WORD_RIDGE, maxIter=_WORD_MODEL_PASSES),
+            ]
         labelled = examples.where(F.col("known").isNotNull())
         for training in (labelled.where("NOT held_out"), labelled):
             if not training.isEmpty():
@@ -75,7 +80,7 @@ class Baseline:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, if there is one, in place of an earlier one."""
         if self.model is not None:
-            self.model.write().overwrite().save(files.replaceable(spark, path))
+            self.model.write().overwrite().save(files.replaceable(spark, path, "model"))
 
     def predict(self, examples: DataFrame, low: float, high: float, whole: bool = False) -> DataFrame:
         """Add `predicted`, kept between `low` and `high`, as an int if `whole` and otherwise with four decimals.

@@ -37,6 +37,15 @@ def inline_if_small(table: DataFrame) -> Codebook:
     return codebook
 
 
+def overlay(codebook: Codebook, entries: Mapping[str, Mapping[int, str]]) -> Codebook:
+    """A codebook with these entries added, or put in place of its own."""
+    if not isinstance(codebook, DataFrame):
+        return {column: {**codebook.get(column, {}), **entries.get(column, {})} for column in {**codebook, **entries}}
+    rows = [(column, code, label) for column, labels in entries.items() for code, label in labels.items()]
+    added = codebook.sparkSession.createDataFrame(rows, "survey_column string, code int, label_text string")
+    return codebook.join(added, ["survey_column", "code"], "left_anti").unionByName(added)
+
+
 def decode_codes(table: DataFrame, codebook: Codebook, outputs: Mapping[str, Decoding]) -> DataFrame:
     """Add, or replace, one text column per entry of `outputs`. No row is added or lost."""
     if not isinstance(codebook, DataFrame):

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowprose.functions.numbers import is_answered
-from rowprose.operators.layout import for_sketching
-from rowprose.operators.quantiles import approximate_quantiles, lower_medians
+from rowprose.operators.layout import with_lane
+from rowprose.operators.quantiles import lower_medians, merged_quantiles, quantile_sketch
 from rowprose.operators.strata import per_class, stratum_sizes
 
 
@@ -62,10 +62,15 @@ def score_overlap(rows: DataFrame, stratum: str, score: str, classes: Sequence[i
 def score_cutpoints(rows: DataFrame, stratum: str, score: str, n_classes: int) -> DataFrame:
     """The scores that would cut the rows into equal classes, beside the share that is stated to lie below each cut."""
     cuts = range(1, n_classes)
-    figures = for_sketching(rows).where(is_answered(F.col(score))).agg(
+    lanes = with_lane(rows.where(is_answered(F.col(score)))).groupBy("_lane").agg(
         F.count("*").alias("n_scores"),
-        approximate_quantiles(score, [cut / n_classes for cut in cuts]).alias("cut_scores"),
-        F.array(*(F.count_if(F.col(stratum).between(1, cut)) for cut in cuts)).alias("stated"),
+        quantile_sketch(score).alias("sketch"),
+        *(F.count_if(F.col(stratum).between(1, cut)).alias(f"stated_{cut}") for cut in cuts),
+    )
+    figures = lanes.agg(
+        F.sum("n_scores").alias("n_scores"),
+        merged_quantiles("sketch", [cut / n_classes for cut in cuts]).alias("cut_scores"),
+        F.array(*(F.sum(f"stated_{cut}") for cut in cuts)).alias("stated"),
     )
     return figures.select("*", F.posexplode("cut_scores").alias("index", "cut_score")).selectExpr(
         "index + 1 AS cut_no", "n_scores", "cut_score", "stated[index] / n_scores AS stated_share"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowprose.functions.csv_fields import has_value, is_integer, is_number, typed
@@ -25,7 +25,8 @@ def parse_blocks(
     bad if it belongs to one of the `strict` columns and has a value that is no number.
 
     `kept_records`, `rejected_records` and `missing_fields` each read their part of the result, and Spark computes
-    only that part. A job that needs several caches it, so that every record is split once.
+    only that part. A job that needs several stores it, so that every record is split once. Traced blocks also give
+    each record's `source_line`.
     """
     prefer_short_methods(blocks.sparkSession)
     # A column's place in the header, or -1, is looked up once per block.
@@ -39,6 +40,8 @@ def parse_blocks(
         if blank_if_absent and kind == "string":
             value = f"if(places[{index}] < 0, '', {value})"
         values.append(f"{value} AS {quoted(name)}")
+    if "source_lines" in blocks.columns:
+        values.insert(0, "source_lines[index] AS source_line")
     missing = F.expr(f"filter(header, (name, place) -> NOT {has_value('get(fields, place)')})")
     notes = {"_bad": _bad_values({name: fields[name] for name in strict}), "_missing": missing}
     return records.withColumns(notes).selectExpr("file_id", "records_before + index + 1 AS record_no", *values, *notes)
@@ -76,12 +79,13 @@ def line_counts(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("file_id").agg(F.sum("n_lines").alias("n_lines"), F.sum(F.size("records")).alias("n_records"))
 
 
-def input_totals(blocks: DataFrame) -> DataFrame:
-    """One row with `n_files`, `n_lines` and `n_records`."""
-    return blocks.selectExpr(
-        "count_if(starts_file) AS n_files",
-        "coalesce(sum(n_lines), 0) AS n_lines",
-        "coalesce(sum(size(records)), 0) AS n_records",
+def with_input_totals(blocks: DataFrame, seen: Observation) -> DataFrame:
+    """The blocks, counted as they pass: once they have been read, `seen` holds `n_files`, `n_lines` and `n_records`."""
+    return blocks.observe(
+        seen,
+        F.expr("count_if(starts_file) AS n_files"),
+        F.expr("coalesce(sum(n_lines), 0) AS n_lines"),
+        F.expr("coalesce(sum(size(records)), 0) AS n_records"),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.operators.layout import for_sketching
+from rowprose.operators.layout import with_lane
 
 # 2**15 registers give a standard error of about 0.6 percent in a sketch of at most 32 KB.
 _SKETCH_BITS = 15
@@ -23,8 +23,9 @@ def distinct_estimates(rows: DataFrame, by: str, estimates: Mapping[str, str]) -
         F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS).alias(name)
         for name, column in estimates.items()
     )
-    groups = for_sketching(rows).groupBy(by).agg(F.count("*").alias("n_rows"), *sketches)
-    merged = (F.hll_union_agg(name).alias(name) for name in estimates)
+    merged = [F.hll_union_agg(name).alias(name) for name in estimates]
+    lanes = with_lane(rows).groupBy(by, "_lane").agg(F.count("*").alias("n_rows"), *sketches)
+    groups = lanes.groupBy(by).agg(F.sum("n_rows").alias("n_rows"), *merged)
     total = groups.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *merged)
     both = groups.withColumn("is_total", F.lit(False)).unionByName(
         total.withColumn("is_total", F.lit(True)), allowMissingColumns=True

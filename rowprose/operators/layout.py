@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowprose.functions.literals import quoted
 
+# Part numbers have five digits, so name order is part order only up to this many.
+MAX_ORDERED_PARTS = 100_000
+
 # Spark cuts files into splits of at least 4 MiB, so a scan with less than this per core leaves some of them idle.
 _BUSY_BYTES_PER_CORE = 4 * 1024 * 1024
 _STORED_BYTES_PER_TASK = 8 * 1024 * 1024
+_MOST_STORED_BYTES_PER_TASK = 128 * 1024 * 1024
+_LANES = 1024
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
@@ -27,19 +33,29 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 def shuffle_width(frame: DataFrame) -> int:
     """Partitions for a shuffle that feeds heavy work: one per core, and more as the input grows.
 
-    The session's shuffle partitions limit that growth. Adaptive execution would merge partitions by shuffled bytes
-    alone, which leaves a few tasks to turn short rows into long texts.
+    Partitions stay small until the session's shuffle partitions are reached, and beyond that they stay bounded.
+    Adaptive execution would merge them by shuffled bytes alone, which leaves a few tasks to turn short rows into long
+    texts. An input of unknown size, such as a stream, gets the session's number.
     """
-    spark = frame.sparkSession
+    spark, n_bytes = frame.sparkSession, _estimated_bytes(frame)
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    by_size = int(min(_estimated_bytes(frame) / _STORED_BYTES_PER_TASK, configured))
-    return max(spark.sparkContext.defaultParallelism, by_size)
+    width = min(n_bytes // _STORED_BYTES_PER_TASK, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+    if n_bytes < sys.maxsize:
+        width = max(width, n_bytes // _MOST_STORED_BYTES_PER_TASK)
+    return min(max(spark.sparkContext.defaultParallelism, width), MAX_ORDERED_PARTS)
+
 
+def in_order(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort by many tasks, so that the parts that are written from the result follow the order by name."""
+    return frame.repartitionByRange(shuffle_width(frame), *order).sortWithinPartitions(*order)
 
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """Merge the partitions of a very large input. Every task emits a large sketch, and one task must merge them all."""
-    return frame.coalesce(shuffle_width(frame))
+
+def with_lane(frame: DataFrame) -> DataFrame:
+    """Add `_lane`, which pools the partitions into a bounded number of groups without narrowing their stage.
+
+    Summaries are merged per lane first and then overall, so no task takes one from every partition of a large input.
+    """
+    return frame.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_LANES)))
 
 
 def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -75,7 +91,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
-    """The optimiser's estimate, which comes from file sizes and runs no job. A stream has no bound."""
+    """The optimiser's estimate, which comes from file sizes and runs no job. A stream has no bound.
+
+    The estimate for a join is the product of its sides, so it is held to the sum of all inputs.
+    """
     if frame.isStreaming:
         return sys.maxsize
-    return min(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes(), sys.maxsize)
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    return min(plan.stats().sizeInBytes(), inputs) if inputs < sys.maxsize else sys.maxsize

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowprose.functions.literals import constant_array
-from rowprose.operators.layout import for_sketching
+from rowprose.operators.layout import with_lane
 from rowprose.operators.strata import per_class
 
-# Spark's quantile sketch errs by at most 1 / accuracy in rank.
-_ACCURACY = 4000
+# A KLL sketch of this size errs by about 1 in 2,500 in rank, and is exact for fewer values than that.
+_SKETCH_SIZE = 8000
+_RANK_ERROR = 1 / 2500
 
 
 class _Search(NamedTuple):
@@ -26,9 +27,16 @@ class _Search(NamedTuple):
     size: int
 
 
-def approximate_quantiles(value: Column | str, fractions: Sequence[float]) -> Column:
-    """Aggregate: for each fraction, a value that occurs and whose rank is off by at most one in 4,000."""
-    return F.percentile_approx(value, list(fractions), _ACCURACY)
+def quantile_sketch(value: Column | str) -> Column:
+    """Aggregate: a mergeable sketch of the non-null values. Take one per lane, and pass them to `merged_quantiles`."""
+    return F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+
+
+def merged_quantiles(sketch: Column | str, fractions: Sequence[float]) -> Column:
+    """Aggregate of sketches: for each fraction, a value that occurs at about that rank. Null if there are no values."""
+    merged = F.kll_merge_agg_double(sketch, _SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.array(*map(F.lit, fractions)))
+    return F.when(F.kll_sketch_get_n_double(merged) > 0, quantiles)
 
 
 def percentiles_by_group(rows: DataFrame, by: str, value: str, percentiles: Sequence[int]) -> DataFrame:
@@ -54,7 +62,7 @@ def lower_medians(rows: DataFrame, stratum: str, value: str, sizes: Mapping[int,
     """The exact lower median of a finite `value` for each of a few classes, whose `sizes` are given.
 
     A sketch proposes two values that closely enclose the median. Exact counts around them show where it really lies:
-    on one of the two, or in a stretch some thousand times smaller, which is searched next. Every pass is a plain
+    on one of the two, or in a stretch some hundred times smaller, which is searched next. Every pass is a plain
     aggregation, and a hundred billion rows need about four searches.
     """
     searches = {label: _Search(-math.inf, math.inf, (size + 1) // 2, size) for label, size in sizes.items()}
@@ -77,13 +85,13 @@ def lower_medians(rows: DataFrame, stratum: str, value: str, sizes: Mapping[int,
 
 
 def _pivots(rows: DataFrame, stratum: str, number: Column, searches: Mapping[int, _Search]) -> dict[int, list[float]]:
-    sketches = []
-    for label, search in searches.items():
+    sketches, pivots = [], []
+    for index, (label, search) in enumerate(searches.items()):
         centre = (search.rank - 0.5) / search.size
-        margin = 2 / _ACCURACY if search.size > _ACCURACY else 0
-        fractions = [max(centre - margin, 0.0), min(centre + margin, 1.0)]
-        sketches.append(approximate_quantiles(F.when(F.col(stratum) == label, number), fractions))
-    return dict(zip(searches, for_sketching(rows).agg(*sketches).first(), strict=True))
+        margin = 2 * _RANK_ERROR if search.size > _SKETCH_SIZE else 0
+        sketches.append(quantile_sketch(F.when(F.col(stratum) == label, number)).alias(f"sketch_{index}"))
+        pivots.append(merged_quantiles(f"sketch_{index}", [max(centre - margin, 0.0), min(centre + margin, 1.0)]))
+    return dict(zip(searches, with_lane(rows).groupBy("_lane").agg(*sketches).agg(*pivots).first(), strict=True))
 
 
 def _narrowed(

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowprose.functions.literals import quoted
-from rowprose.operators.layout import shuffle_width
+from rowprose.functions.literals import constant_array, quoted
+from rowprose.operators.layout import in_order, shuffle_width, with_lane
+from rowprose.workspace import materialize
 
-_LANES = 1024
 # Unique 64-bit ids cut at these bits give windows of at most 2**22 rows on every level, however the ids are spread.
 _ID_RANGE_SHIFTS = (42, 20)
 _HASH_RANGES_PER_TASK = 8
+# The low bits of a generated id count the rows of a partition, and the others name it.
+_PLACE_BITS = 33
 
 
 def rank_by_id(frame: DataFrame, groups: Sequence[str], id_column: str, name: str) -> DataFrame:
@@ -34,6 +37,15 @@ def rank_by_hash(
     return _rank(frame, groups, order, [F.shiftright(order[0], 64 - bits)], name, limit)
 
 
+def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 along a total order of any columns. Only the sizes of the sorted ranges are gathered."""
+    placed = materialize(in_order(frame, order).withColumn(name, F.monotonically_increasing_id()), "ordered")
+    part, place = F.shiftright(name, _PLACE_BITS).cast("int"), F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
+    sizes = dict(placed.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    return placed.withColumn(name, constant_array(firsts, "bigint")[part] + place)
+
+
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[str], k: int, name: str) -> DataFrame:
     """The first `k` rows of each group along a total order, ranked in `name`, in a single pass."""
     ranked = _keep_first(shortlist(frame, groups, order, k), groups, order, k, name)
@@ -46,8 +58,7 @@ def shortlist(frame: DataFrame, groups: Sequence[str], order: Sequence[Column |
     Partitions are pooled into lanes, and each lane keeps its own first `k`. Which lane a row takes does not change
     the final choice.
     """
-    in_lanes = frame.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_LANES)))
-    return _keep_first(in_lanes, [*groups, "_lane"], order, k, "_lane_rank").drop("_lane", "_lane_rank")
+    return _keep_first(with_lane(frame), [*groups, "_lane"], order, k, "_lane_rank").drop("_lane", "_lane_rank")
 
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], n: int, name: str) -> DataFrame:

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowprose.functions import chat
+from rowprose.functions import chat, json_text
 from rowprose.functions.chat import DECILES, LabelScheme
 from rowprose.functions.text import has_text, strip_long
 from rowprose.operators.layout import with_costly_columns
-from rowprose.session import built_once, set_default
+from rowprose.session import built_once
 
 PREVIEW_LENGTH = 400
 
@@ -27,15 +27,13 @@ def records_of(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace `raw_line` by `record`, `is_json` and the parsed `messages`. All three are null for a blank line.
 
-    `is_json` means exactly one strict JSON value. Spark's parser stops after the first value and ignores what
-    follows, so the record is parsed as the first item of a list whose second item is the record's own hash. Text
-    after the value then breaks the list or displaces the hash, and a record cannot contain its own hash to fake it.
-    Of a key that is repeated within one object, the last value counts.
+    `is_json` means exactly one strict JSON value, of any size and depth. Of a key that is repeated within one object,
+    the last value counts.
     """
-    set_default(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", True)
-    record, sealed, is_json, messages = _parsing_steps()
-    parsed = lines.withColumn("record", record).withColumn("_sealed", sealed).withColumn("is_json", is_json)
-    return with_costly_columns(parsed, is_json=F.col("is_json"), messages=messages).drop("raw_line", "_sealed")
+    record, sealed, reading = _parsing_steps()
+    parsed = with_costly_columns(lines.withColumn("record", record).withColumn("_sealed", sealed), _reading=reading)
+    fields = {name: F.col("_reading")[name] for name in ("is_json", "messages")}
+    return parsed.withColumns(fields).drop("raw_line", "_sealed", "_reading")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -77,15 +75,11 @@ def message_previews(parsed: DataFrame, keep: Sequence[str], length: int = PREVI
 
 
 @built_once
-def _parsing_steps() -> tuple[Column, Column, Column, Column]:
-    """The expressions for `record`, `_sealed`, `is_json` and `messages`, each of which reads the ones before."""
-    seal = F.xxhash64("record")
-    return (
-        F.nullif(strip_long("raw_line"), F.lit("")),
-        F.try_parse_json(F.concat(F.lit("["), "record", F.lit(","), seal.cast("string"), F.lit("]"))),
-        F.when(F.col("record").isNotNull(), F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)),
-        F.when(F.col("is_json"), chat.parsed_messages(F.col("_sealed"), "$[0].messages")),
-    )
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    """The expressions for `record`, `_sealed` and `_reading`, each of which reads the ones before."""
+    record = F.col("record")
+    reading = F.coalesce(json_text.quick_reading(record, F.col("_sealed")), json_text.patient_reading(record))
+    return F.nullif(strip_long("raw_line"), F.lit("")), json_text.sealed(record), reading
 
 
 @built_once

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rowprose.functions.chat import LabelScheme
 from rowprose.operators import records, validate
+from rowprose.operators.json_faults import explain_faults
+from rowprose.operators.layout import side_by_side
 from rowprose.operators.sample import SEED, sample_head
 from rowprose.operators.validate import DEFAULT_CHECKS, Checks
 from rowprose.sources import jsonl
@@ -29,10 +31,11 @@ class AuditReport:
     Attributes:
         path: The corpus.
         lines: The scan of it that was audited.
-        findings: One short row per line, with its `violations` and `tokens`, in scratch space.
+        findings: One short row per line, with its `line_hash`, `violations` and `tokens`, in scratch space.
         summary: The one-row table behind `figures`.
         figures: Records, errors, token statistics and `passed`.
         errors: The first 20 errors, at most 3 per record, with file and line.
+        json_faults: For the `line_hash` of each of those lines that is not JSON, why it is not.
         previews: The messages of a few random records, cut short.
     """
 
@@ -42,6 +45,7 @@ class AuditReport:
     summary: DataFrame
     figures: Row
     errors: Sequence[Row]
+    json_faults: Mapping[int, str]
     previews: Sequence[Row]
 
     @property
@@ -54,6 +58,8 @@ class AuditReport:
         for error in self.errors:
             place = "" if error.message_index is None else f" in message {error.message_index}"
             detail = "" if error.detail is None else f": {error.detail!r}"
+            if error.line_hash in self.json_faults:
+                detail = f": {self.json_faults[error.line_hash]}"
             file = self.path if error.file_name == jsonl.WHOLE_FOLDER else error.file_name
             lines.append(f"{file}:{error.line_no}: {error.rule}{place}{detail}")
         for message in self.previews:
@@ -72,24 +78,23 @@ def audit_corpus(
 ) -> AuditReport:
     """Audit the JSON-lines corpus at `path`. No line stops the job; an absent path raises `FileNotFoundError`.
 
-    The corpus is read and parsed once, and all reports are made from the short findings of that pass. With `labels`,
-    the findings also hold each record's `decile`.
+    A file that Spark would skip for its name raises `ValueError`, so nothing passes unread. The corpus is read and
+    parsed once, and all figures are made from the short findings of that pass. With `labels`, the findings also hold
+    each record's `decile`.
     """
-    lines = jsonl.scan_lines(spark, path)
+    lines = jsonl.with_line_hash(jsonl.scan_lines(spark, path))
     checked = check_lines(lines, checks)
     if labels is not None:
         checked = records.with_label(checked, labels)
     findings = materialize(checked.drop("record", "messages"), "findings")
     summary = validate.corpus_summary(findings, checks.token_limit)
     figures = summary.first()
-    errors, previews = [], []
-    if figures.n_errors or (figures.n_records and n_previews > 0):
-        numbered = jsonl.with_line_numbers(findings, path)
-        if figures.n_errors:
-            errors = validate.error_digest(numbered, ["file_name", "line_no"]).collect()
-        if n_previews > 0:
-            previews = _previews(numbered, path, n_previews, seed)
-    report = AuditReport(path, lines, findings, summary, figures, errors, previews)
+    (errors, json_faults), previews = side_by_side(
+        spark,
+        lambda: _first_errors(findings, path) if figures.n_errors else ([], {}),
+        lambda: _previews(findings, path, n_previews, seed) if figures.n_records and n_previews > 0 else [],
+    )
+    report = AuditReport(path, lines, findings, summary, figures, errors, json_faults, previews)
     log.info("Audit of %s\n%s", path, report)
     if not report.passed:
         log.warning("%s failed its audit with %d errors", path, figures.n_errors)
@@ -126,22 +131,34 @@ def split_by_validity(
     return judged.drop("record")
 
 
-def _previews(numbered: DataFrame, path: str, n: int, seed: int) -> list[Row]:
+def _first_errors(findings: DataFrame, path: str) -> tuple[list[Row], dict[int, str]]:
+    """The errors to print, and the faults of those that are not JSON. Only the files of these are read again."""
+    faulty = jsonl.with_line_numbers(findings, path).where(F.size("violations") > 0)
+    errors = validate.error_digest(faulty, ["file_name", "line_no", "path", "line_hash"]).collect()
+    broken = [error for error in errors if error.rule == "invalid_json"]
+    if not broken:
+        return errors, {}
+    lines = jsonl.with_line_hash(jsonl.scan_lines(findings.sparkSession, path, only=[error.path for error in broken]))
+    wanted = records.records_of(lines.where(F.col("line_hash").isin([error.line_hash for error in broken])))
+    faults = explain_faults(wanted.withColumn("is_json", F.lit(False)), ["line_hash"]).distinct().dropna().collect()
+    return errors, {line: f"{reason.replace('_', ' ')} at character {position}" for line, reason, position in faults}
+
+
+def _previews(findings: DataFrame, path: str, n: int, seed: int) -> list[Row]:
     """Random records from the head of the corpus. Only the files that hold the head are read again."""
-    paths = _files_of_head(numbered)
-    lines = jsonl.scan_lines(numbered.sparkSession, path, only=paths)
+    paths = _files_of_head(findings, path)
+    lines = jsonl.scan_lines(findings.sparkSession, path, only=paths)
     order = [F.array_position(F.lit(paths), F.col("path")), "split", "line_id"]
     drawn = sample_head(records.records_of(lines), order, n, PREVIEW_POOL, seed)
     parsed = records.parse_lines(drawn.withColumnRenamed("record", "raw_line"))
     return sorted(records.message_previews(parsed, ["sample_no"]).collect())
 
 
-def _files_of_head(numbered: DataFrame) -> list[str]:
+def _files_of_head(findings: DataFrame, path: str) -> list[str]:
     """The physical files, in corpus order, that hold the pool of the previews."""
-    parts = numbered.where(F.col("is_json").isNotNull()).groupBy("file_name", "path")
-    sizes = parts.agg(F.min("line_no").alias("start"), F.count("*").alias("n_records"))
+    sizes = findings.where(F.col("is_json").isNotNull()).groupBy("path").agg(F.count("*").alias("n_records"))
     paths, n_records = [], 0
-    for part in sizes.orderBy("file_name", "start").take(PREVIEW_POOL):
+    for part in sizes.orderBy(jsonl.file_name(findings.sparkSession, path), *jsonl.part_order()).take(PREVIEW_POOL):
         if n_records < PREVIEW_POOL:
             paths.append(part.path)
         n_records += part.n_records

@@ -14,58 +14,70 @@ from rowprose.config import BuildConfig
 from rowprose.functions.literals import constant_array
 from rowprose.operators import csv_records, missing
 from rowprose.operators.csv_records import RECORD_KEY
-from rowprose.operators.layout import cached, side_by_side, spread
+from rowprose.operators.joins import lookup
+from rowprose.operators.layout import in_order, side_by_side, spread
 from rowprose.operators.narrate import CONTENT_COLUMNS, TEXT_COLUMNS, chat_records, messages_column, system_content
+from rowprose.operators.ranking import number_rows
 from rowprose.plans.ingest import SurveyStore
 from rowprose.profiles import Profile
 from rowprose.sources import deliveries, files, jsonl
+from rowprose.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
-MISSING_REPORT, QUARANTINE, RUN_METRICS = "missing_report", "quarantine", "run_metrics"
+MISSING_REPORT, QUARANTINE, RUN_METRICS, LINE_INDEX = "missing_report", "quarantine", "run_metrics", "line_index"
+
+_REPORT_KINDS = {MISSING_REPORT: "txt", QUARANTINE: "json", RUN_METRICS: "json", LINE_INDEX: "parquet"}
 
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The written `records` with their keys, evaluated anew if used, and the `figures` of the run."""
+    """The written `records` with their keys, the `figures` of the run, and the `line_index` of an ordered build.
+
+    The texts are many times larger than the rows behind them, so `records` puts stored rows into words when it is used.
+    """
 
     records: DataFrame
     figures: Mapping[str, int]
+    line_index: DataFrame | None = None
 
 
 def run_build(spark: SparkSession, config: BuildConfig) -> BuildResult:
     """Build the corpus that a configuration describes. One that cannot work is refused before anything is written."""
     system_content(config.profile)
     files.require(spark, config.input_path)
-    reports = (f"{config.report_dir}/{name}" for name in (MISSING_REPORT, QUARANTINE, RUN_METRICS))
-    files.require_apart(spark, config.input_path, config.corpus_path, *reports)
-    files.replaceable(spark, config.corpus_path)
+    outputs = [(config.corpus_path, "json"), *((f"{config.report_dir}/{name}", k) for name, k in _REPORT_KINDS.items())]
+    files.require_apart(spark, config.input_path, *(path for path, _ in outputs))
+    for path, kind in outputs:
+        files.replaceable(spark, path, kind)
     if config.input_format in ("table", "store"):
-        return build_from_table(read_rows(spark, config), config.profile, config.corpus_path, config.report_dir)
-    started = time.perf_counter()
-    return build_from_csv(read_blocks(spark, config), config.profile, config.corpus_path, config.report_dir, started)
+        return build_from_table(*read_rows(spark, config), config.corpus_path, config.report_dir)
+    return _build_from_csv(spark, config)
 
 
-def read_rows(spark: SparkSession, config: BuildConfig) -> DataFrame:
-    """The configured input of typed rows."""
+def read_rows(spark: SparkSession, config: BuildConfig) -> tuple[DataFrame, Profile]:
+    """The configured input of typed rows, and the profile that is still to be applied to them."""
     if config.input_format == "table":
-        return spread(spark.read.parquet(config.input_path))
+        return spread(spark.read.parquet(config.input_path)), config.profile
     if config.input_format == "store":
-        records = SurveyStore(spark, config.input_path, config.profile).records
-        if not records.exists():
+        survey = SurveyStore(spark, config.input_path, config.profile)
+        if not survey.records.exists():
             raise FileNotFoundError(f"nothing has been loaded into {config.input_path}")
-        return spread(records.read())
+        return spread(survey.records.read()), survey.stored_profile
     raise ValueError(f"expected a table or a store, not {config.input_format!r}")
 
 
 def read_blocks(spark: SparkSession, config: BuildConfig) -> DataFrame:
     """The configured CSV input as blocks of records."""
     if config.input_format == "csv":
-        return deliveries.read_csv_files(spark, config.input_path, config.encoding)
+        return deliveries.read_csv_files(spark, config.input_path, config.encoding, config.keep_order)
     if config.input_format == "deliveries":
         table = spark.read.schema(deliveries.DELIVERIES_SCHEMA).parquet(config.input_path)
-        return deliveries.split_deliveries(table, config.encoding)
-    raise ValueError(f"expected CSV files or a table of deliveries, not {config.input_format!r}")
+        return deliveries.split_deliveries(table, config.encoding, config.keep_order)
+    if config.input_format == "pieces":
+        table = spark.read.schema(deliveries.PIECES_SCHEMA).parquet(config.input_path)
+        return deliveries.split_pieces(table, config.encoding, config.keep_order)
+    raise ValueError(f"expected CSV files or a table of deliveries or pieces, not {config.input_format!r}")
 
 
 def parse_for_chat(blocks: DataFrame, profile: Profile) -> DataFrame:
@@ -79,31 +91,6 @@ def csv_chat_records(parsed: DataFrame, profile: Profile) -> DataFrame:
     return chat_records(csv_records.kept_records(parsed), profile, RECORD_KEY)
 
 
-def build_from_csv(
-    blocks: DataFrame, profile: Profile, corpus_path: str, report_dir: str, started: float | None = None
-) -> BuildResult:
-    """Build from CSV blocks. A record with an unreadable strict field goes to the quarantine; the rest carry on.
-
-    `started` is the `time.perf_counter()` at which reading began, if that is to count as elapsed time.
-    """
-    started = started or time.perf_counter()
-    with cached(blocks), cached(parse_for_chat(blocks, profile)) as parsed:
-        # The long narration plan is put together while the executors parse.
-        read, n_quarantined, records = side_by_side(
-            blocks.sparkSession,
-            lambda: csv_records.input_totals(blocks).first().asDict(),
-            lambda: write_quarantine(parsed, f"{report_dir}/{QUARANTINE}"),
-            lambda: csv_chat_records(parsed, profile),
-        )
-        written, n_columns_missing = side_by_side(
-            blocks.sparkSession,
-            lambda: write_corpus(records, corpus_path, n_characters=_total_characters()),
-            lambda: write_missing_report(csv_records.missing_fields(parsed), profile.columns, report_dir),
-        )
-    figures = {**read, "n_quarantined": n_quarantined, **written, "n_columns_missing": n_columns_missing}
-    return _finish(records, figures, corpus_path, report_dir, started)
-
-
 def build_from_table(
     table: DataFrame, profile: Profile, corpus_path: str, report_dir: str, keys: Sequence[str] = ()
 ) -> BuildResult:
@@ -116,7 +103,8 @@ def build_from_table(
     counted = _one_row(table.sparkSession).select(constant_array(raw.get["counts"], "bigint").alias("counts"))
     gaps = missing.counts_by_column(counted, columns)
     figures = {**written, "n_columns_missing": write_missing_report(gaps, columns, report_dir)}
-    return _finish(chat_records(table, profile, keys), figures, corpus_path, report_dir, started)
+    figures = _account(table.sparkSession, figures, corpus_path, report_dir, started)
+    return BuildResult(chat_records(table, profile, keys), figures)
 
 
 def write_corpus(records: DataFrame, path: str, **figures: Column) -> dict[str, int]:
@@ -138,6 +126,58 @@ def write_missing_report(gaps: DataFrame, column_order: Collection[str], report_
     return seen.get["n_columns"]
 
 
+def _build_from_csv(spark: SparkSession, config: BuildConfig) -> BuildResult:
+    """A record with an unreadable strict field goes to the quarantine; the rest carry on.
+
+    The input is decoded and split once, into one compact table of the needed columns, which all outputs read.
+    """
+    started, read = time.perf_counter(), Observation()
+    profile, report_dir = config.profile, config.report_dir
+    blocks = csv_records.with_input_totals(read_blocks(spark, config), read)
+    parsed = materialize(parse_for_chat(blocks, profile), "parsed")
+    kept, keys, line_index = csv_records.kept_records(parsed), RECORD_KEY, None
+    if config.keep_order:
+        kept, keys = _with_line_numbers(kept, config), (*RECORD_KEY, "line_no")
+        line_index = _write_line_index(kept, f"{report_dir}/{LINE_INDEX}")
+
+    def write_records() -> tuple[DataFrame, dict[str, int]]:
+        records = chat_records(kept, profile, keys)
+        lines = _chat_records_in_order(kept, profile) if config.keep_order else records
+        return records, write_corpus(lines, config.corpus_path, n_characters=_total_characters())
+
+    (records, written), n_quarantined, n_columns_missing = side_by_side(
+        spark,
+        write_records,
+        lambda: write_quarantine(parsed, f"{report_dir}/{QUARANTINE}"),
+        lambda: write_missing_report(csv_records.missing_fields(parsed), profile.columns, report_dir),
+    )
+    figures = {**read.get, "n_quarantined": n_quarantined, **written, "n_columns_missing": n_columns_missing}
+    return BuildResult(records, _account(spark, figures, config.corpus_path, report_dir, started), line_index)
+
+
+def _with_line_numbers(kept: DataFrame, config: BuildConfig) -> DataFrame:
+    """Add each record's `line_no` in the corpus. Files follow their names, or in a table their ids."""
+    if config.input_format != "csv":
+        return number_rows(kept, RECORD_KEY, "line_no")
+    names = deliveries.list_csv_files(kept.sparkSession, config.input_path).select("file_id", "file_name")
+    named = lookup(kept, store(names, "file-names"), ["file_id"], ["record_no"])
+    return number_rows(named, ["file_name", "record_no"], "line_no")
+
+
+def _write_line_index(numbered: DataFrame, path: str) -> DataFrame:
+    origin = (name for name in ("file_name", *RECORD_KEY, "source_line") if name in numbered.columns)
+    index = numbered.select("line_no", *origin)
+    index.write.parquet(files.replaceable(numbered.sparkSession, path, "parquet"), mode="overwrite")
+    return index
+
+
+def _chat_records_in_order(numbered: DataFrame, profile: Profile) -> DataFrame:
+    """Rows are sorted while they are still short, unless the join with a long codebook would shuffle them again."""
+    if isinstance(profile.codebook, DataFrame):
+        return in_order(chat_records(numbered, profile, ["line_no"]), ["line_no"])
+    return chat_records(in_order(numbered, ["line_no"]), profile)
+
+
 def _total_characters() -> Column:
     return F.sum(sum(map(F.length, CONTENT_COLUMNS)))
 
@@ -146,11 +186,10 @@ def _one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
 
-def _finish(
-    records: DataFrame, figures: Mapping[str, int], corpus_path: str, report_dir: str, started: float
-) -> BuildResult:
-    """Log the figures of a run and keep them as one JSON line beside the other reports."""
-    spark = records.sparkSession
+def _account(
+    spark: SparkSession, figures: Mapping[str, int], corpus_path: str, report_dir: str, started: float
+) -> dict[str, int]:
+    """Complete the figures of a run, log them and keep them as one JSON line beside the other reports."""
     elapsed = time.perf_counter() - started
     figures = {**figures, "n_bytes": files.size_in_bytes(spark, corpus_path), "elapsed_ms": round(elapsed * 1000)}
     row = _one_row(spark).selectExpr(*(f"{value:d}L AS {name}" for name, value in figures.items()))
@@ -158,4 +197,4 @@ def _finish(
     log.info("Built %s: %s", corpus_path, ", ".join(f"{name}={value:,}" for name, value in figures.items()))
     if n_columns := figures["n_columns_missing"]:
         log.warning("%d columns have missing values; see %s/%s", n_columns, report_dir, MISSING_REPORT)
-    return BuildResult(records, figures)
+    return figures

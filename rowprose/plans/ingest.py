@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowprose.functions.literals import quoted
@@ -23,15 +25,23 @@ class SurveyStore:
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
         self.profile = profile
         raw = spark.createDataFrame([], f"{_RECORD_KEY}, {profile.schema}")
-        cleaned = ", ".join(f"{quoted(name)} {kind}" for name, kind in clean_table(raw, profile.policy).dtypes)
+        self._stored_types = dict(clean_table(raw, profile.policy).dtypes)
+        cleaned = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._stored_types.items())
         rejected = f"{_RECORD_KEY}, bad_columns string, bad_values map<string, string>"
         self.records = KeyedTable(spark, f"{folder}/records", "file_id", cleaned)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", "file_id", rejected)
 
+    @property
+    def stored_profile(self) -> Profile:
+        """The profile for the stored rows. Their identifiers are pseudonyms and masks already, and stay as they are."""
+        columns = {name: self._stored_types.get(name, kind) for name, kind in self.profile.columns.items()}
+        return replace(self.profile, columns=columns, strict=(), policy=replace(self.profile.policy, hash=(), mask=()))
+
     def load(self, blocks: DataFrame) -> None:
         """Clean and store the files of `rowprose.sources.deliveries` blocks."""
         profile = self.profile
-        with cached(blocks), cached(parse_blocks(blocks, profile.columns, profile.strict)) as parsed:
+        with cached(blocks):
+            parsed = parse_blocks(blocks, profile.columns, profile.strict)
             file_ids = blocks.where("starts_file").select("file_id")
             self.records.upsert(clean_table(kept_records(parsed), profile.policy), keys=file_ids)
             self.quarantine.upsert(rejected_records(parsed), keys=file_ids)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,20 @@ from rowprose.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
-_PLACE_IN_FILES = ("file_name", "line_no")
 _RECORDS_PER_FILE = 50_000
 
 
+class _Keys(NamedTuple):
+    """The columns that make a record one of a kind in the draw, and those by which its text is fetched."""
+
+    identity: tuple[str, ...]
+    text: tuple[str, ...]
+
+
+_IN_FILES = _Keys(identity=("file_name", "line_no"), text=("path", "line_hash"))
+_IN_TABLE = _Keys(identity=("line_id",), text=("line_id",))
+
+
 @dataclass(frozen=True)
 class SubsetSettings:
     """The size and seed of a subset. With `checks`, only records that pass them and fit their token limit are drawn."""
@@ -50,7 +61,7 @@ class Subset:
 
     Attributes:
         path: Its JSON-lines folder.
-        drawn: `line_id`, `decile`, `slot` and `position` of each record, in scratch space.
+        drawn: `decile`, `slot` and `position` of each record, and its `line_id` if it came from a table.
         available: Eligible records per class that occurs.
         written: Records per class as counted in the written files.
     """
@@ -73,22 +84,22 @@ class Subset:
 def subset_of_corpus(spark: SparkSession, input_path: str, output_path: str, settings: SubsetSettings) -> Subset:
     """Draw a balanced subset of JSON-lines files. A record is known by its file name and line number."""
     files.require_apart(spark, input_path, output_path)
-    files.replaceable(spark, output_path)
-    lines = jsonl.scan_lines(spark, input_path)
+    files.replaceable(spark, output_path, "txt")
+    lines = jsonl.with_line_hash(jsonl.scan_lines(spark, input_path))
     index = jsonl.with_line_numbers(_index(lines, settings), input_path)
-    return _write_subset(lines, index, _PLACE_IN_FILES, output_path, settings)
+    return _write_subset(lines, index, _IN_FILES, output_path, settings)
 
 
 def subset_after_audit(audit: AuditReport, output_path: str, settings: SubsetSettings) -> Subset:
     """`subset_of_corpus` without parsing again. The audit must have used the labels and any checks of `settings`."""
     files.require_apart(audit.lines.sparkSession, audit.path, output_path)
     index = jsonl.with_line_numbers(audit.findings.withColumn("decile", _eligible_decile(settings)), audit.path)
-    return _write_subset(audit.lines, index, _PLACE_IN_FILES, output_path, settings)
+    return _write_subset(audit.lines, index, _IN_FILES, output_path, settings)
 
 
 def subset_of_lines(lines: DataFrame, output_path: str, settings: SubsetSettings) -> Subset:
     """Draw a balanced subset of a table of `line_id` and `raw_line`."""
-    return _write_subset(lines, _index(lines, settings), ["line_id"], output_path, settings)
+    return _write_subset(lines, _index(lines, settings), _IN_TABLE, output_path, settings)
 
 
 def shuffle_corpus(lines: DataFrame, output_path: str, seed: int = sample.SEED) -> DataFrame:
@@ -125,17 +136,17 @@ def _eligible_decile(settings: SubsetSettings) -> Column:
     return F.when((F.size("violations") == 0) & (F.col("tokens") <= settings.checks.token_limit), F.col("decile"))
 
 
-def _write_subset(
-    lines: DataFrame, index: DataFrame, identity: Sequence[str], path: str, settings: SubsetSettings
-) -> Subset:
+def _write_subset(lines: DataFrame, index: DataFrame, keys: _Keys, path: str, settings: SubsetSettings) -> Subset:
     """Draw and shuffle on the index, then fetch the chosen lines, so that no other text is ever shuffled."""
     available = _report_strata(index, settings)
-    eligible = index.where(F.col("decile").isNotNull()).select(*dict.fromkeys(["line_id", "decile", *identity]))
-    chosen = sample.draw_per_stratum(eligible, ["decile"], identity, settings.quota, settings.seed)
-    shuffled = sample.shuffle(chosen, identity, settings.seed, at_most=max(settings.total, 1))
-    drawn = store(shuffled.select("line_id", "decile", "slot", "position"), "drawn")
-
-    texts = lookup(lines, drawn, ["line_id"], salt_by=(), how="inner").withColumn("record", strip_long("raw_line"))
+    eligible = index.where(F.col("decile").isNotNull()).select("decile", *dict.fromkeys(keys.identity + keys.text))
+    chosen = sample.draw_per_stratum(eligible, ["decile"], keys.identity, settings.quota, settings.seed)
+    shuffled = sample.shuffle(chosen, keys.identity, settings.seed, at_most=max(settings.total, 1))
+    drawn = store(shuffled.select(*keys.text, "decile", "slot", "position"), "drawn")
+
+    wanted = replace(drawn, frame=drawn.frame.select(*keys.text).distinct())
+    found = lookup(lines, wanted, keys.text, salt_by=(), how="inner").dropDuplicates(list(keys.text))
+    texts = found.join(drawn.frame, list(keys.text)).withColumn("record", strip_long("raw_line"))
     progress = (F.col("position") - 1) / max(drawn.n_rows, 1)
     jsonl.write_records_in_order(texts, path, ["position"], progress, 1 + drawn.n_rows // _RECORDS_PER_FILE)
 

@@ -1,5 +1,5 @@
 """Profiles: everything that is particular to one table and one wording, kept as data rather than code."""
 
-from rowprose.profiles.profile import Profile, load_profile
+from rowprose.profiles.profile import Profile, load_profile, own_wording
 
-__all__ = ["Profile", "load_profile"]
+__all__ = ["Profile", "load_profile", "own_wording"]

@@ -142,15 +142,23 @@ def load_profile(source: str | Path, folder: Path = Path()) -> Profile:
     return Profile.from_settings(_settings(source, folder))
 
 
-def _settings(source: str | Path, folder: Path) -> dict[str, Any]:
+def own_wording(source: str | Path, base: str) -> Profile:
+    """Only the `codebook` and `labels` that a profile states itself, and does not inherit from the bundled `base`."""
+    settings = _settings(source, Path(), without=base)
+    return Profile.from_settings({name: settings.get(name, {}) for name in ("codebook", "labels")})
+
+
+def _settings(source: str | Path, folder: Path, without: str | None = None) -> dict[str, Any]:
     """The settings of a profile. One that `extends` another adds to and overrides its sections entry by entry."""
+    if source == without:
+        return {}
     if Path(source).suffix:
         settings, folder = read_settings(folder / source), (folder / source).parent
     elif (bundled := resources.files(__package__) / f"{source}.toml").is_file():
         settings = tomllib.loads(bundled.read_text(encoding="utf-8"))
     else:
         raise ValueError(f"there is no bundled profile {str(source)!r}")
-    merged = _settings(settings.pop("extends"), folder) if "extends" in settings else {}
+    merged = _settings(settings.pop("extends"), folder, without) if "extends" in settings else {}
     for key, value in settings.items():
         merged[key] = {**merged.get(key, {}), **value} if isinstance(value, dict) else value
     return merged

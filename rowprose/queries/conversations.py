@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one JSON line per conversation, and return the messages as they read back."""
-    path = output_path(spark, "conversations", fresh=True)
+    path = output_path(spark, "conversations")
     written = write_objects(conversations.nest_turns(read_table(spark, data_dir, "conversations")), path)
     log.info("Wrote %d lines to %s", written["n_written"], path)
     return conversations.unnest_messages(spark.read.schema(conversations.NESTED_SCHEMA).json(path, mode="FAILFAST"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.operators import csv_records
-from rowprose.operators.layout import cached
 from rowprose.plans.ingest import SurveyStore
 from rowprose.queries.inputs import FAMILY_SIZE, FLOOR_AREA, delivery_blocks
-from rowprose.sources.tables import HOUSEHOLD
-from rowprose.workspace import output_path
+from rowprose.sources import files
+from rowprose.sources.tables import HOUSEHOLD, table_path
+from rowprose.workspace import materialize, output_path
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +37,10 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records with an unreadable family size or floor area apart from the rest, and return them."""
-    folder = output_path(spark, "sorted-records", fresh=True)
-    with cached(_parsed(spark, data_dir, HOUSEHOLD.strict)) as parsed:
-        csv_records.kept_records(parsed).write.parquet(f"{folder}/kept")
-        csv_records.rejected_records(parsed).write.parquet(f"{folder}/quarantine")
+    folder = output_path(spark, "sorted-records")
+    parsed = materialize(_parsed(spark, data_dir, HOUSEHOLD.strict).drop("_missing"), "parsed")
+    for name, rows in {"kept": csv_records.kept_records, "quarantine": csv_records.rejected_records}.items():
+        rows(parsed).write.parquet(files.replaceable(spark, f"{folder}/{name}", "parquet"), mode="overwrite")
     return spark.read.parquet(f"{folder}/quarantine").select(
         *csv_records.RECORD_KEY,
         "bad_columns",
@@ -50,8 +50,8 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all files into a stored, anonymised table, and read it back."""
-    survey = SurveyStore(spark, output_path(spark, "survey-store", fresh=True), HOUSEHOLD)
+    """Load all files into a stored, anonymised table, in place of any earlier load of them, and read it back."""
+    survey = SurveyStore(spark, output_path(spark, "survey-store", table_path(data_dir, "survey_files")), HOUSEHOLD)
     survey.load(delivery_blocks(spark, data_dir))
     return survey.records.read()
 

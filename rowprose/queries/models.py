@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 SURVEY_FEATURES = SurveyFeatures(
     codes={**{name: list(labels) for name, labels in HOUSEHOLD.codebook.items()}, **dict.fromkeys(ASSETS, (1, 2))},
     words=dict.fromkeys(SUBSIDY_FLAGS, ("YA", "TIDAK")),
-    amounts={FAMILY_SIZE: 50, FLOOR_AREA: 2000, **dict.fromkeys(HOUSEHOLD.group("livestock"), 500)},
+    amounts=(FAMILY_SIZE, FLOOR_AREA, *HOUSEHOLD.group("livestock")),
 )
 
 

@@ -23,14 +23,14 @@ def build_balanced_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the corpus files down to 100 shuffled records per decile, and return the lines as written."""
     corpus = output_path(spark, "sampled-corpus")
     export_lines(read_table(spark, data_dir, "chat_lines"), corpus)
-    written = subset.subset_of_corpus(spark, corpus, output_path(spark, "subset", fresh=True), _SUBSET).read()
+    written = subset.subset_of_corpus(spark, corpus, output_path(spark, "subset"), _SUBSET).read()
     slot = F.row_number().over(Window.partitionBy("decile").orderBy("position")).cast("bigint")
     return written.select("decile", slot.alias("slot"), "position", "record")
 
 
 def build_validated_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a balanced subset of the records that pass validation and fit in 1,024 tokens, and return it as written."""
-    path = output_path(spark, "validated-subset", fresh=True)
+    path = output_path(spark, "validated-subset")
     drawn = subset.subset_of_lines(chat_lines(spark, data_dir), path, _VALIDATED_SUBSET)
     n_eligible = strata.per_class("decile", drawn.available, "bigint").alias("n_eligible")
     return drawn.read().select("decile", "slot", "line_id", "record", n_eligible)

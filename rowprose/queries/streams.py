@@ -6,53 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowprose.plans.subset import SubsetSettings
 from rowprose.queries.inputs import DECILE, IDENTIFIERS, build_profile, chat_lines, households, worded
-from rowprose.sources.tables import HOUSEHOLD, read_table
+from rowprose.sources.tables import HOUSEHOLD, read_table, table_path
 from rowprose.streaming.corpus import LeakAlerts, RunningAudit, RunningSample
 from rowprose.streaming.deliveries import CorpusBuild
 from rowprose.streaming.interviews import CurrentStrata, CurrentTexts, DailyMissingValues
 from rowprose.streaming.replay import replay
-from rowprose.workspace import output_path
+from rowprose.workspace import progress_path
 
 _QUOTA = SubsetSettings().quota
 
 
 def stream_build_chat_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the records of each CSV delivery to the corpus exactly once."""
-    job = CorpusBuild(spark, output_path(spark, "corpus-build", fresh=True), build_profile(spark, data_dir))
+    job = CorpusBuild(spark, _folder(spark, data_dir, "corpus-build", "survey_files"), build_profile(spark, data_dir))
     return replay(job, read_table(spark, data_dir, "survey_files"))
 
 
 def stream_refresh_chat_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current prompt and response per household from a feed with late and repeated interviews."""
-    job = CurrentTexts(spark, output_path(spark, "current-texts", fresh=True), worded(spark, data_dir))
+    job = CurrentTexts(spark, _folder(spark, data_dir, "current-texts", "household_updates"), worded(spark, data_dir))
     return replay(job, read_table(spark, data_dir, "household_updates"))
 
 
 def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track missing values per survey day and column as interviews arrive."""
-    job = DailyMissingValues(spark, output_path(spark, "daily-missing", fresh=True), list(HOUSEHOLD.columns))
+    folder = _folder(spark, data_dir, "daily-missing", "household_updates")
+    job = DailyMissingValues(spark, folder, list(HOUSEHOLD.columns))
     return replay(job, read_table(spark, data_dir, "household_updates"))
 
 
 def stream_strata_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow how many households each decile holds, and how far it is from the sampling quota."""
-    job = CurrentStrata(spark, output_path(spark, "current-strata", fresh=True), DECILE, _QUOTA)
+    job = CurrentStrata(spark, _folder(spark, data_dir, "current-strata", "household_updates"), DECILE, _QUOTA)
     return replay(job, read_table(spark, data_dir, "household_updates"))
 
 
 def stream_validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a corpus while it is being written, with running figures per file."""
-    job = RunningAudit(spark, output_path(spark, "running-audit", fresh=True))
+    job = RunningAudit(spark, _folder(spark, data_dir, "running-audit", "chat_lines"))
     return replay(job, chat_lines(spark, data_dir))
 
 
 def stream_leak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each arriving record that holds a registered card or meter number."""
-    job = LeakAlerts(spark, output_path(spark, "leak-alerts", fresh=True), households(spark, data_dir), IDENTIFIERS)
+    folder = _folder(spark, data_dir, "leak-alerts", "chat_lines", "households")
+    job = LeakAlerts(spark, folder, households(spark, data_dir), IDENTIFIERS)
     return replay(job, chat_lines(spark, data_dir))
 
 
 def stream_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a balanced sample of 100 records per decile current while the corpus grows."""
-    job = RunningSample(spark, output_path(spark, "running-sample", fresh=True), _QUOTA)
+    job = RunningSample(spark, _folder(spark, data_dir, "running-sample", "chat_lines"), _QUOTA)
     return replay(job, chat_lines(spark, data_dir))
+
+
+def _folder(spark: SparkSession, data_dir: str, name: str, *tables: str) -> str:
+    return progress_path(spark, name, *(table_path(data_dir, table) for table in tables))

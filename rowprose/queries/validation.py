@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowprose.functions import leaks
 from rowprose.operators import validate
+from rowprose.operators.json_faults import explain_faults
 from rowprose.operators.ranking import rank_by_id
 from rowprose.operators.records import parse_lines
 from rowprose.operators.validate import DEFAULT_CHECKS, Checks
@@ -34,6 +35,12 @@ def check_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _broken(spark, data_dir, "invalid_json").select("line_id")
 
 
+def explain_invalid_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each record that is not JSON: its file and line, the first fault, and the character at which it lies."""
+    faults = explain_faults(parsed_records(spark, data_dir), ["line_id"])
+    return _numbered(spark, data_dir).join(faults, "line_id")
+
+
 def check_messages_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON records that have no list under `messages`."""
     return _broken(spark, data_dir, "messages_not_list").select("line_id")
@@ -76,10 +83,9 @@ def leak_long_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All violations of the corpus in order, each with its file and line number."""
-    places = read_table(spark, data_dir, "chat_lines").select("line_id", "file_name")
-    numbered = rank_by_id(places, ["file_name"], "line_id", "line_no")
-    violations = validate.violation_rows(_checked(spark, data_dir), ["line_id"]).join(numbered, "line_id")
-    return violations.select("line_id", "seq", "file_name", "line_no", "rule", "message_index", "detail")
+    violations = validate.violation_rows(_checked(spark, data_dir), ["line_id"])
+    placed = violations.join(_numbered(spark, data_dir), "line_id")
+    return placed.select("line_id", "seq", "file_name", "line_no", "rule", "message_index", "detail")
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +115,11 @@ def scan_document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return searched.where("NOT passed").select("doc_id", "region_code", "has_card_number", "long_number")
 
 
+def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    places = read_table(spark, data_dir, "chat_lines").select("line_id", "file_name")
+    return rank_by_id(places, ["file_name"], "line_id", "line_no")
+
+
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.with_violations(parse_lines(chat_lines(spark, data_dir)))
 

@@ -5,179 +5,90 @@ A block is one row that holds a bounded run of one file's records, still as text
     file_id, header, starts_file, n_lines, records_before, records
 
 Every file has one block with `starts_file`, even if it has no records. `n_lines` adds up to the file's physical
-lines after the header. Blocks are dealt out evenly, so one large file does not hold up a job, and the header travels
+lines after the header. If a reader is asked to be `traced`, a block also has `source_lines`, the physical line on which
+each record starts. Blocks are dealt out evenly, so one large file does not hold up a job, and the header travels
 once per block instead of once per record. `rowprose.operators.csv_records` turns them into typed rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.functions import csv_text
-from rowprose.operators.joins import lookup
-from rowprose.operators.layout import shuffle_width, with_costly_columns
-from rowprose.sources import files
-from rowprose.workspace import materialize, store
+from rowprose.operators.layout import shuffle_width
+from rowprose.sources import byte_chunks, files
+from rowprose.sources.csv_chunks import blocks_of_chunks
 
 DELIVERIES_SCHEMA = "file_id bigint, file_name string, file_encoding string, file_bytes binary"
+PIECES_SCHEMA = "piece_id bigint, piece_bytes binary"
 
 _DECLARED_ENCODINGS = ("utf-8", "iso-8859-1")
-_FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
 _BLOCK_RECORDS = 1000
-_CHUNK_LINES = 2048
 _WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
-def split_deliveries(deliveries: DataFrame, default_encoding: str = "utf-8") -> DataFrame:
+def split_deliveries(deliveries: DataFrame, default_encoding: str = "utf-8", traced: bool = False) -> DataFrame:
     """Blocks from a table of whole files. `default_encoding` applies unless a file declares UTF-8 or ISO-8859-1."""
-    content, records = F.col("file_bytes"), F.col("records")
-    text = csv_text.decode(content, default_encoding)
+    content, text, records = F.col("file_bytes"), F.col("text"), F.col("records")
+    decoded = csv_text.decode(content, default_encoding)
     for encoding in _DECLARED_ENCODINGS:
         if encoding != default_encoding:
-            text = F.when(F.col("file_encoding") == encoding, csv_text.decode(content, encoding)).otherwise(text)
-    split = deliveries.select("file_id", text.alias("text")).select(
-        "file_id", csv_text.count_lines(F.col("text")).alias("n_lines"), csv_text.split_records("text").alias("records")
-    )
-    starts = F.sequence(F.lit(0), F.greatest(F.size(records) - 2, F.lit(0)), F.lit(_BLOCK_RECORDS))
-    blocks = F.transform(
-        starts,
-        lambda start: F.struct(
+            decoded = F.when(F.col("file_encoding") == encoding, csv_text.decode(content, encoding)).otherwise(decoded)
+    per_record = csv_text.per_record_arrays(text, traced)
+    split = deliveries.select("file_id", decoded.alias("text"))
+    split = split.withColumns({"n_lines": csv_text.count_lines(text), **per_record}).drop("text")
+
+    def block(start: Column) -> Column:
+        return F.struct(
             (start == 0).alias("starts_file"),
             F.when(start == 0, F.greatest(F.col("n_lines") - 1, F.lit(0))).otherwise(0).alias("n_lines"),
             start.cast("bigint").alias("records_before"),
-            F.slice(records, start + 2, _BLOCK_RECORDS).alias("records"),
-        ),
-    )
-    headed = split.withColumn("header", _header(F.get(records, 0)))
-    all_blocks = headed.select("file_id", "header", F.inline(blocks))
+            *(F.slice(name, start + 2, _BLOCK_RECORDS).alias(name) for name in per_record),
+        )
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(records) - 2, F.lit(0)), F.lit(_BLOCK_RECORDS))
+    headed = split.withColumn("header", csv_text.header_names(F.get(records, 0)))
+    all_blocks = headed.select("file_id", "header", F.inline(F.transform(starts, block)))
     return all_blocks.repartition(shuffle_width(deliveries), "file_id", "records_before")
 
 
+def split_pieces(
+    pieces: DataFrame, encoding: str = "utf-8", traced: bool = False, chunk_bytes: int = byte_chunks.CHUNK_BYTES
+) -> DataFrame:
+    """Blocks of one file, with `file_id` 0, that is stored as a table of `PIECES_SCHEMA`, cut at any bytes."""
+    return blocks_of_chunks(byte_chunks.of_pieces(pieces, chunk_bytes), encoding, traced)
+
+
 def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """`file_id`, `file_name`, `length` and the lazily read `file_bytes` of the files at a path or pattern.
 
-    The id is a hash of the file's full path, so a file keeps it from one load to the next.
+    The id is a hash of the file's full path, so a file keeps it from one load to the next. Spark does not list files of
+    zero bytes.
     """
     files.require(spark, path)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.selectExpr(_FILE_ID, "path AS file_name", "length", "content AS file_bytes")
+    return listing.selectExpr(byte_chunks.FILE_ID, "path AS file_name", "length", "content AS file_bytes")
 
 
 def read_csv_files(
-    spark: SparkSession, path: str, encoding: str = "utf-8", whole_file_bytes: int = _WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    encoding: str = "utf-8",
+    traced: bool = False,
+    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+    chunk_bytes: int = byte_chunks.CHUNK_BYTES,
 ) -> DataFrame:
     """Blocks from the CSV files at a path, folder or pattern.
 
-    Files are read whole, unless one is compressed or longer than `whole_file_bytes`; see `read_csv_in_splits`.
+    A file that is compressed or longer than `whole_file_bytes` is shared among tasks in chunks of about `chunk_bytes`.
+    Any other is read by one task, which saves several passes. The records are the same either way.
     """
     listing = list_csv_files(spark, path)
-    if not listing.where((F.col("length") > whole_file_bytes) | F.col("file_name").rlike(r"\.(gz|bz2)$")).isEmpty():
-        return read_csv_in_splits(spark, path, encoding)
-    return split_deliveries(listing.withColumn("file_encoding", F.lit(None).cast("string")), encoding)
-
-
-def read_csv_in_splits(
-    spark: SparkSession, path: str, encoding: str = "utf-8", chunk_lines: int = _CHUNK_LINES
-) -> DataFrame:
-    """Blocks from CSV files of any size, with many tasks per file even though quoted fields span lines.
-
-    The files are cut into chunks at arbitrary line ends, and the cuts that fell inside a record are then mended.
-    Only one short row per chunk is ever ordered per file.
-    """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        _FILE_ID, "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place", "value"
-    )
-    content = F.concat(_joined("place", "value", "\n"), F.lit("\n")).cast("binary")
-    chunk = F.expr(f"struct(split, place DIV {chunk_lines:d} AS run)").alias("chunk")
-    chunks = lines.groupBy("file_id", chunk).agg(content.alias("content"))
-    chunks = chunks.select("file_id", "chunk", csv_text.decode(F.col("content"), encoding).alias("text"))
-    split = _mend_cuts(materialize(chunks, "csv-chunks")).select(
-        "file_id",
-        "chunk",
-        csv_text.count_lines(F.col("text")).alias("n_lines"),
-        csv_text.split_records("text").alias("records"),
-    )
-    outlined = split.withColumns({"n_records": F.size("records"), "first_record": F.get("records", 0)})
-    return _chunks_as_blocks(materialize(outlined, "csv-records"))
-
-
-def _mend_cuts(chunks: DataFrame) -> DataFrame:
-    """Hand the start of a chunk to an earlier chunk wherever it is the rest of a record that began there."""
-    text = F.col("text")
-    reopened = F.concat(F.lit('"'), text)
-    outcomes = with_costly_columns(
-        chunks,
-        opens=csv_text.ends_inside_quotes(text),
-        stays_open=~text.contains('"') | csv_text.ends_inside_quotes(reopened),
-        rest=F.when(text.contains('"'), F.nullif(csv_text.first_record_length(reopened), F.lit(0)) - 1),
-    )
-    cut = _with_notes(chunks, _cuts_inside_records(outcomes.drop("text")))
-    n_moved = F.when(F.col("owner").isNull(), 0).otherwise(F.coalesce("rest", F.length(text)))
-    gained = (
-        cut.where(F.col("owner").isNotNull())
-        .select("file_id", "owner", "chunk", F.left(text, n_moved).alias("moved"))
-        .groupBy("file_id", "owner")
-        .agg(_joined("chunk", "moved", "").alias("gained"))
-        .withColumnRenamed("owner", "chunk")
-    )
-    mended = F.concat_ws("", F.substr(text, n_moved + 1), "gained")
-    return _with_notes(cut, gained).select("file_id", "chunk", mended.alias("text"))
-
-
-def _cuts_inside_records(outcomes: DataFrame) -> DataFrame:
-    """The chunks that begin inside quotes, with the `owner` chunk in which their first record began.
-
-    `opens` and `stays_open` tell whether a chunk ends inside quotes if it begins outside or inside them. Where the
-    two agree the chunk fixes the state; otherwise it keeps or flips it. So the state is the last fixed one plus the
-    flips since. A quote that is never closed moves nothing.
-    """
-    whole_file = Window.partitionBy("file_id")
-    so_far = whole_file.orderBy("chunk")
-    opens, stays_open, inside = F.col("opens"), F.col("stays_open"), F.col("inside")
-    fixed = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), True).over(so_far)
-    ends_a_record = F.when(~inside | F.col("rest").isNotNull(), F.col("chunk"))
-    return (
-        outcomes.withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
-        .withColumn("ends_inside", (F.col("flips") + F.coalesce(fixed, F.lit(0))).bitwiseAND(1) == 1)
-        .withColumn("inside", F.lag("ends_inside", default=False).over(so_far))
-        .withColumn("owner", F.max(ends_a_record).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("last_end", F.max(ends_a_record).over(whole_file))
-        .where(inside & (F.col("chunk") <= F.col("last_end")))
-        .select("file_id", "chunk", "owner", "rest")
-    )
-
-
-def _chunks_as_blocks(chunks: DataFrame) -> DataFrame:
-    """Give each chunk of whole records its file's header and its place in the file, and take the header out."""
-    in_order = Window.partitionBy("file_id").orderBy("chunk")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = chunks.select(
-        "file_id",
-        "chunk",
-        F.first("first_record", True).over(whole_file).alias("header_record"),
-        (F.row_number().over(in_order) == 1).alias("starts_file"),
-        (F.sum("n_records").over(in_order) - F.col("n_records")).alias("earlier"),
-    )
-    holds_header = (F.col("earlier") == 0).cast("int")
-    return _with_notes(chunks, places).select(
-        "file_id",
-        _header(F.col("header_record")).alias("header"),
-        "starts_file",
-        (F.col("n_lines") - F.col("starts_file").cast("int")).alias("n_lines"),
-        (F.col("earlier") - 1 + holds_header).alias("records_before"),
-        F.slice("records", 1 + holds_header, F.col("n_records")).alias("records"),
-    )
-
-
-def _header(record: Column) -> Column:
-    return F.coalesce(csv_text.split_fields(record), F.array())
-
-
-def _joined(order: str, text: str, separator: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text))).getField(text), separator)
-
-
-def _with_notes(chunks: DataFrame, notes: DataFrame) -> DataFrame:
-    """Join at most one short row to each chunk. Measuring them first usually spares the chunks a shuffle."""
-    return lookup(chunks, store(notes, "csv-notes"), ["file_id", "chunk"], salt_by=())
+    is_large = (F.col("length") > whole_file_bytes) | F.col("file_name").rlike(byte_chunks.COMPRESSED_NAME)
+    small = listing.where(~is_large).withColumn("file_encoding", F.lit(None).cast("string"))
+    large = listing.where(is_large & (F.col("length") > 0)).select("file_name", "length").collect()
+    if not large:
+        return split_deliveries(small, encoding, traced)
+    blocks = blocks_of_chunks(byte_chunks.of_files(spark, dict(large), chunk_bytes), encoding, traced)
+    return blocks if small.select("file_name").isEmpty() else blocks.union(split_deliveries(small, encoding, traced))

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import count, pairwise
 
 from pyspark.sql import SparkSession
 
-# What Spark leaves in an output folder: parts, partitions, an unfinished attempt, or the two halves of a model.
-_OUTPUT_NAME = re.compile(r"part-\d+.*|\w+=.*|_temporary|\.spark-staging-.*|metadata|stages", re.DOTALL)
+# The names that Spark's readers pass over in silence, and those of them that are known to hold no data.
+_SKIPPED_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
+_BOOKKEEPING_NAME = re.compile(
+    r"_SUCCESS|_COMPLETE|_temporary|_(spark_|common_)?metadata|\.spark-staging-.*|\..*\.crc|\.DS_Store", re.DOTALL
+)
+# The folders within Spark's output: partitions, and the parts of a saved model.
+_OUTPUT_FOLDER = re.compile(r"\w+=.*", re.DOTALL)
+_MODEL_FOLDER = re.compile(r"metadata|stages|data|\d+_\w+")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -18,10 +26,16 @@ def hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(raw)
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just this path, whatever signs it contains."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
+    """The paths that match a pattern, sorted. They cross from the JVM as one text, however many there are."""
     file_system, path = hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0")) if found else []
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -31,9 +45,18 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def require(spark: SparkSession, pattern: str) -> None:
-    """Raise `FileNotFoundError` unless something is at the path."""
-    if not exists(spark, pattern):
+    """Make sure that an input is there and will be read whole.
+
+    Raises `FileNotFoundError` if nothing matches. Spark's readers skip names that start with `_` or `.` without a
+    word, so `ValueError` is raised for any such file, or entry of a folder, that may hold data.
+    """
+    matches = glob(spark, pattern)
+    if not matches:
         raise FileNotFoundError(f"nothing found at {pattern}")
+    named_files = (path for path in matches if _is_skipped(path) and not _is_folder(spark, path))
+    below = filter(_is_skipped, _entries_below(spark, pattern))
+    if skipped := [*named_files, *below]:
+        raise ValueError(f"Spark would not read {', '.join(skipped[:5])}; rename it, or leave it out by a pattern")
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -42,6 +65,25 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def state(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or a table's folder is replaced."""
+    file_system, qualified = hadoop_path(spark, path)
+    modified = file_system.getFileStatus(qualified).getModificationTime()
+    return f"{qualified.toString()} {modified} {size_in_bytes(spark, path)}"
+
+
+def read_windows(spark: SparkSession, file: str, offsets: Sequence[int], n_bytes: int) -> list[bytes]:
+    """At most `n_bytes` from each offset of a file. A compressed file is unpacked, and can be read at offset 0 only."""
+    file_system, path = hadoop_path(spark, file)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec, windows = codecs.getCodec(path), []
+    with closing(file_system.open(path)) as stream:
+        for offset in offsets:
+            stream.seek(offset)
+            windows.append(bytes((stream if codec is None else codec.createInputStream(stream)).readNBytes(n_bytes)))
+    return windows
+
+
 def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file, and the folders above it."""
     file_system, path = hadoop_path(spark, file)
@@ -63,26 +105,52 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def require_apart(spark: SparkSession, *paths: str) -> None:
-    """Raise `ValueError` if one path is, or lies inside, another. Replacing an output must not take an input along."""
-    folders = sorted(hadoop_path(spark, path)[1].toString().rstrip("/") + "/" for path in paths)
-    for outer, inner in zip(folders, folders[1:], strict=False):
+def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
+    """Raise `ValueError` if one path is, or lies inside, another. Replacing an output must not take an input along.
+
+    `source` may be a pattern, and then stands for everything that it matches.
+    """
+    paths = [*glob(spark, source), *(hadoop_path(spark, output)[1].toString() for output in outputs)]
+    for outer, inner in pairwise(sorted(path.rstrip("/") + "/" for path in paths)):
         if inner.startswith(outer):
             raise ValueError(f"inputs and outputs must not overlap, but {inner} lies in {outer}")
 
 
-def replaceable(spark: SparkSession, folder: str) -> str:
-    """The folder, after checking that writing to it would replace nothing but earlier output of Spark's.
+def replaceable(spark: SparkSession, folder: str, kind: str) -> str:
+    """The folder, after checking that writing to it would replace nothing but Spark's earlier output of this kind.
 
-    Raises `ValueError` for a file, or for a folder with anything else in it, as a mistyped path would be.
+    `kind` is the suffix of the parts (`json`, `txt` or `parquet`), or `model`. Raises `ValueError` for a file, or for a
+    folder that holds anything else at any depth, as one at a mistyped path would.
     """
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return folder
     if not file_system.isDirectory(path):
         raise ValueError(f"{folder} is a file, but the output is a folder; remove the file or choose another path")
-    if not file_system.exists(path.suffix("/_SUCCESS")):
-        for status in file_system.listStatus(path):
-            if not _OUTPUT_NAME.fullmatch(status.getPath().getName()):
-                raise ValueError(f"{folder} would be replaced, but {status.getPath().getName()} in it is not output")
+    suffix, subfolder = ("txt|parquet", _MODEL_FOLDER) if kind == "model" else (kind, _OUTPUT_FOLDER)
+    for entry in _entries_below(spark, literal(folder)):
+        name = entry.rpartition("/")[2]
+        is_part = re.fullmatch(rf"part-\d+(-[-.\w]+\.({suffix}))?", name)
+        if not is_part and not (subfolder.fullmatch(name) and _is_folder(spark, entry)):
+            raise ValueError(f"{folder} would be replaced, but {name} in it is not earlier {kind} output")
     return folder
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, qualified = hadoop_path(spark, path)
+    return file_system.isDirectory(qualified)
+
+
+def _is_skipped(path: str) -> bool:
+    name = path.rpartition("/")[2]
+    return bool(_SKIPPED_NAME.fullmatch(name)) and not _BOOKKEEPING_NAME.fullmatch(name)
+
+
+def _entries_below(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders in the folders that match, level by level, without bookkeeping and what lies in it."""
+    for depth in count(1):
+        level = glob(spark, pattern.rstrip("/") + "/*" * depth)
+        entries = [path for path in level if not any(map(_BOOKKEEPING_NAME.fullmatch, path.split("/")[-depth:]))]
+        if not entries:
+            return
+        yield from entries

@@ -13,13 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowprose.operators.joins import lookup
-from rowprose.operators.layout import shuffle_width
-from rowprose.session import set_default
+from rowprose.operators.layout import MAX_ORDERED_PARTS, in_order
 from rowprose.sources import files
-from rowprose.workspace import store
+from rowprose.workspace import materialize, store
 
-# Part numbers have five digits, so name order is part order only up to this many.
-MAX_ORDERED_PARTS = 100_000
 # The file name of parts that lie directly in the corpus folder.
 WHOLE_FOLDER = "."
 
@@ -29,12 +26,10 @@ _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 def scan_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """Every physical line as `raw_line`, with its `path`, its `split` and a `line_id`, in a single pass.
 
-    `line_id` rises within a split and is the same in every evaluation of the returned DataFrame. For that, the
-    session's split count is pinned to its present default, which would otherwise move as executors come and go.
-    `only` restricts the scan to files with these `path` values.
+    `line_id` rises within a split. It may differ from one evaluation to the next, since Spark sizes splits by the
+    executors at hand, so store the rows before using it twice. `only` restricts the scan to these `path` values.
     """
     files.require(spark, path)
-    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS raw_line"
     )
@@ -43,15 +38,20 @@ def scan_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
+def with_line_hash(lines: DataFrame) -> DataFrame:
+    """Add `line_hash`, by which a later scan finds a line's text again in its file, however that is split."""
+    return lines.withColumn("line_hash", F.xxhash64("raw_line"))
+
+
 def with_line_numbers(rows: DataFrame, path: str) -> DataFrame:
-    """Add `file_name`, relative to the corpus, and `line_no`, from 1, to all the rows of a `scan_lines`.
+    """Add `file_name`, relative to the corpus, and `line_no`, from 1, to all the stored rows of a `scan_lines`.
 
     Lines are counted per split and only those counts are ordered, so no file passes through one task.
     """
     splits = rows.groupBy("path", "split").agg(F.count("*").alias("size"), F.min("line_id").alias("first_id"))
-    in_file = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "split")
+    in_file = Window.partitionBy("file_name").orderBy(*part_order(), "split")
     shift = F.sum("size").over(in_file) - F.col("size") - F.col("first_id") + 1
-    named = splits.withColumn("file_name", _file_name(rows.sparkSession, path))
+    named = splits.withColumn("file_name", file_name(rows.sparkSession, path))
     shifts = store(named.select("path", "split", "file_name", shift.alias("_shift")), "splits")
     numbered = lookup(rows, shifts, ["path", "split"], salt_by=())
     return numbered.withColumn("line_no", F.col("line_id") + F.col("_shift")).drop("_shift")
@@ -59,7 +59,8 @@ def with_line_numbers(rows: DataFrame, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every physical line of a corpus: `file_name`, `line_no` and `raw_line`."""
-    return with_line_numbers(scan_lines(spark, path), path).select("file_name", "line_no", "raw_line")
+    lines = materialize(scan_lines(spark, path), "lines")
+    return with_line_numbers(lines, path).select("file_name", "line_no", "raw_line")
 
 
 def write_objects(
@@ -73,14 +74,14 @@ def write_objects(
     seen = Observation()
     aggregates = (figure.alias(name) for name, figure in {"n_written": F.count("*"), **figures}.items())
     objects = rows.observe(seen, *aggregates).select(*fields)
-    objects.write.json(files.replaceable(rows.sparkSession, path), mode="overwrite", ignoreNullFields=False)
+    objects.write.json(files.replaceable(rows.sparkSession, path, "json"), mode="overwrite", ignoreNullFields=False)
     return {name: value or 0 for name, value in seen.get.items()}
 
 
 def write_records(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
     """Write the column `record` as it is, one line per row, optionally in one folder per value of other columns."""
     writer = rows.select(*folders_by, "record").write.mode("overwrite").partitionBy(list(folders_by))
-    writer.text(files.replaceable(rows.sparkSession, path))
+    writer.text(files.replaceable(rows.sparkSession, path, "txt"))
 
 
 def write_records_in_order(rows: DataFrame, path: str, order: Sequence[str], progress: Column, n_parts: int) -> None:
@@ -101,14 +102,18 @@ def export_lines(lines: DataFrame, path: str, by_file: bool = False) -> None:
     that starts with a byte-order mark is indented, because readers drop that mark at the start of a part.
     """
     folders = ["file_name"] if by_file else []
-    order = [*folders, "line_id"]
-    ordered = lines.repartitionByRange(shuffle_width(lines), *order).sortWithinPartitions(*order)
+    ordered = in_order(lines, [*folders, "line_id"])
     line = F.col("raw_line")
     record = F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(" "), line)).otherwise(line)
     write_records(ordered.withColumn("record", record), path, folders)
 
 
-def _file_name(spark: SparkSession, corpus: str) -> Column:
+def part_order() -> list[Column]:
+    """What orders the `path` values of one file's parts by their numbers."""
+    return [F.length("path"), F.col("path")]
+
+
+def file_name(spark: SparkSession, corpus: str) -> Column:
     """The name of a split's file below the corpus folder, so that it does not change when the corpus is moved."""
     file_system, root = files.hadoop_path(spark, corpus)
     while re.search(r"[*?\[{]", root.toString()) or not file_system.isDirectory(root):

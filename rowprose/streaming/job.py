@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,14 @@ from rowprose.session import setting
 from rowprose.sources import files
 from rowprose.sources.keyed_table import KeyedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+# State grows with the number of keys. RocksDB keeps it on disk, and a changelog saves only what a batch has changed.
+_STATE_DEFAULTS = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 class StreamingJob(ABC):
     """A stream whose results and saved progress live together in `folder`, which all executors must reach.
@@ -30,9 +39,14 @@ class StreamingJob(ABC):
         """Start, or continue from saved progress. Without a trigger, the job stops once it has caught up.
 
         `partitions` replaces the session's shuffle partitions for this job. Every batch commits each partition of
-        its state, and Spark keeps the number of the first start for good.
+        its state, and Spark keeps the number of the first start for good. State is kept off the heap, in RocksDB,
+        unless the session names another store. The session's own settings are left as they were.
         """
-        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", partitions):
+        session = stream.sparkSession
+        unset = {key: value for key, value in _STATE_DEFAULTS.items() if session.conf.get(key, None) is None}
+        with ExitStack() as settings:
+            for key, value in {**unset, "spark.sql.shuffle.partitions": partitions}.items():
+                settings.enter_context(setting(session, key, value))
             return (
                 self.prepare(stream)
                 .writeStream.outputMode(self.output_mode)

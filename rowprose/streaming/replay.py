@@ -19,14 +19,23 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, max
 
 
 def replay(job: StreamingJob, table: DataFrame, n_deliveries: int = 3) -> DataFrame:
-    """Pass every row of a table, unchanged, through a new job, and return the job's result.
+    """Pass every row of a table, unchanged, through a job, and return the job's result.
 
     The rows reach the job's `inbox` in several deliveries, in no particular order. The job is started for each one
     and stops when it has caught up, as under a scheduler, so each continues from the progress saved by the last.
+    A replay that was interrupted continues in the same way, and one that was finished changes nothing.
     """
     pending, inbox = f"{job.folder}/pending", f"{job.folder}/inbox"
-    table.withColumn("delivery", F.floor(F.rand(SEED) * n_deliveries)).write.partitionBy("delivery").parquet(pending)
-    for number, delivery in enumerate(files.glob(job.spark, f"{pending}/delivery=*")):
-        files.move(job.spark, delivery, f"{inbox}/{number}")
+
+    def catch_up() -> None:
         job.start(watch_folder(job.spark, inbox, table.schema), shuffle_width(table)).awaitTermination()
+
+    if files.exists(job.spark, inbox):
+        catch_up()
+    else:
+        writer = table.withColumn("delivery", F.floor(F.rand(SEED) * n_deliveries)).write.partitionBy("delivery")
+        writer.parquet(files.replaceable(job.spark, pending, "parquet"), mode="overwrite")
+    for delivery in files.glob(job.spark, f"{pending}/delivery=*"):
+        files.move(job.spark, delivery, f"{inbox}/{delivery.rpartition('=')[2]}")
+        catch_up()
     return job.result()

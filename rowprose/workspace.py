@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.functions.literals import quoted
-from rowprose.sources.files import hadoop_path
+from rowprose.session import built_once
+from rowprose.sources import files
 
 OUTPUT_SETTING = "spark.rowprose.outputDir"
 
@@ -37,7 +44,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowprose-"))
+    file_system, own_folder = files.hadoop_path(spark, tempfile.mkdtemp(prefix="rowprose-"))
+    file_system.deleteOnExit(own_folder)
+    context.setCheckpointDir(own_folder.toString())
     return context.getCheckpointDir()
 
 
@@ -46,13 +55,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def output_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
+def output_path(spark: SparkSession, name: str, *inputs: str) -> str:
     """Where a ready-made query writes: in the folder named by `spark.rowprose.outputDir`, or else in scratch space.
 
-    The path is the same on every call, so that a repeated query replaces its output, unless it has to be `fresh`.
+    The path is the same on every call, so that a repeated query replaces its output. A query that builds on what is
+    there names the paths of its `inputs`, and gets another folder when they change.
     """
     path = f"{spark.conf.get(OUTPUT_SETTING, None) or _run_folder(spark)}/{name}"
-    return f"{path}-{uuid.uuid4().hex[:12]}" if fresh else path
+    states = "\n".join(files.state(spark, source) for source in inputs)
+    return f"{path}-{hashlib.sha256(states.encode()).hexdigest()[:12]}" if inputs else path
+
+
+def progress_path(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The `output_path` of a query that continues where it was stopped. In scratch space, every call starts anew."""
+    return output_path(spark, name, *inputs) if spark.conf.get(OUTPUT_SETTING, None) else scratch_path(spark, name)
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -72,10 +88,30 @@ def store(frame: DataFrame, purpose: str) -> Sized:
     return Sized(materialize(measured, purpose), **seen.get)
 
 
+@built_once
+def ship_library() -> None:
+    """Put this library on the Python path of present and future executors, by way of the shared folder."""
+    spark, archive = SparkSession.active(), io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as packed:
+        for name, source in _sources(resources.files(__package__), __package__):
+            packed.writestr(name, source)
+    path = f"{scratch_path(spark, 'library')}.zip"
+    files.write_bytes(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
+def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{name}/{entry.name}")
+        elif entry.name.endswith((".py", ".toml")):
+            yield f"{name}/{entry.name}", entry.read_bytes()
+
+
 def _run_folder(spark: SparkSession) -> str:
     """A folder of this run's own making, removed at exit because scratch tables can hold personal data."""
     folder = f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-    file_system, path = hadoop_path(spark, folder)
+    file_system, path = files.hadoop_path(spark, folder)
     if not file_system.exists(path):
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
