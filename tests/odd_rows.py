@@ -119,6 +119,7 @@ TABLES = {
         {"o_orderkey": BIG_ID + 1, "o_custkey": BIG_ID, "o_orderstatus": "o", "o_totalprice": -1.0},
         {"o_orderkey": BIG_ID + 2, "o_custkey": -1, "o_orderpriority": " 1-very URGENT ", "o_totalprice": 0.125},
     ],
+    "survey_export": [],
     "codebook": [],
     "asset_labels": [],
     "system_prompts": [],

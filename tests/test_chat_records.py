@@ -5,11 +5,15 @@ from __future__ import annotations
 import json
 import random
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from rowprose.functions import json_text
 from rowprose.functions.leaks import LeakRule, first_leaks
 from rowprose.operators import records
+from rowprose.operators.json_faults import first_fault
 from rowprose.operators.validate import Checks
 from rowprose.plans.audit import check_lines
 from rowprose.queries import privacy
@@ -45,6 +49,53 @@ def test_exactly_one_strict_json_value_parses(spark):
     pieces = [*'[]{},:"\'\\ \t-+.e01', '"a"', '"a":', "[]", "{}", "null", "true", "NaN", "/**/", "\\u00e9"]
     lines = sorted({text for text in random_texts(pieces, 20_000, 6) if text.strip()})
     assert [row.is_json for row in examine(spark, lines)] == [is_strict_json(line) for line in lines]
+    assert [first_fault(line) is None for line in lines] == [is_strict_json(line) for line in lines]
+
+
+def test_size_and_depth_are_no_faults(spark):
+    extras = [f'"n": {"9" * 5000}', f'"deep": {"[" * 100_000}{"]" * 100_000}', f'"{"k" * 60_000}\\n": 1']
+    line = chat_line(user="x" * 2000 + " 12345678")
+    valid = [line.replace(key, f"{extra}, {key}", 1) for extra in extras for key in ('"messages"', '"content"')]
+    for row in examine(spark, valid):
+        assert (row.is_json, rules(row), row.label) == (True, ["leak_long_number"], 3)
+    invalid = [valid[0].replace(": 9", ": 09"), valid[2].replace("[]", "["), valid[4].replace("k\\n", "k\\x")]
+    assert [rules(row) for row in examine(spark, invalid)] == [["invalid_json"]] * 3
+    assert [first_fault(line) for line in valid] == [None] * 6
+
+
+def test_the_patient_reading_agrees_with_the_quick_one(spark):
+    values = ['"user"', '"s\\"é\\u00e9"', '"{}"', '""', "null", "5", "[]", '{"role": "user"}']
+    items = [*values, *(f'{{"role": {role}, "content": {content}}}' for role in values for content in values), "{}"]
+    lines = [*values, *(f'{{"messages": {value}}}' for value in values)]
+    lines += [f'{{"messages": [{item}, {{"role": "a"}}]}}' for item in items]
+    quick = json_text.quick_reading(F.col("value"), json_text.sealed(F.col("value")))
+    assert evaluate(spark, json_text.patient_reading(F.col("value")), lines) == evaluate(spark, quick, lines)
+
+
+@pytest.mark.parametrize(
+    ("record", "reason", "position"),
+    [
+        ('["🏠\t"]', "control_character", 4),
+        ('"a\\x"', "bad_escape", 3),
+        ('"\\u12"', "bad_escape", 3),
+        ('{"a": "b\\', "unterminated_string", 7),
+        ("[1, 2 , ]", "trailing_comma", 7),
+        ('{"a": 1,}', "trailing_comma", 8),
+        ("[1,}", "expected_value", 4),
+        ("[NaN]", "expected_value", 2),
+        ('{"a":}', "expected_value", 6),
+        ("[", "expected_value", 2),
+        ("{'a': 1}", "expected_key", 2),
+        ('{"a": 1,]', "expected_key", 9),
+        ('{"a"}', "expected_colon", 5),
+        ("[1.e5]", "expected_comma", 3),
+        ('[{"a": []}', "expected_comma", 11),
+        ("01", "extra_data", 2),
+        ("{} {}", "extra_data", 4),
+    ],
+)
+def test_the_first_fault_is_named_and_placed(record, reason, position):
+    assert first_fault(record) == (reason, position)
 
 
 def test_the_last_of_a_repeated_key_counts(spark):
@@ -76,6 +127,13 @@ def test_leak_rules_agree_with_pythons_regular_expressions(spark):
     assert evaluate(spark, first_leaks(F.col("value")), texts) == expected
 
 
+def test_a_million_digits_are_scanned_in_linear_time(spark):
+    started = time.perf_counter()
+    rows = examine(spark, [chat_line(user=prefix + "1" * 10**6 + suffix) for prefix, suffix in ("  ", " x", "x ")])
+    assert [rules(row) for row in rows] == [["leak_long_number"], [], []]
+    assert time.perf_counter() - started < 30
+
+
 def test_checks_can_be_adjusted(spark):
     line = chat_line("Skor Evaluasi: 45.67 and 87654321, mail a@b.example")
     [row] = examine(spark, [line], Checks().exempting("Skor Evaluasi: ").without_echo())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import io
@@ -11,17 +12,20 @@ import random
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pytest
 
 from rowprose.functions.csv_fields import NA_WORDS
 from rowprose.operators import csv_records
 from rowprose.queries import builds, builds_sql, deliveries, privacy_sql, streams
-from rowprose.sources.deliveries import DELIVERIES_SCHEMA, read_csv_files, read_csv_in_splits, split_deliveries
+from rowprose.sources.deliveries import DELIVERIES_SCHEMA, PIECES_SCHEMA, read_csv_files, split_deliveries, split_pieces
 from rowprose.sources.tables import HOUSEHOLD, SCHEMAS
 from rowprose.workspace import OUTPUT_SETTING, output_path
 from tests.helpers import arrow_table, assert_same_rows, connect, frame, table_rows, written_lines
 
+PLACES = ("kelurahan_desa", "kecamatan", "kabupaten_kota", "provinsi")
+
 
 @dataclass
 class CsvFile:
@@ -29,13 +33,20 @@ class CsvFile:
     n_lines: int
     header: list[str]
     records: list[dict[str, str]]
+    source_lines: list[int]
 
 
 def read_with_python(file_id, content, encoding):
     text = content.decode("latin-1" if encoding == "iso-8859-1" else "utf-8-sig", "replace")
-    header, *rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
-    records = [{name: field for name, field in zip(header, row, strict=False) if field not in NA_WORDS} for row in rows]
-    return CsvFile(file_id, max(len(content.splitlines()) - 1, 0), header, records)
+    lines = io.StringIO(text, newline="").readlines()
+    reader, rows, n_read = csv.reader(lines), {}, 0
+    for row in reader:
+        if lines[n_read].strip(" \t\r\n"):
+            rows[n_read + 1] = row
+        n_read = reader.line_num
+    header, *body = rows.values() or [[]]
+    records = [{name: field for name, field in zip(header, row, strict=False) if field not in NA_WORDS} for row in body]
+    return CsvFile(file_id, max(len(lines) - 1, 0), header, records, list(rows)[1:])
 
 
 def number(field):
@@ -87,8 +98,7 @@ def files(data_dir):
 
 @pytest.fixture(scope="module")
 def chats(files, data_dir):
-    places = ("kelurahan_desa", "kecamatan", "kabupaten_kota", "provinsi")
-    return through_sql(files, data_dir, builds_sql.BUILD_CHAT_DATASET_FROM_TABLE, blanks=places)
+    return through_sql(files, data_dir, builds_sql.BUILD_CHAT_DATASET_FROM_TABLE, blanks=PLACES)
 
 
 @pytest.fixture(scope="module")
@@ -175,35 +185,93 @@ def test_one_large_file_is_dealt_out_to_many_tasks(spark):
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
 
 
-@pytest.mark.parametrize("chunk_lines", [1, 7])
-def test_files_read_in_splits_equal_files_read_whole(spark, spark_settings, tmp_path, chunk_lines):
-    chance = random.Random(chunk_lines)
-    fields = ["x", "é", "", '5" pipe', '""', '"a,b"', '"say ""hi"""', '"\n"', '"1\r\n\n2\n3\n4"', '",\n,"', '"""\n"""']
-    contents = []
-    for index in range(4):
-        records = (f"{index},{chance.choice(fields)},{chance.choice(fields)}" for _ in range(300))
-        body = "".join(record + chance.choice(["\n", "\r\n", "\r", "\n\n"]) for record in records)
-        contents.append(("\ufeff" + "\n" * 4 * index + f'file,a,"b"\n{body}{index},last').encode())
-        (tmp_path / f"{index}.csv").write_bytes(contents[-1])
-    expected = [read_with_python(index, content, None) for index, content in enumerate(contents)]
-
-    spark_settings({"spark.sql.files.maxPartitionBytes": 1500})
-    folder = str(tmp_path)
-    for blocks in (read_csv_in_splits(spark, folder, chunk_lines=chunk_lines), read_csv_files(spark, folder)):
-        rows = csv_records.parse_blocks(blocks, {"file": "int", "a": "string", "b": "string"})
-        assert_same_rows(
-            rows.select("file", "record_no", "a", "b").collect(),
-            [(file.file_id, number, record.get("a"), record.get("b")) for file, number, record in numbered(expected)],
-        )
-        counts = csv_records.line_counts(blocks).drop("file_id")
-        assert_same_rows(counts.collect(), [(file.n_lines, len(file.records)) for file in expected])
+def awkward_csv(index, line_ends, n_records=300):
+    """Records start with a byte-order mark, and quoted fields hold line ends and text that looks like records."""
+    chance = random.Random(index)
+    fields = ["x", "é", "", '5" pipe', '""', '"a,b"', '"say ""hi"""', '"\n"', '"1\n\n2,3\n4"', '",\n,"', '"""\n"""']
+    records = [f"\ufeff,{index},{chance.choice(fields)},{chance.choice(fields)}\n" for _ in range(n_records)]
+    body = "".join(record + chance.choice(["", "", "\n", " \t\n"]) for record in records)
+    text = "\ufeff" + "\n" * (index % 3) + f'mark,file,a,"b"\n{body}x,{index},"la\n\nst"' + "\n" * (index % 4)
+    return re.sub("\n", lambda _: chance.choice(line_ends), text).encode()
+
+
+def assert_read_like_python(blocks, contents, encoding=None):
+    columns = ("mark", "file", "a", "b")
+    files = [read_with_python(index, content, encoding) for index, content in enumerate(contents)]
+    rows = csv_records.parse_blocks(blocks, dict.fromkeys(columns, "string"))
+    assert_same_rows(
+        rows.select("record_no", "source_line", *columns).collect(),
+        [(n, file.source_lines[n - 1], *map(record.get, columns)) for file, n, record in numbered(files)],
+    )
+    counts = csv_records.line_counts(blocks).drop("file_id")
+    assert_same_rows(counts.collect(), [(file.n_lines, len(file.records)) for file in files])
+
+
+@pytest.mark.parametrize(
+    ("encoding", "whole_file_bytes", "chunk_bytes"),
+    [("utf-8", 10**6, 1), ("utf-8", 0, 1), ("utf-8", 1000, 100), ("iso-8859-1", 10**6, 1), ("iso-8859-1", 0, 100)],
+)
+def test_files_read_alike_whole_or_in_chunks(spark, spark_settings, tmp_path, encoding, whole_file_bytes, chunk_bytes):
+    styles = (["\n"], ["\r"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"], ["\n", "\r\n", "\r"])
+    contents = [*map(awkward_csv, range(6), styles), awkward_csv(6, ["\n"], 5), b"\xef\xbb\xbf", b"a,\xff\n1,2"]
+    for index, content in enumerate(contents):
+        (tmp_path / f"[{index}] é.csv").write_bytes(content)
+    (tmp_path / "unlisted.csv").touch()
+    spark_settings({"spark.sql.files.maxPartitionBytes": 2500})
+    blocks = read_csv_files(spark, str(tmp_path), encoding, True, whole_file_bytes, chunk_bytes)
+    assert_read_like_python(blocks, contents, encoding)
+
+
+@pytest.mark.parametrize("stretches", [["\r"], ["\n", "\r", "\r\n"]])
+def test_a_large_file_gives_many_blocks_whatever_its_line_ends(spark, tmp_path, stretches):
+    content = b"".join(awkward_csv(0, [line_end], 2500) + b"\r\n" for line_end in stretches)
+    (tmp_path / "large.csv").write_bytes(content)
+    blocks = read_csv_files(spark, str(tmp_path), traced=True, whole_file_bytes=0, chunk_bytes=2000)
+    assert_read_like_python(blocks, [content])
+    assert blocks.selectExpr("max(size(records))").first()[0] < 200
+
+
+def test_a_file_reads_the_same_wherever_its_pieces_were_cut(spark):
+    content = awkward_csv(0, ["\n", "\r\n", "\r"], 60)
+    cuts = sorted(random.Random(1).choices(range(len(content)), k=len(content) // 2))
+    pieces = [(n * 10**9 - 5, content[start:end]) for n, (start, end) in enumerate(pairwise([0, *cuts, len(content)]))]
+    table = frame(spark, pieces, PIECES_SCHEMA).repartition(3)
+    assert_read_like_python(split_pieces(table, traced=True, chunk_bytes=1), [content])
+
+
+def test_one_large_file_is_built_in_input_order(spark, data_dir):
+    pieces = sorted(table_rows(data_dir, "survey_export"), key=lambda piece: piece["piece_id"])
+    export = read_with_python(0, b"".join(piece["piece_bytes"] for piece in pieces), None)
+    chats = sorted(through_sql([export], data_dir, builds_sql.BUILD_CHAT_DATASET_FROM_TABLE))
+    expected = [(record_no, line_no, *contents) for line_no, (_, record_no, *contents) in enumerate(chats, 1)]
+    assert_same_rows(builds.build_chat_dataset_from_one_csv(spark, data_dir).collect(), expected)
+    written = map(json.loads, written_lines(f"{output_path(spark, 'export-build')}/corpus"))
+    assert [tuple(message["content"] for message in item["messages"]) for item in written] == [c[2:] for c in chats]
+
+
+def test_corpus_lines_are_traced_to_their_files_records_and_lines(spark, data_dir, files, chats):
+    source_lines = {file.file_id: file.source_lines for file in files}
+    leaks = [*map(re.compile, (r"\b\d{2}\.\d{2}(?:\.\d{2,5})?\b", r"\b\d{16}\b", r"(?<!PLN-)\b\d{8,}\b"))]
+    expected = []
+    for line_no, (file_id, record_no, *contents) in enumerate(sorted(chats), 1):
+        tokens, n_leaks = len("".join(contents[1:])) // 4, sum(bool(leak.search(" ".join(contents))) for leak in leaks)
+        expected.append((line_no, file_id, record_no, source_lines[file_id][record_no - 1], tokens, n_leaks))
+    assert_same_rows(builds.trace_corpus_lines(spark, data_dir).collect(), expected)
+
+
+def test_long_integers_keep_every_digit(spark):
+    fields = {"9900000000000017": 9900000000000017, f" -{2**63} ": -(2**63), "99000000000000179e-1": 9900000000000017}
+    fields |= {str(2**63 - 1): 2**63 - 1, str(2**63): None, "-1.9": -1, "1e-999999999": 0, "1e999999999": None}
+    content = "\n".join(["id", *fields]).encode()
+    blocks = split_deliveries(frame(spark, [(1, "ids.csv", None, content)], DELIVERIES_SCHEMA))
+    rows = csv_records.parse_blocks(blocks, {"id": "bigint"}).select("record_no", "id")
+    assert sorted(rows.collect()) == list(enumerate(fields.values(), 1))
 
 
 def test_a_quote_that_is_never_closed_costs_no_other_record(spark, tmp_path):
     (tmp_path / "cut.csv").write_bytes(b'a\n\x80\n"open\n \t\nlater\nlast\n')
-    source = (spark, str(tmp_path), "cp1252")
-    readings = (read_csv_files(*source), read_csv_files(*source, whole_file_bytes=9), read_csv_in_splits(*source, 1))
-    for blocks in readings:
+    for limits in ({}, {"whole_file_bytes": 9, "chunk_bytes": 1}):
+        blocks = read_csv_files(spark, str(tmp_path), "cp1252", **limits)
         rows = csv_records.parse_blocks(blocks, {"a": "string"}).select("record_no", "a")
         assert sorted(rows.collect()) == [(1, "€"), (2, '"open'), (3, "later"), (4, "last")]
 
@@ -213,8 +281,9 @@ def test_compressed_files_and_very_long_fields_are_read(spark, tmp_path):
     content = io.StringIO()
     csv.writer(content).writerows([["text"], [field], ["end"]])
     (tmp_path / "long.csv.gz").write_bytes(gzip.compress(content.getvalue().encode()))
+    (tmp_path / "short.csv.bz2").write_bytes(bz2.compress(b"text\rone"))
     rows = csv_records.parse_blocks(read_csv_files(spark, str(tmp_path)), {"text": "string"})
-    assert sorted(rows.select("record_no", "text").collect()) == [(1, field), (2, "end")]
+    assert sorted(rows.select("record_no", "text").collect()) == [(1, field), (1, "one"), (2, "end")]
 
 
 @pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "no-such-code"])

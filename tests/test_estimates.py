@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowprose.operators import baselines
-from rowprose.operators.baselines import Baseline
+from rowprose.operators.baselines import Baseline, SurveyFeatures
+from rowprose.operators.consistency import score_cutpoints
 from rowprose.operators.wealth import WealthIndex
 from rowprose.queries import corpus, models, register
 from rowprose.queries.corpus_sql import RECORDS
@@ -62,6 +63,17 @@ def test_distinct_families(spark, data_dir, duck):
     assert "ReusedExchange" in physical_plan(estimates)
 
 
+@pytest.mark.parametrize("query", [register.approx_score_cutpoints, register.approx_distinct_families])
+def test_sketches_are_taken_at_the_full_width_of_the_scan(spark, data_dir, query):
+    assert "Coalesce" not in physical_plan(query(spark, data_dir))
+
+
+def test_cutpoints_of_many_partitions_keep_their_rank_error(spark):
+    rows = spark.range(2_000_000, numPartitions=40).selectExpr("double(id * 7919 % 2000000) AS score", "1 AS decile")
+    cuts = [row.cut_score for row in sorted(score_cutpoints(rows, "decile", "score", 10).collect())]
+    assert cuts == pytest.approx(list(range(200_000, 2_000_000, 200_000)), abs=2000)
+
+
 def test_wealth_index_is_the_first_principal_component(spark, data_dir):
     households = pd.read_parquet(f"{data_dir}/households.parquet").sort_values("household_id")
     owned = (households[list(ASSETS)] == 1).to_numpy(float)
@@ -111,6 +123,19 @@ def test_the_decile_is_learned_from_unseen_prompts(spark, larger_data_dir):
     assert max(error_against_median(rows), error_against_median(rows[rows.held_out])) < 0.7
 
 
+def test_rare_words_are_learned_beside_many_common_ones(spark):
+    common = [f"common{n}" for n in range(600)]
+    rows = [(1 + n % 2 * 9, False, [*common, f"rare{n % 50}"]) for n in range(200)]
+    examples = frame(spark, rows, "known int, held_out boolean, words array<string>")
+    assert Baseline.fit(examples).predict(examples, 1, 10, whole=True).where("predicted <> known").isEmpty()
+
+
+def test_large_amounts_are_not_taken_for_missing_ones(spark):
+    herds = frame(spark, zip([501.0, 1e300, None, -1.0, float("nan"), float("inf")]), "herd double")
+    vectors = [row[0].toArray().tolist() for row in herds.select(SurveyFeatures({}, {}, ["herd"]).vector()).collect()]
+    assert vectors == [[1, pytest.approx(np.log(502))], [1, pytest.approx(np.log(1e300))], *[[0, 0]] * 4]
+
+
 @pytest.mark.parametrize(("known", "expected"), [(None, None), (4, 4)])
 def test_learning_from_one_example_or_none(spark, known, expected):
     examples = frame(spark, [(known, True, "?"), (None, False, "a b")], "known int, held_out boolean, text string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 import logging
 from collections import Counter
@@ -17,6 +18,7 @@ from rowprose.operators.validate import Checks
 from rowprose.plans.audit import audit_corpus, split_by_validity
 from rowprose.plans.ingest import SurveyStore
 from rowprose.plans.subset import SubsetSettings, subset_after_audit, subset_of_corpus
+from rowprose.queries import all_queries
 from rowprose.sources import jsonl
 from rowprose.sources.tables import HOUSEHOLD
 from rowprose.workspace import OUTPUT_SETTING
@@ -117,6 +119,84 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     assert (tmp_path / "notes/thesis.txt").read_text() == "years of work"
 
 
+def test_a_pattern_that_matches_the_output_is_refused(spark, tmp_path):
+    (tmp_path / "corpus").mkdir()
+    (tmp_path / "corpus/part-00000").write_text(chat_line())
+    assert cli.main(["sample", str(tmp_path / "corp*"), str(tmp_path / "corpus")]) == cli.BAD_INPUT
+    config = write_config(tmp_path, {"input_csv": "c*/part-*", "output_file": "corpus"})
+    assert cli.main(["build", "--config", config]) == cli.BAD_INPUT
+    assert [path.name for path in (tmp_path / "corpus").iterdir()] == ["part-00000"]
+
+
+@pytest.mark.parametrize("foreign", ["notes.txt", "decile=1/notes.txt", "a=b", "part-00000-1a2b-c000.snappy.parquet"])
+def test_a_foreign_file_in_an_earlier_output_survives(spark, tmp_path, foreign):
+    (tmp_path / "survey.csv").write_text(SURVEY_CSV)
+    output = tmp_path / "out/corpus"
+    (output / foreign).parent.mkdir(parents=True)
+    (output / "_SUCCESS").touch()
+    (output / foreign).write_text("years of work")
+    assert cli.main(["build", "--config", write_config(tmp_path)]) == cli.BAD_INPUT
+    assert cli.main(["sample", str(tmp_path / "survey.csv"), str(output)]) == cli.BAD_INPUT
+    assert (output / foreign).read_text() == "years of work"
+
+
+@pytest.mark.parametrize("given", ["in/deep/_train.jsonl", "in", "in/*/*.jsonl"])
+def test_no_job_passes_over_a_file_that_spark_would_skip(spark, tmp_path, capsys, given):
+    (tmp_path / "in/deep").mkdir(parents=True)
+    (tmp_path / "in/deep/good.jsonl").write_text(chat_line())
+    (tmp_path / "in/deep/_train.jsonl").write_text("{bad 9900000000000017")
+    assert cli.main(["validate", str(tmp_path / given)]) == cli.BAD_INPUT
+    assert cli.main(["sample", str(tmp_path / given), str(tmp_path / "subset")]) == cli.BAD_INPUT
+    assert cli.main(["build", "--config", write_config(tmp_path, {"input_csv": given})]) == cli.BAD_INPUT
+    assert capsys.readouterr().err.count("_train.jsonl") == 3
+
+
+def test_a_build_from_the_store_gives_the_same_pseudonyms_as_one_from_csv(spark, tmp_path):
+    (tmp_path / "survey.csv").write_text("card,meter\n9223372036854775807,123456789\n,NA\n")
+    (tmp_path / "ids.toml").write_text(
+        'columns = { card = "bigint", meter = "string" }\npolicy = { hash = ["card"], mask = ["meter"] }\n'
+        'slots = { user_content = "{card}", assistant_content = "{meter}" }'
+    )
+    config = write_config(tmp_path, profile="ids.toml")
+    assert cli.main(["ingest", "--config", config, "--store", str(tmp_path / "store")]) == cli.OK
+    pseudonym = hashlib.sha256(b"9223372036854775807").hexdigest()[:8].upper()
+    for source in ({}, {"input_csv": None, "input_store": "store"}):
+        assert cli.main(["build", "--config", write_config(tmp_path, source, profile="ids.toml")]) == cli.OK
+        chats = (json.loads(line)["messages"] for line in written_lines(tmp_path / "out/corpus"))
+        texts = {(chat[1]["content"], chat[2]["content"]) for chat in chats}
+        assert texts == {(pseudonym, "XXXXX6789"), ("UNKNOWN", "UNKNOWN")}
+
+
+def test_an_ordered_build_follows_file_names_and_records_in_many_parts(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for start in range(0, 900, 300):
+        lines = ["desil_nasional", *map(str, range(start, start + 300))]
+        (tmp_path / f"in/{start:03d}.csv").write_text("\n\n".join(lines))
+    config = write_config(tmp_path, {"input_csv": "in"}, processing={"keep_order": True})
+    assert cli.main(["build", "--config", config]) == cli.OK
+    responses = (json.loads(line)["messages"][2]["content"] for line in written_lines(tmp_path / "out/corpus"))
+    assert [int(response.split()[-1]) for response in responses] == list(range(900))
+    assert len(list((tmp_path / "out/corpus").glob("part-*"))) > 1
+    origin = spark.read.parquet(str(tmp_path / "out/logs/line_index")).where("line_no = 302").first()
+    assert (Path(origin.file_name).name, origin.record_no, origin.source_line) == ("300.csv", 2, 5)
+
+
+@pytest.mark.parametrize(
+    ("name", "output"),
+    [
+        ("jsonl_sink", "conversations"),
+        ("build_balanced_subset", "subset"),
+        ("ingest_clean_deliveries", "survey-store"),
+        ("resume_chat_build", "province-build"),
+        ("stream_strata_counts", "current-strata"),
+    ],
+)
+def test_a_query_that_is_run_twice_leaves_one_output(spark, data_dir, spark_settings, tmp_path, name, output):
+    spark_settings({OUTPUT_SETTING: str(tmp_path)})
+    assert_same_rows(*[all_queries()[name](spark, data_dir).collect() for _ in range(2)])
+    assert len(list(tmp_path.glob(f"{output}*"))) == 1
+
+
 def test_configurations(tmp_path):
     assert load_config(Path(__file__).parent.parent / "examples" / "build.toml").profile.policy == HOUSEHOLD.policy
     with pytest.raises(ValueError, match="unknown keys.*masked"):
@@ -155,6 +235,7 @@ def test_a_failed_audit_names_file_and_line(spark, tmp_path):
     assert places == [("a.jsonl", 3)] * 3 + [("b.jsonl", line_no) for line_no in range(1, 18)]
     assert [(row.role, len(row.preview), row.was_cut) for row in report.previews][1] == ("USER", 400, True)
     assert "a.jsonl:3: wrong_role in message 0" in str(report)
+    assert "b.jsonl:17: invalid_json: expected key at character 2" in str(report)
     assert cli.main(["validate", str(tmp_path / "b.jsonl"), "--samples", "0"]) == cli.FAILED_AUDIT
 
 
@@ -204,6 +285,18 @@ def test_a_subset_depends_on_the_seed_but_not_on_the_layout(spark, tmp_path, cap
     assert "First response of decile 2:\nClass 2" in caplog.text
 
 
+def test_a_subset_is_right_although_the_corpus_is_split_anew_between_its_scans(spark, spark_settings, tmp_path):
+    lines = [chat_line("Class 1", user=f"family {n % 150}") for n in range(200)]
+    (tmp_path / "corpus.jsonl").write_text("\n".join(lines))
+    settings = SubsetSettings(total=200, labels=LabelScheme("class", 1))
+    before = spark.conf.getAll
+    audit = audit_corpus(spark, str(tmp_path / "corpus.jsonl"), labels=settings.labels)
+    assert spark.conf.getAll == before
+    spark_settings({"spark.sql.files.maxPartitionBytes": 3000})
+    subset_after_audit(audit, str(tmp_path / "subset"), settings)
+    assert sorted(written_lines(tmp_path / "subset")) == sorted(lines)
+
+
 def test_a_large_checked_subset_is_the_same_with_or_without_an_audit_before_it(spark, tmp_path):
     good = [chat_line(f"Class {1 + n % 2}", user=f"family {n}") for n in range(3000)]
     leaking, long = chat_line("Class 1", user="12345678"), chat_line("Class 2", user="x" * 100)

@@ -15,12 +15,14 @@ from rowprose import workspace
 from rowprose.plans.refresh import ChatTable
 from rowprose.plans.resume import ResumableBuild
 from rowprose.profiles import Profile
+from rowprose.sources import files
 from rowprose.sources.deliveries import DELIVERIES_SCHEMA
 from rowprose.sources.keyed_table import KeyedTable
 from rowprose.sources.tables import SCHEMAS
-from rowprose.streaming.corpus import RunningAudit, RunningSample
+from rowprose.streaming.corpus import LeakAlerts, RunningAudit, RunningSample
 from rowprose.streaming.deliveries import CorpusBuild
-from rowprose.streaming.interviews import CurrentStrata, CurrentTexts
+from rowprose.streaming.interviews import CurrentStrata, CurrentTexts, DailyMissingValues
+from rowprose.streaming.job import STATE_STORE_SETTING
 from rowprose.streaming.replay import watch_folder
 from tests.helpers import chat_line, frame, written_lines
 
@@ -33,6 +35,7 @@ PROFILE = Profile.from_settings(
     }
 )
 UPDATES = "household_id bigint, update_id bigint, surveyed_at timestamp, n int"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 MARCH, APRIL = datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 4, 1, tzinfo=UTC)
 
 
@@ -93,6 +96,16 @@ def test_a_keyed_table_survives_a_failed_upsert_and_folds_its_changes(spark, tmp
     assert sorted(table.read().collect()) == expected
 
 
+def test_a_streams_batch_does_not_list_the_earlier_versions(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "key", "key int", max_changes=1)
+    for version in range(5):
+        table.upsert(frame(spark, [(version,)], table.schema), version)
+    patterns, glob = [], files.glob
+    monkeypatch.setattr(files, "glob", lambda spark, pattern: patterns.append(pattern) or glob(spark, pattern))
+    assert sorted(table.read(before=4).collect()) == [(0,), (1,), (2,), (3,)]
+    assert len(patterns) == 2 and "*" not in "".join(patterns)
+
+
 def test_merges_compare_with_the_starting_table_and_can_be_repeated(spark, tmp_path):
     table = ChatTable(spark, str(tmp_path), PROFILE)
     table.start_from(frame(spark, [(1, 1), (2, 2), (3, 3)], "household_id bigint, n int"))
@@ -143,6 +156,32 @@ def test_a_late_older_interview_replaces_nothing(spark, tmp_path):
     assert counts[:5] == [(0, 1, None), (1, 1, 0), (2, 0, 1), (3, 0, 1), (4, 1, 0)]
 
 
+def test_missing_values_of_a_repeated_batch_or_interview_are_counted_once(spark, tmp_path):
+    first = [(1, 10, MARCH, None, APRIL), (2, 11, MARCH, 2, APRIL)]
+    second = [first[0], (1, 12, MARCH, None, APRIL), (3, 13, None, None, APRIL)]
+    job = DailyMissingValues(spark, str(tmp_path), ["n"])
+    counts = run_with_a_crash(job, f"{UPDATES}, received_at timestamp", first, second)
+    assert counts == [(MARCH.date(), "n", 2, 3), (APRIL.date(), "n", 1, 1)]
+
+
+def test_a_repeated_batch_raises_each_alert_once(spark, tmp_path):
+    job = LeakAlerts(spark, str(tmp_path), frame(spark, [("12345678",)], "meter string"), {"meter": "meter"})
+    first = [(1, "a", chat_line(user="12345678")), (2, "a", chat_line(user="87654321"))]
+    second = [(3, "b", chat_line("PLN-12345678"))]
+    assert run_with_a_crash(job, SCHEMAS["chat_lines"], first, second) == [(1, "a", 1), (3, "b", 1)]
+
+
+@pytest.mark.parametrize("chosen", [None, HEAP_STORE])
+def test_state_is_kept_in_rocksdb_unless_the_session_chose_another_store(spark, spark_settings, tmp_path, chosen):
+    spark_settings({STATE_STORE_SETTING: chosen})
+    frame(spark, [(1, 10, MARCH, 1)], UPDATES).write.parquet(str(tmp_path / "inbox"))
+    query = CurrentTexts(spark, str(tmp_path), PROFILE).start(watch_folder(spark, str(tmp_path / "inbox"), UPDATES), 1)
+    query.awaitTermination()
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) == (chosen is None)
+    assert spark.conf.get(STATE_STORE_SETTING, None) == chosen
+
+
 def test_a_repeated_batch_of_lines_is_counted_once(spark, tmp_path):
     first = [(1, "a", chat_line()), (2, "a", "{bad"), (3, "b", "")]
     second = [(4, "a", chat_line(user="41.01")), (5, "c", chat_line())]
