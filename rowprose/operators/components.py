@@ -3,20 +3,26 @@
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every node
 merges into a nearby node of low priority, and the smaller graph that results is treated in the same way. With
 random priorities the graph shrinks by a constant factor per step, so even a long chain takes logarithmically many.
+Once the rest of the graph is measured to be a single task's share of work, that task finishes it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.operators.joins import fits_broadcast, lookup
-from rowprose.workspace import Sized, store
+from rowprose.workspace import Sized, ship_library, store
 
+EDGES_PER_TASK = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """`node` and `component` for every node of the undirected edges `(a, b)`, apart from nodes with only self-loops.
 
     A component is named after one of its nodes. Each step's graph is written to scratch space, so a lost executor
@@ -24,17 +30,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = _simplified(edges)
     merges: list[Sized] = []
-    while graph.n_rows or not merges:
+    while graph.n_rows > edges_per_task:
         leaders = _leaders(graph, step=len(merges))
         merges.append(leaders)
         half_merged = _follow(graph.frame, "a", leaders, salt_by="b")
         graph = _simplified(_follow(half_merged, "b", leaders, salt_by="_former_a"))
-    components = merges.pop()
+    components = _finished(graph)
     for earlier in reversed(merges):
         components = _chained(earlier, components)
     return components.frame.withColumnRenamed("leader", "component")
 
 
+def component_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for each of the nodes 0 to `n_nodes - 1`, the smallest that the edges `(a, b)` connect it to."""
+    roots = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
+def _finished(graph: Sized) -> Sized:
+    """The `leader` of every `node` of a graph of bounded size."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if ends := [np.column_stack(batch.columns) for batch in batches]:
+            nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
+            yield pa.record_batch({"node": nodes, "leader": nodes[component_roots(len(nodes), *numbers.T)]})
+
+    ship_library()
+    return store(graph.frame.repartition(1).mapInArrow(merge, graph.frame.toDF("node", "leader").schema), "leaders")
+
+
 def _simplified(edges: DataFrame) -> Sized:
     return store(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 

@@ -34,6 +34,13 @@ def test_a_salted_lookup_spreads_a_hot_key_and_keeps_every_row(spark, spark_sett
     assert max(Counter(row.task for row in rows).values()) < 2000
 
 
+def test_even_keys_are_not_salted_and_each_side_is_shuffled_once(spark, spark_settings):
+    spark_settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": False})
+    table = store(spark.range(900).selectExpr("id AS key", "-id AS value"), "test")
+    plan = physical_plan(lookup(spark.range(9000).selectExpr("id", "id % 900 AS key"), table, ["key"], ["id"]))
+    assert (plan.count("Exchange"), "_salt" in plan) == (2, False)
+
+
 def test_a_table_with_few_but_long_rows_is_not_broadcast(spark, spark_settings):
     spark_settings({**NO_BROADCASTS, BROADCAST_SETTING: 10_000})
     tables = [store(spark.range(2).selectExpr("id", f"repeat('x', {n}) AS text"), "test") for n in (10, 10_000)]
@@ -66,14 +73,16 @@ def test_a_small_quota_is_applied_before_the_shuffle(spark):
     assert "row_number(), 5, Partial" in plan.rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize(("settings", "length"), [({}, 2000), (NO_BROADCASTS, 12)])
-def test_components_of_a_chain_a_star_and_a_ring(spark, spark_settings, settings, length):
+@pytest.mark.parametrize(
+    ("settings", "length", "edges_per_task"), [({}, 2000, 50), ({}, 2000, 10**6), (NO_BROADCASTS, 12, 0)]
+)
+def test_components_of_a_chain_a_star_and_a_ring(spark, spark_settings, settings, length, edges_per_task):
     spark_settings(settings)
     ring = random.Random(1).sample(range(-500, -100), 9)
     edges = [(n, n + 1) for n in range(length)] + [(9500, leaf) for leaf in range(9000, 10_000)]
     edges += [(ring[n - 1], ring[n]) for n in range(9)] + [(0, 1), (-1, -1)]
     members = defaultdict(list)
-    for node, component in connected_components(frame(spark, edges, "a bigint, b bigint")).collect():
+    for node, component in connected_components(frame(spark, edges, "a bigint, b bigint"), edges_per_task).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [sorted(ring), list(range(length + 1)), list(range(9000, 10_000))]
 
