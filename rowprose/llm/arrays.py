@@ -36,15 +36,3 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def first_of_run(values: np.ndarray) -> np.ndarray:
     """For each value, the place at which its run of equal values starts."""
     return np.maximum.accumulate(np.where(run_starts(values), np.arange(len(values)), 0))
-
-
-def component_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of the nodes 0 to `n_nodes - 1`, the smallest node that the edges `(a, b)` connect it to."""
-    roots = np.arange(n_nodes)
-    while len(a):
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(roots, further := roots[roots]):
-            roots = further
-        apart = roots[a] != roots[b]
-        a, b = roots[a[apart]], roots[b[apart]]
-    return roots

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from rowprose.llm.arrays import run_starts
 from rowprose.llm.documents import document_key
-from rowprose.llm.tasks import as_lists, flattened, per_text, ship_library, slices, utf8
+from rowprose.llm.tasks import as_lists, flattened, per_text, slices, utf8
 from rowprose.llm.text import odd_factors, word_hashes
 from rowprose.operators.joins import lookup
-from rowprose.workspace import materialize, store
+from rowprose.workspace import materialize, ship_library, store
 
 _MODELS = ("target", "background")
 _END, _UNKNOWN = 1, 2

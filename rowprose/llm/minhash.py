@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowprose.llm.arrays import component_roots
 from rowprose.llm.tasks import flattened, per_text
 from rowprose.llm.text import ngram_hashes, odd_factors, word_hashes
+from rowprose.operators.components import component_roots
 from rowprose.operators.joins import lookup
 from rowprose.workspace import materialize, store
 

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from rowprose.functions.literals import constant_array
 from rowprose.llm.arrays import first_of_run, run_starts
-from rowprose.llm.tasks import as_lists, flattened, ship_library
+from rowprose.llm.tasks import as_lists, flattened
 from rowprose.llm.vector_scan import BLOCK_WIDTH, Scan, Vectors, as_matrix, column_blocks, random_rotation, unit
 from rowprose.operators.joins import lookup
-from rowprose.workspace import materialize, store
+from rowprose.workspace import materialize, ship_library, store
 
 SAMPLE_SIZE = 20_000
 CELL_VALUES = 2**19

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rowprose.functions.literals import constant_array
-from rowprose.llm.arrays import component_roots, first_of_run, run_starts
+from rowprose.llm.arrays import first_of_run, run_starts
 from rowprose.llm.documents import document_key, keyed_rows
-from rowprose.llm.tasks import per_text, ship_library
+from rowprose.llm.tasks import per_text
 from rowprose.llm.text import words
-from rowprose.operators.components import connected_components
+from rowprose.operators.components import component_roots, connected_components
 from rowprose.operators.joins import lookup
-from rowprose.workspace import Sized, materialize, store
+from rowprose.workspace import Sized, materialize, ship_library, store
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
