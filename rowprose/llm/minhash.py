@@ -12,14 +12,16 @@ is verified in *tiles* of bounded size that each emit at most one link per text:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowprose.llm.arrays import KeyTable, run_starts
 from rowprose.llm.tasks import flattened, per_text
 from rowprose.llm.text import ngram_hashes, odd_factors, word_hashes
 from rowprose.operators.components import component_roots
@@ -30,6 +32,7 @@ TILE_TEXTS = 512
 
 _TILE_SHINGLES = 2**20
 _SHINGLES_AT_ONCE = 4096
+_RANKED_SHINGLES = 2**18
 # Keeps a similarity that is exactly the threshold from failing by a rounding error.
 _SLACK = 1e-9
 
@@ -70,8 +73,9 @@ class Banding:
             np.minimum(signature, permuted.min(axis=1), out=signature)
         return (signature * odd_factors(n_hashes, "band")).reshape(self.shape).sum(axis=1)
 
-    def shingle_set(self, text: bytes) -> np.ndarray:
-        return np.unique(ngram_hashes(word_hashes(text.lower()), self.shingle_words)).view(np.int64)
+    def shingle_set(self, words: np.ndarray) -> np.ndarray:
+        ordered = np.sort(ngram_hashes(words, self.shingle_words).view(np.int64))
+        return ordered[run_starts(ordered)]
 
     def _bands_needed(self, rows: int) -> int:
         return math.ceil(math.log1p(-self.recall) / math.log1p(-(self.threshold**rows)))
@@ -80,28 +84,24 @@ class Banding:
 def link_similar(texts: DataFrame, banding: Banding, tile_texts: int = TILE_TEXTS) -> DataFrame:
     """Edges `(a, b)` between values of `content` that connect all texts which share a bucket and are similar.
 
-    `texts` is a stored table of `text`, its hash `content`, its `n_words` and its `buckets`; copies may repeat. Texts
-    are connected only through pairs whose exact similarity reaches the threshold.
+    `texts` is a stored table with one row per different `text`: its hash `content`, its `n_copies`, the `size` of its
+    shingle set and its `buckets`. Texts are connected only through pairs whose exact similarity reaches the threshold.
     """
-    distinct = texts.groupBy("content").agg(
-        F.count("*").alias("n_copies"), F.first("n_words").alias("size"), F.first("buckets").alias("buckets")
-    )
     typicality = F.struct("n_copies", F.size("buckets").alias("n_buckets"), "content").alias("typicality")
-    members = materialize(distinct.select("content", "size", typicality, F.explode("buckets").alias("group")), "members")
-    pivot = F.max("typicality")["content"].alias("pivot")
-    seated = materialize(_with_groups(members, pivot, _n_tiles(F.col("size"), tile_texts).alias("n_tiles")), "seats")
-    wanted = store(seated.select("content").distinct(), "colliding-texts")
-    found = lookup(texts.select("content", "text").dropDuplicates(["content"]), wanted, ["content"], (), "inner")
-    shingles = per_text(banding.shingle_set, "array<bigint>")
-    sets = materialize(found.select("content", shingles.alias("shingles")), "shingle-sets")
-
+    members = texts.select("content", "size", typicality, F.explode("buckets").alias("group"))
+    pivot, smallest = F.max("typicality")["content"].alias("pivot"), F.min("size").alias("smallest")
+    buckets = _groups(members, pivot, smallest, _n_tiles(F.col("size"), tile_texts).alias("n_tiles"))
     tiles = F.when(F.col("content") == F.col("pivot"), _all_of("n_tiles")).otherwise(F.array(_one_of("n_tiles")))
-    seats = seated.select("group", F.explode(tiles).alias("tile"), "content", "pivot", F.expr("n_tiles > 1 AS crowded"))
+    seats = _seats(members.drop("typicality"), buckets, tiles)
+    shingles = per_text(lambda text: banding.shingle_set(word_hashes(text.lower())), "array<bigint>").alias("shingles")
+    sets = materialize(texts.join(seats, "content", "left_semi").select("content", shingles), "shingle-sets")
     verified = materialize(_verify_tiles(seats, sets, banding.threshold), "verified-tiles")
-    links = verified.select("content", "root")
-    if not verified.where("crowded AND root <> pivot").isEmpty():
-        crowded = verified.where("crowded").groupBy("content").agg(F.expr("any(root <> pivot) AS is_stray"))
-        seats = _stray_seats(materialize(crowded.join(sets, "content"), "crowded-sets"), banding.threshold, tile_texts)
+    links, crowded = verified.select("content", "root"), verified.where("n_tiles > 1")
+    if not crowded.where("root <> pivot").isEmpty():
+        facts = crowded.groupBy("content", "size").agg(
+            F.expr("any(root <> pivot) AS is_stray"), F.min("smallest").alias("smallest")
+        )
+        seats = _stray_seats(materialize(facts.join(sets, "content"), "crowded-sets"), banding.threshold, tile_texts)
         links = links.union(_verify_tiles(seats, sets, banding.threshold).select("content", "root"))
     return links.toDF("a", "b")
 
@@ -120,34 +120,53 @@ def _all_of(n_tiles: str) -> Column:
     return F.sequence(F.lit(0), F.col(n_tiles) - 1)
 
 
-def _with_groups(members: DataFrame, *facts: Column) -> DataFrame:
-    """The members of groups of two or more, with aggregates of their group. Of groups with equal members, one stays."""
+def _groups(members: DataFrame, *facts: Column) -> DataFrame:
+    """Aggregates of each `group` of two or more members. Of groups with equal members, one stays."""
     groups = members.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor("content").alias("roster"), *facts)
-    different = groups.where("n > 1").groupBy(*groups.columns[1:]).agg(F.min("group").alias("group"))
-    return lookup(members, store(different.drop("n", "roster"), "groups"), ["group"], ["content"], "inner")
+    return groups.where("n > 1").groupBy(*groups.columns[1:]).agg(F.min("group").alias("group")).drop("n", "roster")
 
 
-def _stray_seats(crowded: DataFrame, threshold: float, tile_texts: int) -> DataFrame:
-    """Tiles in which every stray meets every text that can be similar to it.
+def _seats(members: DataFrame, groups: DataFrame, tiles: Column) -> DataFrame:
+    """The members of these groups, stored once for each `tile` in which they sit."""
+    placed = lookup(members, store(groups, "groups"), ["group"], ["content"], "inner")
+    return materialize(placed.withColumn("tile", F.explode(tiles)), "seats")
 
-    With shingles ordered from rare to common, two texts share at most the shingles from their first common one on. So
-    a text joins a shingle's group only if what is `left` of it there could be enough for the group's smallest text.
-    """
-    sized = crowded.withColumn("size", F.size("shingles"))
-    postings = sized.select("content", "is_stray", "size", F.explode("shingles").alias("group"))
-    frequencies = store(postings.groupBy("group").count().where("count > 1"), "shingle-counts")
-    left = F.row_number().over(Window.partitionBy("content").orderBy(F.desc("count"), F.desc("group")))
-    ranked = lookup(postings, frequencies, ["group"], ["content"], "inner").withColumn("left", left + _SLACK)
-    prefixes = materialize(ranked.where(F.col("left") >= threshold * F.col("size")), "prefixes")
-    smallest = store(prefixes.groupBy("group").agg(F.min("size").alias("smallest")), "smallest-sets")
-    needed = threshold / (1 + threshold) * (F.col("size") + F.col("smallest"))
-    members = lookup(prefixes, smallest, ["group"], ["content"]).where(F.col("left") >= needed)
+
+def _stray_seats(crowded: DataFrame, threshold: float, tile_texts: int) -> DataFrame:
+    """Tiles in which every stray meets every text of its buckets that can be similar to it."""
+    each_rare_shingle = F.explode(_prefix(crowded, threshold)).alias("group")
+    members = materialize(crowded.select("content", "size", "is_stray", each_rare_shingle), "prefixes")
     stray_tiles = _n_tiles(F.when(F.col("is_stray"), F.col("size")), tile_texts).alias("n_stray_tiles")
-    grouped = _with_groups(members, stray_tiles, _n_tiles(F.col("size"), tile_texts).alias("n_tiles"))
+    groups = _groups(members, stray_tiles, _n_tiles(F.col("size"), tile_texts).alias("n_tiles"))
     as_member = F.transform(_all_of("n_stray_tiles"), lambda row: row * F.col("n_tiles") + _one_of("n_tiles"))
     as_stray = F.transform(_all_of("n_tiles"), lambda column: _one_of("n_stray_tiles") * F.col("n_tiles") + column)
     tiles = F.when(F.col("is_stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
-    return grouped.where("n_stray_tiles > 0").select("group", F.explode(tiles).alias("tile"), "content")
+    return _seats(members, groups.where("n_stray_tiles > 0"), tiles)
+
+
+def _prefix(sets: DataFrame, threshold: float) -> Column:
+    """A text's rarest shingles: so many that the rest would be too few to share with even its `smallest` partner.
+
+    Similar texts then have a shingle in both prefixes. That holds under any one order of the shingles, so it is enough
+    to know the counts of a bounded number of the most common.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(np.unique_counts(flattened(batch["shingles"])[0])), ["shingle", "n"])
+
+    counts = sets.select("shingles").mapInArrow(count, "shingle bigint, n bigint")
+    totals = counts.groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = totals.where("n > 1").orderBy(F.desc("n"), "shingle").limit(_RANKED_SHINGLES).toArrow()
+    ranking = KeyTable.of(common["shingle"].to_numpy(), common["n"].to_numpy(), 1)
+
+    def rarest(shingle_sets: pa.Array, lengths: pa.Array) -> pa.Array:
+        pairs = zip(shingle_sets.to_numpy(zero_copy_only=False), lengths.to_pylist(), strict=True)
+        return pa.array([own[ranking[own].argsort(kind="stable")[:length]] for own, length in pairs], shingle_sets.type)
+
+    size = F.col("size")
+    least_overlap = F.ceil(threshold / (1 + threshold) * (size + F.greatest("smallest", threshold * size)) - _SLACK)
+    return F.arrow_udf(rarest, "array<bigint>")("shingles", size - least_overlap + 1)
 
 
 def _verify_tiles(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

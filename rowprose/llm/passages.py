@@ -37,7 +37,7 @@ from rowprose.workspace import Sized, materialize, store
 MIN_WORDS = 50
 
 _SPANS = "array<struct<start: int, end: int>>"
-_PARAGRAPHS = "array<struct<number: int, content: bigint, n_words: int, buckets: array<bigint>, text: string>>"
+_PARAGRAPHS = "array<struct<number: int, content: bigint, size: int, buckets: array<bigint>, text: string>>"
 # A window's MinHash is taken over shingles of this share of its length. Longer ones collide less often by chance, and
 # shorter ones are shared by more neighbouring windows.
 _WINDOW_SHINGLE_SHARE = 0.4
@@ -124,10 +124,12 @@ def _collisions(signatures: DataFrame) -> Sized:
 def _first_paragraphs(suspects: DataFrame, read: _Reader, tile_texts: int) -> DataFrame:
     """Per `doc_no`: the numbers of its colliding paragraphs that are the first of their cluster."""
     colliding = F.inline(read(_Outline.colliding_paragraphs, _PARAGRAPHS, "collisions"))
-    paragraphs = materialize(suspects.select("doc_no", colliding), "paragraphs")
+    copies = suspects.select("doc_no", colliding).groupBy("content")
+    alike = (F.any_value(name).alias(name) for name in ("size", "buckets", "text"))
+    first_copy = F.min(F.struct("doc_no", "number")).alias("first")
+    paragraphs = materialize(copies.agg(F.count("*").alias("n_copies"), first_copy, *alike), "paragraphs")
     clusters = connected_components(link_similar(paragraphs, read.banding, tile_texts)).toDF("content", "cluster")
-    first_copies = paragraphs.groupBy("content").agg(F.min(F.struct("doc_no", "number")).alias("first"))
-    clustered = first_copies.join(clusters, "content", "left")
+    clustered = paragraphs.join(clusters, "content", "left")
     firsts = clustered.groupBy(F.coalesce("cluster", "content")).agg(F.min("first").alias("first")).select("first.*")
     return firsts.groupBy("doc_no").agg(F.collect_list("number").alias("first_paragraphs"))
 
@@ -166,13 +168,14 @@ class _Outline:
         return np.concatenate([*buckets, self._window_minhashes[run_starts(self._window_minhashes)]]).view(np.int64)
 
     def colliding_paragraphs(self, collisions: np.ndarray) -> list[tuple]:
-        """Number, hash, length, colliding buckets and text of each paragraph that has any."""
+        """Number, hash, count of different shingles, colliding buckets and text of each paragraph that has any."""
         collides, found = self._colliding_buckets(collisions), []
         for number in np.flatnonzero(collides.any(axis=1)):
             start, stop = self._paragraphs[number]
             words, text = self._words[start:stop], self.text[self._spans[0][start] : self._spans[1][stop - 1]]
             buckets = self.banding.buckets(words)[collides[number]].view(np.int64)
-            found.append((number, xxh3_64_intdigest(words.tobytes()) - 2**63, len(words), buckets, text))
+            content = xxh3_64_intdigest(words.tobytes()) - 2**63
+            found.append((number, content, len(self.banding.shingle_set(words)), buckets, text))
         return found
 
     def distinct_windows(self, collisions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
