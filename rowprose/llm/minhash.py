@@ -31,6 +31,7 @@ from rowprose.workspace import materialize, store
 TILE_TEXTS = 512
 
 _TILE_SHINGLES = 2**20
+_LOT_SHINGLES = 2**16
 _SHINGLES_AT_ONCE = 4096
 _RANKED_SHINGLES = 2**18
 # Keeps a similarity that is exactly the threshold from failing by a rounding error.
@@ -170,24 +171,31 @@ def _prefix(sets: DataFrame, threshold: float) -> Column:
 
 
 def _verify_tiles(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Add to each seat the `root` of its cluster within the tile. A `pivot`, if there is one, is its cluster's root."""
+    """Add to each seat the `root` of its cluster within the tile. A `pivot`, if there is one, is its cluster's root.
 
-    def verify(tile: pa.Table) -> pa.Table:
-        contents = tile["content"].to_numpy()
-        pivot = tile["pivot"][0].as_py() if "pivot" in tile.column_names else None
-        order = np.lexsort((contents, contents != pivot))
-        tile = tile.take(order)
-        similar = _similar_pairs(*flattened(tile["shingles"]), len(tile), threshold)
-        roots = contents[order][component_roots(len(tile), *similar)]
-        return tile.drop_columns("shingles").append_column("root", pa.array(roots))
+    Most tiles hold two or three texts, so they are handed to Python in lots.
+    """
+
+    def verify(lot: pa.Table) -> pa.Table:
+        groups, tiles, contents = (lot[name].to_numpy() for name in ("group", "tile", "content"))
+        pivots = lot["pivot"].to_numpy() if "pivot" in lot.column_names else contents
+        order = np.lexsort((contents, contents != pivots, tiles, groups))
+        starts = np.flatnonzero(run_starts(groups[order]) | run_starts(tiles[order]))
+        shingle_sets, roots = lot["shingles"].to_numpy(), contents.copy()
+        for tile in np.split(order, starts[1:]):
+            roots[tile] = contents[tile][component_roots(len(tile), *_similar_pairs(shingle_sets[tile], threshold))]
+        return lot.drop_columns(["lot", "shingles"]).append_column("root", pa.array(roots))
 
-    schema = seats.withColumn("root", F.col("content")).schema.toNullable()
-    return seats.join(sets, "content").groupBy("group", "tile").applyInArrow(verify, schema)
+    n_lots = 1 + (seats.agg(F.sum("size")).first()[0] or 0) // _LOT_SHINGLES
+    lots = seats.join(sets, "content").withColumn("lot", F.pmod(F.xxhash64("group", "tile"), F.lit(n_lots)))
+    return lots.groupBy("lot").applyInArrow(verify, seats.withColumn("root", F.col("content")).schema.toNullable())
 
 
-def _similar_pairs(shingles: np.ndarray, owners: np.ndarray, n_sets: int, threshold: float) -> tuple[np.ndarray, ...]:
+def _similar_pairs(shingle_sets: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
     """The pairs of a tile's sets that are similar. Their overlaps are a product of incidence matrices."""
-    _, columns, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    n_sets, sizes = len(shingle_sets), np.fromiter(map(len, shingle_sets), int)
+    owners = np.arange(n_sets).repeat(sizes)
+    _, columns, counts = np.unique(np.concatenate(shingle_sets), return_inverse=True, return_counts=True)
     is_shared = counts[columns] > 1
     rows, columns = owners[is_shared], (np.cumsum(counts > 1) - 1)[columns[is_shared]]
     n_shared = np.count_nonzero(counts > 1)
@@ -197,5 +205,4 @@ def _similar_pairs(shingles: np.ndarray, owners: np.ndarray, n_sets: int, thresh
         inside = (columns >= start) & (columns < start + _SHINGLES_AT_ONCE)
         incidence[rows[inside], columns[inside] - start] = 1
         overlaps += incidence @ incidence.T
-    sizes = np.bincount(owners, minlength=n_sets)
-    return np.nonzero(np.triu(overlaps + _SLACK >= threshold * (np.add.outer(sizes, sizes) - overlaps), 1))
+    return np.nonzero(overlaps + _SLACK >= threshold * (np.add.outer(sizes, sizes) - overlaps))

@@ -87,8 +87,8 @@ class _Reader:
             raise ValueError("min_words must be at least the length of a shingle")
 
     def __call__(self, method: Callable[..., Any], returns: str, *arguments: str) -> Column:
-        def run(text: bytes, *values: list[int] | None) -> Any:
-            arrays = (np.array(value or (), np.int64) for value in values)
+        def run(text: bytes, *values: np.ndarray | None) -> Any:
+            arrays = (np.zeros(0, int) if value is None else value for value in values)
             return method(_Outline(text, self.min_words, self.banding), *arrays)
 
         return per_text(run, returns, "text", *arguments)
@@ -154,6 +154,12 @@ def _without_spans() -> Column:
     return F.when(F.isnull("spans"), F.col("row.text")).otherwise(F.transform(F.array(utf8("row.text")), cut)[0])
 
 
+def _marked(places: np.ndarray, length: int) -> np.ndarray:
+    marks = np.zeros(length, bool)
+    marks[places] = True
+    return marks
+
+
 @dataclass(frozen=True)
 class _Outline:
     """The paragraphs and windows of one text. `collisions` are places in the list of its `bands`."""
@@ -170,7 +176,7 @@ class _Outline:
     def colliding_paragraphs(self, collisions: np.ndarray) -> list[tuple]:
         """Number, hash, count of different shingles, colliding buckets and text of each paragraph that has any."""
         collides, found = self._colliding_buckets(collisions), []
-        for number in np.flatnonzero(collides.any(axis=1)):
+        for number in np.flatnonzero(collides.any(axis=1)).tolist():
             start, stop = self._paragraphs[number]
             words, text = self._words[start:stop], self.text[self._spans[0][start] : self._spans[1][stop - 1]]
             buckets = self.banding.buckets(words)[collides[number]].view(np.int64)
@@ -193,7 +199,8 @@ class _Outline:
         starts, contents = self._colliding_windows(collisions)
         _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
         first_starts = starts[firsts][kinds]
-        later = starts[~np.isin(first_starts, first_windows) | (starts >= first_starts + self.min_words)]
+        is_own = _marked(first_windows, len(self._words))[first_starts]
+        later = starts[~is_own | (starts >= first_starts + self.min_words)]
         ranges = np.concatenate([self._paragraphs[later_paragraphs], np.column_stack([later, later + self.min_words])])
         opened, closed = (np.bincount(ends, minlength=len(self._words) + 1) for ends in ranges.T)
         removed = np.cumsum(opened - closed) > 0
@@ -230,8 +237,9 @@ class _Outline:
         return collides
 
     def _colliding_windows(self, collisions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = len(self._paragraphs) * self.banding.shape[0] + np.cumsum(run_starts(self._window_minhashes)) - 1
-        starts = np.flatnonzero(np.isin(places, collisions))
+        n_buckets, minhashes = len(self._paragraphs) * self.banding.shape[0], self._window_minhashes
+        collides = _marked(collisions, n_buckets + len(minhashes))[n_buckets:]
+        starts = np.flatnonzero(collides[run_starts(minhashes).cumsum() - 1])
         return starts, ngram_hashes(self._words, self.min_words)[starts]
 
     def _byte_span(self, first: int, after: int) -> tuple[int, int]:

@@ -37,11 +37,14 @@ def per_slice(function: Callable[..., pa.Array], returns: str, content: Column,
 
 
 def per_text(function: Callable[..., Any], returns: str, text: Column | str = "text", *others: Column | str) -> Column:
-    """A column computed by `function` from each text's `utf8` bytes and the row's `others`. A struct is a tuple."""
+    """A column computed by `function` from each text's `utf8` bytes and the row's `others`.
+
+    Lists come as NumPy arrays, and a struct is returned as a tuple.
+    """
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def run(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), result_type)
+        return pa.array(list(map(function, *(column.to_numpy(False) for column in columns))), result_type)
 
     return per_slice(run, returns, utf8(text), *others)
 
