@@ -76,7 +76,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     is gathered; if it has over two million entries, it is fitted again to half as many texts. Other labels, null
     included, are ignored. Without texts of both classes the two models are equal, and every score is the base rate.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)").dropna()
     trigrams = materialize(_count_trigrams(sample_texts(docs, known, max_documents)), "toxicity-trigrams")
     bigrams = materialize(_continuations(trigrams, _PLACES[1:]), "toxicity-bigrams")
     vocabulary = store(_continuations(bigrams, _PLACES[2:]), "toxicity-words")
@@ -155,27 +155,30 @@ def _continuations(longer: DataFrame, places: tuple[str, ...]) -> DataFrame:
 
 
 def _telling_words(vocabulary: DataFrame, bigrams: DataFrame) -> Sized:
-    """The words that tell the classes apart by themselves, or as a pair of otherwise neutral words."""
-    alone = _lopsided(vocabulary).select("word")
+    """The words that tell the classes apart by themselves, or in a pair that leans as neither of its words does."""
+    alone = materialize(_lopsided(vocabulary).select("word", "leans_toxic"), "telling-alone")
     varied = F.col("ordinary") + F.col("toxic") >= _LEAST_VARIETY * F.col("occurrences")
     pairs = _lopsided(bigrams).where(varied & (F.col("second") != _START))
-    neutral_pairs = pairs.join(alone, "word", "left_anti").join(alone.toDF("second"), "second", "left_anti")
-    return store(alone.union(neutral_pairs.select(F.explode(F.array("second", "word")))).distinct(), "telling-words")
+    for place in ("second", "word"):
+        pairs = pairs.join(alone.toDF(place, "leans_toxic"), [place, "leans_toxic"], "left_anti")
+    in_pairs = pairs.select(F.explode(F.array("second", "word")))
+    return store(alone.select("word").union(in_pairs).distinct(), "telling-words")
 
 
 def _lopsided(counts: DataFrame) -> DataFrame:
-    """The rows that are many times as usual in one class as in the other, beyond chance.
+    """The rows that are many times as usual in one class as in the other, beyond chance, with `leans_toxic`.
 
     That is judged by the likelihood-ratio statistic (Dunning, 1993). In n tests, chance rarely lifts any above 2 ln n.
     """
     n_tests, *totals = counts.agg(F.count("*"), *map(F.sum, _CLASSES)).first()
     if not all(totals):
-        return counts.where(F.lit(False))
+        return counts.limit(0).withColumn("leans_toxic", F.lit(False))
     rates = {name: F.col(name) / total for name, total in zip(_CLASSES, totals, strict=True)}
     joint_rate = (F.col("ordinary") + F.col("toxic")) / sum(totals)
     statistic = 2 * sum(F.coalesce(F.col(name) * F.log(rate / joint_rate), F.lit(0.0)) for name, rate in rates.items())
     far_apart = F.greatest(*rates.values()) >= _LEAST_RATE_RATIO * F.least(*rates.values())
-    return counts.where(far_apart & (statistic >= 2 * math.log(max(n_tests, _FEWEST_TESTS))))
+    significant = counts.where(far_apart & (statistic >= 2 * math.log(max(n_tests, _FEWEST_TESTS))))
+    return significant.withColumn("leans_toxic", rates["toxic"] > rates["ordinary"])
 
 
 def _in_symbols(trigrams: DataFrame, telling: Sized) -> DataFrame:
