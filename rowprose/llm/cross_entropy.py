@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rowprose.llm.arrays import run_starts
 from rowprose.llm.documents import document_key
-from rowprose.llm.tasks import as_lists, flattened, per_text, slices, utf8
+from rowprose.llm.tasks import flattened, per_text, slices, utf8
 from rowprose.llm.text import odd_factors, word_hashes
 from rowprose.operators.joins import lookup
 from rowprose.workspace import materialize, ship_library, store
@@ -79,8 +79,8 @@ def score_cross_entropy(
     )
     targets = store(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct(), "target-ids")
     blocks = lookup(tokenized, targets, ["doc_id"], salt_by=()).fillna(False, "in_target")
-    counts = ", ".join(f"{model} array<bigint>" for model in _MODELS)
-    requests = blocks.groupBy("block").applyInArrow(ask, f"block bigint, shard bigint, ngrams array<bigint>, {counts}")
+    counts = ", ".join(f"{model} binary" for model in _MODELS)
+    requests = blocks.groupBy("block").applyInArrow(ask, f"block bigint, shard bigint, ngrams binary, {counts}")
     answers = requests.groupBy("shard").applyInArrow(_answer, f"block bigint, shard bigint, {counts}")
     losses = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     scored = losses.applyInArrow(score, "doc_id bigint, n_words bigint, target_loss double, background_loss double")
@@ -111,15 +111,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Replace the counts in a shard's requests by those of the whole corpus."""
-    codes, _ = pd.factorize(pc.list_flatten(requests["ngrams"]).to_numpy())
-    offsets = np.append(0, pc.list_value_length(requests["ngrams"]).to_numpy().cumsum())
+    codes, _ = pd.factorize(_unpacked(requests["ngrams"]))
+    sizes = pc.binary_length(requests["ngrams"]).to_numpy() // 8
     answers = requests.select(["block", "shard"])
     for model in _MODELS:
-        totals = np.bincount(codes, pc.list_flatten(requests[model]).to_numpy()).astype(np.int64)
-        answers = answers.append_column(model, as_lists(totals[codes], offsets))
+        totals = np.bincount(codes, _unpacked(requests[model])).astype(np.int64)
+        answers = answers.append_column(model, _packed(totals[codes], sizes.cumsum() - sizes))
     return answers
 
 
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The runs of integers that begin at `starts`, each with all first bytes, then all second bytes, and so on.
+
+    Most of those stretches are zeros or repeat, so the shuffle compresses them far better than lists.
+    """
+    planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
+    return pa.array([run.tobytes("F") for run in np.split(planes, starts[1:])], pa.binary())
+
+
+def _unpacked(runs: pa.ChunkedArray) -> np.ndarray:
+    planes = np.concatenate([np.frombuffer(run, np.uint8).reshape(8, -1) for run in runs.to_numpy()], axis=1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 @dataclass(frozen=True)
 class _Block:
     """The documents of one block. Its n-grams are listed in an order that does not depend on that of the rows."""
@@ -136,9 +150,8 @@ class _Block:
             counts["target"] += np.bincount(codes[self._in_target], minlength=len(ngrams))
             counts["background"] += np.bincount(codes, minlength=len(ngrams))
         starts = np.flatnonzero(run_starts(shards))
-        offsets = np.append(starts, len(ngrams))
-        lists = {name: as_lists(values, offsets) for name, values in {"ngrams": ngrams.to_numpy(), **counts}.items()}
-        return pa.table({"block": pa.repeat(self.documents["block"][0], len(starts)), "shard": shards[starts], **lists})
+        runs = {name: _packed(values, starts) for name, values in {"ngrams": ngrams.to_numpy(), **counts}.items()}
+        return pa.table({"block": pa.repeat(self.documents["block"][0], len(starts)), "shard": shards[starts], **runs})
 
     def losses(self, answers: pa.Table, n_symbols: int, context_prior: float) -> pa.Table:
         """Each document's mean loss under both models, given the shards' answers to the `requests`."""
@@ -147,11 +160,11 @@ class _Block:
         codes = [self._distinct[0].get_indexer(keys) for keys in self._ngrams_by_order()]
         own_counts = [_occurrences(owners << 32 | order) for order in codes]
         answers = answers.sort_by("shard")
-        totals = {model: pc.list_flatten(answers[model]).to_numpy() for model in _MODELS}
+        totals = {model: _unpacked(answers[model]) for model in _MODELS}
         sizes = {model: counts[codes[0][0]] for model, counts in totals.items()}
         result = {"doc_id": self.documents["doc_id"], "n_words": n_tokens - 1}
         for model, is_counted in zip(_MODELS, (self._in_target, True), strict=True):
-            scale = sizes["target"] / sizes[model]
+            scale = sizes["target"] / max(sizes[model], 1)
             size, word, pair = (
                 scale * (totals[model][order] - is_counted * own) for order, own in zip(codes, own_counts, strict=True)
             )
