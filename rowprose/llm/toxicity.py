@@ -75,6 +75,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     At most `max_documents` different texts per class are counted, each of them whole. The model is measured before it
     is gathered; if it has over two million entries, it is fitted again to half as many texts. Other labels, null
     included, are ignored. Without texts of both classes the two models are equal, and every score is the base rate.
+    That is taken as at most one half, so that no text is called toxic without evidence.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)").dropna()
     trigrams = materialize(_count_trigrams(sample_texts(docs, known, max_documents)), "toxicity-trigrams")
@@ -95,7 +96,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
         shared_backoff=_shared_backoff(orders[0]),
         discounted=discounted,
         backoff_weights=backoff_weights,
-        prior_log_odds=math.log((n_toxic + 1) / (n_ordinary + 1)),
+        prior_log_odds=min(math.log((n_toxic + 1) / (n_ordinary + 1)), 0.0),
     )
 
 

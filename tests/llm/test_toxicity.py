@@ -57,11 +57,11 @@ def test_odd_rows_are_scored_and_only_the_toxic_go(spark, model):
     docs = documents(spark, [*odd_documents(0), (99, "you grubnik")])
     scores = toxicity.score_toxicity(docs, model).collect()
     assert len(scores) == docs.count()
-    assert [row.score for row in scores if row.doc_id in (0, 1, 2)] == [pytest.approx(232 / 454)] * 3
+    assert [row.score for row in scores if row.doc_id in (0, 1, 2)] == [0.5] * 3
     assert_same_rows(toxicity.drop_toxic(docs, model).collect(), docs.where("doc_id IS DISTINCT FROM 99").collect())
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(1, 0)], 1 / 3)])
+@pytest.mark.parametrize(("labels", "score"), [([(1, 1), (2, 1)], 1 / 2), ([(1, 0)], 1 / 3)])
 def test_without_both_classes_every_score_is_the_base_rate(spark, labels, score):
     docs = documents(spark, [(1, "a b c"), (2, "grubnik")])
     model = toxicity.train_toxicity(docs, frame(spark, labels, LABELS))
