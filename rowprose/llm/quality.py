@@ -52,6 +52,29 @@ RULES = (
 )
 
 
+@dataclass(frozen=True)
+class Standard:
+    """What documents are held to.
+
+    Attributes:
+        rules: The ratios that get adaptive limits.
+        reach: How many spreads beyond the quartiles a limit lies.
+        min_documents: A smaller group takes the limits of its language's merged sketches, and a smaller language those
+            of the whole corpus.
+        min_words: A shorter text is unusable in any group.
+        max_repeat_percent: So is one in which more of the words repeat.
+    """
+
+    rules: Sequence[Rule] = RULES
+    reach: float = 3.0
+    min_documents: int = 50
+    min_words: int = 50
+    max_repeat_percent: int = 50
+
+
+DEFAULT_STANDARD = Standard()
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Per row: `doc_id`, `group` (a struct of `lang` and `source`) and these counts over the whole text.
 
@@ -63,9 +86,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     All are zero for a text that is null or has no word.
     """
-    counts = per_text(_count, ", ".join(f"{name} bigint" for name in COUNTS))
-    group = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
-    return docs.select("doc_id", group.alias("group"), fields(counts))
+    return docs.select("doc_id", *_measures())
 
 
 def sketch_ratios(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -74,53 +95,56 @@ def sketch_ratios(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     return sketch.build(measured.select("group", F.explode(ratios).alias("rule", "ratio")), ["group", "rule"], "ratio")
 
 
-def adaptive_limits(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_documents: int = 50
-) -> DataFrame:
-    """Per `group`: `limits`, which maps each rule to its `low` and `high`, `reach` spreads beyond the quartiles.
-
-    A group with fewer than `min_documents` takes the limits of its language's merged sketches, and a language that
-    small those of the whole corpus.
-    """
+def adaptive_limits(sketches: DataFrame, standard: Standard = DEFAULT_STANDARD) -> DataFrame:
+    """Per `group`: `limits`, which maps each rule to its `low` and `high`."""
     pools = F.array(_pool(_GROUP, "group.lang", "group.source"), _pool(_LANGUAGE, "group.lang"), _pool(_CORPUS))
     merged = sketch.merge(sketches.withColumn("pool", F.explode(pools)), ["pool", "rule"])
     quartiles = sketch.quantiles(merged, ["pool", "rule"], {"lower": 0.25, "upper": 0.75})
-    fences = F.coalesce(*(F.when(F.col("rule") == rule.name, _fences(rule, reach)) for rule in rules))
+    of_rules = (F.when(F.col("rule") == rule.name, _fences(rule, standard.reach)) for rule in standard.rules)
     by_pool = quartiles.groupBy("pool").agg(
-        F.max("n").alias("n"), F.collect_list(F.struct("rule", fences.alias("fences"))).alias("limits")
+        F.max("n").alias("n"), F.collect_list(F.struct("rule", F.coalesce(*of_rules).alias("fences"))).alias("limits")
     )
-    usable = by_pool.where((F.col("n") >= min_documents) | (F.col("pool.level") == _CORPUS))
+    usable = by_pool.where((F.col("n") >= standard.min_documents) | (F.col("pool.level") == _CORPUS))
     wanted = sketches.select("group").distinct().withColumn("pool", F.explode(pools))
     offered = lookup(wanted, store(usable, "pooled-limits"), ["pool"], ["group"], "inner")
     return offered.groupBy("group").agg(F.map_from_entries(F.min_by("limits", "pool.level")).alias("limits"))
 
 
-def judge_quality(
-    docs: DataFrame,
-    rules: Sequence[Rule] = RULES,
-    reach: float = 3.0,
-    min_documents: int = 50,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
-) -> DataFrame:
+def judge_quality(docs: DataFrame, standard: Standard = DEFAULT_STANDARD) -> DataFrame:
     """Per row of documents with `lang` and `source`: `doc_id`, the `COUNTS` of `measure`, and the verdict.
 
-    `base_failed` tells that a text is unusable in any group: it has fewer than `min_words` words, as null and empty
-    texts do, or more than `max_repeat_percent` of them repeat. `failed_rules` names the adaptive limits that it
-    breaks; a ratio exactly on a limit passes. It is `kept` if neither applies.
+    `base_failed` tells that a text is unusable in any group, as null and empty texts are. `failed_rules` names the
+    adaptive limits that it breaks; a ratio exactly on a limit passes. It is `kept` if neither applies.
 
     A null language or source is a value of its own. Repeated rows all count and are all returned, and an empty table
     gives no rows.
     """
     measured = materialize(measure(docs), "quality-counts")
-    sketches = materialize(sketch_ratios(measured, rules), "quality-sketches")
-    limits = store(adaptive_limits(sketches, rules, reach, min_documents), "quality-limits")
+    return _judged(measured, measured, standard).select("doc_id", *COUNTS, "base_failed", "failed_rules", "kept")
+
+
+def drop_low_quality(docs: DataFrame, standard: Standard = DEFAULT_STANDARD) -> DataFrame:
+    """The rows that `judge_quality` keeps, with their columns unchanged. The texts are read twice."""
+    rows = docs.select("doc_id", F.struct("*").alias("row"), *_measures())
+    return _judged(rows, measure(docs), standard).where("kept").select("row.*")
+
+
+def _measures() -> tuple[Column, Column]:
+    group = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
+    return group.alias("group"), fields(per_text(_count, ", ".join(f"{name} bigint" for name in COUNTS)))
+
+
+def _judged(rows: DataFrame, corpus: DataFrame, standard: Standard) -> DataFrame:
+    """Join measured rows with the limits that the measured corpus implies, and add the verdict."""
+    sketches = materialize(sketch_ratios(corpus, standard.rules), "quality-sketches")
+    limits = store(adaptive_limits(sketches, standard), "quality-limits")
     n_words = F.col("n_words")
-    base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    failed = F.array_compact(F.array(*(F.when(_breaks(rule), rule.name) for rule in rules)))
-    judged = lookup(measured, limits, ["group"], ["doc_id"]).select(
-        "doc_id", *COUNTS, base_failed.alias("base_failed"), failed.alias("failed_rules")
-    )
+    repeats_itself = 100 * F.col("n_repeat_words") > standard.max_repeat_percent * n_words
+    verdicts = {
+        "base_failed": (n_words < standard.min_words) | repeats_itself,
+        "failed_rules": F.array_compact(F.array(*(F.when(_breaks(rule), rule.name) for rule in standard.rules))),
+    }
+    judged = lookup(rows, limits, ["group"], ["doc_id"]).withColumns(verdicts)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 

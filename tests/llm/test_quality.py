@@ -49,8 +49,11 @@ def test_the_same_text_passes_among_its_kind_and_fails_elsewhere(spark):
     rows = [(None, write(seed), *group) for group, write in groups.items() for seed in range(60)]
     rows += [(1, long_words(1), "xx", "web"), (2, code(1), "xx", "web"), (3, prose(1, 80), "de", None)]
     rows += [(4, long_words(1), "de", "tiny"), (5, prose(1, 80), "de", "tiny"), (6, prose(1, 80), None, None)]
-    rejected = quality.judge_quality(documents(spark, rows)).where("NOT kept").select("doc_id", "failed_rules")
+    docs = documents(spark, rows)
+    rejected = quality.judge_quality(docs).where("NOT kept").select("doc_id", "failed_rules")
     assert dict(rejected.collect()) == {1: ["word_length"], 2: ["symbols"], 3: ["word_length"], 5: ["word_length"]}
+    kept = [row for row in docs.collect() if row.doc_id not in (1, 2, 3, 5)]
+    assert_same_rows(quality.drop_low_quality(docs).collect(), kept)
 
 
 def test_merged_sketches_equal_one_sketch_and_keep_their_error(spark):
