@@ -73,7 +73,7 @@ def read_blocks(spark: SparkSession, config: BuildConfig) -> DataFrame:
         return deliveries.read_csv_files(spark, config.input_path, config.encoding, config.keep_order)
     if config.input_format == "deliveries":
         table = spark.read.schema(deliveries.DELIVERIES_SCHEMA).parquet(config.input_path)
-        return deliveries.split_deliveries(table, config.encoding, config.keep_order)
+        return deliveries.read_deliveries(table, config.encoding, config.keep_order)
     if config.input_format == "pieces":
         table = spark.read.schema(deliveries.PIECES_SCHEMA).parquet(config.input_path)
         return deliveries.split_pieces(table, config.encoding, config.keep_order)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowprose.operators.records import parse_records
 from rowprose.profiles import Profile
-from rowprose.sources.deliveries import split_deliveries
+from rowprose.sources.deliveries import read_deliveries
 from rowprose.sources.tables import HOUSEHOLD, read_system_prompt, read_table, with_codebook, with_labels
 
 KEY = "household_id"
@@ -40,7 +40,7 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV files as blocks of records."""
-    return split_deliveries(read_table(spark, data_dir, "survey_files"))
+    return read_deliveries(read_table(spark, data_dir, "survey_files"))
 
 
 def worded(spark: SparkSession, data_dir: str, profile: Profile = HOUSEHOLD) -> Profile:

@@ -70,6 +70,14 @@ def of_pieces(pieces: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     return _cut_at_line_ends(joined).select("file_id", "chunk", "starts_file", "content")
 
 
+def of_cells(table: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunks of a table of `file_id` and `file_bytes`. The one task that reads a cell only slices it."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("file_bytes"), F.lit(1)), F.lit(chunk_bytes))
+    slices = F.transform(starts, lambda start: F.substr("file_bytes", start, F.lit(chunk_bytes)))
+    runs = table.select("file_id", F.posexplode(slices).alias("chunk", "content"))
+    return _cut_at_line_ends(runs.repartition(shuffle_width(table), "file_id", "chunk")).drop("ends_file")
+
+
 def hand_back(chunks: DataFrame, column: str) -> DataFrame:
     """Move the start of each chunk that has an `owner` to the end of that earlier chunk.
 

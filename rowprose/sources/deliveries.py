@@ -29,7 +29,10 @@ _WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
 def split_deliveries(deliveries: DataFrame, default_encoding: str = "utf-8", traced: bool = False) -> DataFrame:
-    """Blocks from a table of whole files. `default_encoding` applies unless a file declares UTF-8 or ISO-8859-1."""
+    """Blocks from a table or stream of whole files, each of which is cut into records by the task that reads it.
+
+    `default_encoding` applies unless a file declares UTF-8 or ISO-8859-1.
+    """
     content, text, records = F.col("file_bytes"), F.col("text"), F.col("records")
     decoded = csv_text.decode(content, default_encoding)
     for encoding in _DECLARED_ENCODINGS:
@@ -53,6 +56,23 @@ def split_deliveries(deliveries: DataFrame, default_encoding: str = "utf-8", tra
     return all_blocks.repartition(shuffle_width(deliveries), "file_id", "records_before")
 
 
+def read_deliveries(
+    deliveries: DataFrame,
+    default_encoding: str = "utf-8",
+    traced: bool = False,
+    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+    chunk_bytes: int = byte_chunks.CHUNK_BYTES,
+) -> DataFrame:
+    """The records of `split_deliveries` for a table, with each file over `whole_file_bytes` shared among tasks."""
+    declared, is_large = F.col("file_encoding"), F.length("file_bytes") > whole_file_bytes
+    encoding = F.when(declared.isin(*_DECLARED_ENCODINGS), declared).otherwise(default_encoding)
+    blocks = split_deliveries(deliveries.where(~is_large.eqNullSafe(True)), default_encoding, traced)
+    for name in deliveries.where(is_large).agg(F.collect_set(encoding)).first()[0]:
+        chunks = byte_chunks.of_cells(deliveries.where(is_large & (encoding == name)), chunk_bytes)
+        blocks = blocks.union(blocks_of_chunks(chunks, name, traced))
+    return blocks
+
+
 def split_pieces(
     pieces: DataFrame, encoding: str = "utf-8", traced: bool = False, chunk_bytes: int = byte_chunks.CHUNK_BYTES
 ) -> DataFrame:

@@ -19,7 +19,14 @@ import pytest
 from rowprose.functions.csv_fields import NA_WORDS
 from rowprose.operators import csv_records
 from rowprose.queries import builds, builds_sql, deliveries, privacy_sql, streams
-from rowprose.sources.deliveries import DELIVERIES_SCHEMA, PIECES_SCHEMA, read_csv_files, split_deliveries, split_pieces
+from rowprose.sources.deliveries import (
+    DELIVERIES_SCHEMA,
+    PIECES_SCHEMA,
+    read_csv_files,
+    read_deliveries,
+    split_deliveries,
+    split_pieces,
+)
 from rowprose.sources.tables import HOUSEHOLD, SCHEMAS
 from rowprose.workspace import OUTPUT_SETTING, output_path
 from tests.helpers import arrow_table, assert_same_rows, connect, frame, table_rows, written_lines
@@ -239,6 +246,14 @@ def test_a_file_reads_the_same_wherever_its_pieces_were_cut(spark):
     assert_read_like_python(split_pieces(table, traced=True, chunk_bytes=1), [content])
 
 
+def test_a_large_table_cell_reads_the_same_as_a_small_one(spark):
+    contents = [awkward_csv(0, ["\r\n", "\r"]), awkward_csv(1, ["\n"], 5), b""]
+    table = frame(spark, [(n, "a.csv", "iso-8859-1", content) for n, content in enumerate(contents)], DELIVERIES_SCHEMA)
+    blocks = read_deliveries(table, traced=True, whole_file_bytes=1000, chunk_bytes=97)
+    assert_read_like_python(blocks, contents, "iso-8859-1")
+    assert blocks.count() > 50
+
+
 def test_one_large_file_is_built_in_input_order(spark, data_dir):
     pieces = sorted(table_rows(data_dir, "survey_export"), key=lambda piece: piece["piece_id"])
     export = read_with_python(0, b"".join(piece["piece_bytes"] for piece in pieces), None)
