@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rowprose.functions.literals import quoted
-from rowprose.llm.arrays import run_starts
+from rowprose.llm.arrays import first_of_run
 from rowprose.llm.documents import document_key, keyed_rows
 from rowprose.llm.minhash import TILE_TEXTS, Banding, link_similar
 from rowprose.llm.tasks import fields, per_text, utf8
@@ -171,7 +171,7 @@ class _Outline:
     def bands(self) -> np.ndarray:
         """The buckets of each paragraph, then the MinHash of each run of windows that share one."""
         buckets = [self.banding.buckets(self._words[start:stop]) for start, stop in self._paragraphs]
-        return np.concatenate([*buckets, self._window_minhashes[run_starts(self._window_minhashes)]]).view(np.int64)
+        return np.concatenate([*buckets, self._window_minhashes[self._run_starts]]).view(np.int64)
 
     def colliding_paragraphs(self, collisions: np.ndarray) -> list[tuple]:
         """Number, hash, count of different shingles, colliding buckets and text of each paragraph that has any."""
@@ -231,15 +231,21 @@ class _Outline:
             minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
         return minima
 
+    @cached_property
+    def _run_starts(self) -> np.ndarray:
+        """Whether each window starts a run. In periodic text all share a MinHash, so long runs are cut and collide."""
+        minhashes = self._window_minhashes
+        return (np.arange(len(minhashes)) - first_of_run(minhashes)) % self.min_words == 0
+
     def _colliding_buckets(self, collisions: np.ndarray) -> np.ndarray:
         collides = np.zeros((len(self._paragraphs), self.banding.shape[0]), bool)
         collides.flat[collisions[collisions < collides.size]] = True
         return collides
 
     def _colliding_windows(self, collisions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        n_buckets, minhashes = len(self._paragraphs) * self.banding.shape[0], self._window_minhashes
-        collides = _marked(collisions, n_buckets + len(minhashes))[n_buckets:]
-        starts = np.flatnonzero(collides[run_starts(minhashes).cumsum() - 1])
+        n_buckets = len(self._paragraphs) * self.banding.shape[0]
+        collides = _marked(collisions, n_buckets + len(self._run_starts))[n_buckets:]
+        starts = np.flatnonzero(collides[self._run_starts.cumsum() - 1])
         return starts, ngram_hashes(self._words, self.min_words)[starts]
 
     def _byte_span(self, first: int, after: int) -> tuple[int, int]:

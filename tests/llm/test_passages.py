@@ -63,6 +63,7 @@ def test_later_paragraphs_and_passages_go_and_everything_else_stays_as_it_is(spa
         (f" {passage} {prose(2, 20)}\n", f"{prose(2, 20)}\n"),
         (f"clean  text\n{short}\n\t", None),
         (f"{prose('own', 55)} again {prose('own', 55)} ", f"{prose('own', 55)} again"),
+        ("tick tock " * 500, " ".join(["tick tock"] * 25)),
         (passage, ""),
     ]
     found = assert_like_plain(spark, [text for text, _ in cases])
