@@ -33,7 +33,7 @@ TILE_TEXTS = 512
 _TILE_SHINGLES = 2**20
 _LOT_SHINGLES = 2**16
 _SHINGLES_AT_ONCE = 4096
-_RANKED_SHINGLES = 2**18
+_RANKED_SHINGLES = 2**20
 # Keeps a similarity that is exactly the threshold from failing by a rounding error.
 _SLACK = 1e-9
 
@@ -151,15 +151,7 @@ def _prefix(sets: DataFrame, threshold: float) -> Column:
     Similar texts then have a shingle in both prefixes. That holds under any one order of the shingles, so it is enough
     to know the counts of a bounded number of the most common.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(list(np.unique_counts(flattened(batch["shingles"])[0])), ["shingle", "n"])
-
-    counts = sets.select("shingles").mapInArrow(count, "shingle bigint, n bigint")
-    totals = counts.groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = totals.where("n > 1").orderBy(F.desc("n"), "shingle").limit(_RANKED_SHINGLES).toArrow()
-    ranking = KeyTable.of(common["shingle"].to_numpy(), common["n"].to_numpy(), 1)
+    ranking = _common_shingles(sets)
 
     def rarest(shingle_sets: pa.Array, lengths: pa.Array) -> pa.Array:
         pairs = zip(shingle_sets.to_numpy(zero_copy_only=False), lengths.to_pylist(), strict=True)
@@ -170,6 +162,23 @@ def _prefix(sets: DataFrame, threshold: float) -> Column:
     return F.arrow_udf(rarest, "array<bigint>")("shingles", size - least_overlap + 1)
 
 
+def _common_shingles(sets: DataFrame) -> KeyTable:
+    """The counts from that power of two on which at most `_RANKED_SHINGLES` reach. Any other shingle counts as one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(np.unique_counts(flattened(batch["shingles"])[0])), ["shingle", "n"])
+
+    counts = sets.select("shingles").mapInArrow(count, "shingle bigint, n bigint")
+    totals = store(counts.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1"), "shingle-counts")
+    least, n_common = 2, totals.n_rows
+    while n_common > _RANKED_SHINGLES:
+        least *= 2
+        n_common = totals.frame.where(F.col("n") >= least).count()
+    common = totals.frame.where(F.col("n") >= least).toArrow()
+    return KeyTable.of(common["shingle"].to_numpy(), common["n"].to_numpy(), 1)
+
+
 def _verify_tiles(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Add to each seat the `root` of its cluster within the tile. A `pivot`, if there is one, is its cluster's root.
 

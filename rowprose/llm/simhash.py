@@ -39,6 +39,7 @@ _LARGEST_DISTANCE = 6
 _FEWEST_SHARD_BITS = 10
 _VARIANTS_PER_SHARD = 2**21
 _VARIANTS_PER_TASK = 2**24
+_MOST_TASKS = 100_000
 _HASHES_AT_ONCE = 2**16
 
 
@@ -102,7 +103,7 @@ def link_fingerprints(distinct: Sized, max_distance: int = MAX_DISTANCE) -> Data
     ship_library()
     # A bundle is a few bytes that stand for much work, so the width follows the variants and not the shuffled bytes.
     by_work = math.ceil(distinct.n_rows * len(_ball(radius)) / _VARIANTS_PER_TASK)
-    n_tasks = max(by_work, bundles.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(min(by_work, _MOST_TASKS), bundles.sparkSession.sparkContext.defaultParallelism)
     return bundles.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(collide, "a bigint, b bigint")
 
 
