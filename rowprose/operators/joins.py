@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowprose.workspace import Sized
+from rowprose.workspace import Sized, store
 
 BROADCAST_SETTING = "spark.rowprose.broadcastBytes"
 _MOST_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -49,9 +49,10 @@ def lookup(facts: DataFrame, table: Sized, on: Sequence[str], salt_by: Sequence[
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
     """The hashes of the hot keys, and the number of parts that the hottest of them needs."""
     seen = Observation()
-    counts = facts.groupBy(F.xxhash64(*on)).count().observe(seen, F.sum("count").alias("total"))
-    largest = counts.where(F.col("count") > _FEWEST_HOT_ROWS).orderBy(F.desc("count")).take(_SHARES)
-    if not largest:
+    counts = facts.groupBy(F.xxhash64(*on).alias("hash")).count().observe(seen, F.sum("count").alias("total"))
+    frequent = store(counts.where(F.col("count") > _FEWEST_HOT_ROWS), "key-counts")
+    if not frequent.n_rows:
         return [], 1
     fair = max(seen.get["total"] / _SHARES, _FEWEST_HOT_ROWS)
-    return [key for key, count in largest if count > fair], min(math.ceil(largest[0]["count"] / fair), _SHARES)
+    hot = dict(frequent.frame.where(F.col("count") > fair).collect())
+    return list(hot), math.ceil(max(hot.values(), default=fair) / fair)
