@@ -28,7 +28,7 @@ def fits_broadcast(table: Sized) -> bool:
 
 
 def lookup(facts: DataFrame, table: Sized, on: Sequence[str], salt_by: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to a table that has one row per key; `how` is `left` or `inner`.
+    """Join `facts` to a table that has one row per key if `how` is `left` or `inner`, or any if it is `left_semi`.
 
     A small table is broadcast. Otherwise the facts' keys are counted, and the facts themselves are shuffled once.
     Those of a hot key are split by a hash of the `salt_by` columns, which must vary within a key, and only the table's

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -144,8 +144,7 @@ def _write_subset(lines: DataFrame, index: DataFrame, keys: _Keys, path: str, se
     shuffled = sample.shuffle(chosen, keys.identity, settings.seed, at_most=max(settings.total, 1))
     drawn = store(shuffled.select(*keys.text, "decile", "slot", "position"), "drawn")
 
-    wanted = replace(drawn, frame=drawn.frame.select(*keys.text).distinct())
-    found = lookup(lines, wanted, keys.text, salt_by=(), how="inner").dropDuplicates(list(keys.text))
+    found = lookup(lines, drawn, keys.text, salt_by=(), how="left_semi").dropDuplicates(list(keys.text))
     texts = found.join(drawn.frame, list(keys.text)).withColumn("record", strip_long("raw_line"))
     progress = (F.col("position") - 1) / max(drawn.n_rows, 1)
     jsonl.write_records_in_order(texts, path, ["position"], progress, 1 + drawn.n_rows // _RECORDS_PER_FILE)
