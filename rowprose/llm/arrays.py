@@ -5,25 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 
 @dataclass(frozen=True)
 class KeyTable:
     """A mapping from 64-bit keys to values that looks up many keys at once. The last value is the default."""
 
-    keys: np.ndarray
+    keys: pd.Index
     values: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray, default: float) -> KeyTable:
-        order = np.argsort(keys)
-        return cls(keys[order], np.concatenate([values[order], np.full((1, *values.shape[1:]), default, values.dtype)]))
+        return cls(pd.Index(keys), np.concatenate([values, np.full((1, *values.shape[1:]), default, values.dtype)]))
 
     def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
-        places = self.keys.searchsorted(wanted)
-        if len(self.keys):
-            places[self.keys.take(places, mode="clip") != wanted] = len(self.keys)
-        return self.values.take(places, axis=0)
+        return self.values.take(self.keys.get_indexer(wanted), axis=0)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ Each class has its own interpolated model (Chen and Goodman, 1998): discounted t
 continuation counts of bigrams and of words. Below that, both back off to counts that they share, in two ways:
 
 - The lowest order of either model is the continuation distribution of both classes together.
-- A word that is too rare to judge, or about as usual in one class as in the other, is predicted in two steps: the
+- A word that is too rare to assess, or about as usual in one class as in the other, is predicted in two steps: the
   class's model predicts that *some* such word comes, and the shared counts say which. Without this, the chance
   differences between two sparse models would add up over a text and drown the few expressions that matter.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rowprose.llm.arrays import KeyTable
 from rowprose.llm.documents import sample_texts
-from rowprose.llm.tasks import fields, per_text
+from rowprose.llm.tasks import fields, per_slice, per_text, utf8
 from rowprose.llm.text import case_folding, code_points, ngram_hashes, odd_factors, word_hashes
 from rowprose.operators.joins import lookup
 from rowprose.workspace import Sized, materialize, store
@@ -57,8 +57,11 @@ class ToxicityModel:
     prior_log_odds: float
 
     def log_probabilities(self, words: np.ndarray) -> np.ndarray:
-        """For each of a text's hashed words, its log-probability after the words before it in either class."""
-        history = np.concatenate([np.full(len(_PLACES) - 1, _START, np.uint64), self.symbols[words]])
+        """For each of a text's hashed words, its log-probability after the words before it in either class.
+
+        Several texts may lie end to end if each is `_framed`.
+        """
+        history = _framed(np.where(words == _START, _START, self.symbols[words]))
         probabilities = self.shared_backoff[history[len(_PLACES) - 1 :]]
         contexts = np.zeros(1, np.uint64)
         for order, (discounted, weights) in enumerate(zip(self.discounted, self.backoff_weights, strict=True), 1):
@@ -124,12 +127,23 @@ def hashed_words(text: bytes) -> np.ndarray:
 
 def _likelihoods(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
+    names = [f"{name}_log_likelihood" for name in _CLASSES]
+
+    def per_word(texts: pa.Array) -> pa.Array:
+        frames = [_framed(hashed_words(text)) for text in texts.to_numpy(zero_copy_only=False)]
+        words, owners = np.concatenate(frames), np.arange(len(frames)).repeat([len(frame) for frame in frames])
+        is_word = words != _START
+        n_words = np.bincount(owners, is_word)
+        totals = (np.bincount(owners, is_word * column) for column in shared.value.log_probabilities(words).T)
+        means = [pa.array(total / np.maximum(n_words, 1), mask=n_words == 0) for total in totals]
+        return pa.StructArray.from_arrays(means, names)
 
-    def per_word(text: bytes) -> tuple[float | None, ...]:
-        words = hashed_words(text)
-        return tuple(shared.value.log_probabilities(words).mean(axis=0)) if len(words) else (None, None)
+    return fields(per_slice(per_word, ", ".join(f"{name} double" for name in names), utf8("text")))
 
-    return fields(per_text(per_word, ", ".join(f"{name}_log_likelihood double" for name in _CLASSES)))
+
+def _framed(words: np.ndarray) -> np.ndarray:
+    """The words after the marks that stand for the context before a text."""
+    return np.concatenate([np.full(len(_PLACES) - 1, _START, np.uint64), words])
 
 
 def _score(model: ToxicityModel) -> Column:
@@ -138,10 +152,8 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def _count_trigrams(sample: DataFrame) -> DataFrame:
-    def framed(text: bytes) -> np.ndarray:
-        return np.concatenate([np.full(len(_PLACES) - 1, _START), hashed_words(text).view(np.int64)])
-
-    texts = sample.select("label", per_text(framed, "array<bigint>").alias("words"))
+    words = per_text(lambda text: _framed(hashed_words(text)).view(np.int64), "array<bigint>")
+    texts = sample.select("label", words.alias("words"))
     n_words = F.size("words") - (len(_PLACES) - 1)
     shifted = (F.slice("words", start, n_words).alias(name) for start, name in enumerate(_PLACES, 1))
     counts = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES))
