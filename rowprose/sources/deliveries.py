@@ -12,6 +12,8 @@ once per block instead of once per record. `rowprose.operators.csv_records` turn
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,8 +108,10 @@ def read_csv_files(
     """
     listing = list_csv_files(spark, path)
     is_large = (F.col("length") > whole_file_bytes) | F.col("file_name").rlike(byte_chunks.COMPRESSED_NAME)
+    # Spark's text reader finds nothing at all in a file that is only a byte-order mark.
+    is_large &= F.col("length") > len(codecs.BOM_UTF8)
     small = listing.where(~is_large).withColumn("file_encoding", F.lit(None).cast("string"))
-    large = listing.where(is_large & (F.col("length") > 0)).select("file_name", "length").collect()
+    large = listing.where(is_large).select("file_name", "length").collect()
     if not large:
         return split_deliveries(small, encoding, traced)
     blocks = blocks_of_chunks(byte_chunks.of_files(spark, dict(large), chunk_bytes), encoding, traced)
