@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowprose.functions.literals import constant_array
 from rowprose.operators.joins import lookup
-from rowprose.workspace import materialize, store
+from rowprose.workspace import Sized, materialize, store
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -28,6 +28,9 @@ _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _CALIBRATION_FOLDS = 5
 _LEAST_VARIANCE = 1e-4
+# Every byte of a URL becomes a row, so a task gets far fewer than Spark would give it.
+_URL_BYTES_PER_TASK = 16 * 1024 * 1024
+_UNITS_PER_NAT = 2**30
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,9 @@ def judge_urls(
     returned. An empty table gives no rows, and further columns play no part.
     """
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
-    urls = _distinct_ruled(rows, rules)
+    distinct = _distinct_ruled(rows, rules)
+    n_tasks = max(distinct.n_bytes // _URL_BYTES_PER_TASK, pages.sparkSession.sparkContext.defaultParallelism)
+    urls = distinct.frame.repartition(n_tasks, "url_no")
     calibrates = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
     examples = urls.select("url_no", "url", F.when(~calibrates, F.col("ruled")).alias("label"))
     scored = store(urls.join(log_likelihood_ratios(examples, order, min_context_count), "url_no"), "scored-urls")
@@ -98,16 +103,16 @@ def log_likelihood_ratios(urls: DataFrame, order: int = 4, min_context_count: in
     grams = materialize(positions.groupBy("gram").agg(*counts), "url-grams")
     ratios = store(_gram_ratios(grams, order, min_context_count), "url-gram-ratios")
     scored = lookup(positions.drop("label"), ratios, ["gram"], ["url_no"])
-    # Decimals add up to the same sum in any order.
-    exact = F.coalesce("log_ratio", F.lit(0.0)).cast("decimal(18, 12)")
-    return scored.groupBy("url_no").agg((F.sum(exact).cast("double") / F.count("*")).alias("log_ratio"))
+    # Whole numbers add up to the same sum in any order.
+    units = F.rint(F.coalesce("log_ratio", F.lit(0.0)) * _UNITS_PER_NAT).cast("bigint")
+    return scored.groupBy("url_no").agg((F.sum(units) / F.count("*") / _UNITS_PER_NAT).alias("log_ratio"))
 
 
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _distinct_ruled(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+def _distinct_ruled(rows: DataFrame, rules: Sequence[UrlRule]) -> Sized:
     """Each different `url` with a unique `url_no`, and its `rule` and that rule's verdict as `ruled`, if it has one.
 
     A host is looked up by each of its endings, so a long list of rules costs no more per URL than a short one.
@@ -124,7 +129,7 @@ def _distinct_ruled(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     fitting = F.filter("entries", lambda candidate: F.col("path").startswith(candidate["path"]))
     best = offered.groupBy("url").agg(F.max(F.array_max(fitting)).alias("best"))
     numbered = best.selectExpr("monotonically_increasing_id() AS url_no", "url", "best.rule", "best.verdict AS ruled")
-    return materialize(numbered, "urls")
+    return store(numbered, "urls")
 
 
 def _gram_ratios(grams: DataFrame, order: int, min_context_count: int) -> DataFrame:
