@@ -79,7 +79,7 @@ def build_index(
     Centroids are fitted to at most `sample_size` vectors. There are about sqrt(n) lists, but at most one for every 16
     sampled vectors. A cell holds about `cell_values` numbers.
     """
-    usable = materialize(_usable(rows), "vectors")
+    usable = _usable(rows)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == dimension)
@@ -91,7 +91,8 @@ def build_index(
             yield pa.array((as_matrix(part, dimension) @ centroids.T).argmax(axis=1))
 
     ship_library()
-    vectors = materialize(usable.withColumn("list_no", F.arrow_udf(assign, "bigint")("embedding")), "filed-vectors")
+    filed = _one_per_id(usable).withColumn("list_no", F.arrow_udf(assign, "bigint")("embedding"))
+    vectors = materialize(filed, "vectors")
     sizes = np.zeros(len(centroids), np.int64)
     for list_no, size in vectors.groupBy("list_no").count().collect():
         sizes[list_no] = size
@@ -110,7 +111,7 @@ def search(
     defaults to `calibrate_probes`, and `tolerance` is that of `vector_scan.Scan`.
     """
     n_probes = n_probes or calibrate_probes(index, k)
-    usable = _usable(queries).where(F.size("embedding") == index.directory.dimension)
+    usable = _one_per_id(_usable(queries).where(F.size("embedding") == index.directory.dimension))
     asked = materialize(usable.withColumnRenamed("vec_id", "query_id"), "queries")
     unbounded = F.lit(-math.inf)
     nearby = _scan(index, asked.withColumn("floor", unbounded), k, n_probes, tolerance, is_opening=True)
@@ -144,7 +145,11 @@ def measure_recall(index: VectorIndex, k: int = 5, n_queries: int = 256, **searc
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
-    return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return usable.select(F.col("vec_id").cast("bigint"), "embedding")
+
+
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _sample(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> pa.Table:
@@ -183,16 +188,17 @@ def _of_list(values: np.ndarray) -> Column:
 def _pack_lists(vectors: DataFrame, directory: Directory) -> DataFrame:
     def pack(part: pa.Table) -> pa.Table:
         part = part.sort_by("vec_id")
-        originals = as_matrix(part["embedding"], directory.dimension)
+        originals, _ = flattened(part["embedding"])
         packed = {
             "ids": part["vec_id"].to_numpy(),
-            "originals": originals.tobytes(),
-            "blocks": column_blocks(originals, directory.rotation).tobytes(),
+            "originals": originals,
+            "blocks": column_blocks(as_matrix(originals, directory.dimension), directory.rotation).tobytes(),
         }
         return pa.Table.from_pylist([part.select(["cell", "list_no"]).slice(0, 1).to_pylist()[0] | packed])
 
     cell = _of_list(directory.first_cells) + F.pmod(F.xxhash64("vec_id"), _of_list(directory.n_cells))
-    schema = "cell bigint, list_no bigint, ids array<bigint>, originals binary, blocks binary"
+    values = vectors.schema["embedding"].dataType.simpleString()
+    schema = f"cell bigint, list_no bigint, ids array<bigint>, originals {values}, blocks binary"
     return vectors.withColumn("cell", cell).groupBy("cell", "list_no").applyInArrow(pack, schema)
 
 
@@ -250,7 +256,7 @@ def _scan_cell(visits: pa.Table, lists: pa.Table, directory: Directory, k: int,
         if stored.list_no in wanted:
             candidates = Vectors(
                 stored.ids,
-                np.frombuffer(stored.originals, np.float64).reshape(len(stored.ids), -1),
+                as_matrix(stored.originals, directory.dimension),
                 np.frombuffer(stored.blocks, np.float32).reshape(-1, len(stored.ids), BLOCK_WIDTH),
             )
             scan.visit(askers[wanted == stored.list_no], candidates)

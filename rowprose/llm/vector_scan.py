@@ -34,9 +34,10 @@ class Vectors:
     blocks: np.ndarray
 
 
-def as_matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+def as_matrix(values: pa.Array | pa.ChunkedArray | np.ndarray, dimension: int) -> np.ndarray:
     """Vectors as rows of doubles, each scaled by a power of two so that no square overflows. Cosines stay the same."""
-    matrix = pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(-1, dimension)
+    flat = values if isinstance(values, np.ndarray) else pc.list_flatten(values).to_numpy()
+    matrix = flat.astype(np.float64).reshape(-1, dimension)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
