@@ -17,6 +17,23 @@ NO_ANSWER = -1
 _COARSE_DOUBLES = 2.0**45
 # The largest double has 309 digits.
 _GROUP_DIGITS, _N_GROUPS = 18, 18
+_GROUP_BASE = 10**_GROUP_DIGITS
+# A huge double is an integer of about 56 bits, doubled many times. Doubling groups of decimal digits needs no running
+# carry: a group passes one on exactly if it is at least half full. As SQL text, this takes one call to the JVM to build.
+_ALL_DIGITS = f"""
+    huge -> aggregate(
+        sequence(1, floor(log2(abs(huge))) - 55),
+        array_append(array_repeat(0L, {_N_GROUPS - 1}), bigint(abs(huge) / pow(2, floor(log2(abs(huge))) - 55))),
+        (groups, step) -> zip_with(
+            groups,
+            slice(groups, 2, {_N_GROUPS}),
+            (digits, below) -> digits * 2 % {_GROUP_BASE} + if(below >= {_GROUP_BASE // 2}, 1, 0)
+        ),
+        groups -> if(huge < 0, '-', '') || trim(
+            LEADING '0' FROM array_join(transform(groups, digits -> lpad(string(digits), {_GROUP_DIGITS}, '0')), '')
+        )
+    )
+"""
 
 
 def parse_digits(digits: Column) -> Column:
@@ -49,23 +66,8 @@ def two_decimals(number: Column) -> Column:
 
 
 def _huge_text(number: Column) -> Column:
-    """All digits of a double from 2**63 up, where Java would print 17 and then zeros.
-
-    The number is an integer of about 56 bits, doubled many times. Doubling groups of decimal digits needs no running
-    carry: a group passes one on exactly if it is at least half full.
-    """
-    base = 10**_GROUP_DIGITS
-    n_doublings = F.floor(F.log2(F.abs(number))) - 55
-    mantissa = (F.abs(number) / F.pow(F.lit(2.0), n_doublings)).cast("bigint")
-    start = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), _N_GROUPS - 1), mantissa)
-
-    def doubled(groups: Column, _: Column) -> Column:
-        carries = F.transform(F.slice(groups, 2, _N_GROUPS), lambda group: (group >= base // 2).cast("bigint"))
-        return F.zip_with(groups, carries, lambda group, carry: group * 2 % base + F.coalesce(carry, F.lit(0)))
-
-    groups = F.aggregate(F.sequence(F.lit(1), n_doublings), start, doubled)
-    digits = F.array_join(F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0")), "")
-    return F.concat(F.when(number < 0, "-").otherwise(""), F.ltrim(digits, F.lit("0")))
+    """All digits of a double from 2**63 up, where Java would print 17 and then zeros."""
+    return F.call_function("transform", F.array(number), F.expr(_ALL_DIGITS))[0]
 
 
 def _format(number: Column, pattern: str) -> Column:
