@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowprose.functions.literals import quoted
 from rowprose.functions.numbers import NO_ANSWER, is_answered, two_decimals, whole_text
-from rowprose.functions.text import is_word
+from rowprose.functions.text import WHITE_SPACE, has_text, is_word
 
 LIST_PLACEHOLDER = "{list}"
 
@@ -18,11 +18,8 @@ def quantity_phrase(
     number: Column, unit: str, fallback: str, minimum: float | None = None, no_answer: float | None = NO_ANSWER
 ) -> Column:
     """The integer part of a number and its unit, or `fallback` where it is unanswered or below `minimum`."""
-    usable = is_answered(number, no_answer)
-    if minimum is not None:
-        usable &= number >= minimum
     phrase = F.concat(whole_text(number), F.lit(f" {unit}")) if unit else whole_text(number)
-    return F.when(usable, phrase).otherwise(fallback)
+    return F.when(is_within(number, minimum, None, no_answer), phrase).otherwise(fallback)
 
 
 def decimal_phrase(number: Column, fallback: str, no_answer: float | None = NO_ANSWER) -> Column:
@@ -69,5 +66,28 @@ def first_match(cases: Sequence[tuple[Column, Column]]) -> Column:
     return choice
 
 
+def is_within(number: Column, minimum: float | None, maximum: float | None, no_answer: float | None) -> Column:
+    """Whether a number is answered and within those of the inclusive limits that are given."""
+    within = is_answered(number, no_answer)
+    if minimum is not None:
+        within &= number >= minimum
+    if maximum is not None:
+        within &= number <= maximum
+    return within
+
+
+def says(text: Column, words: str | None) -> Column:
+    """Whether a text is not blank, and is the `words` if there are any, in any case and however padded."""
+    return has_text(text) if words is None else has_text(text) & is_word(text, words.strip(WHITE_SPACE))
+
+
+def count_true(conditions: Sequence[Column]) -> Column:
+    """How many of the conditions hold. The sum is taken by halves, so that many of them do not nest deeply."""
+    if len(conditions) <= 1:
+        return conditions[0].eqNullSafe(True).cast("int") if conditions else F.lit(0)
+    half = len(conditions) // 2
+    return count_true(conditions[:half]) + count_true(conditions[half:])
+
+
 def _holds(name: str, code: int) -> str:
     return f"{quoted(name)} <=> {code:d}"

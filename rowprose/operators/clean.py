@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ class ColumnPolicy:
         hash: Columns replaced by `hash_prefix` and `hash_digits` hex digits of their SHA-256, salted by `hash_salt`.
         mask: Columns replaced by `mask_prefix`, X's and their last `mask_visible` characters.
         redact: Columns replaced by the text `redaction`, null or not.
+        texts: Column -> its own prefix or redaction, in place of the common one.
         text_fill: Stands in for null in text columns; `None` leaves them null.
         number_fill: Stands in for null and NaN in numeric columns; `None` leaves them alone.
     """
@@ -39,6 +40,7 @@ class ColumnPolicy:
     redaction: str = "[REDACTED]"
     text_fill: str | None = None
     number_fill: float | None = NO_ANSWER
+    texts: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         lists = (self.drop, self.hash, self.mask, self.redact)
@@ -48,12 +50,25 @@ class ColumnPolicy:
         if repeated := sorted(name for name, n in treatments.items() if n > 1):
             raise ValueError(f"columns with more than one of hash, mask and redact: {repeated}")
 
+    @property
+    def anonymised(self) -> set[str]:
+        """The lower-case names of the columns that are hashed, masked or redacted. They are text afterwards."""
+        return {name.lower() for name in (*self.hash, *self.mask, *self.redact)}
+
+    def for_column(self, name: str) -> ColumnPolicy:
+        """The policy with the column's own prefix or redaction, if it has one."""
+        text = self.texts.get(name)
+        return self if text is None else replace(self, hash_prefix=text, mask_prefix=text, redaction=text)
+
     def pseudonym_of(self, identifier: Column) -> Column:
         return privacy.pseudonym(identifier, self.hash_prefix, self.hash_digits, self.hash_salt)
 
     def mask_of(self, identifier: Column) -> Column:
         return privacy.mask(identifier, self.mask_prefix, self.mask_visible)
 
+    def redaction_of(self, _identifier: Column) -> Column:
+        return F.lit(self.redaction)
+
 
 def drop_columns(table: DataFrame, policy: ColumnPolicy) -> DataFrame:
     """Remove the columns that the policy drops."""
@@ -63,9 +78,9 @@ def drop_columns(table: DataFrame, policy: ColumnPolicy) -> DataFrame:
 def anonymise(table: DataFrame, policy: ColumnPolicy) -> DataFrame:
     """Hash, mask and redact the identifier columns in place. Like `drop`, it matches names in any case."""
     treatments = {
-        **{name.lower(): policy.pseudonym_of for name in policy.hash},
-        **{name.lower(): policy.mask_of for name in policy.mask},
-        **{name.lower(): lambda _: F.lit(policy.redaction) for name in policy.redact},
+        **{name.lower(): policy.for_column(name).pseudonym_of for name in policy.hash},
+        **{name.lower(): policy.for_column(name).mask_of for name in policy.mask},
+        **{name.lower(): policy.for_column(name).redaction_of for name in policy.redact},
     }
     treated = [(name, kind) for name, kind in table.dtypes if name.lower() in treatments]
     return table.withColumns({name: treatments[name.lower()](_identifier(name, kind)) for name, kind in treated})

@@ -88,6 +88,12 @@ class Profile:
         decoded = {slot.column for slot in self.slots.values() if isinstance(slot, Code)}
         return [name for name in self.columns if name in decoded]
 
+    def is_number(self, name: str) -> bool:
+        """Whether a column, after the policy, or the output of a slot is a number."""
+        if name in self.columns:
+            return self.columns[name] in NUMERIC_TYPES and name.lower() not in self.policy.anonymised
+        return any(name in slot.numeric_outputs(slot_name) for slot_name, slot in self.slots.items())
+
     def group(self, name: str) -> Sequence[str]:
         """The columns of a group."""
         if name not in self.groups:

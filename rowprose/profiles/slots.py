@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowprose.functions import phrases
-from rowprose.functions.csv_fields import NUMERIC_TYPES
 from rowprose.functions.literals import quoted
 from rowprose.functions.numbers import is_answered
 from rowprose.functions.text import placeholders, render, text_or_default, title_or_default
@@ -21,6 +20,7 @@ if TYPE_CHECKING:
     from rowprose.profiles.profile import Profile
 
 BAND_SUFFIX = "_band"
+COUNT_SUFFIX = "_count"
 
 _SQL_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\w+\(|`([^`]+)`|(\w+)""")
 
@@ -40,6 +40,10 @@ class Slot:
         """The columns that the slot adds under this name."""
         return (name,)
 
+    def numeric_outputs(self, name: str) -> tuple[str, ...]:
+        """Those of the outputs that are known to be numbers."""
+        return ()
+
 
 class ComputedSlot(Slot, ABC):
     """A slot that is an expression over its own row."""
@@ -69,7 +73,7 @@ class Text(_ColumnSlot, ComputedSlot):
 
     def expressions(self, profile: Profile) -> Sequence[Column]:
         value = F.col(quoted(self.column))
-        if profile.columns.get(self.column) in NUMERIC_TYPES:
+        if profile.is_number(self.column):
             value = F.when(is_answered(value, profile.policy.number_fill), value)
         return [text_or_default(value.cast("string"), self.fallback)]
 
@@ -168,6 +172,9 @@ class FlagCount(_GroupSlot, ComputedSlot):
 
     yes: int = 1
 
+    def numeric_outputs(self, name: str) -> tuple[str, ...]:
+        return (name,)
+
     def expressions(self, profile: Profile) -> Sequence[Column]:
         return [phrases.flag_count(profile.group(self.group), self.yes)]
 
@@ -247,6 +254,56 @@ class Rule(ComputedSlot):
         return [phrases.first_match(list(zip(conditions, values, strict=True))) for values in (texts, bands)]
 
 
+@dataclass(frozen=True, kw_only=True)
+class Phrase:
+    """A template for the rows whose subject, a column or slot, is not missing and meets the conditions.
+
+    The inclusive limits apply only to a number, and `equals` only to a text.
+    """
+
+    subject: str
+    text: str
+    minimum: float | None = None
+    maximum: float | None = None
+    equals: str | None = None
+
+    def applies(self, profile: Profile) -> Column:
+        value = F.col(quoted(self.subject))
+        if profile.is_number(self.subject):
+            return phrases.is_within(value, self.minimum, self.maximum, profile.policy.number_fill)
+        return phrases.says(value.cast("string"), self.equals)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Phrases(ComputedSlot):
+    """The first phrase that applies, or with a `separator` all of them, and else the `fallback` template.
+
+    How many apply is given too, as the slot's name plus `_count`.
+    """
+
+    phrases: Sequence[Phrase] = ()
+    separator: str | None = None
+    fallback: str = ""
+
+    def inputs(self, profile: Profile) -> Iterable[str]:
+        read = (name for phrase in self.phrases for name in (phrase.subject, *placeholders(phrase.text)))
+        return [*read, *placeholders(self.fallback)]
+
+    def outputs(self, name: str) -> tuple[str, ...]:
+        return (name, name + COUNT_SUFFIX)
+
+    def numeric_outputs(self, name: str) -> tuple[str, ...]:
+        return (name + COUNT_SUFFIX,)
+
+    def expressions(self, profile: Profile) -> Sequence[Column]:
+        conditions = [phrase.applies(profile) for phrase in self.phrases]
+        said = [F.when(holds, render(phrase.text)) for holds, phrase in zip(conditions, self.phrases, strict=True)]
+        count = phrases.count_true(conditions)
+        if self.separator is not None:
+            said = [F.when(count > 0, F.concat_ws(self.separator, *said))]
+        return [F.coalesce(*said, render(self.fallback)), count]
+
+
 _KINDS: Mapping[str, type[Slot]] = {
     "text": Text,
     "title": Title,
@@ -261,6 +318,7 @@ _KINDS: Mapping[str, type[Slot]] = {
     "join": Join,
     "sql": Sql,
     "rule": Rule,
+    "phrases": Phrases,
 }
 
 
@@ -278,6 +336,8 @@ def slot_from_settings(name: str, settings: str | Mapping[str, Any]) -> Slot:
     try:
         if "cases" in options:
             options["cases"] = [Case(**case) for case in options["cases"]]
+        if "phrases" in options:
+            options["phrases"] = [Phrase(**phrase) for phrase in options["phrases"]]
         return _KINDS[kind](**options)
     except (TypeError, ValueError) as error:
         raise ValueError(f"slot {name!r}: {error}") from error

@@ -25,6 +25,16 @@ SCHEMAS = {
     "codebook": "survey_column string, code int, label_text string",
     "asset_labels": "survey_column string, label_text string",
     "system_prompts": "prompt_name string, prompt_text string",
+    "chat_profiles": (
+        "profile_name string, source_table string, system_text string, user_template string, "
+        "assistant_template string, missing_text string"
+    ),
+    "profile_policies": "profile_name string, source_column string, treatment string, policy_text string",
+    "profile_slots": "profile_name string, slot_name string, joiner string, fallback_text string",
+    "profile_rules": (
+        "profile_name string, slot_name string, rule_no bigint, subject string, min_value double, max_value double, "
+        "match_text string, phrase string"
+    ),
 }
 
 

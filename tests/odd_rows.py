@@ -123,4 +123,8 @@ TABLES = {
     "codebook": [],
     "asset_labels": [],
     "system_prompts": [],
+    "chat_profiles": [],
+    "profile_policies": [],
+    "profile_slots": [],
+    "profile_rules": [],
 }
