@@ -8,6 +8,9 @@ no advantage.
 The counts grow with the corpus and are never gathered. Documents are dealt into *blocks* and n-grams into *shards*.
 Each block sends its distinct n-grams to their shards, which add up the counts and answer with the totals. However
 frequent an n-gram is, it costs one entry per block.
+
+The vocabulary has every word that occurs twice or more, and is not gathered either. The most frequent words travel as
+short *codes* and all others as their hashes, which changes the size of a shuffle but no score.
 """
 
 from __future__ import annotations
@@ -21,64 +24,65 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.llm.arrays import run_starts
 from rowprose.llm.documents import document_key
-from rowprose.llm.tasks import flattened, per_text, slices, utf8
+from rowprose.llm.tasks import fields, flattened, per_text, slices, utf8
 from rowprose.llm.text import odd_factors, word_hashes
 from rowprose.operators.joins import lookup
 from rowprose.workspace import materialize, ship_library, store
 
+MAX_CODES = 4_000_000
+
 _MODELS = ("target", "background")
 _END, _UNKNOWN = 1, 2
+# Set in every hash that stands for a word or a pair, so that none equals a code.
+_SIGN_BIT = np.int64(-(2**63))
 _WORDS_PER_BLOCK = 750_000
 _COUNTED_BYTES_AT_ONCE = 16 * 1024 * 1024
 _WORD_PRIOR = 0.5
 
 
 def score_cross_entropy(
-    docs: DataFrame,
-    target_ids: DataFrame,
-    min_word_count: int = 2,
-    min_word_share: float = 2.5e-7,
-    context_prior: float = 500.0,
+    docs: DataFrame, target_ids: DataFrame, context_prior: float = 500.0, max_codes: int = MAX_CODES
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `target_loss` and `background_loss` in nats per token, and their difference.
 
     The lower that `score`, the more a document is like those whose `doc_id` is in `target_ids`. The tokens are all
-    its words, with A to Z lower-cased, and an end mark. A word is in the vocabulary if it has `min_word_count`
-    occurrences and `min_word_share` of all; so at most `1 / min_word_share` words are broadcast. The others are counted
-    and scored as one unknown word. `context_prior` is the number of observations that the word frequencies are worth
-    beside those of a context.
+    its words, with A to Z lower-cased, and an end mark. Words that occur only once in the corpus are counted and scored
+    as one unknown word. `context_prior` is the number of observations that the word frequencies are worth beside those
+    of a context. At most `max_codes` words are broadcast; the scores are the same for any number.
 
     A null or empty text is scored by its end mark alone. Repeated rows all count and are all returned; repeated target
     ids count once, and a null id is in no target. Without target documents every score is zero. An empty table gives
     no rows.
     """
-    spark = docs.sparkSession
-    vocabulary, n_words = _shared_vocabulary(docs, min_word_count, min_word_share)
-    n_parts = max(math.ceil(n_words / _WORDS_PER_BLOCK), spark.sparkContext.defaultParallelism)
-    n_symbols = len(vocabulary) + len((_END, _UNKNOWN))
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def tokenize(text: bytes) -> np.ndarray:
-        numbers = shared.value.get_indexer(word_hashes(text.lower())) + 1 + _UNKNOWN
-        return np.append(numbers, _END).astype(np.int32)
-
-    def ask(documents: pa.Table) -> pa.Table:
-        return _Block(documents, n_parts).requests()
-
-    def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Block(documents, n_parts).losses(answers, n_symbols, context_prior)
-
-    block = F.pmod(F.xxhash64(document_key()), F.lit(n_parts))
-    tokenized = docs.select(
-        F.col("doc_id").cast("bigint"), block.alias("block"), per_text(tokenize, "array<int>").alias("tokens")
-    )
+    context = docs.sparkSession.sparkContext
+    word_counts = _word_counts(docs)
+    n_words, n_known = word_counts.selectExpr("coalesce(sum(n), 0)", "count_if(n > 1)").first()
+    n_parts = max(math.ceil((n_words + docs.count()) / _WORDS_PER_BLOCK), context.defaultParallelism)
+    n_symbols = n_known + len((_END, _UNKNOWN))
+    coded = context.broadcast(_frequent_words(word_counts, n_words // (max_codes + 1)))
+
+    def tokenize(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        words = word_hashes(text.lower())
+        codes = coded.value.get_indexer(words) + 1 + _UNKNOWN
+        return np.append(codes, _END).astype(np.int32), words[codes == _UNKNOWN].view(np.int64)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        return _Block.of(rows, n_parts).requests()
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Block.of(rows, n_parts).losses(answers, n_symbols, context_prior)
+
+    tokens = fields(per_text(tokenize, "tokens array<int>, uncoded_words array<bigint>"))
+    tokenized = docs.select(F.col("doc_id").cast("bigint"), F.pmod(_owner(), F.lit(n_parts)).alias("block"), tokens)
     targets = store(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct(), "target-ids")
-    blocks = lookup(tokenized, targets, ["doc_id"], salt_by=()).fillna(False, "in_target")
+    documents = lookup(tokenized, targets, ["doc_id"], salt_by=()).fillna(False, "in_target")
+    lone = word_counts.where("n = 1").groupBy(F.pmod("owner", F.lit(n_parts)).alias("block"))
+    blocks = documents.unionByName(lone.agg(F.collect_list("word").alias("lone_words")), allowMissingColumns=True)
     counts = ", ".join(f"{model} binary" for model in _MODELS)
     requests = blocks.groupBy("block").applyInArrow(ask, f"block bigint, shard bigint, ngrams binary, {counts}")
     answers = requests.groupBy("shard").applyInArrow(_answer, f"block bigint, shard bigint, {counts}")
@@ -87,26 +91,34 @@ def score_cross_entropy(
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _shared_vocabulary(docs: DataFrame, min_count: int, min_share: float) -> tuple[pd.Index, int]:
-    """The hashes of the vocabulary's words, most frequent first, and the number of tokens in the corpus."""
-    if min_share <= 0:
-        raise ValueError("min_word_share must be positive, as it bounds the vocabulary")
+def _owner() -> Column:
+    """The hash that decides a document's block."""
+    return F.xxhash64(document_key())
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Each hashed `word`, its count `n` and, if it occurs once, the `owner` whose block has to be told so."""
     ship_library()
-    partial = docs.select(utf8("text").alias("text")).mapInArrow(_count_words, "word bigint, n bigint")
-    counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    n_words = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= max(min_count, min_share * n_words)).toArrow()
-    ordered = frequent.sort_by([("n", "descending"), ("word", "ascending")])
-    return pd.Index(ordered["word"].to_numpy().view(np.uint64)), n_words + docs.count()
+    texts = docs.select(utf8("text").alias("text"), _owner().alias("owner"))
+    partial = texts.mapInArrow(_count_words, "word bigint, n bigint, owner bigint")
+    return materialize(partial.groupBy("word").agg(F.sum("n").alias("n"), F.max("owner").alias("owner")), "word-counts")
+
+
+def _frequent_words(word_counts: DataFrame, more_than: int) -> pd.Index:
+    """The hashes of the vocabulary's words with more than so many occurrences, most frequent first."""
+    frequent = word_counts.where(F.col("n") > max(more_than, 1)).select("word", "n").toArrow()
+    return pd.Index(frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy().view(np.uint64))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column(0)
+        texts, owners = batch["text"], batch["owner"].to_numpy()
         for part in slices(texts, _COUNTED_BYTES_AT_ONCE):
-            hashes = np.concatenate([word_hashes(text.as_py().lower()) for text in texts[part]])
-            found, counts = np.unique(hashes, return_counts=True)
-            yield pa.record_batch({"word": found.view(np.int64), "n": counts})
+            hashes = [word_hashes(text.as_py().lower()) for text in texts[part]]
+            kinds, found = pd.factorize(np.concatenate(hashes).view(np.int64))
+            counts, owner = np.bincount(kinds), np.zeros(len(found), np.int64)
+            owner[kinds] = owners[part].repeat([len(words) for words in hashes])
+            yield pa.record_batch({"word": found, "n": counts, "owner": pa.array(owner, mask=counts > 1)})
 
 
 def _answer(requests: pa.Table) -> pa.Table:
@@ -139,8 +151,14 @@ class _Block:
     """The documents of one block. Its n-grams are listed in an order that does not depend on that of the rows."""
 
     documents: pa.Table
+    lone_words: np.ndarray
     n_shards: int
 
+    @classmethod
+    def of(cls, rows: pa.Table, n_shards: int) -> _Block:
+        """From the rows of its documents, and one that lists those of their words that occur nowhere else."""
+        return cls(rows.filter(rows["tokens"].is_valid()), flattened(rows["lone_words"])[0], n_shards)
+
     def requests(self) -> pa.Table:
         """Per shard: the block's n-grams that belong to it, and their counts in the block."""
         ngrams, shards = self._distinct
@@ -175,7 +193,12 @@ class _Block:
 
     @cached_property
     def _tokens(self) -> tuple[np.ndarray, np.ndarray]:
-        return flattened(self.documents["tokens"])
+        """Each token, as its code or else its hash, and the row of its document."""
+        codes, owners = flattened(self.documents["tokens"])
+        uncoded, _ = flattened(self.documents["uncoded_words"])
+        tokens = codes.astype(np.int64)
+        tokens[codes == _UNKNOWN] = np.where(pd.Index(uncoded).isin(self.lone_words), _UNKNOWN, uncoded | _SIGN_BIT)
+        return tokens, owners
 
     @cached_property
     def _in_target(self) -> np.ndarray:
@@ -191,10 +214,10 @@ class _Block:
 
     def _ngrams_by_order(self) -> Iterator[np.ndarray]:
         """The n-grams of length 0, 1 and 2 that end at each token. The count of the empty one is a model's size."""
-        tokens = self._tokens[0].astype(np.int64)
+        tokens, _ = self._tokens
         yield np.zeros_like(tokens)
         yield tokens
-        yield tokens[self._previous] << 32 | tokens
+        yield _pair_keys(tokens[self._previous], tokens)
 
     @cached_property
     def _distinct(self) -> tuple[pd.Index, np.ndarray]:
@@ -206,6 +229,14 @@ class _Block:
         return pd.Index(ngrams[order]), shards[order].astype(np.int64)
 
 
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Two codes side by side, or a hash if either word has no code."""
+    keys, hashed = before << 32 | after, np.flatnonzero((before | after) < 0)
+    first, second = odd_factors(2).view(np.int64)
+    keys[hashed] = before[hashed] * first + after[hashed] * second | _SIGN_BIT
+    return keys
+
+
 def _occurrences(values: np.ndarray) -> np.ndarray:
     codes, _ = pd.factorize(values)
     return np.bincount(codes).astype(np.int32)[codes]

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from rowprose.llm.cross_entropy import score_cross_entropy
+from rowprose.llm.cross_entropy import MAX_CODES, score_cross_entropy
 from tests.helpers import frame
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -42,10 +42,11 @@ def ids(spark, values):
     return frame(spark, zip(values), "doc_id bigint")
 
 
-def test_losses_equal_those_of_plain_models_without_the_document_itself(spark, no_broadcasts):
+@pytest.mark.parametrize("max_codes", [MAX_CODES, 300, 0])
+def test_losses_equal_those_of_plain_models_without_the_document_itself(spark, no_broadcasts, max_codes):
     rows = [(n, f"Ka lo {prose(n, 5 + n)} rare{n}") for n in range(60)] + odd_documents(100)
     target_ids = [*range(20), 100, 105, 105, 777]
-    found = score_cross_entropy(documents(spark, rows), ids(spark, [*target_ids, None])).collect()
+    found = score_cross_entropy(documents(spark, rows), ids(spark, [*target_ids, None]), max_codes=max_codes).collect()
     expected = [(row[0] or 0, *losses) for row, losses in zip(rows, plain_losses(rows, set(target_ids)), strict=True)]
     assert sorted((row.doc_id or 0, *row[1:4]) for row in found) == [pytest.approx(row) for row in sorted(expected)]
     assert all(row.score == row.target_loss - row.background_loss for row in found)
