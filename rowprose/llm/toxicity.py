@@ -15,6 +15,7 @@ lower case.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, replace
 
@@ -32,6 +33,7 @@ from rowprose.workspace import Sized, materialize, store
 
 THRESHOLD = 0.7
 MAX_DOCUMENTS = 5000
+MAX_ENTRIES = 2_000_000
 
 _CLASSES = ("ordinary", "toxic")
 _PLACES = ("first", "second", "word")
@@ -42,7 +44,8 @@ _LEAST_RATE_RATIO = 8
 # A word pair with fewer different predecessors per occurrence is copied text rather than an expression.
 _LEAST_VARIETY = 0.25
 _EVIDENCE_WORDS = 100
-_MOST_MODEL_ENTRIES = 2_000_000
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -72,13 +75,15 @@ class ToxicityModel:
         return np.log(probabilities) + self.log_share_of_symbol[words][:, None]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS, max_entries: int = MAX_ENTRIES
+) -> ToxicityModel:
     """Fit both models to the documents that `labels`, a table of `doc_id` and `toxic`, marks as 0 or 1.
 
     At most `max_documents` different texts per class are counted, each of them whole. The model is measured before it
-    is gathered; if it has over two million entries, it is fitted again to half as many texts. Other labels, null
-    included, are ignored. Without texts of both classes the two models are equal, and every score is the base rate.
-    That is taken as at most one half, so that no text is called toxic without evidence.
+    is gathered; if it has over `max_entries` words and n-grams, it is fitted again to half as many texts, with a
+    warning. Other labels, null included, are ignored. Without texts of both classes the two models are equal, and every
+    score is the base rate. That is taken as at most one half, so that no text is called toxic without evidence.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)").dropna()
     trigrams = materialize(_count_trigrams(sample_texts(docs, known, max_documents)), "toxicity-trigrams")
@@ -86,8 +91,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     vocabulary = store(_continuations(bigrams, _PLACES[2:]), "toxicity-words")
     telling = _telling_words(vocabulary.frame, bigrams)
     reduced = store(_in_symbols(trigrams, telling), "toxicity-model")
-    if vocabulary.n_rows + reduced.n_rows > _MOST_MODEL_ENTRIES:
-        return train_toxicity(docs, labels, max_documents // 2)
+    if vocabulary.n_rows + reduced.n_rows > max_entries:
+        _log.warning("%d texts per class give over %d entries; fitting to half as many", max_documents, max_entries)
+        return train_toxicity(docs, labels, max_documents // 2, max_entries)
     n_ordinary, n_toxic = known.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     pairs = _continuations(reduced.frame, _PLACES[1:])
     orders = [counts.toArrow() for counts in (_continuations(pairs, _PLACES[2:]), pairs, reduced.frame)]

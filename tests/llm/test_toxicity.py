@@ -75,3 +75,11 @@ def test_the_training_sample_is_bounded_and_counts_copies_once(spark):
     sample = sorted(sample_texts(documents(spark, rows), labels, 10).collect())
     assert [label for label, _ in sample[:10]] == [0] * 10
     assert sample[10:] == [(1, "copy"), (1, "text 50"), (1, "text 51")]
+
+
+def test_a_model_over_its_bound_is_fitted_to_fewer_texts_with_a_warning(spark, caplog):
+    docs = documents(spark, [(n, " ".join(f"w{n}x{place}" for place in range(10))) for n in range(8)])
+    labels = frame(spark, [(n, n % 2) for n in range(8)], "doc_id bigint, toxic int")
+    model = toxicity.train_toxicity(docs, labels, max_documents=4, max_entries=50)
+    assert len(model.log_share_of_symbol.keys) == 40
+    assert "half as many" in caplog.text
