@@ -8,7 +8,9 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -36,6 +38,49 @@ class Sized:
     n_bytes: int
 
 
+@dataclass(eq=False)
+class Scratch:
+    """The owner of some scratch tables. It learns of a path only from `materialize`, so it removes nothing else."""
+
+    spark: SparkSession
+    _paths: list[str] = field(default_factory=list, init=False)
+
+    def materialize(self, frame: DataFrame, purpose: str) -> DataFrame:
+        """The function `materialize`, with this owner instead of that of the enclosing `scratch_scope`."""
+        path = scratch_path(self.spark, purpose)
+        self._paths.append(path)
+        return write_table(frame, path)
+
+    def release(self) -> None:
+        """Remove the tables. DataFrames that read them can no longer be used."""
+        while self._paths:
+            file_system, path = files.hadoop_path(self.spark, self._paths.pop())
+            file_system.delete(path, True)
+
+    def hand_over(self) -> None:
+        """Leave the tables to the enclosing `scratch_scope`, or without one to the end of the application."""
+        paths, self._paths = self._paths, []
+        _current_owner(self.spark)._paths.extend(paths)
+
+
+_owner: ContextVar[Scratch | None] = ContextVar("scratch_owner", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Remove the tables that are materialised in a block when it ends, also by an error.
+
+    Yields the owner that was in charge before, through which the block stores what is to outlast it.
+    """
+    outer, inner = _current_owner(spark), Scratch(spark)
+    token = _owner.set(inner)
+    try:
+        yield outer
+    finally:
+        _owner.reset(token)
+        inner.release()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
@@ -72,10 +117,17 @@ def progress_path(spark: SparkSession, name: str, *inputs: str) -> str:
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a DataFrame once into a scratch table and read it from there, which also cuts its lineage."""
-    path = scratch_path(frame.sparkSession, purpose)
-    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Compute a DataFrame once into a scratch table and read it from there, which also cuts its lineage.
+
+    The table lasts until the enclosing `scratch_scope` ends, or without one until the application does.
+    """
+    return _current_owner(frame.sparkSession).materialize(frame, purpose)
+
+
+def write_table(frame: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write a DataFrame as Parquet, and read it from there."""
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode=mode)
+    return frame.sparkSession.read.schema(frame.schema).parquet(files.literal(path))
 
 
 def store(frame: DataFrame, purpose: str) -> Sized:
@@ -100,6 +152,10 @@ def ship_library() -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def _current_owner(spark: SparkSession) -> Scratch:
+    return _owner.get() or Scratch(spark)
+
+
 def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -70,10 +70,26 @@ def chat_line(assistant="Desil Nasional: 3", user="A family.", system="Assess it
     return json.dumps({"messages": messages}, ensure_ascii=False)
 
 
+def scratch_tables(spark):
+    """The folders of all scratch tables that exist."""
+    return {marker.parent for marker in Path(spark.conf.get("spark.checkpoint.dir")).glob("rowprose-*/*/_SUCCESS")}
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result):
+    """The rows that all shuffles of a collected result have written. Adaptive execution must be off."""
+
+    def below(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _shape(table):
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
