@@ -1,30 +1,42 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows."""
+"""Lookup joins that stay balanced when one key holds a large share of the rows, and shuffle no more than they must."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowprose.workspace import Sized, store
+from rowprose.session import smallest_heap
+from rowprose.workspace import Sized, materialize, store
 
 BROADCAST_SETTING = "spark.rowprose.broadcastBytes"
 _MOST_BROADCAST_BYTES = 128 * 1024 * 1024
 # A hash table and its serialised copies take several times the bytes of their rows.
 _HEAP_BYTES_PER_BROADCAST_BYTE = 16
+# What a hash table adds to each row: a copy of the key, a header, and up to four slots of 16 bytes.
+_HASH_TABLE_BYTES_PER_ROW = 96
 # A key is hot if it has more than one part in `_SHARES` of the rows, so there are fewer hot keys than that.
 _SHARES = 1024
 _FEWEST_HOT_ROWS = 64
+# A block of a Bloom filter has this many 64-bit words, in each of which a key sets one bit (Putze et al., 2007). With
+# 40 keys to a block, under 1% of all other keys pass; with 160, half of them do.
+_BLOOM_WORDS = 8
+_KEYS_PER_BLOOM_BLOCK = 40
+_MOST_KEYS_PER_BLOOM_BLOCK = 160
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that may be sent to every executor: the session's setting, or else what the smaller heap allows."""
+    return int(spark.conf.get(BROADCAST_SETTING, None) or _affordable_bytes(spark))
 
 
 def fits_broadcast(table: Sized) -> bool:
-    """Whether a table's measured size allows sending it to every executor."""
-    spark = table.frame.sparkSession
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    default = min(_MOST_BROADCAST_BYTES, heap // _HEAP_BYTES_PER_BROADCAST_BYTE)
-    return table.n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(default)))
+    """Whether a table's measured size allows sending it to every executor as a hash table."""
+    return table.n_bytes + _HASH_TABLE_BYTES_PER_ROW * table.n_rows <= broadcast_limit(table.frame.sparkSession)
 
 
 def lookup(facts: DataFrame, table: Sized, on: Sequence[str], salt_by: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,13 +51,49 @@ def lookup(facts: DataFrame, table: Sized, on: Sequence[str], salt_by: Sequence[
     hot_hashes, n_salts = _hot_keys(facts, on) if salt_by else ([], 1)
     if not hot_hashes:
         return facts.join(table.frame, list(on), how)
-    is_hot = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on)).isin(hot_hashes)
+    is_hot = _key_hash(facts, on).isin(hot_hashes)
     salts = F.when(is_hot, n_salts).otherwise(1).cast("bigint")
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), salts))
     copied = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(facts: DataFrame, table: Sized, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A `left` or `inner` `lookup` for wide facts that mostly find nothing, and have no hot key.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the facts that
+    pass it are shuffled; a left join then reads the facts twice. The filter's size is bounded by the heaps. It is left
+    out if the table would fill it up, and the rows are the same in every case.
+    """
+    block_bytes = _HASH_TABLE_BYTES_PER_ROW + 8 * (_BLOOM_WORDS + 1)
+    n_blocks = min(table.n_rows // _KEYS_PER_BLOOM_BLOCK + 1, _affordable_bytes(facts.sparkSession) // block_bytes)
+    if fits_broadcast(table) or table.n_rows > _MOST_KEYS_PER_BLOOM_BLOCK * n_blocks:
+        return lookup(facts, table, on, (), how)
+    key = _key_hash(facts, on)
+    block = F.pmod(key, F.lit(n_blocks))
+    bits = {f"_bloom_{word}": _bloom_bit(key, word) for word in range(_BLOOM_WORDS)}
+    words = table.frame.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
+    tested = facts.withColumn("_block", block).join(F.broadcast(materialize(words, "bloom-filter")), "_block", "left")
+    passes = reduce(and_, (F.col(name).bitwiseAND(bit).eqNullSafe(bit) for name, bit in bits.items()))
+    found = tested.where(passes).drop("_block", *bits).join(table.frame.hint("merge"), list(on), how)
+    return found.unionByName(tested.where(~passes).drop("_block", *bits), True) if how == "left" else found
+
+
+def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that is the same on both sides of the join, even if the table's key has another type."""
+    schema = facts.schema.toNullable()
+    return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in on))
+
+
+def _bloom_bit(key: Column, word: int) -> Column:
+    place = F.shiftright(F.xxhash64(key), 6 * word).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def _affordable_bytes(spark: SparkSession) -> int:
+    return min(_MOST_BROADCAST_BYTES, smallest_heap(spark.sparkContext) // _HEAP_BYTES_PER_BROADCAST_BYTE)
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
     """The hashes of the hot keys, and the number of parts that the hottest of them needs."""
     seen = Observation()

@@ -19,10 +19,15 @@ _HASH_RANGES_PER_TASK = 8
 _PLACE_BITS = 33
 
 
-def rank_by_id(frame: DataFrame, groups: Sequence[str], id_column: str, name: str) -> DataFrame:
-    """Number the rows of each group from 1 in the order of a unique integer id. Groups must not be null."""
-    ranges = [F.shiftright(F.col(id_column).cast("bigint"), shift) for shift in _ID_RANGE_SHIFTS]
-    return _rank(frame, groups, [id_column], ranges, name)
+def rank_by_id(
+    frame: DataFrame, groups: Sequence[str], id_column: str, name: str, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 1 in the order of an integer id, null first. Groups must not be null.
+
+    The few rows that may share an id within a group follow the columns in `ties`, and are sorted by one task.
+    """
+    number = F.coalesce(F.col(id_column).cast("bigint"), F.lit(-(2**63)))
+    return _rank(frame, groups, [id_column, *ties], [F.shiftright(number, shift) for shift in _ID_RANGE_SHIFTS], name)
 
 
 def rank_by_hash(

@@ -44,6 +44,13 @@ def setting(spark: SparkSession, key: str, value: str | int | bool | None) -> It
             spark.conf.set(key, earlier)
 
 
+@lru_cache
+def smallest_heap(context: SparkContext) -> int:
+    """The bytes of the driver's heap, or of the executors' if they are processes of their own and have less."""
+    scala_context, driver = context._jsc.sc(), context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return driver if scala_context.isLocal() else min(driver, scala_context.executorMemory() * 1024 * 1024)
+
+
 def prefer_short_methods(spark: SparkSession) -> None:
     """Have Spark compile a very wide projection as many short methods rather than one long one.
 

@@ -5,19 +5,21 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowprose.operators import sample
 from rowprose.operators.components import connected_components
-from rowprose.operators.joins import BROADCAST_SETTING, lookup
+from rowprose.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup, sparse_lookup
 from rowprose.operators.quantiles import lower_medians
 from rowprose.operators.ranking import rank_by_id
 from rowprose.operators.records import parse_records, with_label
+from rowprose.session import smallest_heap
 from rowprose.sources.tables import read_table
 from rowprose.workspace import store
-from tests.helpers import assert_same_rows, frame, physical_plan
+from tests.helpers import assert_same_rows, frame, physical_plan, shuffled_rows
 
 NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -48,6 +50,37 @@ def test_a_table_with_few_but_long_rows_is_not_broadcast(spark, spark_settings):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+def test_a_table_with_many_short_rows_is_measured_as_a_hash_table(spark, spark_settings):
+    spark_settings({BROADCAST_SETTING: 50_000})
+    assert [fits_broadcast(store(spark.range(n), "test")) for n in (300, 1000)] == [True, False]
+
+
+@pytest.mark.parametrize(("is_local", "executor_mb", "expected_mb"), [(True, 1, 64), (False, 1, 1), (False, 99, 64)])
+def test_the_smaller_heap_limits_broadcasts(spark, is_local, executor_mb, expected_mb):
+    assert spark.sparkContext._jsc.sc().executorMemory() > 0
+    context = Mock()
+    context._jvm.java.lang.Runtime.getRuntime().maxMemory.return_value = 64 * 2**20
+    context._jsc.sc().configure_mock(**{"isLocal.return_value": is_local, "executorMemory.return_value": executor_mb})
+    assert smallest_heap(context) == expected_mb * 2**20
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_sparse_lookup_shuffles_few_facts_and_keeps_every_row(spark, spark_settings, how):
+    spark_settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": False})
+    facts = spark.range(20_000).selectExpr("id", "if(id > 9, struct(id AS n), NULL) AS key")
+    table = spark.range(0, 40_000, 20).selectExpr("struct(id AS n) AS key", "-id AS value")
+    joined = sparse_lookup(facts, store(table, "test"), ["key"], how)
+    assert_same_rows(joined.collect(), facts.join(table, "key", how).collect())
+    assert 2999 <= shuffled_rows(joined) < 3400
+
+
+def test_ranks_by_id_put_null_first_and_follow_the_ties(spark):
+    rows = [(None, "a"), (None, "b"), (-(2**63), "a"), (0, "a"), (0, "b"), (2**50, "a")]
+    table = frame(spark, [(1, *row) for row in reversed(rows)], "file int, id bigint, name string")
+    ranked = rank_by_id(table, ["file"], "id", "rank", ties=["name"])
+    assert_same_rows(ranked.collect(), [(1, *row, rank) for rank, row in enumerate(rows, 1)])
+
+
 def test_ranks_by_id_are_exact_for_dense_sparse_and_negative_ids(spark):
     chance = random.Random(1)
     ids = {*range(2**20 - 50, 2**20 + 50), -(2**63), 2**63 - 1}
