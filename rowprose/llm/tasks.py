@@ -24,12 +24,14 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
 
 
-def per_slice(function: Callable[..., pa.Array], returns: str, content: Column, *others: Column | str) -> Column:
-    """A column computed by `function` from Arrow arrays that hold about a megabyte of the binary `content` each."""
+def per_slice(
+    function: Callable[..., pa.Array], returns: str, content: Column, *others: Column | str, n_bytes: int = _SLICE_BYTES
+) -> Column:
+    """A column computed by `function` from Arrow arrays that hold about `n_bytes` of the binary `content` each."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch.flatten()[0]):
+            for part in slices(batch.flatten()[0], n_bytes):
                 yield function(*batch[part].flatten())
 
     ship_library()
@@ -67,6 +69,6 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return pc.list_flatten(lists).to_numpy(), np.repeat(np.arange(len(lists)), lengths)
 
 
-def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray | pa.Array) -> pa.ListArray:
     """The lists that start at each offset and end at the next."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 LETTER, NUMBER, SIGN, SPACE = range(4)
 
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = (
+WHITE_SPACE = (
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 _SURROGATES = slice(0xD800, 0xE000)
@@ -71,7 +71,7 @@ def character_classes() -> np.ndarray:
     classes = np.full(len(characters), SIGN, np.uint8)
     classes[np.asarray(pc.utf8_is_numeric(characters))] = NUMBER
     classes[np.asarray(pc.utf8_is_alpha(characters))] = LETTER
-    classes[list(_WHITE_SPACE)] = SPACE
+    classes[list(WHITE_SPACE)] = SPACE
     return classes
 
 

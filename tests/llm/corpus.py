@@ -13,6 +13,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string"
 CLASHING = (
     "row", "document", "group", "label", "score", "fingerprint", "count", "stays", "spans", "block", "tokens", "epoch",
     "domain", "times", "n_tokens", "n_words", "content", "toxic", "host", "rule", "list_no", "cell", "_salt", "a.b",
+    "length", "row_no", "query_no", "depth", "digest", "high", "node",
 )
 
 
