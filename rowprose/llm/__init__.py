@@ -9,7 +9,10 @@
     urls           URL rules, and a character model for the URLs that no rule covers
     mixing         token budgets over domains, languages and sources
     bpe            byte-level BPE encoding and decoding
+    alignment      links between the tokens of two tokenizers
     neighbours     approximate nearest neighbours of embeddings
+    exact_search   exact top-k search among embeddings
+    prefix_trie    the openings that conversations share
 
 *Documents* are rows with an integer `doc_id` and a `text`. An operator that reports on documents returns `doc_id` and
 its own columns, one row per input row. One that filters or rewrites them returns the columns that it was given. In

@@ -14,12 +14,31 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowprose.llm import bpe, cross_entropy, language, mixing, neighbours, passages, quality, simhash, toxicity, urls
+from rowprose.llm import (
+    alignment,
+    bpe,
+    cross_entropy,
+    exact_search,
+    language,
+    mixing,
+    neighbours,
+    passages,
+    quality,
+    simhash,
+    toxicity,
+    urls,
+    vectors,
+)
 from rowprose.llm.merges import Vocabulary
+from rowprose.llm.tokenizer_pair import TokenizerPair
 from rowprose.sources.tables import read_table
+from rowprose.workspace import materialize
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 QUERY_ID_STEP = 50
+EXACT_QUERY_ID_STEP = 20
+QUANTIZATION_STEPS = 64
 
 URL_RULES = (
     urls.UrlRule(urls.BLOCK, "net", "/"),
@@ -106,6 +125,22 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _held_out(), F.col("nearest").alias("lang_pred"), "score", "rejected")
 
 
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 20 best matches among the quantised embeddings, for each one whose id is divisible by 20."""
+    quantized = vectors.quantize(read_table(spark, data_dir, "embeddings"), QUANTIZATION_STEPS)
+    return exact_search.search(quantized, quantized.where(F.col("vec_id") % EXACT_QUERY_ID_STEP == 0), k=20)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers align, how usual its links are, and a digest of its groups."""
+    pair = tokenizer_pair()
+    aligned = alignment.align(_documents(spark, data_dir), pair, [*alignment.SIZES, *alignment.LINKS, "notation"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("notation"), "alignments")
+    scored = alignment.score_links(stored, alignment.count_links(stored, pair))
+    return scored.select("doc_id", *alignment.SIZES, "n_best", "count_sum", "groups_sha256")
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """The models of these documents under the folder's labels, without those of the held-out third."""
     return toxicity.train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
@@ -116,6 +151,11 @@ def vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary.read(Path(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def tokenizer_pair(folder: str | None = None) -> TokenizerPair:
+    """The byte-level and the SentencePiece tokenizer in a folder, by default the one that `TOKENIZER_DIR` names."""
+    return TokenizerPair.read(*(Path(folder or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread_by="doc_id")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 
 import numpy as np
@@ -11,7 +12,9 @@ import pytest
 
 from rowprose.llm import queries, queries_sql
 from tests.helpers import assert_matches_sql, assert_same_rows, connect
+from tests.llm.test_alignment import plain_scores
 from tests.llm.test_bpe import library_encoding
+from tests.llm.test_exact_search import brute_force
 from tests.llm.test_neighbours import true_neighbours
 from tests.llm.test_passages import plain_kept_words
 from tests.llm.test_simhash import plain_groups
@@ -90,3 +93,19 @@ def test_predicted_languages(spark, larger_data_dir, docs):
     held_out = beside(queries.predicted_languages(spark, larger_data_dir), docs).query("held_out")
     assert (held_out.lang_pred == held_out.lang).mean() > 0.98
     assert held_out.rejected.mean() < 0.03
+
+
+def test_highest_inner_products(spark, larger_data_dir):
+    table = pd.read_parquet(f"{larger_data_dir}/embeddings.parquet")
+    rows = [(row.vec_id, [math.floor(64 * float(x)) for x in row.embedding]) for row in table.itertuples()]
+    found = queries.highest_inner_products(spark, larger_data_dir)
+    assert_same_rows(found.collect(), brute_force(rows, lambda vec_id: vec_id % 20 == 0, 20))
+
+
+def test_token_alignments(spark, data_root):
+    table = pd.read_parquet(data_root / "sf0.001/documents.parquet")
+    expected = [
+        (doc_id, *sizes, n_best, count_sum, notation and hashlib.sha256(notation.encode()).hexdigest())
+        for doc_id, (*sizes, notation, n_best, count_sum) in zip(table.doc_id, plain_scores(table.text)[0], strict=True)
+    ]
+    assert_same_rows(queries.token_alignments(spark, str(data_root / "sf0.001")).collect(), expected)
