@@ -19,7 +19,7 @@ _COARSE_DOUBLES = 2.0**45
 _GROUP_DIGITS, _N_GROUPS = 18, 18
 _GROUP_BASE = 10**_GROUP_DIGITS
 # A huge double is an integer of about 56 bits, doubled many times. Doubling groups of decimal digits needs no running
-# carry: a group passes one on exactly if it is at least half full. As SQL text, this takes one call to the JVM to build.
+# carry: a group passes one on exactly if it is at least half full. As SQL text, it takes one call to the JVM to build.
 _ALL_DIGITS = f"""
     huge -> aggregate(
         sequence(1, floor(log2(abs(huge))) - 55),

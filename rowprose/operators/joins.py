@@ -58,8 +58,10 @@ def lookup(facts: DataFrame, table: Sized, on: Sequence[str], salt_by: Sequence[
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def sparse_lookup(facts: DataFrame, table: Sized, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A `left` or `inner` `lookup` for wide facts that mostly find nothing, and have no hot key.
+def sparse_lookup(
+    facts: DataFrame, table: Sized, on: Sequence[str], salt_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `left` or `inner` `lookup` for facts that mostly find nothing.
 
     If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the facts that
     pass it are shuffled; a left join then reads the facts twice. The filter's size is bounded by the heaps. It is left
@@ -68,14 +70,14 @@ def sparse_lookup(facts: DataFrame, table: Sized, on: Sequence[str], how: str =
     block_bytes = _HASH_TABLE_BYTES_PER_ROW + 8 * (_BLOOM_WORDS + 1)
     n_blocks = min(table.n_rows // _KEYS_PER_BLOOM_BLOCK + 1, _affordable_bytes(facts.sparkSession) // block_bytes)
     if fits_broadcast(table) or table.n_rows > _MOST_KEYS_PER_BLOOM_BLOCK * n_blocks:
-        return lookup(facts, table, on, (), how)
+        return lookup(facts, table, on, salt_by, how)
     key = _key_hash(facts, on)
     block = F.pmod(key, F.lit(n_blocks))
     bits = {f"_bloom_{word}": _bloom_bit(key, word) for word in range(_BLOOM_WORDS)}
     words = table.frame.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
     tested = facts.withColumn("_block", block).join(F.broadcast(materialize(words, "bloom-filter")), "_block", "left")
     passes = reduce(and_, (F.col(name).bitwiseAND(bit).eqNullSafe(bit) for name, bit in bits.items()))
-    found = tested.where(passes).drop("_block", *bits).join(table.frame.hint("merge"), list(on), how)
+    found = lookup(tested.where(passes).drop("_block", *bits), table, on, salt_by, how)
     return found.unionByName(tested.where(~passes).drop("_block", *bits), True) if how == "left" else found
 
 

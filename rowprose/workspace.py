@@ -51,6 +51,14 @@ class Scratch:
         self._paths.append(path)
         return write_table(frame, path)
 
+    def store(self, frame: DataFrame, purpose: str) -> Sized:
+        """The function `store`, with this owner."""
+        variable = [name for name, kind in frame.dtypes if kind in ("string", "binary") or "<" in kind]
+        lengths = (f"coalesce(octet_length(string({quoted(name)})), 0)" for name in variable)
+        row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(frame.columns)}L", *lengths])
+        seen, figures = Observation(), ("count(*) AS n_rows", f"coalesce(sum({row_bytes}), 0) AS n_bytes")
+        return Sized(self.materialize(frame.observe(seen, *map(F.expr, figures)), purpose), **seen.get)
+
     def release(self) -> None:
         """Remove the tables. DataFrames that read them can no longer be used."""
         while self._paths:
@@ -132,12 +140,7 @@ def write_table(frame: DataFrame, path: str, mode: str = "error") -> DataFrame:
 
 def store(frame: DataFrame, purpose: str) -> Sized:
     """`materialize`, measuring the table in the same pass."""
-    variable = [name for name, kind in frame.dtypes if kind in ("string", "binary") or "<" in kind]
-    lengths = (f"coalesce(octet_length(string({quoted(name)})), 0)" for name in variable)
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(frame.columns)}L", *lengths])
-    seen = Observation()
-    measured = frame.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"))
-    return Sized(materialize(measured, purpose), **seen.get)
+    return _current_owner(frame.sparkSession).store(frame, purpose)
 
 
 @built_once

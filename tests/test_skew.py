@@ -69,7 +69,7 @@ def test_a_sparse_lookup_shuffles_few_facts_and_keeps_every_row(spark, spark_set
     spark_settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": False})
     facts = spark.range(20_000).selectExpr("id", "if(id > 9, struct(id AS n), NULL) AS key")
     table = spark.range(0, 40_000, 20).selectExpr("struct(id AS n) AS key", "-id AS value")
-    joined = sparse_lookup(facts, store(table, "test"), ["key"], how)
+    joined = sparse_lookup(facts, store(table, "test"), ["key"], ["id"], how)
     assert_same_rows(joined.collect(), facts.join(table, "key", how).collect())
     assert 2999 <= shuffled_rows(joined) < 3400
 
