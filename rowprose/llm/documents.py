@@ -21,14 +21,19 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("document"), F.struct("*").alias("row"))
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """`label` and `text` of at most `per_label` different, non-empty texts for each label of `(doc_id, label)`.
+def sample_texts(docs: DataFrame, per_label: int, labels: DataFrame | Column) -> DataFrame:
+    """`label` and `text` of at most `per_label` different, non-empty texts for each label that is not null.
 
-    Texts are drawn by their hash, so a text with many copies counts once, and only the drawn ones are shuffled.
+    `labels` is each row's own label, or a table of `doc_id` and `label` that holds for all rows with the id. Texts are
+    drawn by their hash, so a text with many copies counts once, and only the drawn ones are shuffled.
     """
-    texts = docs.where(F.col("text") != "").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    labelled = texts.join(labels.select("doc_id", "label").dropna().distinct(), "doc_id")
-    candidates = materialize(labelled.select("label", "text_hash").distinct(), "labelled-texts")
+    columns, filled = ("doc_id", "text", F.xxhash64("text").alias("text_hash")), docs.where(F.col("text") != "")
+    texts = filled.select(*columns)
+    if isinstance(labels, DataFrame):
+        labelled = texts.join(labels.select("doc_id", "label").distinct(), "doc_id")
+    else:
+        labelled = filled.select(*columns, labels.alias("label"))
+    candidates = materialize(labelled.select("label", "text_hash").dropna().distinct(), "labelled-texts")
     drawn = draw_per_stratum(candidates, ["label"], ["text_hash"], per_label)
     wanted = store(drawn.groupBy("text_hash").agg(F.collect_list("label").alias("labels")), "drawn-texts")
     found = lookup(texts, wanted, ["text_hash"], ["doc_id"], "inner").dropDuplicates(["text_hash"])

@@ -51,13 +51,13 @@ def train_languages(
     centroids_per_language: int = 4,
     coverage: float = 0.995,
 ) -> LanguageModel:
-    """Fit centroids to documents with a `lang`. Rows with a null id or language, or without a letter, are ignored.
+    """Fit centroids to each row's text under its own `lang`, whatever its id. Rows that lack either are ignored.
 
     At most `max_documents` different texts per language are used, each of them whole. A language's largest accepted
     distance is the one within which the share `coverage` of these texts lie. A model has at most 1,024 centroids of
     256 KiB; if the languages would need more, `ValueError` is raised before any is computed.
     """
-    sample = sample_texts(docs, docs.select("doc_id", F.col("lang").cast("string").alias("label")), max_documents)
+    sample = sample_texts(docs, max_documents, F.col("lang").cast("string"))
     ngrams = per_text(_ngram_counts, "features array<int>, counts array<int>")
     counted = sample.select("label", F.xxhash64("text").alias("draw"), fields(ngrams)).where("size(features) > 0")
     texts = materialize(counted, "language-sample")
@@ -85,7 +85,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `language` is the nearest one, or `und` if that is rejected as too distant. A text that is null or has no letter
     is `und` in both, with score 0, and so is every text if the model has learned nothing. A tie goes to the language
-    that sorts first. Only the whole text is an input, so repeated rows agree. An empty table gives no rows.
+    that sorts first. Only the text is an input, whole at any length, so repeated rows agree and further columns play no
+    part. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     nearest = per_text(lambda text: _nearest(text, shared.value), "nearest string, score double, rejected boolean")

@@ -1,254 +1,243 @@
-"""Toxicity scores from two Kneser-Ney trigram models, one of toxic and one of ordinary text.
-
-Each class has its own interpolated model (Chen and Goodman, 1998): discounted trigram counts, backing off to
-continuation counts of bigrams and of words. Below that, both back off to counts that they share, in two ways:
-
-- The lowest order of either model is the continuation distribution of both classes together.
-- A word that is too rare to assess, or about as usual in one class as in the other, is predicted in two steps: the
-  class's model predicts that *some* such word comes, and the shared counts say which. Without this, the chance
-  differences between two sparse models would add up over a text and drown the few expressions that matter.
-
-Whether an expression tells the classes apart is judged by the number of different words that it follows, so a text
-with thousands of near copies cannot make its own wording look typical. Words are runs of letters, marks and digits, in
-lower case.
+"""Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
+
+Each class has an interpolated model over all words (Chen and Goodman, 1998): discounted counts of pairs, backing off to
+continuation counts of words. A pair counts once for each different word before it, so the wording of a text does not
+become typical by having thousands of near copies. Words are runs of letters, marks and digits, in lower case.
+
+Counted apart, two sparse models differ by chance at nearly every word, and that drowns the few expressions that matter.
+So both start from *shared* counts, those of the two classes together, and each takes a *share* of every count. The
+share is smoothed: an n-gram is expected to split as the next shorter one does, and a word as all words do, unless it is
+one of the few that *lean* strongly to one class. Its own counts give the probability of that, so a rare expression
+moves the models a little and a well-attested one a lot. How many n-grams lean is fitted to the training counts, by
+maximum likelihood. If none did, both models would be the pooled one.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.llm.arrays import KeyTable
 from rowprose.llm.documents import sample_texts
 from rowprose.llm.tasks import fields, per_slice, per_text, utf8
-from rowprose.llm.text import case_folding, code_points, ngram_hashes, odd_factors, word_hashes
+from rowprose.llm.text import case_folding, code_points, odd_factors, word_hashes
 from rowprose.operators.joins import lookup
-from rowprose.workspace import Sized, materialize, store
+from rowprose.workspace import Sized, materialize, scratch_scope, store
 
 THRESHOLD = 0.7
 MAX_DOCUMENTS = 5000
 MAX_ENTRIES = 2_000_000
 
 _CLASSES = ("ordinary", "toxic")
-_PLACES = ("first", "second", "word")
-_START, _SHARED = 0, 1
-_DISCOUNT = 0.75
-_FEWEST_TESTS = 250
-_LEAST_RATE_RATIO = 8
-# A word pair with fewer different predecessors per occurrence is copied text rather than an expression.
-_LEAST_VARIETY = 0.25
+_PLACES = ("earlier", "context", "word")
+_START, _ANY = 0, 1
+_WORD_DISCOUNT = 0.75
+# A pair that was seen once leaves all its weight to the words, and so needs no entry.
+_PAIR_DISCOUNT = 1
+# By this factor the odds between the classes differ from the overall ones in an n-gram that leans.
+_LEAN = 1000
+_LEANING_RATES = [10 ** (-step / 2) for step in range(2, 11)]
 _EVIDENCE_WORDS = 100
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both classes' models. Tables of probabilities have a column for the ordinary and one for the toxic class."""
+    """Both classes' models.
+
+    Attributes:
+        entries: A stored table of hashed `context` and `word` with an `ordinary` and a `toxic` probability: that of a
+            pair or of a word in any context after the discount, or that of all pairs of a context together.
+        unseen: What the discount of the words leaves to each of them, and to all unknown words as one.
+        leaning_rates: The fitted shares of the words, and of the pairs, that lean to either class.
+        prior_log_odds: Those of a toxic text before its words are seen.
+    """
 
-    symbols: KeyTable
-    log_share_of_symbol: KeyTable
-    shared_backoff: KeyTable
-    discounted: tuple[KeyTable, ...]
-    backoff_weights: tuple[KeyTable, ...]
+    entries: Sized
+    unseen: tuple[float, ...]
+    leaning_rates: tuple[float, float]
     prior_log_odds: float
 
-    def log_probabilities(self, words: np.ndarray) -> np.ndarray:
-        """For each of a text's hashed words, its log-probability after the words before it in either class.
-
-        Several texts may lie end to end if each is `_framed`.
-        """
-        history = _framed(np.where(words == _START, _START, self.symbols[words]))
-        probabilities = self.shared_backoff[history[len(_PLACES) - 1 :]]
-        contexts = np.zeros(1, np.uint64)
-        for order, (discounted, weights) in enumerate(zip(self.discounted, self.backoff_weights, strict=True), 1):
-            grams = ngram_hashes(history, order)
-            first = len(_PLACES) - order
-            probabilities = discounted[grams[first:]] + weights[contexts] * probabilities
-            contexts = grams[first - 1 : -1]
-        return np.log(probabilities) + self.log_share_of_symbol[words][:, None]
-
-
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS, max_entries: int = MAX_ENTRIES
-) -> ToxicityModel:
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
     """Fit both models to the documents that `labels`, a table of `doc_id` and `toxic`, marks as 0 or 1.
 
-    At most `max_documents` different texts per class are counted, each of them whole. The model is measured before it
-    is gathered; if it has over `max_entries` words and n-grams, it is fitted again to half as many texts, with a
-    warning. Other labels, null included, are ignored. Without texts of both classes the two models are equal, and every
-    score is the base rate. That is taken as at most one half, so that no text is called toxic without evidence.
+    At most `max_documents` different texts per class are counted, each of them whole. The model is never gathered
+    here, so it may have any size. Other labels, null included, are ignored. Without words of both classes the two
+    models are equal, and every score is the base rate. That is taken as at most one half, so that no text is called
+    toxic without evidence.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)").dropna()
-    trigrams = materialize(_count_trigrams(sample_texts(docs, known, max_documents)), "toxicity-trigrams")
-    bigrams = materialize(_continuations(trigrams, _PLACES[1:]), "toxicity-bigrams")
-    vocabulary = store(_continuations(bigrams, _PLACES[2:]), "toxicity-words")
-    telling = _telling_words(vocabulary.frame, bigrams)
-    reduced = store(_in_symbols(trigrams, telling), "toxicity-model")
-    if vocabulary.n_rows + reduced.n_rows > max_entries:
-        _log.warning("%d texts per class give over %d entries; fitting to half as many", max_documents, max_entries)
-        return train_toxicity(docs, labels, max_documents // 2, max_entries)
     n_ordinary, n_toxic = known.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    pairs = _continuations(reduced.frame, _PLACES[1:])
-    orders = [counts.toArrow() for counts in (_continuations(pairs, _PLACES[2:]), pairs, reduced.frame)]
-    own_symbols = _hashes(telling.frame.toArrow(), "word")
-    discounted, backoff_weights = zip(*map(_discount, orders), strict=True)
-    return ToxicityModel(
-        symbols=KeyTable.of(own_symbols, own_symbols, _SHARED),
-        log_share_of_symbol=_shared_words(vocabulary.frame.toArrow(), own_symbols),
-        shared_backoff=_shared_backoff(orders[0]),
-        discounted=discounted,
-        backoff_weights=backoff_weights,
-        prior_log_odds=min(math.log((n_toxic + 1) / (n_ordinary + 1)), 0.0),
-    )
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    with scratch_scope(docs.sparkSession) as lasting:
+        pairs = materialize(_count_pairs(sample_texts(docs, max_documents, known)), "toxicity-pairs")
+        word_counts, overall = _count_words(pairs)
+        shared, word_rate = _with_shares(word_counts.withColumn("expected", F.lit(overall or 0.5)), overall)
+        words = store(shared, "toxicity-words")
+        expected = replace(words, frame=words.frame.selectExpr("word", "share AS expected"))
+        pairs = materialize(lookup(pairs, expected, ["word"], ["context"], "inner"), "toxicity-expectations")
+        pairs, pair_rate = _with_shares(pairs, overall)
+        word_entries, unseen = _word_entries(words)
+        entries = lasting.store(word_entries.unionByName(_pair_entries(pairs)), "toxicity-model")
+    return ToxicityModel(entries, unseen, (word_rate, pair_rate), min(math.log((n_toxic + 1) / (n_ordinary + 1)), 0.0))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, max_entries: int = MAX_ENTRIES) -> DataFrame:
     """Per row: `doc_id`, the `ordinary_log_likelihood` and `toxic_log_likelihood` per word, and a `score` from 0 to 1.
 
     The score is the probability that a text of 100 words with this difference per word is toxic, so length as such
-    does not count. A text that is null or has no word has null likelihoods, and the base rate as its score. Only the
-    whole text is an input, so repeated rows and copies score alike. An empty table gives no rows.
+    does not count, and a text of any length is read whole. One that is null or has no word has null likelihoods, and
+    the base rate as its score. Only the text is an input, so repeated rows and copies score alike and further columns
+    play no part. An empty table gives no rows.
+
+    A model of at most `max_entries` is broadcast. A larger one is joined with the texts' n-grams, for the same scores.
     """
-    return docs.select("doc_id", _likelihoods(docs.sparkSession, model)).withColumn("score", _score(model))
+    return _scored(docs.select("doc_id", "text"), model, max_entries).drop("text")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose `score_toxicity` is below the threshold, with their columns unchanged. Nothing is shuffled."""
-    scored = docs.select(F.struct("*").alias("row"), _likelihoods(docs.sparkSession, model))
-    return scored.where(_score(model) < threshold).select("row.*")
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, max_entries: int = MAX_ENTRIES
+) -> DataFrame:
+    """The rows whose `score_toxicity` is below the threshold, with their columns unchanged."""
+    scored = _scored(docs.select("doc_id", "text", F.struct("*").alias("row")), model, max_entries)
+    return scored.where(F.col("score") < threshold).select("row.*")
 
 
 def hashed_words(text: bytes) -> np.ndarray:
     """A text's words as the models see them."""
     folded = case_folding(keep_numbers=True).take(code_points(text))
-    return word_hashes(folded.tobytes().decode("utf-32-le").encode())
+    return word_hashes(folded.tobytes().decode("utf-32-le").encode()).view(np.int64)
 
 
-def _likelihoods(spark: SparkSession, model: ToxicityModel) -> Column:
-    shared = spark.sparkContext.broadcast(model)
-    names = [f"{name}_log_likelihood" for name in _CLASSES]
+def _count_pairs(sample: DataFrame) -> DataFrame:
+    """For each `context` and `word`, the number of different words that precede the pair in either class."""
+    framed = per_text(lambda text: np.append([_START] * (len(_PLACES) - 1), hashed_words(text)), "array<bigint>")
+    texts = sample.select("label", framed.alias("words"))
+    n_words = F.size("words") - (len(_PLACES) - 1)
+    shifted = (F.slice("words", start, n_words).alias(name) for start, name in enumerate(_PLACES, 1))
+    counts = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES))
+    return texts.select("label", F.inline(F.arrays_zip(*shifted))).distinct().groupBy("context", "word").agg(*counts)
+
+
+def _count_words(pairs: DataFrame) -> tuple[DataFrame, float | None]:
+    """The words' continuation counts, and the toxic share of them all if both classes have any.
+
+    Each different pair adds one to its word's count, split as its own counts are.
+    """
+    parts = (F.sum(F.expr(f"{name} / (ordinary + toxic)")).alias(name) for name in _CLASSES)
+    words = materialize(pairs.groupBy("word").agg(*parts), "toxicity-counts")
+    ordinary, toxic = words.agg(*map(F.sum, _CLASSES)).first()
+    return words, toxic / (ordinary + toxic) if ordinary and toxic else None
+
 
-    def per_word(texts: pa.Array) -> pa.Array:
-        frames = [_framed(hashed_words(text)) for text in texts.to_numpy(zero_copy_only=False)]
-        words, owners = np.concatenate(frames), np.arange(len(frames)).repeat([len(frame) for frame in frames])
-        is_word = words != _START
-        n_words = np.bincount(owners, is_word)
-        totals = (np.bincount(owners, is_word * column) for column in shared.value.log_probabilities(words).T)
-        means = [pa.array(total / np.maximum(n_words, 1), mask=n_words == 0) for total in totals]
-        return pa.StructArray.from_arrays(means, names)
+def _with_shares(ngrams: DataFrame, overall: float | None) -> tuple[DataFrame, float]:
+    """Replace the classes' counts and the `expected` toxic share by the shared count `n` and its smoothed `share`.
+
+    An n-gram leans to the ordinary, splits as expected, or leans to the toxic. The share is the mean over these cases,
+    each weighted by how probable its counts make it. Also returns the rate of leaning that explains all counts best.
+    """
+    counted = ngrams.withColumn("n", F.col("ordinary") + F.col("toxic"))
+    if overall is None:
+        return counted.withColumnRenamed("expected", "share").drop(*_CLASSES), 0.0
+    low, high = (F.lit(factor * overall / (factor * overall + 1 - overall)) for factor in (1 / _LEAN, _LEAN))
+    shares = {"low": low, "level": F.col("expected"), "high": high}
+    logs = {case: F.col("toxic") * F.log(share) + F.col("ordinary") * F.log1p(-share) for case, share in shares.items()}
+    cases = counted.withColumns(logs).withColumns({case: F.exp(F.col(case) - F.greatest(*shares)) for case in shares})
 
-    return fields(per_slice(per_word, ", ".join(f"{name} double" for name in names), utf8("text")))
+    def weights(rate: float) -> dict[str, Column]:
+        return {case: F.col(case) * (1 - 2 * rate if case == "level" else rate) for case in shares}
 
+    fits = cases.agg(*(F.sum(F.log(sum(weights(rate).values()))) for rate in _LEANING_RATES)).first()
+    posterior = weights(best_rate := _LEANING_RATES[np.argmax(fits)])
+    share = sum(posterior[case] * shares[case] for case in shares) / sum(posterior.values())
+    return cases.withColumn("share", share).drop(*shares, *_CLASSES, "expected"), best_rate
 
-def _framed(words: np.ndarray) -> np.ndarray:
-    """The words after the marks that stand for the context before a text."""
-    return np.concatenate([np.full(len(_PLACES) - 1, _START, np.uint64), words])
 
+def _class_shares() -> dict[str, Column]:
+    return {"ordinary": 1 - F.col("share"), "toxic": F.col("share")}
 
-def _score(model: ToxicityModel) -> Column:
+
+def _masses(discount: float) -> list[Column]:
+    """Aggregates per class: its `total_` of the counts, and the part that is `kept_` after the discount."""
+    counts = {"total": F.col("n"), "kept": F.col("n") - discount}
+    shares = _class_shares().items()
+    return [F.sum(n * share).alias(f"{kind}_{name}") for kind, n in counts.items() for name, share in shares]
+
+
+def _word_entries(words: Sized) -> tuple[DataFrame, tuple[float, ...]]:
+    masses = words.frame.agg(*_masses(_WORD_DISCOUNT)).first()
+    totals = {name: masses[f"total_{name}"] or 1.0 for name in _CLASSES}
+    kept = {name: (F.col("n") - _WORD_DISCOUNT) * share / totals[name] for name, share in _class_shares().items()}
+    unseen = tuple((1 - (masses[f"kept_{name}"] or 0.0) / totals[name]) / (words.n_rows + 1) for name in _CLASSES)
+    return words.frame.withColumns({"context": F.lit(_ANY), **kept}).select("context", "word", *_CLASSES), unseen
+
+
+def _pair_entries(pairs: DataFrame) -> DataFrame:
+    contexts = store(pairs.groupBy("context").agg(*_masses(_PAIR_DISCOUNT)).where("kept_toxic > 0"), "contexts")
+    repeated = lookup(pairs.where(F.col("n") > _PAIR_DISCOUNT), contexts, ["context"], ["word"], "inner")
+    kept = {name: (F.col("n") - _PAIR_DISCOUNT) * share for name, share in _class_shares().items()}
+    of_pairs = ((kept[name] / F.col(f"total_{name}")).alias(name) for name in _CLASSES)
+    of_contexts = contexts.frame.selectExpr("context", str(_ANY), *(f"kept_{name} / total_{name}" for name in _CLASSES))
+    return repeated.select("context", "word", *of_pairs).union(of_contexts)
+
+
+def _scored(rows: DataFrame, model: ToxicityModel, max_entries: int) -> DataFrame:
+    """Add both log-likelihoods and the `score` to rows with `doc_id` and `text`."""
+    columns, unseen = rows.columns, np.array(model.unseen)
+    returns = ", ".join(f"{name}_log_likelihood double" for name in _CLASSES)
+    if model.entries.n_rows <= max_entries:
+        shared = rows.sparkSession.sparkContext.broadcast(_as_table(*model.entries.frame.toArrow().columns))
+        likelihoods = per_slice(lambda texts: _likelihoods(texts, shared.value, unseen), returns, utf8("text"))
+    else:
+
+        def by_own_entries(texts: pa.Array, entries: pa.Array) -> pa.Array:
+            return _likelihoods(texts, _as_table(*entries.flatten().flatten()), unseen)
+
+        rows, likelihoods = _with_entries(rows, model), per_slice(by_own_entries, returns, utf8("text"), "entries")
     difference = F.coalesce(F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood"), F.lit(0.0))
-    return 1 / (1 + F.exp(-model.prior_log_odds - _EVIDENCE_WORDS * difference))
+    score = 1 / (1 + F.exp(-model.prior_log_odds - _EVIDENCE_WORDS * difference))
+    return rows.select(*columns, fields(likelihoods)).withColumn("score", score)
 
 
-def _count_trigrams(sample: DataFrame) -> DataFrame:
-    words = per_text(lambda text: _framed(hashed_words(text)).view(np.int64), "array<bigint>")
-    texts = sample.select("label", words.alias("words"))
-    n_words = F.size("words") - (len(_PLACES) - 1)
-    shifted = (F.slice("words", start, n_words).alias(name) for start, name in enumerate(_PLACES, 1))
-    counts = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES))
-    trigrams = texts.select("label", F.inline(F.arrays_zip(*shifted)))
-    return trigrams.groupBy(*_PLACES).agg(*counts, F.count("*").alias("occurrences"))
+def _with_entries(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add the model's `entries` that each text needs. There are at most three for each of its words."""
 
+    def distinct_ngrams(text: bytes) -> tuple[np.ndarray, ...]:
+        return tuple(np.unique(np.hstack(_ngrams(hashed_words(text))), axis=1).copy())
 
-def _continuations(longer: DataFrame, places: tuple[str, ...]) -> DataFrame:
-    """For each n-gram one word shorter, the number of different words that precede it in each class."""
-    counts = (F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES)
-    return longer.groupBy(*places).agg(*counts, F.sum("occurrences").alias("occurrences"))
+    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
+    lists = hashed.select("text_hash", fields(per_text(distinct_ngrams, "context array<bigint>, word array<bigint>")))
+    wanted = materialize(lists.select("text_hash", F.inline(F.arrays_zip("context", "word"))).distinct(), "wanted")
+    found = lookup(wanted, model.entries, ["context", "word"], ["text_hash"], "inner").groupBy("text_hash")
+    entries = found.agg(F.collect_list(F.struct("context", "word", *_CLASSES)).alias("entries"))
+    return lookup(hashed, store(entries, "wanted-entries"), ["text_hash"], ["doc_id"])
 
 
-def _telling_words(vocabulary: DataFrame, bigrams: DataFrame) -> Sized:
-    """The words that tell the classes apart by themselves, or in a pair that leans as neither of its words does."""
-    alone = materialize(_lopsided(vocabulary).select("word", "leans_toxic"), "telling-alone")
-    varied = F.col("ordinary") + F.col("toxic") >= _LEAST_VARIETY * F.col("occurrences")
-    pairs = _lopsided(bigrams).where(varied & (F.col("second") != _START))
-    for place in ("second", "word"):
-        pairs = pairs.join(alone.toDF(place, "leans_toxic"), [place, "leans_toxic"], "left_anti")
-    in_pairs = pairs.select(F.explode(F.array("second", "word")))
-    return store(alone.select("word").union(in_pairs).distinct(), "telling-words")
+def _ngrams(words: np.ndarray) -> np.ndarray:
+    """`[kind, context or word, place]`: what names the entry of each word, of its context and of the two as a pair."""
+    contexts, anything = np.append(_START, words)[:-1], np.full_like(words, _ANY)
+    return np.array([(anything, words), (contexts, anything), (contexts, words)])
 
 
-def _lopsided(counts: DataFrame) -> DataFrame:
-    """The rows that are many times as usual in one class as in the other, beyond chance, with `leans_toxic`.
+def _keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    first, second = odd_factors(2).view(np.int64)
+    return contexts * first + words * second
 
-    That is judged by the likelihood-ratio statistic (Dunning, 1993). In n tests, chance rarely lifts any above 2 ln n.
-    """
-    n_tests, *totals = counts.agg(F.count("*"), *map(F.sum, _CLASSES)).first()
-    if not all(totals):
-        return counts.limit(0).withColumn("leans_toxic", F.lit(False))
-    rates = {name: F.col(name) / total for name, total in zip(_CLASSES, totals, strict=True)}
-    joint_rate = (F.col("ordinary") + F.col("toxic")) / sum(totals)
-    statistic = 2 * sum(F.coalesce(F.col(name) * F.log(rate / joint_rate), F.lit(0.0)) for name, rate in rates.items())
-    far_apart = F.greatest(*rates.values()) >= _LEAST_RATE_RATIO * F.least(*rates.values())
-    significant = counts.where(far_apart & (statistic >= 2 * math.log(max(n_tests, _FEWEST_TESTS))))
-    return significant.withColumn("leans_toxic", rates["toxic"] > rates["ordinary"])
-
-
-def _in_symbols(trigrams: DataFrame, telling: Sized) -> DataFrame:
-    """The trigram counts after every word but the telling ones has become the shared symbol."""
-    for place in _PLACES:
-        marked = replace(telling, frame=telling.frame.selectExpr(f"word AS {place}", "true AS tells"))
-        symbol = F.when(F.col("tells") | (F.col(place) == _START), F.col(place)).otherwise(_SHARED)
-        trigrams = lookup(trigrams, marked, [place], _PLACES).withColumn(f"{place}_symbol", symbol).drop("tells")
-    symbols = (F.col(f"{place}_symbol").alias(place) for place in _PLACES)
-    return trigrams.groupBy(*symbols).agg(*(F.sum(name).alias(name) for name in (*_CLASSES, "occurrences")))
-
-
-def _hashes(table: pa.Table, column: str) -> np.ndarray:
-    return table[column].to_numpy().view(np.uint64)
-
-
-def _class_counts(table: pa.Table) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in _CLASSES]).astype(float)
-
-
-def _keys(table: pa.Table, places: list[str]) -> np.ndarray:
-    """The `ngram_hashes` of the n-grams that are spelled out in these columns."""
-    terms = (_hashes(table, place) * factor for place, factor in zip(places, odd_factors(len(places)), strict=True))
-    return sum(terms, np.zeros(len(table), np.uint64))
-
-
-def _discount(order: pa.Table) -> tuple[KeyTable, KeyTable]:
-    """One order's discounted probabilities by n-gram, and by context the weight that this leaves to the next lower."""
-    places = [place for place in _PLACES if place in order.column_names]
-    counts = _class_counts(order)
-    contexts, context_of = np.unique(_keys(order, places[:-1]), return_inverse=True)
-    totals, followers = np.zeros((2, len(contexts), len(_CLASSES)))
-    np.add.at(totals, context_of, counts)
-    np.add.at(followers, context_of, counts > 0)
-    weights = np.where(totals > 0, _DISCOUNT * followers / np.maximum(totals, 1), 1.0)
-    discounted = np.maximum(counts - _DISCOUNT, 0) / np.maximum(totals[context_of], 1)
-    return KeyTable.of(_keys(order, places), discounted, 0.0), KeyTable.of(contexts, weights, 1.0)
-
-
-def _shared_backoff(symbols: pa.Table) -> KeyTable:
-    """The symbols' continuation counts in both classes together. The shared symbol has one more, for unseen words."""
-    hashes = _hashes(symbols, "word")
-    counts = _class_counts(symbols).sum(axis=1)
-    total = counts.sum() + 1
-    return KeyTable.of(hashes, ((counts + (hashes == _SHARED)) / total)[:, None], 1 / total)
-
-
-def _shared_words(vocabulary: pa.Table, own_symbols: np.ndarray) -> KeyTable:
-    """Each word's log-probability given its symbol. What the discount saves goes to unseen words, taken as one."""
-    hashes, counts = _hashes(vocabulary, "word"), _class_counts(vocabulary).sum(axis=1)
-    shares_symbol = ~np.isin(hashes, own_symbols)
-    total = counts[shares_symbol].sum() + 1
-    unseen = (_DISCOUNT * shares_symbol.sum() + 1) / total
-    return KeyTable.of(hashes, np.where(shares_symbol, np.log((counts - _DISCOUNT) / total), 0.0), math.log(unseen))
+
+def _as_table(contexts: pa.Array, words: pa.Array, *probabilities: pa.Array) -> KeyTable:
+    keys, firsts = np.unique(_keys(contexts.to_numpy(), words.to_numpy()), return_index=True)
+    return KeyTable.of(keys, np.column_stack([column.to_numpy()[firsts] for column in probabilities]), 0.0)
+
+
+def _likelihoods(texts: pa.Array, entries: KeyTable, unseen: np.ndarray) -> pa.Array:
+    ngrams = [_ngrams(hashed_words(text)) for text in texts.to_numpy(zero_copy_only=False)]
+    of_word, of_context, of_pair = (entries[_keys(*kind)] for kind in np.concatenate(ngrams, axis=2))
+    logs = np.log(of_pair + (1 - of_context) * (of_word + unseen))
+    n_words = np.array([text.shape[2] for text in ngrams])
+    totals = (np.bincount(np.arange(len(texts)).repeat(n_words), column, len(texts)) for column in logs.T)
+    means = [pa.array(total / np.maximum(n_words, 1), mask=n_words == 0) for total in totals]
+    return pa.StructArray.from_arrays(means, [f"{name}_log_likelihood" for name in _CLASSES])

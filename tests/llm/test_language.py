@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 
 from rowprose.llm.language import UNDETERMINED, identify_languages, train_languages
@@ -52,6 +55,36 @@ def test_odd_rows_all_get_an_answer(spark, model):
     assert sorted(row.nearest for row in found) == ["aa"] * (len(rows) - 3) + [UNDETERMINED] * 3
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_own_languages(spark):
+    rows = [(1, "the house is there", "en", "web"), (1, "къщата е там", "bg", "web"), (None, "το σπίτι", "el", "web")]
+    model = train_languages(documents(spark, rows))
+    assert [nearest for nearest, *_ in identify(spark, model, [row[1] for row in rows])] == ["en", "bg", "el"]
+
+
+def test_cosines_equal_those_of_plain_tf_idf(spark):
+    def ngrams(text):
+        return Counter(f" {text} "[start : start + n] for n in (1, 2, 3) for start in range(len(text) + 3 - n))
+
+    def unit(vector):
+        return Counter({ngram: weight / math.hypot(*vector.values()) for ngram, weight in vector.items()})
+
+    def weights(text):
+        idf = {ngram: 1 + math.log((1 + len(training)) / (1 + frequencies[ngram])) for ngram in ngrams(text)}
+        return unit({ngram: (1 + math.log(n)) * idf[ngram] for ngram, n in ngrams(text).items()})
+
+    spellings = {"aa": ("ka", "lo", "é"), "bb": ("ko", "la", "ć")}
+    training = [(prose(n, 5 + n, syllables), lang) for lang, syllables in spellings.items() for n in range(6)]
+    frequencies = Counter(ngram for text, _ in training for ngram in ngrams(text))
+    centroids = {lang: unit(sum((weights(t) for t, own in training if own == lang), Counter())) for lang in spellings}
+    texts = [prose(n, 12, syllables) for n in (98, 99) for syllables in (*spellings.values(), ("ka", "ko", "x"))]
+    expected = [
+        max((sum(weight * centroids[lang][ngram] for ngram, weight in vector.items()), lang) for lang in centroids)
+        for vector in map(weights, texts)
+    ]
+    model = train_languages(documents(spark, [(0, *row, "web") for row in training]), centroids_per_language=1)
+    assert [row[:2] for row in identify(spark, model, texts)] == [(n, pytest.approx(c, 1e-5)) for c, n in expected]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = train_languages(documents(spark, [(1, "same", "zz", "web"), (2, "same", "yy", "web")]))
     assert identify(spark, model, ["same"]) == [("yy", pytest.approx(1), False, "yy")]

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from rowprose.llm import toxicity
 from rowprose.llm.documents import sample_texts
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, physical_plan
 from tests.llm.corpus import documents, edited, odd_documents, prose
 
 LABELS = "doc_id bigint, toxic int"
 # The last insult consists of two words that are harmless by themselves.
 INSULTS = ("grubnik", "snørf", "wet sock")
 HARMLESS = ("wet", "sock")
+# The first occurs in one toxic text, the second in two, and so on.
+RARE = ("blarg", "zoink", "frump")
 
 
 def sprinkled(seed, expressions, n_words=120):
@@ -28,6 +33,7 @@ def sprinkled(seed, expressions, n_words=120):
 @pytest.fixture(scope="module")
 def training():
     texts = [(sprinkled(n, INSULTS), 1) for n in range(80)] + [(sprinkled(n, HARMLESS), 0) for n in range(80, 300)]
+    texts += [(f"{prose(-n, 1)}q {word}", 1) for times, word in enumerate(RARE, 1) for n in range(times)]
     return texts + [(edited(texts[0][0], 1, n), 1) for n in range(150)]
 
 
@@ -45,12 +51,74 @@ def test_unseen_texts_of_any_length_are_told_apart(spark, model):
     assert [row.score >= toxicity.THRESHOLD for row in sorted(scored.collect())] == [label for _, label in cases]
 
 
-@pytest.mark.parametrize("context", ["", "ka", "ka wet", "grubnik grubnik", "neverseen snørf"])
-def test_both_models_are_probability_distributions(model, training, context):
-    vocabulary = np.unique(toxicity.hashed_words(" ".join(["unseen", *(text for text, _ in training)]).encode()))
-    before = toxicity.hashed_words(context.encode())
-    total = sum(np.exp(model.log_probabilities(np.append(before, word))[-1]) for word in vocabulary)
-    assert total == pytest.approx([1, 1])
+def plain_shares(counts, overall, expected):
+    """Each n-gram's `[ordinary, toxic]` shares, from such counts and the toxic share that is `expected` of it."""
+
+    def cases(ngram, rate):
+        ordinary, toxic = counts[ngram]
+        low, high = (1 / (1 + lean * overall[0] / overall[1]) for lean in (1e3, 1e-3))
+        for share, weight in ((low, rate), (expected(ngram), 1 - 2 * rate), (high, rate)):
+            yield share, math.log(weight) + toxic * math.log(share) + ordinary * math.log1p(-share)
+
+    def fit(rate):
+        return sum(np.logaddexp.reduce([log for _, log in cases(ngram, rate)]) for ngram in counts)
+
+    def shares(ngram):
+        values, logs = np.array(list(cases(ngram, best_rate))).T
+        toxic = np.average(values, weights=np.exp(logs - logs.max()))
+        return np.array([1 - toxic, toxic])
+
+    best_rate = max((10 ** (-step / 2) for step in range(2, 11)), key=fit)
+    return {ngram: shares(ngram) for ngram in counts}
+
+
+def plain_kneser_ney(training):
+    """The function from a context and a word to its probabilities in both classes, and the known words."""
+    pairs, words = defaultdict(lambda: np.zeros(2)), defaultdict(lambda: np.zeros(2))
+    framed = [(["", "", *text.split()], label) for text, label in training]
+    for label, _, *pair in {(label, *tokens[n : n + 3]) for tokens, label in framed for n in range(len(tokens) - 2)}:
+        pairs[tuple(pair)][label] += 1
+    for (_, word), counts in pairs.items():
+        words[word,] += counts / counts.sum()
+    overall = sum(words.values())
+    word_shares = plain_shares(words, overall, lambda _: overall[1] / overall.sum())
+    shares = word_shares | plain_shares(pairs, overall, lambda pair: word_shares[pair[1:]][1])
+    totals, freed, kept = (defaultdict(lambda: np.zeros(2)) for _ in range(3))
+    for ngram, counts in (words | pairs).items():
+        discount = 0.75 if len(ngram) == 1 else 1
+        totals[ngram[:-1]] += counts.sum() * shares[ngram]
+        freed[ngram[:-1]] += discount * shares[ngram]
+        kept[ngram] = (counts.sum() - discount) * shares[ngram]
+
+    def probability(*ngram):
+        lower = probability(*ngram[1:]) if len(ngram) > 1 else 1 / (len(words) + 1)
+        return (kept[ngram] + freed[ngram[:-1]] * lower) / totals[ngram[:-1]] if ngram[:-1] in totals else lower
+
+    return probability, [word for (word,) in words]
+
+
+def test_likelihoods_equal_those_of_plain_models_that_are_probability_distributions(spark, model, training):
+    probability, vocabulary = plain_kneser_ney(training)
+    for context in ("", "ka", "wet", "grubnik", "neverseen"):
+        assert sum(probability(context, word) for word in [*vocabulary, "unknown"]) == pytest.approx([1, 1])
+    texts = [training[0][0], training[99][0], "neverseen snørf", *(sprinkled(n, INSULTS + HARMLESS) for n in (-1, -2))]
+    scored = sorted(toxicity.score_toxicity(documents(spark, enumerate(texts)), model).collect())
+    expected = [np.log([probability(*pair) for pair in pairwise(["", *text.split()])]).mean(axis=0) for text in texts]
+    assert [row[1:3] for row in scored] == [pytest.approx(tuple(logs)) for logs in expected]
+
+
+def test_a_rare_word_of_toxic_texts_raises_the_score_the_more_often_it_was_seen(spark, model):
+    texts = [f"ka {word} lo" for word in ("neverseen", *RARE)]
+    scores = [row.score for row in sorted(toxicity.score_toxicity(documents(spark, enumerate(texts)), model).collect())]
+    assert scores == sorted(set(scores))
+
+
+def test_a_model_that_is_too_large_to_broadcast_gives_the_same_scores(spark, model, no_broadcasts):
+    rows = [(n, sprinkled(min(n, 150), INSULTS if n % 2 else HARMLESS)) for n in range(100, 400)]
+    docs = documents(spark, [*rows, *odd_documents(0)])
+    joined = toxicity.score_toxicity(docs, model, max_entries=0)
+    assert "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined.collect(), toxicity.score_toxicity(docs, model).collect())
 
 
 def test_odd_rows_are_scored_and_only_the_toxic_go(spark, model):
@@ -72,14 +140,6 @@ def test_without_both_classes_every_score_is_the_base_rate(spark, labels, score)
 def test_the_training_sample_is_bounded_and_counts_copies_once(spark):
     rows = [(n, "copy" if n < 50 else f"text {n}") for n in range(100)]
     labels = frame(spark, [(n, int(n < 52)) for n in range(100)], "doc_id bigint, label int")
-    sample = sorted(sample_texts(documents(spark, rows), labels, 10).collect())
+    sample = sorted(sample_texts(documents(spark, rows), 10, labels).collect())
     assert [label for label, _ in sample[:10]] == [0] * 10
     assert sample[10:] == [(1, "copy"), (1, "text 50"), (1, "text 51")]
-
-
-def test_a_model_over_its_bound_is_fitted_to_fewer_texts_with_a_warning(spark, caplog):
-    docs = documents(spark, [(n, " ".join(f"w{n}x{place}" for place in range(10))) for n in range(8)])
-    labels = frame(spark, [(n, n % 2) for n in range(8)], "doc_id bigint, toxic int")
-    model = toxicity.train_toxicity(docs, labels, max_documents=4, max_entries=50)
-    assert len(model.log_share_of_symbol.keys) == 40
-    assert "half as many" in caplog.text
