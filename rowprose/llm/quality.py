@@ -2,14 +2,19 @@
 
 A fixed limit on word length suits English prose and rejects German; one on symbols rejects every page of a source about
 programming. Here each ratio is sketched per language and source, and a document fails if it lies far out among its own
-kind: beyond the quartiles by several times their distance (Tukey's fences). A group without outliers loses nothing.
+kind: beyond the group's *tail* quantile by several *spreads*, the distance from the median to that quantile. No rule
+names a value of its ratio, and a group without outliers loses nothing.
+
+Most texts have no symbols or repeats at all, so even the tail may be zero. A ratio of counts cannot be finer than one
+count, though. So the spread is at least the *step* that one more occurrence makes in the group's shorter texts, which
+comes from a sketch as well.
 
 Texts are read once. The sketches, the limits and the join that applies them work on a few numbers per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -29,26 +34,30 @@ _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a character.
 _NO_WORD_CHARACTER = bytes([*range(0x09, 0x0E), 0x20, *range(0x80, 0xC0)])
 _GROUP, _LANGUAGE, _CORPUS = range(3)
+# A small group may hold more faults than usual by chance, so its tail is taken so many standard errors further in.
+_CAUTION = 2
+_STEP_FRACTION = 0.75
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio, in SQL over `COUNTS`, that must not be far above its group's, nor far below if it is `two_sided`.
+    """A ratio of two `COUNTS` that must not be far above its group's, nor far below if it is `two_sided`.
 
-    The quartiles count as at least `least_spread` apart. Otherwise one symbol would fail where most texts have none.
+    The share `tail` of a group is trusted to be sound. Faults that are more common than the rest count as its habit.
     """
 
     name: str
-    ratio: str
-    least_spread: float
+    count: str
+    per: str
+    tail: float
     two_sided: bool = False
 
 
 RULES = (
-    Rule("word_length", "try_divide(word_chars, n_words)", 0.25, two_sided=True),
-    Rule("symbols", "try_divide(n_symbols, n_words)", 0.03),
-    Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.15),
-    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", 0.12),
+    Rule("word_length", "word_chars", "n_words", 0.9, two_sided=True),
+    Rule("symbols", "n_symbols", "n_words", 0.9),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.99),
+    Rule("repeated_words", "n_repeat_words", "n_words", 0.99),
 )
 
 
@@ -58,7 +67,7 @@ class Standard:
 
     Attributes:
         rules: The ratios that get adaptive limits.
-        reach: How many spreads beyond the quartiles a limit lies.
+        reach: How many spreads beyond the tail quantile a limit lies.
         min_documents: A smaller group takes the limits of its language's merged sketches, and a smaller language those
             of the whole corpus.
         min_words: A shorter text is unusable in any group.
@@ -89,21 +98,32 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", *_measures())
 
 
-def sketch_ratios(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A sketch per `group` and `rule`, over all documents that have a word. Unite several to cover several batches."""
-    ratios = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), F.expr(rule.ratio))))
-    return sketch.build(measured.select("group", F.explode(ratios).alias("rule", "ratio")), ["group", "rule"], "ratio")
+def sketch_ratios(measured: DataFrame, standard: Standard = DEFAULT_STANDARD) -> DataFrame:
+    """Per `group` and `rule`, a sketch of the ratios and one of the steps of all documents that are usable at all.
+
+    Unite the sketches of several batches to cover them all.
+    """
+    values = (
+        F.struct(F.lit(rule.name), F.lit(is_step), F.try_divide(F.lit(1) if is_step else rule.count, rule.per))
+        for rule in standard.rules
+        for is_step in (False, True)
+    )
+    rows = measured.where(~_unusable(standard)).select("group", F.inline(F.array(*values)))
+    return sketch.build(rows.toDF("group", "rule", "is_step", "value"), ["group", "rule", "is_step"], "value")
 
 
 def adaptive_limits(sketches: DataFrame, standard: Standard = DEFAULT_STANDARD) -> DataFrame:
     """Per `group`: `limits`, which maps each rule to its `low` and `high`."""
     pools = F.array(_pool(_GROUP, "group.lang", "group.source"), _pool(_LANGUAGE, "group.lang"), _pool(_CORPUS))
-    merged = sketch.merge(sketches.withColumn("pool", F.explode(pools)), ["pool", "rule"])
-    quartiles = sketch.quantiles(merged, ["pool", "rule"], {"lower": 0.25, "upper": 0.75})
-    of_rules = (F.when(F.col("rule") == rule.name, _fences(rule, standard.reach)) for rule in standard.rules)
-    by_pool = quartiles.groupBy("pool").agg(
-        F.max("n").alias("n"), F.collect_list(F.struct("rule", F.coalesce(*of_rules).alias("fences"))).alias("limits")
-    )
+    keys, rules = ["pool", "rule", "is_step"], standard.rules
+    merged = sketch.merge(sketches.withColumn("pool", F.explode(pools)), keys)
+    trusted = _of_rule(rules, lambda rule: F.lit(rule.tail))
+    tail = F.greatest(trusted - _CAUTION * F.sqrt(trusted * (1 - trusted) / F.col("total")), F.lit(0.5))
+    found = sketch.quantiles(merged, keys, {"lower": 1 - tail, "median": 0.5, "upper": tail, "step": _STEP_FRACTION})
+    of_ratios = (F.min_by(name, "is_step").alias(name) for name in ("n", "lower", "median", "upper"))
+    by_rule = found.groupBy("pool", "rule").agg(*of_ratios, F.max_by("step", "is_step").alias("step"))
+    fences = F.struct("rule", _of_rule(rules, lambda rule: _fences(rule, standard.reach)).alias("fences"))
+    by_pool = by_rule.groupBy("pool").agg(F.max("n").alias("n"), F.collect_list(fences).alias("limits"))
     usable = by_pool.where((F.col("n") >= standard.min_documents) | (F.col("pool.level") == _CORPUS))
     wanted = sketches.select("group").distinct().withColumn("pool", F.explode(pools))
     offered = lookup(wanted, store(usable, "pooled-limits"), ["pool"], ["group"], "inner")
@@ -113,11 +133,12 @@ def adaptive_limits(sketches: DataFrame, standard: Standard = DEFAULT_STANDARD)
 def judge_quality(docs: DataFrame, standard: Standard = DEFAULT_STANDARD) -> DataFrame:
     """Per row of documents with `lang` and `source`: `doc_id`, the `COUNTS` of `measure`, and the verdict.
 
-    `base_failed` tells that a text is unusable in any group, as null and empty texts are. `failed_rules` names the
-    adaptive limits that it breaks; a ratio exactly on a limit passes. It is `kept` if neither applies.
+    `base_failed` tells that a text is unusable in any group, as null and empty texts are. For any other, `failed_rules`
+    names the adaptive limits that it breaks. A ratio exactly on a limit passes, and so does a single occurrence. A text
+    is `kept` if neither applies.
 
-    A null language or source is a value of its own. Repeated rows all count and are all returned, and an empty table
-    gives no rows.
+    Texts of any length are counted whole. A null language or source is a value of its own. Repeated rows all count and
+    are all returned, further columns play no part, and an empty table gives no rows.
     """
     measured = materialize(measure(docs), "quality-counts")
     return _judged(measured, measured, standard).select("doc_id", *COUNTS, "base_failed", "failed_rules", "kept")
@@ -136,14 +157,10 @@ def _measures() -> tuple[Column, Column]:
 
 def _judged(rows: DataFrame, corpus: DataFrame, standard: Standard) -> DataFrame:
     """Join measured rows with the limits that the measured corpus implies, and add the verdict."""
-    sketches = materialize(sketch_ratios(corpus, standard.rules), "quality-sketches")
+    sketches = materialize(sketch_ratios(corpus, standard), "quality-sketches")
     limits = store(adaptive_limits(sketches, standard), "quality-limits")
-    n_words = F.col("n_words")
-    repeats_itself = 100 * F.col("n_repeat_words") > standard.max_repeat_percent * n_words
-    verdicts = {
-        "base_failed": (n_words < standard.min_words) | repeats_itself,
-        "failed_rules": F.array_compact(F.array(*(F.when(_breaks(rule), rule.name) for rule in standard.rules))),
-    }
+    broken = (F.when(~_unusable(standard) & _breaks(rule), rule.name) for rule in standard.rules)
+    verdicts = {"base_failed": _unusable(standard), "failed_rules": F.array_compact(F.array(*broken))}
     judged = lookup(rows, limits, ["group"], ["doc_id"]).withColumns(verdicts)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
@@ -152,15 +169,24 @@ def _pool(level: int, lang: str = "string(NULL)", source: str = "string(NULL)")
     return F.expr(f"struct({level} AS level, {lang} AS lang, {source} AS source)")
 
 
+def _unusable(standard: Standard) -> Column:
+    n_words = F.col("n_words")
+    return (n_words < standard.min_words) | (100 * F.col("n_repeat_words") > standard.max_repeat_percent * n_words)
+
+
+def _of_rule(rules: Sequence[Rule], value: Callable[[Rule], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("rule") == rule.name, value(rule)) for rule in rules))
+
+
 def _fences(rule: Rule, reach: float) -> Column:
-    margin = reach * F.greatest(F.col("upper") - F.col("lower"), F.lit(rule.least_spread))
-    low = F.col("lower") - margin if rule.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (F.col("upper") + margin).alias("high"))
+    lower, median, upper = map(F.col, ("lower", "median", "upper"))
+    margin = reach * F.greatest(upper - median, median - lower if rule.two_sided else F.lit(0.0), "step")
+    return F.struct((lower - margin if rule.two_sided else F.lit(0.0)).alias("low"), (upper + margin).alias("high"))
 
 
 def _breaks(rule: Rule) -> Column:
     limits = F.try_element_at("limits", F.lit(rule.name))
-    return ~F.expr(rule.ratio).between(limits["low"], limits["high"])
+    return (F.col(rule.count) != 1) & ~F.try_divide(rule.count, rule.per).between(limits["low"], limits["high"])
 
 
 def _count(text: bytes) -> tuple[int, ...]:

@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RELATIVE_ERROR = 0.005
+RELATIVE_ERROR = 0.002
 
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 _ZERO_BUCKET = -(2**31)
@@ -30,10 +30,13 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "bucket").agg(F.sum("n").alias("n"))
 
 
-def quantiles(sketches: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Per group: `n`, and for each named fraction the smallest value that so large a share does not exceed."""
+def quantiles(sketches: DataFrame, by: Sequence[str], fractions: Mapping[str, float | Column]) -> DataFrame:
+    """Per group: `n`, and for each named fraction the smallest value that so large a share does not exceed.
+
+    A fraction may be an expression over the columns of the group and its `total` number of values.
+    """
     group = Window.partitionBy(*by)
-    share = F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
-    value = 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
+    total, value = F.sum("n").over(group), 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
+    ranked = sketches.withColumns({"total": total, "share": F.sum("n").over(group.orderBy("bucket")) / total})
     estimates = (F.min(F.when(F.col("share") >= fraction, value)).alias(name) for name, fraction in fractions.items())
-    return sketches.withColumn("share", share).groupBy(*by).agg(F.sum("n").alias("n"), *estimates)
+    return ranked.groupBy(*by).agg(F.sum("n").alias("n"), *estimates)

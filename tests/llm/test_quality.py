@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -56,6 +57,45 @@ def test_the_same_text_passes_among_its_kind_and_fails_elsewhere(spark):
     assert_same_rows(quality.drop_low_quality(docs).collect(), kept)
 
 
+def plain_limits(rows, rule, error=0.0):
+    """The `(low, high)` of usable rows by exact quantiles, widened by the most that a relative `error` could."""
+    tail = rule.tail - 2 * math.sqrt(rule.tail * (1 - rule.tail) / len(rows))
+    lower, median, upper = np.quantile(rows[rule.count] / rows[rule.per], [1 - tail, 0.5, tail], method="inverted_cdf")
+    step = np.quantile(1 / rows[rule.per], 0.75, method="inverted_cdf")
+    margin = 3 * max(upper - median, rule.two_sided * (median - lower), step) + 7 * error * max(upper, step)
+    return lower - margin if rule.two_sided else 0, upper + margin
+
+
+def test_verdicts_equal_those_of_exact_quantiles_within_the_error_of_the_sketch(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.1/documents.parquet"))
+    judged = quality.judge_quality(docs).join(docs.drop("text"), "doc_id")
+    usable, n_in_doubt = judged.where("NOT base_failed").toArrow().to_pandas(), 0
+    for (lang, _), group in usable.groupby(["lang", "source"]):
+        pool = next(pool for pool in (group, usable[usable.lang == lang], usable) if len(pool) >= 50)
+        for rule in quality.RULES:
+            ratios = group[rule.count] / group[rule.per]
+            passed = [rule.name not in names for names in group.failed_rules]
+            surely, maybe = (ratios.between(*plain_limits(pool, rule, n * sketch.RELATIVE_ERROR)) for n in (-1, 1))
+            assert (surely <= passed).all() and (maybe >= passed).all()
+            n_in_doubt += (surely != maybe).sum()
+    assert n_in_doubt < 0.03 * len(usable)
+
+
+def test_groups_whose_quartiles_are_zero_get_the_limits_of_their_tails(spark):
+    def with_symbols(seed, n_symbols):
+        return prose(seed, 100) + "#" * n_symbols
+
+    tails = {"plain": 0, "forum": 4, "code": 12}
+    rows = [(None, with_symbols(n, tail * (n < 22)), "xx", name) for name, tail in tails.items() for n in range(100)]
+    probes = [(n, with_symbols(1, n), "xx", source) for source in tails for n in (2, 10, 30)]
+    docs = documents(spark, rows + probes)
+    limits = quality.adaptive_limits(quality.sketch_ratios(quality.measure(docs)))
+    highs = dict(limits.selectExpr("group.source", "limits.symbols.high").collect())
+    assert highs == pytest.approx({"plain": 0.03, "forum": 0.16, "code": 0.48}, rel=0.01)
+    failing = quality.judge_quality(docs).where("array_contains(failed_rules, 'symbols')")
+    assert sorted(row.doc_id for row in failing.collect()) == [10, 30, 30]
+
+
 def test_merged_sketches_equal_one_sketch_and_keep_their_error(spark):
     values = [0.0] * 500 + np.random.default_rng(1).lognormal(0, 3, 4500).tolist()
     rows = frame(spark, [(1, n % 7, value) for n, value in enumerate([*values, None])], "a int, part int, x double")
