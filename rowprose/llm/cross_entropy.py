@@ -5,9 +5,8 @@ vocabulary and a smoothing rule (Dirichlet priors; MacKay and Peto, 1995), and t
 target's size. A document's own n-grams are taken out of both before it is scored, so that being part of the target is
 no advantage.
 
-The counts grow with the corpus and are never gathered. Documents are dealt into *blocks* and n-grams into *shards*.
-Each block sends its distinct n-grams to their shards, which add up the counts and answer with the totals. However
-frequent an n-gram is, it costs one entry per block.
+The counts grow with the corpus and are never gathered. Documents are dealt into *blocks* of bounded size. Each block
+counts its own n-grams, learns their totals through `block_totals`, and then scores its documents.
 
 The vocabulary has every word that occurs twice or more, and is not gathered either. The most frequent words travel as
 short *codes* and all others as their hashes, which changes the size of a shuffle but no score.
@@ -23,11 +22,11 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.llm.arrays import run_starts
+from rowprose.llm.block_totals import MAX_FAN_IN, Routes
 from rowprose.llm.documents import document_key
 from rowprose.llm.tasks import fields, flattened, per_text, slices, utf8
 from rowprose.llm.text import odd_factors, word_hashes
@@ -35,34 +34,41 @@ from rowprose.operators.joins import lookup
 from rowprose.workspace import materialize, ship_library, store
 
 MAX_CODES = 4_000_000
+BLOCK_WORDS = 750_000
 
 _MODELS = ("target", "background")
 _END, _UNKNOWN = 1, 2
 # Set in every hash that stands for a word or a pair, so that none equals a code.
 _SIGN_BIT = np.int64(-(2**63))
-_WORDS_PER_BLOCK = 750_000
 _COUNTED_BYTES_AT_ONCE = 16 * 1024 * 1024
 _WORD_PRIOR = 0.5
 
 
 def score_cross_entropy(
-    docs: DataFrame, target_ids: DataFrame, context_prior: float = 500.0, max_codes: int = MAX_CODES
+    docs: DataFrame,
+    target_ids: DataFrame,
+    context_prior: float = 500.0,
+    max_codes: int = MAX_CODES,
+    block_words: int = BLOCK_WORDS,
+    max_fan_in: int = MAX_FAN_IN,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `target_loss` and `background_loss` in nats per token, and their difference.
 
     The lower that `score`, the more a document is like those whose `doc_id` is in `target_ids`. The tokens are all
     its words, with A to Z lower-cased, and an end mark. Words that occur only once in the corpus are counted and scored
     as one unknown word. `context_prior` is the number of observations that the word frequencies are worth beside those
-    of a context. At most `max_codes` words are broadcast; the scores are the same for any number.
+    of a context. At most `max_codes` words are broadcast, a block has about `block_words`, and no task hears from more
+    than `max_fan_in` others. The scores are the same for any of these three.
 
-    A null or empty text is scored by its end mark alone. Repeated rows all count and are all returned; repeated target
-    ids count once, and a null id is in no target. Without target documents every score is zero. An empty table gives
-    no rows.
+    A null or empty text is scored by its end mark alone. A text of any length is scored whole, by one task. Repeated
+    rows all count and are all returned; repeated target ids count once, and a null id is in no target. Further columns
+    play no part. Without target documents every score is zero. An empty table gives no rows.
     """
     context = docs.sparkSession.sparkContext
     word_counts = _word_counts(docs)
     n_words, n_known = word_counts.selectExpr("coalesce(sum(n), 0)", "count_if(n > 1)").first()
-    n_parts = max(math.ceil((n_words + docs.count()) / _WORDS_PER_BLOCK), context.defaultParallelism)
+    n_blocks = max(math.ceil((n_words + docs.count()) / block_words), context.defaultParallelism)
+    routes = Routes.among(n_blocks, _MODELS, max_fan_in)
     n_symbols = n_known + len((_END, _UNKNOWN))
     coded = context.broadcast(_frequent_words(word_counts, n_words // (max_codes + 1)))
 
@@ -72,21 +78,19 @@ def score_cross_entropy(
         return np.append(codes, _END).astype(np.int32), words[codes == _UNKNOWN].view(np.int64)
 
     def ask(rows: pa.Table) -> pa.Table:
-        return _Block.of(rows, n_parts).requests()
+        return _Block.of(rows, routes).requests()
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Block.of(rows, n_parts).losses(answers, n_symbols, context_prior)
+        return _Block.of(rows, routes).losses(answers, n_symbols, context_prior)
 
     tokens = fields(per_text(tokenize, "tokens array<int>, uncoded_words array<bigint>"))
-    tokenized = docs.select(F.col("doc_id").cast("bigint"), F.pmod(_owner(), F.lit(n_parts)).alias("block"), tokens)
+    tokenized = docs.select(F.col("doc_id").cast("bigint"), F.pmod(_owner(), F.lit(n_blocks)).alias("block"), tokens)
     targets = store(target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct(), "target-ids")
     documents = lookup(tokenized, targets, ["doc_id"], salt_by=()).fillna(False, "in_target")
-    lone = word_counts.where("n = 1").groupBy(F.pmod("owner", F.lit(n_parts)).alias("block"))
+    lone = word_counts.where("n = 1").groupBy(F.pmod("owner", F.lit(n_blocks)).alias("block"))
     blocks = documents.unionByName(lone.agg(F.collect_list("word").alias("lone_words")), allowMissingColumns=True)
-    counts = ", ".join(f"{model} binary" for model in _MODELS)
-    requests = blocks.groupBy("block").applyInArrow(ask, f"block bigint, shard bigint, ngrams binary, {counts}")
-    answers = requests.groupBy("shard").applyInArrow(_answer, f"block bigint, shard bigint, {counts}")
-    losses = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    answers = routes.answers(blocks.groupBy("block").applyInArrow(ask, routes.request_schema))
+    losses = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     scored = losses.applyInArrow(score, "doc_id bigint, n_words bigint, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -121,64 +125,36 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": found, "n": counts, "owner": pa.array(owner, mask=counts > 1)})
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Replace the counts in a shard's requests by those of the whole corpus."""
-    codes, _ = pd.factorize(_unpacked(requests["ngrams"]))
-    sizes = pc.binary_length(requests["ngrams"]).to_numpy() // 8
-    answers = requests.select(["block", "shard"])
-    for model in _MODELS:
-        totals = np.bincount(codes, _unpacked(requests[model])).astype(np.int64)
-        answers = answers.append_column(model, _packed(totals[codes], sizes.cumsum() - sizes))
-    return answers
-
-
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """The runs of integers that begin at `starts`, each with all first bytes, then all second bytes, and so on.
-
-    Most of those stretches are zeros or repeat, so the shuffle compresses them far better than lists.
-    """
-    planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
-    return pa.array([run.tobytes("F") for run in np.split(planes, starts[1:])], pa.binary())
-
-
-def _unpacked(runs: pa.ChunkedArray) -> np.ndarray:
-    planes = np.concatenate([np.frombuffer(run, np.uint8).reshape(8, -1) for run in runs.to_numpy()], axis=1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
-
-
 @dataclass(frozen=True)
 class _Block:
     """The documents of one block. Its n-grams are listed in an order that does not depend on that of the rows."""
 
     documents: pa.Table
     lone_words: np.ndarray
-    n_shards: int
+    routes: Routes
 
     @classmethod
-    def of(cls, rows: pa.Table, n_shards: int) -> _Block:
+    def of(cls, rows: pa.Table, routes: Routes) -> _Block:
         """From the rows of its documents, and one that lists those of their words that occur nowhere else."""
-        return cls(rows.filter(rows["tokens"].is_valid()), flattened(rows["lone_words"])[0], n_shards)
+        return cls(rows.filter(rows["tokens"].is_valid()), flattened(rows["lone_words"])[0], routes)
 
     def requests(self) -> pa.Table:
-        """Per shard: the block's n-grams that belong to it, and their counts in the block."""
-        ngrams, shards = self._distinct
+        """The block's different n-grams with their counts in it, on their way to be added up."""
+        ngrams = self._distinct
         counts = {model: np.zeros(len(ngrams), np.int64) for model in _MODELS}
         for keys in self._ngrams_by_order():
             codes = ngrams.get_indexer(keys)
             counts["target"] += np.bincount(codes[self._in_target], minlength=len(ngrams))
             counts["background"] += np.bincount(codes, minlength=len(ngrams))
-        starts = np.flatnonzero(run_starts(shards))
-        runs = {name: _packed(values, starts) for name, values in {"ngrams": ngrams.to_numpy(), **counts}.items()}
-        return pa.table({"block": pa.repeat(self.documents["block"][0], len(starts)), "shard": shards[starts], **runs})
+        return self.routes.requests(self.documents["block"][0].as_py(), ngrams.to_numpy(), counts)
 
     def losses(self, answers: pa.Table, n_symbols: int, context_prior: float) -> pa.Table:
-        """Each document's mean loss under both models, given the shards' answers to the `requests`."""
+        """Each document's mean loss under both models, given the answers to the `requests`."""
         _, owners = self._tokens
         n_tokens = np.bincount(owners)
-        codes = [self._distinct[0].get_indexer(keys) for keys in self._ngrams_by_order()]
+        codes = [self._distinct.get_indexer(keys) for keys in self._ngrams_by_order()]
         own_counts = [_occurrences(owners << 32 | order) for order in codes]
-        answers = answers.sort_by("shard")
-        totals = {model: _unpacked(answers[model]) for model in _MODELS}
+        totals = self.routes.totals(self._distinct.to_numpy(), answers)
         sizes = {model: counts[codes[0][0]] for model, counts in totals.items()}
         result = {"doc_id": self.documents["doc_id"], "n_words": n_tokens - 1}
         for model, is_counted in zip(_MODELS, (self._in_target, True), strict=True):
@@ -220,13 +196,9 @@ class _Block:
         yield _pair_keys(tokens[self._previous], tokens)
 
     @cached_property
-    def _distinct(self) -> tuple[pd.Index, np.ndarray]:
-        """The different n-grams, ordered by shard and then by value, and their shards."""
-        ordered = map(np.sort, self._ngrams_by_order())
-        ngrams = np.concatenate([keys[run_starts(keys)] for keys in ordered])
-        shards = (ngrams.view(np.uint64) * odd_factors(1) >> 32) % self.n_shards
-        order = shards.astype(np.min_scalar_type(self.n_shards)).argsort(kind="stable")
-        return pd.Index(ngrams[order]), shards[order].astype(np.int64)
+    def _distinct(self) -> pd.Index:
+        ngrams = np.sort(np.concatenate(list(self._ngrams_by_order())))
+        return pd.Index(ngrams[run_starts(ngrams)])
 
 
 def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from rowprose.llm.cross_entropy import MAX_CODES, score_cross_entropy
-from tests.helpers import frame
+from rowprose.llm.block_totals import Routes
+from rowprose.llm.cross_entropy import score_cross_entropy
+from tests.helpers import frame, shuffled_rows
 from tests.llm.corpus import documents, odd_documents, prose
 
 
@@ -42,16 +45,43 @@ def ids(spark, values):
     return frame(spark, zip(values), "doc_id bigint")
 
 
-@pytest.mark.parametrize("max_codes", [MAX_CODES, 300, 0])
-def test_losses_equal_those_of_plain_models_without_the_document_itself(spark, no_broadcasts, max_codes):
+@pytest.mark.parametrize(
+    "limits", [{}, {"max_codes": 300, "max_fan_in": 4}, {"max_codes": 0, "block_words": 11_000, "max_fan_in": 3}]
+)
+def test_losses_equal_those_of_plain_models_without_the_document_itself(spark, no_broadcasts, limits):
     rows = [(n, f"Ka lo {prose(n, 5 + n)} rare{n}") for n in range(60)] + odd_documents(100)
     target_ids = [*range(20), 100, 105, 105, 777]
-    found = score_cross_entropy(documents(spark, rows), ids(spark, [*target_ids, None]), max_codes=max_codes).collect()
+    found = score_cross_entropy(documents(spark, rows), ids(spark, [*target_ids, None]), **limits).collect()
     expected = [(row[0] or 0, *losses) for row, losses in zip(rows, plain_losses(rows, set(target_ids)), strict=True)]
     assert sorted((row.doc_id or 0, *row[1:4]) for row in found) == [pytest.approx(row) for row in sorted(expected)]
     assert all(row.score == row.target_loss - row.background_loss for row in found)
 
 
+def exchange(spark, n_blocks):
+    """Every block counts each of 500 keys once. Returns the most rows that a first node gets, and all shuffled rows."""
+    routes, keys = Routes.among(n_blocks, ("n",), max_fan_in=4), np.arange(500) * 2**54 - 2**62
+    sent = pa.concat_tables(routes.requests(block, keys, {"n": np.ones_like(keys)}) for block in range(n_blocks))
+    answers = routes.answers(spark.createDataFrame(sent, routes.request_schema))
+    rows = [row.asDict() for row in answers.collect()]
+    for block in range(n_blocks):
+        own = pa.Table.from_pylist([row for row in rows if row["sender"] == block])
+        assert routes.totals(keys, own)["n"].tolist() == [n_blocks] * len(keys)
+    return max(Counter(sent["receiver"].to_pylist()).values()), shuffled_rows(answers) / (2 * routes.n_levels - 1)
+
+
+def test_four_times_the_blocks_give_four_times_the_rows_per_shuffle_and_the_same_fan_in(spark, spark_settings):
+    spark_settings({"spark.sql.adaptive.enabled": False})
+    assert [exchange(spark, n_blocks) for n_blocks in (16, 64)] == [(4, 4 * 16), (4, 4 * 64)]
+
+
+def test_a_document_that_occurs_twice_stands_out_under_the_background_model_only(spark):
+    rows = [(n, prose(n % 95, 200)) for n in range(100)]
+    scored = sorted(score_cross_entropy(documents(spark, rows), ids(spark, range(40, 90))).collect())
+    twice, once = scored[:5], scored[5:40]
+    assert max(row.score for row in once) < min(row.score for row in twice)
+    assert min(row.target_loss for row in once) < max(row.target_loss for row in twice)
+
+
 def test_unlabelled_texts_like_the_target_score_lowest(spark):
     rows = [(n, prose(n, 200) if n < 40 else prose(n, 200, ("buy", "now", "$$", "|"))) for n in range(100)]
     scored = score_cross_entropy(documents(spark, rows), ids(spark, range(20)))
