@@ -8,28 +8,31 @@ there after a few dimensions. A task sees one cell and one bounded block of the
 How many lists must be probed depends on how clustered the vectors are, so it is measured against brute force.
 
 A row has a `vec_id` and an `embedding`; further columns play no part. Nor does the row if its id is null, or its vector
-is null, zero, holds a null or non-finite value, or has another length than most. Of rows that share an id, the least
-vector counts.
+is null, zero or holds a null or non-finite value. Every other row counts, even if it shares its id or repeats.
+Vectors of different lengths have no cosine, so each length has an index of its own.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.functions.literals import constant_array
 from rowprose.llm.arrays import first_of_run, run_starts
 from rowprose.llm.tasks import as_lists, flattened
 from rowprose.llm.vector_scan import BLOCK_WIDTH, Scan, Vectors, as_matrix, column_blocks, random_rotation, unit
+from rowprose.llm.vectors import best_others, best_pairs, finite_vectors, numbered, pairs_schema
 from rowprose.operators.joins import lookup
-from rowprose.workspace import materialize, ship_library, store
+from rowprose.workspace import materialize, scratch_scope, ship_library, store
 
 SAMPLE_SIZE = 20_000
 CELL_VALUES = 2**19
@@ -37,7 +40,7 @@ CELL_VALUES = 2**19
 _SAMPLED_PER_LIST = 16
 _CLUSTERING_STEPS = 10
 _ROWS_AT_ONCE = 1024
-_PAIRS = "query_id bigint, vec_id bigint, score double"
+_PAIRS = pairs_schema("double")
 
 _log = logging.getLogger(__name__)
 
@@ -63,7 +66,7 @@ class Directory:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Two stored tables: all `vectors` with their `list_no`, and the same as `lists` in column blocks, by cell."""
+    """Two stored tables: all `vectors` with `row_no` and `list_no`, and the same as `lists` in column blocks."""
 
     directory: Directory
     vectors: DataFrame
@@ -71,18 +74,29 @@ class VectorIndex:
     cell_size: int
 
 
+def find_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """`search` the rows for each query, in an index of those that have its length."""
+
+    def among(length: int) -> DataFrame:
+        candidates, asked = (table.where(F.size("embedding") == length) for table in (rows, queries))
+        with scratch_scope(rows.sparkSession) as lasting:
+            return lasting.materialize(search(build_index(candidates), asked, k), "neighbours")
+
+    return reduce(DataFrame.union, map(among, _lengths(_usable(queries)) or [1]))
+
+
 def build_index(
     rows: DataFrame, sample_size: int = SAMPLE_SIZE, cell_values: int = CELL_VALUES, seed: int = 42
 ) -> VectorIndex:
-    """Index every usable row. An empty table gives an index in which nothing is found.
+    """Index every usable row; `ValueError` is raised if their lengths differ. In an empty index nothing is found.
 
     Centroids are fitted to at most `sample_size` vectors. There are about sqrt(n) lists, but at most one for every 16
     sampled vectors. A cell holds about `cell_values` numbers.
     """
     usable = _usable(rows)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimension)
+    (dimension, n_vectors), *others = (_lengths(usable) or {1: 0}).items()
+    if others:
+        raise ValueError("an index holds vectors of one length; find_neighbours takes several")
     sample = unit(as_matrix(_sample(usable, n_vectors, sample_size, seed)["embedding"], dimension))
     centroids = _fit_centroids(sample, max(min(math.isqrt(n_vectors), len(sample) // _SAMPLED_PER_LIST), 1))
 
@@ -91,8 +105,7 @@ def build_index(
             yield pa.array((as_matrix(part, dimension) @ centroids.T).argmax(axis=1))
 
     ship_library()
-    filed = _one_per_id(usable).withColumn("list_no", F.arrow_udf(assign, "bigint")("embedding"))
-    vectors = materialize(filed, "vectors")
+    vectors = numbered(usable.withColumn("list_no", F.arrow_udf(assign, "bigint")("embedding")), "row_no")
     sizes = np.zeros(len(centroids), np.int64)
     for list_no, size in vectors.groupBy("list_no").count().collect():
         sizes[list_no] = size
@@ -106,19 +119,21 @@ def search(
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of the `k` nearest vectors found for each usable query row.
 
-    `score` is the exact cosine of the original vectors in double precision, and ties go to the smaller id. The vector
-    with the query's own id is no candidate. A query gets `k` rows unless the index has fewer candidates. `n_probes`
-    defaults to `calibrate_probes`, and `tolerance` is that of `vector_scan.Scan`.
+    `score` is the exact cosine of the original vectors in double precision, and ties go to the smaller id. The query's
+    own row, one that equals it in id and vector, is no candidate. A query gets `k` rows unless the index has fewer
+    candidates, and one of another length than the index raises `ValueError`. `n_probes` defaults to `calibrate_probes`,
+    and `tolerance` is that of `vector_scan.Scan`.
     """
-    n_probes = n_probes or calibrate_probes(index, k)
-    usable = _one_per_id(_usable(queries).where(F.size("embedding") == index.directory.dimension))
-    asked = materialize(usable.withColumnRenamed("vec_id", "query_id"), "queries")
-    unbounded = F.lit(-math.inf)
-    nearby = _scan(index, asked.withColumn("floor", unbounded), k, n_probes, tolerance, is_opening=True)
-    leaders = materialize(_top(nearby, k), "nearby")
-    floors = leaders.where(F.col("rank") == k).select("query_id", "score")
-    bounded = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("score", unbounded)).drop("score")
-    return _top(leaders.drop("rank").union(_scan(index, bounded, k, n_probes, tolerance, is_opening=False)), k)
+    asked = numbered(_usable(queries).withColumnRenamed("vec_id", "query_id"), "query_no")
+    fits = F.size("embedding") == index.directory.dimension
+    if index.directory.sizes.any() and not asked.where(~fits).isEmpty():
+        raise ValueError(f"the index has vectors of length {index.directory.dimension}, but some queries do not")
+    asked, unbounded = asked.where(fits), F.lit(-math.inf)
+    scan = partial(_scan, index, k=k + 1, n_probes=n_probes or calibrate_probes(index, k), tolerance=tolerance)
+    leaders = materialize(best_pairs(scan(asked.withColumn("floor", unbounded), is_opening=True), k + 1), "nearby")
+    floors = leaders.where(F.col("rank") == k + 1).select("query_no", "score")
+    bounded = asked.join(floors, "query_no", "left").withColumn("floor", F.coalesce("score", unbounded)).drop("score")
+    return best_others(leaders.drop("rank").union(scan(bounded, is_opening=False)), k)
 
 
 def calibrate_probes(index: VectorIndex, k: int = 5, recall: float = 0.98, n_queries: int = 256) -> int:
@@ -137,25 +152,26 @@ def measure_recall(index: VectorIndex, k: int = 5, n_queries: int = 256, **searc
     """The share of their true neighbours that `search` finds for `n_queries` indexed vectors; 1 if there are none."""
     queries, truth = _brute_force_sample(index, k, n_queries, seed=1)
     asked = index.vectors.sparkSession.createDataFrame(queries, index.vectors.schema)
-    found = {(row.query_id, row.vec_id) for row in search(index, asked, k, **search_options).collect()}
-    wanted = set(zip(truth["query_id"].to_pylist(), truth["vec_id"].to_pylist(), strict=True))
-    return len(found & wanted) / len(wanted) if wanted else 1.0
+    found = Counter((row.query_id, row.vec_id) for row in search(index, asked, k, **search_options).collect())
+    wanted = Counter(zip(truth["query_id"].to_pylist(), truth["vec_id"].to_pylist(), strict=True))
+    return (found & wanted).total() / wanted.total() if wanted else 1.0
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
-    return usable.select(F.col("vec_id").cast("bigint"), "embedding")
+    return finite_vectors(rows).where(F.exists("embedding", lambda value: value != 0))
 
 
-def _one_per_id(usable: DataFrame) -> DataFrame:
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _lengths(usable: DataFrame) -> dict[int, int]:
+    """The number of vectors of each length. There are no more lengths than the longest vector has components."""
+    return dict(sorted(usable.groupBy(F.size("embedding")).count().collect()))
 
 
 def _sample(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> pa.Table:
     """At most `size` rows in a seeded order. Only about twice as many leave their tasks."""
-    draw = F.xxhash64(F.lit(seed), "vec_id") / 2.0**64 + 0.5
-    return vectors.where(draw * n_vectors <= 2 * size + 64).orderBy(draw, "vec_id").limit(size).toArrow()
+    draw = F.xxhash64(F.lit(seed), "vec_id", "embedding") / 2.0**64 + 0.5
+    drawn = vectors.where(draw * n_vectors <= 2 * size + 64).orderBy(draw, "vec_id").limit(size).toArrow()
+    # Equal rows are drawn together, so a table of few different rows may have none drawn.
+    return drawn if len(drawn) else vectors.orderBy(draw, "vec_id").limit(1).toArrow()
 
 
 def _bounded[Rows: (pa.Array, pa.RecordBatch)](batches: Iterator[Rows], size: int = _ROWS_AT_ONCE) -> Iterator[Rows]:
@@ -196,7 +212,7 @@ def _pack_lists(vectors: DataFrame, directory: Directory) -> DataFrame:
         }
         return pa.Table.from_pylist([part.select(["cell", "list_no"]).slice(0, 1).to_pylist()[0] | packed])
 
-    cell = _of_list(directory.first_cells) + F.pmod(F.xxhash64("vec_id"), _of_list(directory.n_cells))
+    cell = _of_list(directory.first_cells) + F.pmod(F.xxhash64("row_no"), _of_list(directory.n_cells))
     values = vectors.schema["embedding"].dataType.simpleString()
     schema = f"cell bigint, list_no bigint, ids array<bigint>, originals {values}, blocks binary"
     return vectors.withColumn("cell", cell).groupBy("cell", "list_no").applyInArrow(pack, schema)
@@ -220,8 +236,8 @@ def _scan(
     visits = materialize(queries.mapInArrow(route, routed.schema.toNullable()), "visits")
     n_blocks = F.ceil(F.count("*") / min(index.cell_size, _ROWS_AT_ONCE)).alias("n_blocks")
     crowding = store(visits.groupBy("cell").agg(n_blocks), "crowding")
-    blocks = lookup(visits, crowding, ["cell"], ["query_id"])
-    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("query_id"), "n_blocks")).drop("n_blocks")
+    blocks = lookup(visits, crowding, ["cell"], ["query_no"])
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("query_no"), "n_blocks")).drop("n_blocks")
     copies = lookup(index.lists, crowding, ["cell"], salt_by=(), how="inner")
     copies = copies.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).drop("n_blocks")
     return blocks.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block")).applyInArrow(scan, _PAIRS)
@@ -260,19 +276,15 @@ def _scan_cell(visits: pa.Table, lists: pa.Table, directory: Directory, k: int,
                 np.frombuffer(stored.blocks, np.float32).reshape(-1, len(stored.ids), BLOCK_WIDTH),
             )
             scan.visit(askers[wanted == stored.list_no], candidates)
-    return scan.best()
-
-
-def _top(pairs: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.select("query_id", rank.alias("rank"), *pairs.drop("query_id").columns).where(F.col("rank") <= k)
+    return scan.best(visits["query_no"].to_numpy())
 
 
 def _brute_force_sample(index: VectorIndex, k: int, n_queries: int, seed: int = 0) -> tuple[pa.Table, pa.Table]:
     """At most `n_queries` indexed vectors, and their true neighbours with `query_no` and `list_no`."""
     dimension = index.directory.dimension
     queries = _sample(index.vectors, int(index.directory.sizes.sum()), n_queries, seed)
-    query_ids, directions = queries["vec_id"].to_numpy(), unit(as_matrix(queries["embedding"], dimension))
+    query_ids, row_nos = queries["vec_id"].to_numpy(), queries["row_no"].to_numpy()
+    directions = unit(as_matrix(queries["embedding"], dimension))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _bounded(batches):
@@ -281,10 +293,11 @@ def _brute_force_sample(index: VectorIndex, k: int, n_queries: int, seed: int =
             # Rounding makes copies tie, whatever their place in the matrix product.
             scores = (directions @ unit(as_matrix(part["embedding"], dimension)).T).round(12)
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            rows, places = np.nonzero(ids[best] != query_ids[:, None])
-            found = best[rows, places]
-            pairs = {"query_id": query_ids[rows], "vec_id": ids[found], "score": scores[rows, found]}
-            yield pa.record_batch({**pairs, "query_no": rows, "list_no": part["list_no"].take(found)})
+            rows, found = np.arange(len(best)).repeat(best.shape[1]), best.ravel()
+            is_own = part["row_no"].to_numpy()[found] == row_nos[rows]
+            pairs = {"query_id": query_ids[rows], "vec_id": ids[found], "score": scores[rows, found], "is_own": is_own}
+            yield pa.record_batch({"query_no": rows, **pairs, "list_no": part["list_no"].take(found)})
 
     ship_library()
-    return queries, _top(index.vectors.mapInArrow(compare, f"{_PAIRS}, query_no bigint, list_no bigint"), k).toArrow()
+    compared = index.vectors.mapInArrow(compare, f"{_PAIRS}, list_no bigint")
+    return queries, best_others(compared, k, "query_no", "list_no").toArrow()

@@ -84,7 +84,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of each embedding whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+    return neighbours.find_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ class Scan:
         self.queries = queries
         self.scores = np.full((len(floors), k), -np.inf)
         self.ids = np.zeros((len(floors), k), np.int64)
+        self.is_own = np.zeros((len(floors), k), bool)
         self.n_blocks_read = 0
         self._squared_radii = 2 - 2 * floors
         seen = BLOCK_WIDTH * np.arange(1, len(queries.blocks) + 1)
@@ -77,17 +78,16 @@ class Scan:
         stretch = int(np.clip(_VALUES_AT_ONCE // self.queries.originals[askers].size, 1, _CANDIDATES_AT_ONCE))
         for start in range(0, len(candidates.ids), stretch):
             rows, columns = self._survivors(askers, candidates.blocks[:, start : start + stretch])
-            is_other = self.queries.ids[rows] != candidates.ids[start + columns]
-            rows, columns = rows[is_other], start + columns[is_other]
-            left, right = self.queries.originals[rows], candidates.originals[columns]
+            ids = candidates.ids[start + columns]
+            left, right = self.queries.originals[rows], candidates.originals[start + columns]
             cosines = (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
-            self._admit(rows, candidates.ids[columns], cosines)
+            self._admit(rows, ids, cosines, (self.queries.ids[rows] == ids) & (left == right).all(axis=1))
 
-    def best(self) -> pa.Table:
-        rows, places = np.nonzero(np.isfinite(self.scores))
-        return pa.table(
-            {"query_id": self.queries.ids[rows], "vec_id": self.ids[rows, places], "score": self.scores[rows, places]}
-        )
+    def best(self, query_nos: np.ndarray) -> pa.Table:
+        """The pairs of `rowprose.llm.vectors`."""
+        found = rows, _ = np.nonzero(np.isfinite(self.scores))
+        pairs = {"vec_id": self.ids[found], "score": self.scores[found], "is_own": self.is_own[found]}
+        return pa.table({"query_no": query_nos[rows], "query_id": self.queries.ids[rows], **pairs})
 
     def _survivors(self, askers: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of query and candidate that pass every test. Only the first block is read for all of them."""
@@ -106,13 +106,14 @@ class Scan:
     def _limits(self, rows: np.ndarray, block: int) -> np.ndarray:
         return (self._squared_radii * self._allowances[block] + _ROUNDING).take(rows)
 
-    def _admit(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+    def _admit(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, is_own: np.ndarray) -> None:
         touched, k = np.unique(rows), self.scores.shape[1]
         rows = np.append(touched.repeat(k), rows)
         ids, scores = np.append(self.ids[touched], ids), np.append(self.scores[touched], scores)
         order = np.lexsort((ids, -scores, rows))
         kept = order[np.arange(len(order)) - first_of_run(rows[order]) < k]
         self.ids[touched], self.scores[touched] = ids[kept].reshape(-1, k), scores[kept].reshape(-1, k)
+        self.is_own[touched] = np.append(self.is_own[touched], is_own)[kept].reshape(-1, k)
         self._squared_radii[touched] = np.minimum(self._squared_radii[touched], 2 - 2 * self.scores[touched, -1])
 
 

@@ -42,8 +42,9 @@ def best_pairs(pairs: DataFrame, n: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
-def best_others(pairs: DataFrame, k: int) -> DataFrame:
-    """`query_id`, `rank`, `vec_id` and `score` of each query's `k` best pairs but that with its own row."""
+def best_others(pairs: DataFrame, k: int, *further: str) -> DataFrame:
+    """`query_id`, `rank`, `vec_id`, `score` and `further` columns of each query's `k` best pairs but its own."""
     n_own = F.count_if("is_own").over(Window.partitionBy("query_no").orderBy("rank"))
     others = best_pairs(pairs, k + 1).withColumn("n_own", n_own).where("NOT is_own OR n_own > 1")
-    return others.selectExpr("query_id", "rank - int(n_own > 0) AS rank", "vec_id", "score").where(F.col("rank") <= k)
+    ranked = others.selectExpr("query_id", "rank - int(n_own > 0) AS rank", "vec_id", "score", *further)
+    return ranked.where(F.col("rank") <= k)

@@ -7,9 +7,9 @@ import math
 import numpy as np
 import pytest
 
-from rowprose.llm.neighbours import build_index, calibrate_probes, measure_recall, search
+from rowprose.llm.neighbours import build_index, calibrate_probes, find_neighbours, measure_recall, search
 from rowprose.llm.vector_scan import Scan, Vectors, column_blocks, random_rotation, unit
-from tests.helpers import frame
+from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -56,20 +56,37 @@ def test_vectors_without_clusters_get_more_probes_and_the_same_recall(spark):
 def test_the_scan_abandons_most_candidates_early_and_loses_no_neighbour():
     vectors = clustered(4000, 256)
     blocks = column_blocks(vectors, random_rotation(256, seed=1))
-    scan = Scan(Vectors(np.arange(20), vectors[:20], blocks[:, :20]), np.full(20, -np.inf), k=5, tolerance=2.1)
+    scan = Scan(Vectors(np.arange(20), vectors[:20], blocks[:, :20]), np.full(20, -np.inf), k=6, tolerance=2.1)
     scan.visit(np.arange(20), Vectors(np.arange(4000), vectors, blocks))
-    found = {(row["query_id"], row["vec_id"]) for row in scan.best().to_pylist()}
+    found = {(row["query_id"], row["vec_id"]) for row in scan.best(np.arange(20)).to_pylist() if not row["is_own"]}
     assert found == set(true_neighbours(vectors, range(20)))
     assert scan.n_blocks_read < 0.2 * 20 * 4000 * len(blocks)
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [3e200, 4e200]), (3, [-1e-200, 0.0])]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
+    usable = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [-1e-200, 0.0])]
     table = embeddings(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     found = sorted(search(build_index(table), table.where("vec_id IS DISTINCT FROM 2")).collect())
     assert found == [pytest.approx(row) for row in [(1, 1, 2, 0.6), (1, 2, 3, -1), (3, 1, 2, -0.6), (3, 2, 1, -1)]]
 
 
+def test_every_row_of_a_repeated_id_and_of_a_rare_length_takes_part(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [4.0, 3.0]), *[(100, [-3.0, 4.0])] * 2]
+    table = embeddings(spark, [*rows, (50, [1.0, 2.0, 2.0]), (51, [1.0, 2.0, 2.0]), (7, [5.0])])
+    found = find_neighbours(table, table.where("vec_id % 50 = 0"), k=2)
+    expected = [(0, 1, 1, 0.8), (0, 2, 1, 0.0), (50, 1, 51, 1.0), *[(100, 1, 100, 1.0), (100, 2, 1, 0.8)] * 2]
+    assert_same_rows(found.collect(), expected)
+    with pytest.raises(ValueError, match="one length"):
+        build_index(table)
+    with pytest.raises(ValueError, match="length 2"):
+        search(build_index(embeddings(spark, rows)), table)
+
+
+def test_a_table_of_one_repeated_row_is_spread_over_cells(spark):
+    index = build_index(embeddings(spark, [(0, [1.0, 2.0])] * 3000), sample_size=1, cell_values=200)
+    assert index.lists.selectExpr("sum(size(ids))", "max(size(ids)) < 200").first() == (3000, True)
+
+
 def test_nothing_is_found_in_an_empty_index(spark):
     assert search(build_index(embeddings(spark, [])), embeddings(spark, [(1, [1.0])])).collect() == []
