@@ -5,8 +5,8 @@ Jaccard similarity and clustered by connected components (see `minhash`). The fi
 
 A passage that was pasted into the middle of a paragraph, or that spans short lines, makes no two paragraphs similar.
 So every *window* of `min_words` consecutive words gets a band too: a single MinHash, which neighbouring windows mostly
-share, so that a text has about one for every 16 words. Windows whose band collides are compared exactly, and the first
-of each stays.
+share, so that a text has about one for every 16 words. Windows are the same if they agree in that band and in a hash
+of all their words, 64 bits each, and the first of each stays. Every removed span tells which of the two ways found it.
 
 Only *suspects*, the documents with a colliding band of either kind, are looked at again. What stays is found by
 aggregation and what goes as its complement, so the many copies of one passage are never joined or gathered.
@@ -31,12 +31,14 @@ from rowprose.llm.minhash import TILE_TEXTS, Banding, link_similar
 from rowprose.llm.tasks import fields, per_text, utf8
 from rowprose.llm.text import ngram_hashes, word_hashes, word_spans
 from rowprose.operators.components import connected_components
-from rowprose.operators.joins import lookup
-from rowprose.workspace import Sized, materialize, store
+from rowprose.operators.joins import sparse_lookup
+from rowprose.workspace import Sized, materialize, scratch_scope, store
 
 MIN_WORDS = 50
 
-_SPANS = "array<struct<start: int, end: int>>"
+_SPANS = "array<struct<start: int, end: int, origin: string>>"
+_WORD_COUNTS = ("n_removed_words", "n_paragraph_words", "n_window_words")
+_ORIGINS = {(True, False): "paragraph", (False, True): "window", (True, True): "both"}
 _PARAGRAPHS = "array<struct<number: int, content: bigint, size: int, buckets: array<bigint>, text: string>>"
 # A window's MinHash is taken over shingles of this share of its length. Longer ones collide less often by chance, and
 # shorter ones are shared by more neighbouring windows.
@@ -44,7 +46,11 @@ _WINDOW_SHINGLE_SHARE = 0.4
 
 
 def find_repeats(
-    docs: DataFrame, min_words: int = MIN_WORDS, banding: Banding | None = None, tile_texts: int = TILE_TEXTS
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    banding: Banding | None = None,
+    tile_texts: int = TILE_TEXTS,
+    windows: bool = True,
 ) -> DataFrame:
     """Per row: `doc_id`, the `text` without its repeats, `n_removed_words`, and the `removed_spans` in UTF-8 bytes.
 
@@ -53,24 +59,31 @@ def find_repeats(
     64-bit hashes, regardless of spacing and of the case of A to Z. Of the white space on both sides of a removed run,
     the side with more line breaks stays.
 
+    `n_paragraph_words` and `n_window_words` count what either way would remove alone, and the `origin` of a span is
+    `paragraph`, `window` or `both`. Without `windows`, only similar paragraphs go.
+
     Documents are ordered by id, nulls last, and equal ids by a hash of the text. Rows that are equal in id and text
-    are one document, and all get its result. Null, empty and untouched texts come back as they are, with no spans. An
-    empty table gives no rows.
+    are one document, and all get its result. Null, empty and untouched texts come back as they are, with no spans.
+    A text of any length is read whole, by one task. Further columns play no part, and an empty table gives no rows.
     """
-    rows = _with_repeats(docs.select("doc_id", "text"), _Reader(min_words, banding or Banding()), tile_texts)
+    rows = _with_repeats(docs.select("doc_id", "text"), _Reader(min_words, banding or Banding(), windows), tile_texts)
     return rows.select(
         "row.doc_id",
         _without_spans().alias("text"),
-        F.coalesce("n_removed_words", F.lit(0)).alias("n_removed_words"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in _WORD_COUNTS),
         F.coalesce("spans", F.array().cast(_SPANS)).alias("removed_spans"),
     )
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = MIN_WORDS, banding: Banding | None = None, tile_texts: int = TILE_TEXTS
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    banding: Banding | None = None,
+    tile_texts: int = TILE_TEXTS,
+    windows: bool = True,
 ) -> DataFrame:
     """The rows with the `text` of `find_repeats` and their other columns unchanged. Those that lose all words go."""
-    rows = _with_repeats(docs, _Reader(min_words, banding or Banding()), tile_texts)
+    rows = _with_repeats(docs, _Reader(min_words, banding or Banding(), windows), tile_texts)
     columns = (_without_spans() if name == "text" else F.col(f"row.{quoted(name)}") for name in docs.columns)
     return rows.where("n_kept_words IS DISTINCT FROM 0").select(*columns).toDF(*docs.columns)
 
@@ -81,6 +94,7 @@ class _Reader:
 
     min_words: int
     banding: Banding
+    has_windows: bool
 
     def __post_init__(self) -> None:
         if self.min_words < self.banding.shingle_words:
@@ -89,34 +103,38 @@ class _Reader:
     def __call__(self, method: Callable[..., Any], returns: str, *arguments: str) -> Column:
         def run(text: bytes, *values: np.ndarray | None) -> Any:
             arrays = (np.zeros(0, int) if value is None else value for value in values)
-            return method(_Outline(text, self.min_words, self.banding), *arrays)
+            return method(_Outline(text, self.min_words, self.banding, self.has_windows), *arrays)
 
         return per_text(run, returns, "text", *arguments)
 
 
 def _with_repeats(docs: DataFrame, read: _Reader, tile_texts: int) -> DataFrame:
-    """`keyed_rows` with `spans`, `n_removed_words` and `n_kept_words`, which are null where nothing goes."""
-    suspects = _suspects(docs, read)
-    paragraphs = materialize(_first_paragraphs(suspects, read, tile_texts), "first-paragraphs")
-    windows = materialize(_first_windows(suspects, read), "first-windows")
-    informed = suspects.join(paragraphs, "doc_no", "left").join(windows, "doc_no", "left")
-    returns = f"spans {_SPANS}, n_removed_words bigint, n_kept_words bigint"
-    removals = read(_Outline.removals, returns, "collisions", "first_paragraphs", "first_windows")
-    repeats = informed.select("document", fields(removals)).where("n_removed_words > 0").distinct()
-    return lookup(keyed_rows(docs), store(repeats, "repeats"), ["document"], salt_by=())
+    """`keyed_rows` with `spans`, the counts of removed words and `n_kept_words`. All are null where nothing goes."""
+    with scratch_scope(docs.sparkSession) as lasting:
+        suspects = _suspects(docs, read)
+        paragraphs = materialize(_first_paragraphs(suspects, read, tile_texts), "first-paragraphs")
+        windows = materialize(_first_windows(suspects, read), "first-windows")
+        informed = suspects.join(paragraphs, "doc_no", "left").join(windows, "doc_no", "left")
+        returns = ", ".join([f"spans {_SPANS}", *(f"{name} bigint" for name in (*_WORD_COUNTS, "n_kept_words"))])
+        removals = read(_Outline.removals, returns, "collisions", "first_paragraphs", "first_windows")
+        changed = informed.select("document", fields(removals)).where("n_removed_words > 0")
+        repeats = lasting.store(changed.distinct(), "repeats")
+    return sparse_lookup(keyed_rows(docs), repeats, ["document"], salt_by=())
 
 
 def _suspects(docs: DataFrame, read: _Reader) -> DataFrame:
     """`document`, `text`, the places of its colliding bands as `collisions`, and a `doc_no` that follows the order."""
     texts = docs.select(document_key().alias("document"), "text")
-    signatures = materialize(texts.select("document", read(_Outline.bands, "array<bigint>").alias("bands")), "bands")
-    return materialize(lookup(texts, _collisions(signatures), ["document"], salt_by=(), how="inner"), "suspects")
+    signatures = texts.select("document", read(_Outline.bands, "array<bigint>").alias("bands"))
+    with scratch_scope(docs.sparkSession) as lasting:
+        collisions = _collisions(materialize(signatures, "bands"))
+        return lasting.materialize(sparse_lookup(texts, collisions, ["document"], salt_by=(), how="inner"), "suspects")
 
 
 def _collisions(signatures: DataFrame) -> Sized:
     bands = signatures.select("document", F.posexplode("bands").alias("place", "band"))
     repeated = store(bands.groupBy("band").count().where("count > 1").select("band"), "repeated-bands")
-    colliding = lookup(bands, repeated, ["band"], ["document"], "inner")
+    colliding = sparse_lookup(bands, repeated, ["band"], ["document"], "inner")
     by_document = colliding.groupBy("document").agg(F.collect_set("place").alias("collisions"))
     return store(by_document.orderBy("document").withColumn("doc_no", F.monotonically_increasing_id()), "collisions")
 
@@ -136,9 +154,10 @@ def _first_paragraphs(suspects: DataFrame, read: _Reader, tile_texts: int) -> Da
 
 def _first_windows(suspects: DataFrame, read: _Reader) -> DataFrame:
     """Per `doc_no`: the starts of its colliding windows that no earlier document has."""
-    colliding = read(_Outline.distinct_windows, "content array<bigint>, start array<int>", "collisions")
-    windows = suspects.select("doc_no", fields(colliding)).select("doc_no", F.inline(F.arrays_zip("content", "start")))
-    firsts = windows.groupBy("content").agg(F.min("doc_no").alias("doc_no"), F.min_by("start", "doc_no").alias("start"))
+    returns = "band array<bigint>, content array<bigint>, start array<int>"
+    lists = suspects.select("doc_no", fields(read(_Outline.distinct_windows, returns, "collisions")))
+    copies = lists.select("doc_no", F.inline(F.arrays_zip("band", "content", "start"))).groupBy("band", "content")
+    firsts = copies.agg(F.min("doc_no").alias("doc_no"), F.min_by("start", "doc_no").alias("start"))
     return firsts.groupBy("doc_no").agg(F.collect_list("start").alias("first_windows"))
 
 
@@ -167,6 +186,7 @@ class _Outline:
     text: bytes
     min_words: int
     banding: Banding
+    has_windows: bool
 
     def bands(self) -> np.ndarray:
         """The buckets of each paragraph, then the MinHash of each run of windows that share one."""
@@ -184,16 +204,15 @@ class _Outline:
             found.append((number, content, len(self.banding.shingle_set(words)), buckets, text))
         return found
 
-    def distinct_windows(self, collisions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the first start of each different colliding window."""
+    def distinct_windows(self, collisions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The band, the hash and the first start of each different colliding window."""
         starts, contents = self._colliding_windows(collisions)
         different, firsts = np.unique(contents, return_index=True)
-        return different.view(np.int64), starts[firsts].astype(np.int32)
+        starts = starts[firsts].astype(np.int32)
+        return self._window_minhashes[starts].view(np.int64), different.view(np.int64), starts
 
-    def removals(
-        self, collisions: np.ndarray, first_paragraphs: np.ndarray, first_windows: np.ndarray
-    ) -> tuple[list[tuple[int, int]], int, int]:
-        """The byte spans that go, and the numbers of removed and kept words: all that collides and is not a first."""
+    def removals(self, collisions: np.ndarray, first_paragraphs: np.ndarray, first_windows: np.ndarray) -> tuple:
+        """The spans that go, and the numbers of removed and kept words: all that collides and is not a first."""
         later_paragraphs = self._colliding_buckets(collisions).any(axis=1)
         later_paragraphs[first_paragraphs] = False
         starts, contents = self._colliding_windows(collisions)
@@ -201,11 +220,19 @@ class _Outline:
         first_starts = starts[firsts][kinds]
         is_own = _marked(first_windows, len(self._words))[first_starts]
         later = starts[~is_own | (starts >= first_starts + self.min_words)]
-        ranges = np.concatenate([self._paragraphs[later_paragraphs], np.column_stack([later, later + self.min_words])])
+        by_paragraph = self._covered(self._paragraphs[later_paragraphs])
+        by_window = self._covered(np.column_stack([later, later + self.min_words]))
+        removed = by_paragraph | by_window
+        spans = [
+            (*self._byte_span(first, after), _ORIGINS[by_paragraph[first:after].any(), by_window[first:after].any()])
+            for first, after in np.flatnonzero(np.diff(removed, prepend=False)).reshape(-1, 2).tolist()
+        ]
+        return spans, removed.sum(), by_paragraph.sum(), by_window.sum(), len(self._words) - removed.sum()
+
+    def _covered(self, ranges: np.ndarray) -> np.ndarray:
+        """For each word, and for the place after the last, whether it lies in one of the ranges."""
         opened, closed = (np.bincount(ends, minlength=len(self._words) + 1) for ends in ranges.T)
-        removed = np.cumsum(opened - closed) > 0
-        runs = np.flatnonzero(np.diff(removed, prepend=False)).reshape(-1, 2).tolist()
-        return [self._byte_span(*run) for run in runs], removed.sum(), len(self._words) - removed.sum()
+        return np.cumsum(opened - closed) > 0
 
     @cached_property
     def _words(self) -> np.ndarray:
@@ -226,7 +253,8 @@ class _Outline:
     def _window_minhashes(self) -> np.ndarray:
         """For each window, the smallest hash of its shingles. Each step doubles the shingles that are covered."""
         shingle_words = max(round(self.min_words * _WINDOW_SHINGLE_SHARE), 1)
-        minima, covered, wanted = ngram_hashes(self._words, shingle_words), 1, self.min_words - shingle_words + 1
+        words = self._words if self.has_windows else self._words[:0]
+        minima, covered, wanted = ngram_hashes(words, shingle_words), 1, self.min_words - shingle_words + 1
         while step := min(covered, wanted - covered):
             minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
         return minima

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -13,14 +14,15 @@ from tests.llm.corpus import documents, edited, odd_documents, prose
 from tests.llm.test_simhash import components
 
 
-def plain_kept_words(texts, min_words=50):
-    removed, first_seen, paragraphs = set(), {}, {}
+def plain_removals(texts, min_words=50):
+    """The words, as `(text, place)`, that similar paragraphs remove, and those that equal windows do."""
+    by_paragraph, by_window, first_seen, paragraphs = set(), set(), {}, {}
     for number, text in enumerate(texts):
         words, start = tuple(text.encode().lower().split()), 0
         for place in range(len(words) - min_words + 1):
             first_text, first_place = first_seen.setdefault(words[place : place + min_words], (number, place))
             if first_text < number or first_place + min_words <= place:
-                removed.update((number, word) for word in range(place, place + min_words))
+                by_window.update((number, word) for word in range(place, place + min_words))
         for length in (len(line.encode().split()) for line in text.split("\n")):
             if length >= min_words:
                 shingles = {words[place : place + 5] for place in range(start, start + length - 4)}
@@ -30,17 +32,24 @@ def plain_kept_words(texts, min_words=50):
     similar = ((a, b) for a, x in items for b, y in items if a < b and 9 * len(x & y) >= 4 * (len(x) + len(y)))
     for (number, start, stop), cluster in components(paragraphs, similar).items():
         if (number, start, stop) != min(cluster):
-            removed.update((number, word) for word in range(start, stop))
-    split = (text.encode().split() for text in texts)
+            by_paragraph.update((number, word) for word in range(start, stop))
+    return by_paragraph, by_window
+
+
+def plain_kept_words(texts, windows=True):
+    by_paragraph, by_window = plain_removals(texts)
+    removed, split = by_paragraph | (by_window if windows else set()), (text.encode().split() for text in texts)
     return [[word for place, word in enumerate(words) if (n, place) not in removed] for n, words in enumerate(split)]
 
 
-def assert_like_plain(spark, texts, **options):
-    found = sorted(find_repeats(documents(spark, enumerate(texts)), **options).collect())
-    assert [row.text.encode().split() for row in found] == plain_kept_words(texts)
+def assert_like_plain(spark, texts, windows=True, **options):
+    found = sorted(find_repeats(documents(spark, enumerate(texts)), windows=windows, **options).collect())
+    assert [row.text.encode().split() for row in found] == plain_kept_words(texts, windows)
+    by_paragraph, by_window = (Counter(number for number, _ in words) for words in plain_removals(texts))
     for row, text in zip(found, texts, strict=True):
-        assert sum(len(text.encode()[start:end].split()) for start, end in row.removed_spans) == row.n_removed_words
+        assert sum(len(text.encode()[start:end].split()) for start, end, _ in row.removed_spans) == row.n_removed_words
         assert row.n_removed_words == len(text.split()) - len(row.text.split())
+        assert (row.n_paragraph_words, row.n_window_words) == (by_paragraph[row[0]], windows * by_window[row[0]])
     return found
 
 
@@ -68,6 +77,17 @@ def test_later_paragraphs_and_passages_go_and_everything_else_stays_as_it_is(spa
     ]
     found = assert_like_plain(spark, [text for text, _ in cases])
     assert [row.text for row in found] == [text if cleaned is None else cleaned for text, cleaned in cases]
+    origins = [span.origin for row in found for span in row.removed_spans]
+    assert origins == ["window", "window", "paragraph", "window", "window", "window", "both"]
+
+
+def test_similar_paragraphs_alone_equal_a_comparison_of_all_pairs(spark):
+    chance, originals = random.Random(3), [prose(n, 60 + 20 * n) for n in range(8)]
+    lines = [edited(chance.choice(originals), chance.randrange(6), seed) for seed in range(120)]
+    texts = ["\n".join([f"title {n}", *lines[n::40], f"{prose(n, 40)} {originals[0]}"]) for n in range(40)]
+    found = assert_like_plain(spark, texts, windows=False)
+    assert {span.origin for row in found for span in row.removed_spans} == {"paragraph"}
+    assert plain_kept_words(texts, windows=False) != plain_kept_words(texts)
 
 
 def test_crowded_buckets_lose_no_link(spark, no_broadcasts):
