@@ -42,8 +42,8 @@ def encode(
         decoded              the bytes that the ids decode to, for a check in the same pass
 
     A null text is encoded as the empty one, to no ids. The names of special tokens are ordinary text. A text of any
-    length is encoded whole, and needs about 40 times its size in memory. Repeated rows are all returned, and an empty
-    table gives no rows.
+    length is encoded whole, and needs about 40 times its size in memory. Repeated rows are all returned, further
+    columns play no part, and an empty table gives no rows.
     """
     if not outputs or not set(outputs) <= set(OUTPUTS):
         raise ValueError(f"outputs must be some of {', '.join(OUTPUTS)}")

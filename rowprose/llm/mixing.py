@@ -71,7 +71,8 @@ def select_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
     Documents are never cut, so a leaf exceeds its budget by less than its last document. If the corpus cannot fill the
     total, all of it is taken `max_epochs` times. A null language or source is called `unknown`. Null and empty texts
     have no tokens and are taken if they fall within the prefix; a leaf without tokens gives nothing. Rows of a leaf
-    with the same id, or with none, tie in every epoch and are taken together. An empty table gives no rows.
+    with the same id, or with none, tie in every epoch and are taken together. A text of any length is counted whole,
+    further columns play no part, and an empty table gives no rows.
     """
     sizes = _sizes(docs, tokens)
     taken = _take(sizes, _plan(sizes, mixture), mixture)

@@ -70,8 +70,8 @@ def judge_urls(
     in nats per character of the whole URL, and positive for one that looks blocked.
 
     If the rules do not yield examples of both kinds, nothing can be learned: the probability is null and URLs without
-    a rule are allowed. A null URL is judged as the empty one. A repeated URL trains once, and all its rows are
-    returned. An empty table gives no rows, and further columns play no part.
+    a rule are allowed. A null URL is judged as the empty one, and one of any length whole. A repeated URL trains once,
+    and all its rows are returned. An empty table gives no rows, and further columns play no part.
     """
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     distinct = _distinct_ruled(rows, rules)
