@@ -1,7 +1,8 @@
 """From raw documents to training tokens: drop the toxic, deduplicate, mix and encode.
 
 Every stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the folder of tables. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever further ones those are. Every stage reads texts of any
+length whole, and passes an empty table on.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -9,39 +10,57 @@ but the last return the columns that they were given.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.llm import bpe, mixing, passages, queries, simhash, toxicity
+from rowprose.plans.stages import run_stages
 from rowprose.session import get_session
-from rowprose.sources.tables import read_table
-from rowprose.workspace import materialize
+from rowprose.sources.tables import read_table, table_path
+from rowprose.workspace import OUTPUT_SETTING, output_path
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents and drop those that score as toxic. Null and empty texts stay."""
+    """Learn toxicity from the labelled documents and drop those that score as toxic.
+
+    Null and empty texts stay. Repeated rows are learned from once, and stay or go together.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each SimHash group. All texts without a word are one group."""
+    """Keep one row, that with the smallest id, of each SimHash group.
+
+    Of repeated rows, one stays. All texts that are null or have no word are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what occurs earlier, and bring `n_chars` up to date. A document goes only if it loses all its words."""
+    """Cut out what occurs earlier, and bring `n_chars` up to date. A document goes only if it loses all its words.
+
+    Null and empty texts stay as they are. Rows that are equal in id and text are one document, and all get its result.
+    """
     cleaned = passages.remove_repeats(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents to reach the target weights. A repeated document is two equal rows."""
+    """Thin out or repeat documents to reach the target weights. A document that is taken twice is two equal rows.
+
+    A null language or source is a value of its own, and a null or empty text has no tokens. Repeated rows each count,
+    and are taken or left together.
+    """
     return mixing.mix(docs, queries.MIXTURE)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, `n_tokens`, `token_ids`, and the SHA-256 of what the ids decode to. A null text has no ids."""
+    """Per row: `doc_id`, `n_tokens`, `token_ids`, and the SHA-256 of what the ids decode to.
+
+    A null or empty text has no ids. Repeated rows are all encoded.
+    """
     encoded = bpe.encode(docs, queries.vocabulary(), ["n_tokens", "token_ids", "decoded"])
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
@@ -59,12 +78,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. An empty table passes through all of them.
 
     Each stage's result is written to the shared folder and read from there, so a lost executor costs part of one stage.
+    Only the table that the result reads is left. If the session sets `spark.rowprose.outputDir`, the results are kept
+    there instead, and a later run on unchanged documents and labels continues after the last finished stage.
     """
-    *earlier, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents", spread_by="doc_id")
-    for name, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    *earlier, (_, last) = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    inputs = (table_path(sf_dir, name) for name in ("documents", "labels"))
+    folder = output_path(spark, "corpus-pipeline", *inputs) if spark.conf.get(OUTPUT_SETTING, None) else None
+    return last(run_stages(read_table(spark, sf_dir, "documents", spread_by="doc_id"), earlier, folder))
 
 
 def main() -> None:
