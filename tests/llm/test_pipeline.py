@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rowprose.llm import queries
-from rowprose.workspace import materialize
-from tests.helpers import assert_same_rows, frame
+from rowprose.workspace import OUTPUT_SETTING, materialize
+from tests.helpers import assert_same_rows, frame, scratch_tables
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.llm.test_bpe import library_encoding
 from tests.llm.test_toxicity import sprinkled
@@ -47,6 +49,27 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert_same_rows([(row.doc_id, *row.token_ids, row.decoded_sha256) for row in encoded], expected)
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
+def test_an_empty_corpus_passes_through_every_stage_and_leaves_only_the_table_that_is_read(spark, tmp_path):
+    before = scratch_tables(spark)
     tokens = corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], []))
     assert (tokens.columns, tokens.collect()) == (["doc_id", "n_tokens", "token_ids", "decoded_sha256"], [])
+    assert [table.name for table in scratch_tables(spark) - before] == [Path(tokens.inputFiles()[0]).parent.name]
+
+
+def test_a_second_start_skips_the_finished_stages(spark, spark_settings, tmp_path, monkeypatch):
+    def broken(spark, docs, sf_dir):
+        raise RuntimeError("the machine went away")
+
+    def with_broken(numbers):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(a, broken if n in numbers else b) for n, (a, b) in stages])
+
+    stages = list(enumerate(corpus_pipeline.STAGES, 1))
+    folder = data_folder(spark, tmp_path, [(n, prose(n, 20)) for n in range(5)], [])
+    spark_settings({OUTPUT_SETTING: str(tmp_path / "kept")})
+    before = scratch_tables(spark)
+    with_broken({3})
+    with pytest.raises(RuntimeError, match="went away"):
+        corpus_pipeline.run(spark, folder)
+    with_broken({1, 2})
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == [*range(5)]
+    assert scratch_tables(spark) == before
