@@ -23,6 +23,12 @@ _STRICT_WITHOUT_LIMITS = {
 _LONG_VALID_KEY = r'(?=(?:[^"\\]|\\.){1000}+)(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(?="\s*+:)'
 _ANY_STRING = rf'(?s)"(?:{_LONG_VALID_KEY}|((?:[^"\\]++|\\.)*+))("?)'
 
+# In valid JSON: a string, with its colon if it is a key; a bracket or comma; or any other scalar.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?+|[\[\]{},]|[^\s"\[\]{},]++'
+_BOXED_SIGNS = {"[": '{"items":[', "]": "]}", "{": '{"fields":{', "}": "}}", ",": ","}
+_BOXED_MESSAGE = "struct<fields: struct<role: struct<text: string>, content: struct<text: string>>>"
+_BOXED_RECORD = f"fields struct<messages: struct<items: array<{_BOXED_MESSAGE}>>>"
+
 
 def sealed(record: Column) -> Column:
     """The variant that `quick_reading` reads.
@@ -43,45 +49,49 @@ def quick_reading(record: Column, variant: Column) -> Column:
 def patient_reading(record: Column) -> Column:
     """A struct of `is_json` and the parsed `messages` for any record. Of a repeated key, the last value counts.
 
-    `from_json` checks what it is not asked for without building it, but returns every kind of value as text. So each
-    string is first marked with an `s` that tells it from the others, and very long keys, which name nothing of ours,
-    are emptied. Neither changes whether the text is valid.
+    `from_json` checks what it is not asked for without building it, at any depth. Very long keys, which name nothing of
+    ours, are emptied first. That does not change whether the text is valid.
     """
 
-    def read(marked: Column) -> Column:
+    def read(text: Column) -> Column:
         # Only a single value fits both after a key and between brackets.
-        twice = F.concat(F.lit('{"a":'), marked, F.lit(',"b":['), marked, F.lit('],"whole":true}'))
+        twice = F.concat(F.lit('{"a":'), text, F.lit(',"b":['), text, F.lit('],"whole":true}'))
         is_json = _parsed(twice, "whole boolean")["whole"].isNotNull()
-        return F.when(is_json, _reading(F.lit(True), _marked_messages(marked))).otherwise(_reading(F.lit(False)))
+        messages = F.transform(_parsed(boxed(text), _BOXED_RECORD)["fields"]["messages"]["items"], _unboxed_message)
+        return F.when(is_json, _reading(F.lit(True), messages)).otherwise(_reading(F.lit(False)))
 
-    return F.when(record.isNotNull(), F.transform(F.array(F.regexp_replace(record, _ANY_STRING, '"s$1$2')), read)[0])
+    return F.when(record.isNotNull(), F.transform(F.array(F.regexp_replace(record, _ANY_STRING, '"$1$2')), read)[0])
 
 
-def _reading(is_json: Column, messages: Column | None = None) -> Column:
-    return F.struct(is_json.alias("is_json"), F.lit(messages).alias("messages"))
+def boxed(text: Column) -> Column:
+    """Valid JSON with every value put into an object that tells its kind.
 
+    An object becomes `{"fields": ...}`, a list `{"items": ...}`, a string `{"text": ...}` and any other scalar `{}`.
+    Then one schema fits whatever a record holds: a value of an unexpected kind has just none of the wanted fields, and
+    is skipped instead of being copied or breaking the list around it. This takes one pass and no stack.
+    """
 
-def _parsed(text: Column, schema: str) -> Column:
-    return F.from_json(text, schema, _STRICT_WITHOUT_LIMITS)
+    def box(token: Column) -> Column:
+        cases = F.when(token.endswith(":"), token)
+        for sign, boxed_sign in _BOXED_SIGNS.items():
+            cases = cases.when(token == sign, boxed_sign)
+        return cases.when(token.startswith('"'), F.concat(F.lit('{"text":'), token, F.lit("}"))).otherwise("{}")
 
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), box), "")
 
-def _marked_messages(marked: Column) -> Column:
-    fields = "struct<srole: string, scontent: string>"
 
-    def of_text(item: Column) -> Column:
-        has_role = F.map_contains_key(_parsed(item, "map<string, string>"), "srole")
-        return _message(F.when(item.startswith("{"), _parsed(item, fields)), has_role.eqNullSafe(True))
+def _reading(is_json: Column, messages: Column | None = None) -> Column:
+    return F.struct(is_json.alias("is_json"), F.lit(messages).alias("messages"))
 
-    by_text = F.transform(_parsed(marked, "smessages array<string>")["smessages"], of_text)
-    # An item that is nested too deeply to be copied as text can still be read directly, if all items are objects.
-    objects = _parsed(marked, f"smessages array<{fields}>")["smessages"]
-    return F.coalesce(by_text, F.transform(objects, lambda item: _message(item, item["srole"].isNotNull())))
 
+def _parsed(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _STRICT_WITHOUT_LIMITS)
 
-def _message(item: Column, has_role: Column) -> Column:
-    def unmarked(name: str) -> Column:
-        value = item[f"s{name}"]
-        return F.when(value.startswith("s"), F.substr(value, F.lit(2))).alias(name)
 
-    is_object = item.isNotNull().alias("is_object")
-    return F.struct(is_object, has_role.alias("has_role"), unmarked("role"), unmarked("content"))
+def _unboxed_message(item: Column) -> Column:
+    fields = item["fields"]
+    return F.struct(
+        fields.isNotNull().alias("is_object"),
+        fields["role"].isNotNull().alias("has_role"),
+        *(fields[name]["text"].alias(name) for name in ("role", "content")),
+    )

@@ -6,6 +6,7 @@ import json
 import random
 import re
 import time
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,55 @@ def test_size_and_depth_are_no_faults(spark):
     assert [first_fault(line) for line in valid] == [None] * 6
 
 
+def test_a_record_reads_the_same_at_any_depth_also_beside_a_non_object(spark):
+    leaking = json.loads(chat_line("Desil Nasional: 4", user="Card 1000000000000001"))["messages"]
+    shapes = [
+        [*leaking[:2], {**leaking[2], "extra": "@"}, 7],
+        [*leaking, "@", "text", None],
+        [{"role": "@", "content": "@"}, *leaking[1:], [{"role": "user", "content": "12345678"}]],
+        ["@", *leaking],
+    ]
+    nests = [lambda n: "[" * n + "]" * n, lambda n: '{"messages": [' * (n // 2) + '"]}\\""' + "]}" * (n // 2)]
+    lines = [json.dumps({"messages": shape}) for shape in shapes]
+    depths = (2, 900, 1200, 100_000)
+    rows = examine(spark, [line.replace('"@"', nest(n)) for n in depths for line in lines for nest in nests])
+    shallow, *deeper = batched([(row.messages, row.violations, row.label, row.tokens) for row in rows], 8)
+    assert deeper == [shallow] * 3
+    assert rules(rows[-8]) == ["message_count", "leak_card_number", "leak_long_number"]
+    assert (rows[-8].label, rows[-8].tokens) == (4, 9)
+
+
+def test_the_patient_reading_of_random_records_agrees_with_python(spark):
+    chance = random.Random(2)
+    keys = ["messages", "role", "content", "items", "fields", "text", "Role", 'a":']
+
+    def value(depth):
+        kind = chance.randrange(3) if depth else 0
+        if kind == 0:
+            return chance.choice([None, True, -1.5e3, "", "user", "x:", '[{"a",\\', "é\n🏠", *keys])
+        children = [value(depth - 1) for _ in range(chance.randrange(5))]
+        return children if kind == 1 else dict(zip(chance.sample(keys, len(children)), children, strict=True))
+
+    def parsed(item):
+        fields = item if isinstance(item, dict) else {}
+        texts = (text if isinstance(text, str) else None for text in map(fields.get, ("role", "content")))
+        return isinstance(item, dict), "role" in fields, *texts
+
+    lists = [[value(3) for _ in range(chance.randrange(6))] for _ in range(1500)]
+    styles = [{"separators": (",", ":")}, {"separators": (" , ", "\t: "), "ensure_ascii": False}]
+    lines = [json.dumps({"text": value(2), "messages": items}, **chance.choice(styles)) for items in lists]
+    lines = [line.replace('"role"', '"r\\u006fle"', n % 2) for n, line in enumerate(lines)]
+    found = evaluate(spark, json_text.patient_reading(F.col("value")), lines)
+    assert found == [(True, list(map(parsed, items))) for items in lists]
+
+
+def test_a_deep_record_with_very_many_items_is_read_in_linear_time(spark):
+    line = json.dumps({"messages": [{"content": "a"}, 1] * 100_000 + ["@"]}).replace('"@"', "[" * 2000 + "]" * 2000)
+    started = time.perf_counter()
+    assert evaluate(spark, F.size(json_text.patient_reading(F.col("value"))["messages"]), [line]) == [200_001]
+    assert time.perf_counter() - started < 60
+
+
 def test_the_patient_reading_agrees_with_the_quick_one(spark):
     values = ['"user"', '"s\\"é\\u00e9"', '"{}"', '""', "null", "5", "[]", '{"role": "user"}']
     items = [*values, *(f'{{"role": {role}, "content": {content}}}' for role in values for content in values), "{}"]
