@@ -26,8 +26,7 @@ CHUNK_BYTES = 512 * 1024
 COMPRESSED_NAME = r"\.(gz|bz2)$"
 FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
 
-_SEPARATORS = (b"\n", b"\r", b",")
-_N_PROBES = 16
+_SEPARATORS = (b",", b"\n", b"\r")
 _PROBE_BYTES = 16 * 1024
 _PROBING_THREADS = 32
 
@@ -42,10 +41,11 @@ class _Layout(NamedTuple):
 
 
 def of_files(spark: SparkSession, lengths: Mapping[str, int], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of files, given with their lengths. Each is read by many tasks, unless gzip forbids that.
+    """The chunks of files that `rowprose.sources.byte_ranges` cannot share among tasks, given with their lengths.
 
-    Spark's text reader can cut a file at one chosen byte and leave all others alone. A few probes per file choose one
-    that occurs throughout: LF, or else CR, or else, where long stretches differ in their line ends, the comma.
+    Spark's text reader can cut a file at one chosen byte and leave all others alone. That is the comma, which every
+    record has whatever its line end. Only a compressed file, or one with a single column, is cut at the byte that ends
+    its header.
     """
     with ThreadPoolExecutor(_PROBING_THREADS) as pool:
         layouts = pool.map(partial(_probe, spark), lengths, lengths.values())
@@ -101,12 +101,12 @@ def with_notes(chunks: DataFrame, notes: DataFrame) -> DataFrame:
 def _probe(spark: SparkSession, name: str, length: int) -> _Layout:
     is_compressed = re.search(COMPRESSED_NAME, name) is not None
     last = 0 if is_compressed else max(length - _PROBE_BYTES, 0)
-    offsets = sorted({last * step // (_N_PROBES - 1) for step in range(_N_PROBES)})
-    windows = files.read_windows(spark, name, offsets, _PROBE_BYTES)
+    windows = files.read_windows(spark, name, sorted({0, last}), _PROBE_BYTES)
+    header = re.match(rb"[\s\xef\xbb\xbf]*[^\r\n]*\r?\n?", windows[0])[0]
     # The end of a compressed file is out of reach. A line end too many does no harm there, but a comma would.
-    choices = _SEPARATORS[:-1] if is_compressed else _SEPARATORS
-    separator = next((byte for byte in choices if all(byte in window for window in windows)), choices[0])
-    distance = sum(map(len, windows)) // (sum(window.count(separator) for window in windows) + 1)
+    choices = _SEPARATORS[1:] if is_compressed else _SEPARATORS
+    separator = next((byte for byte in choices if byte in header), choices[0])
+    distance = min(len(window) // (window.count(separator) + 1) for window in windows)
     ends_with_separator = is_compressed or windows[-1].endswith(separator)
     return _Layout(separator, 1 << distance.bit_length(), windows[0].startswith(codecs.BOM_UTF8), ends_with_separator)
 
@@ -117,7 +117,8 @@ def _runs(spark: SparkSession, names: Sequence[str], layout: _Layout, chunk_byte
     placed = cuts.selectExpr(
         FILE_ID, "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place", "value"
     )
-    run = F.expr(f"struct(split, place DIV {max(chunk_bytes // layout.bytes_per_cut, 1):d} AS run)")
+    # A CR at the very end of a run is not known to end a line, so a run has two cuts at least.
+    run = F.expr(f"struct(split, place DIV {max(chunk_bytes // layout.bytes_per_cut, 2):d} AS run)")
     runs = placed.withColumn("chunk", run).repartition(shuffle_width(cuts), "file_id", "chunk")
     return runs.groupBy("file_id", "chunk").agg(
         F.concat(_joined("place", "value", layout.separator.decode()), F.lit(layout.separator)).alias("content"),

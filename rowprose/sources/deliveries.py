@@ -13,25 +13,26 @@ once per block instead of once per record. `rowprose.operators.csv_records` turn
 from __future__ import annotations
 
 import codecs
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.functions import csv_text
 from rowprose.operators.layout import shuffle_width
-from rowprose.sources import byte_chunks, files
+from rowprose.sources import byte_chunks, byte_ranges, files
 from rowprose.sources.csv_chunks import blocks_of_chunks
 
 DELIVERIES_SCHEMA = "file_id bigint, file_name string, file_encoding string, file_bytes binary"
 PIECES_SCHEMA = "piece_id bigint, piece_bytes binary"
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 _DECLARED_ENCODINGS = ("utf-8", "iso-8859-1")
 _BLOCK_RECORDS = 1000
-_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
 def split_deliveries(deliveries: DataFrame, default_encoding: str = "utf-8", traced: bool = False) -> DataFrame:
-    """Blocks from a table or stream of whole files, each of which is cut into records by the task that reads it.
+    """Blocks from a table of whole files, each of which is cut into records by the task that reads it.
 
     `default_encoding` applies unless a file declares UTF-8 or ISO-8859-1.
     """
@@ -62,7 +63,7 @@ def read_deliveries(
     deliveries: DataFrame,
     default_encoding: str = "utf-8",
     traced: bool = False,
-    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
     chunk_bytes: int = byte_chunks.CHUNK_BYTES,
 ) -> DataFrame:
     """The records of `split_deliveries` for a table, with each file over `whole_file_bytes` shared among tasks."""
@@ -98,7 +99,7 @@ def read_csv_files(
     path: str,
     encoding: str = "utf-8",
     traced: bool = False,
-    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
     chunk_bytes: int = byte_chunks.CHUNK_BYTES,
 ) -> DataFrame:
     """Blocks from the CSV files at a path, folder or pattern.
@@ -106,13 +107,28 @@ def read_csv_files(
     A file that is compressed or longer than `whole_file_bytes` is shared among tasks in chunks of about `chunk_bytes`.
     Any other is read by one task, which saves several passes. The records are the same either way.
     """
-    listing = list_csv_files(spark, path)
-    is_large = (F.col("length") > whole_file_bytes) | F.col("file_name").rlike(byte_chunks.COMPRESSED_NAME)
+    name, length = F.col("file_name"), F.col("length")
     # Spark's text reader finds nothing at all in a file that is only a byte-order mark.
-    is_large &= F.col("length") > len(codecs.BOM_UTF8)
-    small = listing.where(~is_large).withColumn("file_encoding", F.lit(None).cast("string"))
-    large = listing.where(is_large).select("file_name", "length").collect()
-    if not large:
-        return split_deliveries(small, encoding, traced)
-    blocks = blocks_of_chunks(byte_chunks.of_files(spark, dict(large), chunk_bytes), encoding, traced)
-    return blocks if small.select("file_name").isEmpty() else blocks.union(split_deliveries(small, encoding, traced))
+    by_size = F.when(length > max(whole_file_bytes, len(codecs.BOM_UTF8)), "large").otherwise("small")
+    kind = F.coalesce(F.nullif(F.regexp_extract(name, byte_chunks.COMPRESSED_NAME, 1), F.lit("")), by_size)
+    listing = list_csv_files(spark, path)
+    kinds = listing.groupBy(kind.alias("kind"))
+    census = kinds.agg(F.sum(length).alias("n_bytes"), F.min(F.struct(name, length)).alias("example")).collect()
+
+    def blocks(found: Row) -> DataFrame:
+        chosen = listing.where(kind == found.kind)
+        if found.kind == "small":
+            return split_deliveries(chosen.withColumn("file_encoding", F.lit(None).cast("string")), encoding, traced)
+        return blocks_of_chunks(_chunks_of_files(chosen, found, chunk_bytes), encoding, traced)
+
+    return reduce(DataFrame.union, map(blocks, census or [Row(kind="small")]))
+
+
+def _chunks_of_files(listing: DataFrame, found: Row, chunk_bytes: int) -> DataFrame:
+    """By byte ranges, except where only Spark's reader can open a file, or can unpack it in many tasks."""
+    spark = listing.sparkSession
+    if found.kind == "bz2" or not byte_ranges.can_open(spark, *found.example):
+        return byte_chunks.of_files(spark, dict(listing.select("file_name", "length").collect()), chunk_bytes)
+    if found.kind == "gz":
+        return byte_ranges.of_gzip_files(listing, chunk_bytes)
+    return byte_ranges.of_plain_files(listing, found.n_bytes, chunk_bytes)

@@ -10,6 +10,7 @@ import json
 import math
 import random
 import re
+import uuid
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,6 +20,7 @@ import pytest
 from rowprose.functions.csv_fields import NA_WORDS
 from rowprose.operators import csv_records
 from rowprose.queries import builds, builds_sql, deliveries, privacy_sql, streams
+from rowprose.sources import byte_ranges
 from rowprose.sources.deliveries import (
     DELIVERIES_SCHEMA,
     PIECES_SCHEMA,
@@ -229,11 +231,53 @@ def test_files_read_alike_whole_or_in_chunks(spark, spark_settings, tmp_path, en
     assert_read_like_python(blocks, contents, encoding)
 
 
-@pytest.mark.parametrize("stretches", [["\r"], ["\n", "\r", "\r\n"]])
-def test_a_large_file_gives_many_blocks_whatever_its_line_ends(spark, tmp_path, stretches):
-    content = b"".join(awkward_csv(0, [line_end], 2500) + b"\r\n" for line_end in stretches)
-    (tmp_path / "large.csv").write_bytes(content)
-    blocks = read_csv_files(spark, str(tmp_path), traced=True, whole_file_bytes=0, chunk_bytes=2000)
+def with_long_fields(stretches):
+    """A file whose stretches differ in their line ends, with fields of 40 KB at its start, middle and end."""
+    long = b"x,0," + b"y" * 40_000
+    parts = [awkward_csv(0, [line_end], 1000) + line_end.encode() + long for line_end in stretches]
+    return b"\r".join([b"mark,file,a,b", long, *parts])
+
+
+def behind_hadoop(spark, folder):
+    """A path to a folder on a file system that only Spark's own readers can open."""
+    table = f"t{uuid.uuid4().hex}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", folder.as_uri())
+    return f"viewfs://{table}/data"
+
+
+def test_byte_ranges_give_every_line_once_wherever_they_are_cut(monkeypatch):
+    chance = random.Random(1)
+    for _ in range(3000):
+        monkeypatch.setattr(byte_ranges, "_READ_BYTES", chance.randint(1, 9))
+        content, step = bytes(chance.choices(b"aa\r\n", k=chance.randint(1, 30))), chance.randint(1, 12)
+        ranges = [(start, start + step, chance.randint(1, 9)) for start in range(0, len(content), step)]
+        chunks = [chunk for limits in ranges for chunk in byte_ranges.read_lines(io.BytesIO(content), *limits)]
+        assert [line for _, chunk in chunks for line in chunk.splitlines(True)] == content.splitlines(True)
+        assert all(content.startswith(chunk, offset) for offset, chunk in chunks)
+
+
+def test_a_range_inside_a_long_line_reads_little_beyond_itself():
+    stream = io.BytesIO(b"y" * 10_000_000)
+    assert list(byte_ranges.read_lines(stream, 100, 200, 50)) == []
+    assert stream.tell() < 2_000_000
+
+
+@pytest.mark.parametrize(
+    ("stretches", "name", "is_foreign"),
+    [
+        (["\r", "\r"], "large.csv", False),
+        (["\n", "\r", "\r\n"], "100% [a]#?.csv", False),
+        (["\n", "\r", "\r\n"], "large.csv.gz", False),
+        (["\r", "\r"], "large.csv.bz2", False),
+        (["\n", "\r", "\r\n"], "large.csv", True),
+    ],
+)
+def test_a_large_file_gives_many_blocks_whatever_its_line_ends_and_fields(spark, tmp_path, stretches, name, is_foreign):
+    content, file = with_long_fields(stretches), tmp_path / name
+    pack = {".csv": bytes, ".gz": gzip.compress, ".bz2": bz2.compress}[file.suffix]
+    file.write_bytes(pack(content[:50_000]) + pack(content[50_000:]))
+    path = behind_hadoop(spark, tmp_path) if is_foreign else str(tmp_path)
+    blocks = read_csv_files(spark, path, traced=True, whole_file_bytes=0, chunk_bytes=2000)
     assert_read_like_python(blocks, [content])
     assert blocks.selectExpr("max(size(records))").first()[0] < 200
 
