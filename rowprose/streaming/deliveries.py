@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rowprose.operators.layout import cached, side_by_side
 from rowprose.plans.build import csv_chat_records, parse_for_chat, write_corpus, write_quarantine
 from rowprose.profiles import Profile
-from rowprose.sources.deliveries import split_deliveries
+from rowprose.sources.byte_chunks import CHUNK_BYTES
+from rowprose.sources.deliveries import WHOLE_FILE_BYTES, read_deliveries
 from rowprose.streaming.job import StreamingJob
+from rowprose.workspace import materialize, scratch_scope
 
 _RECORDS = "file_id bigint, record_no bigint, system_content string, user_content string, assistant_content string"
 
@@ -16,24 +18,36 @@ _RECORDS = "file_id bigint, record_no bigint, system_content string, user_conten
 class CorpusBuild(StreamingJob):
     """Appends each file once to `corpus` and `quarantine`, and keeps the texts with their origin in `records`.
 
-    The stream has the columns of `rowprose.sources.deliveries.DELIVERIES_SCHEMA`. State is one id per file.
+    The stream has the columns of `rowprose.sources.deliveries.DELIVERIES_SCHEMA`. State is one id per file. A file over
+    `whole_file_bytes` is cut into records by many tasks, in chunks of about `chunk_bytes`. A batch's scratch tables go
+    when it ends.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, profile: Profile, default_encoding: str = "utf-8") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        profile: Profile,
+        default_encoding: str = "utf-8",
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        chunk_bytes: int = CHUNK_BYTES,
+    ) -> None:
         super().__init__(spark, folder)
         self.profile = profile
         self.default_encoding = default_encoding
+        self.limits = {"whole_file_bytes": whole_file_bytes, "chunk_bytes": chunk_bytes}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        blocks = split_deliveries(stream.dropDuplicates(["file_id"]), self.default_encoding)
-        return parse_for_chat(blocks, self.profile)
+        return stream.dropDuplicates(["file_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(self.spark), cached(batch):
+            blocks = read_deliveries(batch, self.default_encoding, **self.limits)
+            parsed = materialize(parse_for_chat(blocks, self.profile), "parsed")
             side_by_side(
                 self.spark,
-                lambda: self._append_records(batch, batch_id),
-                lambda: write_quarantine(batch, self.batch_folder("quarantine", batch_id)),
+                lambda: self._append_records(parsed, batch_id),
+                lambda: write_quarantine(parsed, self.batch_folder("quarantine", batch_id)),
             )
 
     def result(self) -> DataFrame:

@@ -15,7 +15,7 @@ from rowprose import workspace
 from rowprose.plans.refresh import ChatTable
 from rowprose.plans.resume import ResumableBuild
 from rowprose.profiles import Profile
-from rowprose.sources import files
+from rowprose.sources import byte_chunks, files
 from rowprose.sources.deliveries import DELIVERIES_SCHEMA
 from rowprose.sources.keyed_table import KeyedTable
 from rowprose.sources.tables import SCHEMAS
@@ -24,7 +24,7 @@ from rowprose.streaming.deliveries import CorpusBuild
 from rowprose.streaming.interviews import CurrentStrata, CurrentTexts, DailyMissingValues
 from rowprose.streaming.job import STATE_STORE_SETTING
 from rowprose.streaming.replay import watch_folder
-from tests.helpers import chat_line, frame, written_lines
+from tests.helpers import chat_line, frame, scratch_tables, written_lines
 
 PROFILE = Profile.from_settings(
     {
@@ -147,6 +147,25 @@ def test_a_streaming_build_appends_each_file_once(spark, tmp_path):
     assert (len(written_lines(tmp_path / "corpus")), len(written_lines(tmp_path / "quarantine"))) == (3, 2)
 
 
+def test_a_large_streamed_file_is_cut_by_many_tasks_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    n_tasks, cut = [], byte_chunks._cut_at_line_ends
+
+    def watched(runs):
+        n_tasks.append(runs.selectExpr("spark_partition_id()").distinct().count())
+        return cut(runs)
+
+    monkeypatch.setattr(byte_chunks, "_cut_at_line_ends", watched)
+    large = b"n,note\r" + b"".join(b'%d,"two\rlines"\r' % n for n in range(1, 2001)) + b"many"
+    first, second = [(1, "a.csv", None, b"n\n7")], [(2, "b.csv", None, large)]
+    before = scratch_tables(spark)
+    job = CorpusBuild(spark, str(tmp_path), PROFILE, whole_file_bytes=1000, chunk_bytes=500)
+    rows = run_with_a_crash(job, DELIVERIES_SCHEMA, first, first + second)
+    expected = [(1, 1, "7"), *((2, n, str(n)) for n in range(1, 2001))]
+    assert [(*row[:2], row.assistant_content) for row in rows] == expected
+    assert (len(written_lines(tmp_path / "corpus")), len(written_lines(tmp_path / "quarantine"))) == (2001, 1)
+    assert min(n_tasks) > 1 and scratch_tables(spark) == before
+
+
 def test_a_late_older_interview_replaces_nothing(spark, tmp_path):
     first = [(1, 10, APRIL, 1), (2, 11, MARCH, 2)]
     second = [(1, 12, MARCH, 3), (2, 13, MARCH, 4), (2, 11, MARCH, 2), (3, 14, None, 99)]
