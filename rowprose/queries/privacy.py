@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from rowprose.operators import clean, exposure
-from rowprose.queries.inputs import CARD, DISTRICT, IDENTIFIERS, KEY, METER, NAME, REGENCY, households, parsed_records
-from rowprose.sources.tables import HOUSEHOLD
+from pyspark.sql import functions as F
+
+from rowprose.functions.chat import DECILES
+from rowprose.operators import anonymity, clean, exposure
+from rowprose.operators.narrate import narrate
+from rowprose.queries.inputs import (
+    CARD,
+    DECILE,
+    DISTRICT,
+    IDENTIFIERS,
+    KEY,
+    METER,
+    NAME,
+    REGENCY,
+    households,
+    parsed_records,
+)
+from rowprose.sources.tables import HOUSEHOLD, read_table, with_codebook
 
 # What a usable card and meter number look like, and the words that precede a response's score.
 _USABLE_IDENTIFIERS = {CARD: "[0-9]{16}", METER: "[0-9]{8,}"}
@@ -71,5 +85,24 @@ def triage_region_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.triage_region_codes(records, register, [REGENCY, DISTRICT], _SCORE_MARKER)
 
 
+def audit_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each entry's prose still singles out one family, or gives away its decile.
+
+    Its peers are the entries with the same paragraph on place, family size and subsidy. Entries with the same usable
+    card number are one family, and only deciles from 1 to 10 count.
+    """
+    paragraphs = ["demography", "housing"]
+    profile = with_codebook(HOUSEHOLD, read_table(spark, data_dir, "codebook"))
+    register = households(spark, data_dir, heavy=True).select(
+        KEY,
+        anonymity.individual(CARD, _USABLE_IDENTIFIERS[CARD], KEY).alias("_family"),
+        DECILES.valid(F.col(DECILE)).alias("_decile"),
+        *profile.columns_behind(paragraphs),
+    )
+    report = anonymity.peer_report(narrate(register, profile, paragraphs), KEY, "_family", *paragraphs, "_decile")
+    named = report.toDF(KEY, "n_families", "n_families_same_housing", "singled_out", "n_deciles", "decile_disclosed")
+    return named.withColumn("n_deciles", F.col("n_deciles").cast("int"))
+
+
 def _anonymised(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return clean.anonymise(households(spark, data_dir).select(KEY, column), HOUSEHOLD.policy)

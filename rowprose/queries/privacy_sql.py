@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from rowprose.queries.corpus_sql import LINES
 from rowprose.queries.inputs_sql import each
+from rowprose.queries.prose_sql import narrated
 from rowprose.sources.tables import HOUSEHOLD
 
 _PSEUDONYM = "'NKK-' || coalesce(upper(left(sha256(nomor_kartu_keluarga), 8)), 'UNKNOWN')"
@@ -70,3 +71,15 @@ TRACE_LEAKED_IDENTIFIERS = f"""
         UNION ALL SELECT household_id, 'meter', id_pelanggan_pln FROM households
     ) JOIN {NUMBERS_IN_RECORDS} USING (word)
     GROUP BY household_id, kind"""
+
+AUDIT_REIDENTIFICATION_RISK = f"""
+    WITH told AS (
+        SELECT household_id, demography, housing, if(desil_nasional BETWEEN 1 AND 10, desil_nasional, NULL) AS own,
+            if(regexp_full_match(nomor_kartu_keluarga, '[0-9]{{16}}') AND nomor_kartu_keluarga <> repeat('0', 16),
+                nomor_kartu_keluarga, '#' || household_id) AS family
+        FROM {narrated("households")})
+    SELECT household_id, count(DISTINCT family) OVER peers AS n_families,
+        count(DISTINCT family) OVER (PARTITION BY demography, housing) AS n_families_same_housing,
+        n_families = 1 AS singled_out, (count(DISTINCT own) OVER peers)::INT AS n_deciles,
+        own IS NOT NULL AND n_deciles = 1 AS decile_disclosed
+    FROM told WINDOW peers AS (PARTITION BY demography)"""
