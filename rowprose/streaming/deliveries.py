@@ -10,7 +10,7 @@ from rowprose.profiles import Profile
 from rowprose.sources.byte_chunks import CHUNK_BYTES
 from rowprose.sources.deliveries import WHOLE_FILE_BYTES, read_deliveries
 from rowprose.streaming.job import StreamingJob
-from rowprose.workspace import materialize, scratch_scope
+from rowprose.workspace import materialize
 
 _RECORDS = "file_id bigint, record_no bigint, system_content string, user_content string, assistant_content string"
 
@@ -19,8 +19,7 @@ class CorpusBuild(StreamingJob):
     """Appends each file once to `corpus` and `quarantine`, and keeps the texts with their origin in `records`.
 
     The stream has the columns of `rowprose.sources.deliveries.DELIVERIES_SCHEMA`. State is one id per file. A file over
-    `whole_file_bytes` is cut into records by many tasks, in chunks of about `chunk_bytes`. A batch's scratch tables go
-    when it ends.
+    `whole_file_bytes` is cut into records by many tasks, in chunks of about `chunk_bytes`.
     """
 
     def __init__(
@@ -41,7 +40,7 @@ class CorpusBuild(StreamingJob):
         return stream.dropDuplicates(["file_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark), cached(batch):
+        with cached(batch):
             blocks = read_deliveries(batch, self.default_encoding, **self.limits)
             parsed = materialize(parse_for_chat(blocks, self.profile), "parsed")
             side_by_side(

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowprose.session import setting
 from rowprose.sources import files
 from rowprose.sources.keyed_table import KeyedTable
+from rowprose.workspace import scratch_scope
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
@@ -52,7 +53,7 @@ class StreamingJob(ABC):
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/progress")
                 .trigger(**(trigger or {"availableNow": True}))
-                .foreachBatch(self.store)
+                .foreachBatch(self._store_and_clean_up)
                 .start()
             )
 
@@ -62,7 +63,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write what one batch of the prepared stream adds or changes."""
+        """Write what one batch of the prepared stream adds or changes. Its scratch tables go when it ends."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -82,3 +83,7 @@ class StreamingJob(ABC):
         if not files.exists(self.spark, path):
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+    def _store_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, batch_id)
