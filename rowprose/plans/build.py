@@ -34,7 +34,8 @@ _REPORT_KINDS = {MISSING_REPORT: "txt", QUARANTINE: "json", RUN_METRICS: "json",
 class BuildResult:
     """The written `records` with their keys, the `figures` of the run, and the `line_index` of an ordered build.
 
-    The texts are many times larger than the rows behind them, so `records` puts stored rows into words when it is used.
+    The texts are many times larger than the rows behind them, so they are kept in a table only for a caller that says
+    it will use them. For any other, `records` puts the rows into words again.
     """
 
     records: DataFrame
@@ -42,8 +43,11 @@ class BuildResult:
     line_index: DataFrame | None = None
 
 
-def run_build(spark: SparkSession, config: BuildConfig) -> BuildResult:
-    """Build the corpus that a configuration describes. One that cannot work is refused before anything is written."""
+def run_build(spark: SparkSession, config: BuildConfig, keep_records: bool = False) -> BuildResult:
+    """Build the corpus that a configuration describes. One that cannot work is refused before anything is written.
+
+    With `keep_records`, an unordered CSV build narrates each row once for both the corpus and the returned records.
+    """
     system_content(config.profile)
     files.require(spark, config.input_path)
     outputs = [(config.corpus_path, "json"), *((f"{config.report_dir}/{name}", k) for name, k in _REPORT_KINDS.items())]
@@ -52,7 +56,7 @@ def run_build(spark: SparkSession, config: BuildConfig) -> BuildResult:
         files.replaceable(spark, path, kind)
     if config.input_format in ("table", "store"):
         return build_from_table(*read_rows(spark, config), config.corpus_path, config.report_dir)
-    return _build_from_csv(spark, config)
+    return _build_from_csv(spark, config, keep_records)
 
 
 def read_rows(spark: SparkSession, config: BuildConfig) -> tuple[DataFrame, Profile]:
@@ -94,17 +98,23 @@ def csv_chat_records(parsed: DataFrame, profile: Profile) -> DataFrame:
 def build_from_table(
     table: DataFrame, profile: Profile, corpus_path: str, report_dir: str, keys: Sequence[str] = ()
 ) -> BuildResult:
-    """Build from typed rows, one record per row, in one pass without a shuffle. `keys` are returned, not written."""
+    """Build from typed rows, one record per row, in one pass without a shuffle.
+
+    `keys` are not written. If there are any, the records are kept with them, and each row is still narrated once.
+    """
     started = time.perf_counter()
     columns = [name for name in table.columns if name not in keys]
     raw = Observation()
     watched = table.observe(raw, missing.missing_counts(table, columns))
-    written = write_corpus(chat_records(watched, profile), corpus_path)
+    records = chat_records(watched, profile, keys)
+    if keys:
+        records = materialize(records, "records")
+    written = write_corpus(records, corpus_path)
     counted = _one_row(table.sparkSession).select(constant_array(raw.get["counts"], "bigint").alias("counts"))
     gaps = missing.counts_by_column(counted, columns)
     figures = {**written, "n_columns_missing": write_missing_report(gaps, columns, report_dir)}
     figures = _account(table.sparkSession, figures, corpus_path, report_dir, started)
-    return BuildResult(chat_records(table, profile, keys), figures)
+    return BuildResult(records, figures)
 
 
 def write_corpus(records: DataFrame, path: str, **figures: Column) -> dict[str, int]:
@@ -126,56 +136,56 @@ def write_missing_report(gaps: DataFrame, column_order: Collection[str], report_
     return seen.get["n_columns"]
 
 
-def _build_from_csv(spark: SparkSession, config: BuildConfig) -> BuildResult:
+def _build_from_csv(spark: SparkSession, config: BuildConfig, keep_records: bool) -> BuildResult:
     """A record with an unreadable strict field goes to the quarantine; the rest carry on.
 
-    The input is decoded and split once, into one compact table of the needed columns, which all outputs read.
+    The input is decoded and split once, into one compact table of the needed columns, which all outputs read. In an
+    ordered build, files follow their names, or in a table their ids.
     """
     started, read = time.perf_counter(), Observation()
     profile, report_dir = config.profile, config.report_dir
     blocks = csv_records.with_input_totals(read_blocks(spark, config), read)
     parsed = materialize(parse_for_chat(blocks, profile), "parsed")
-    kept, keys, line_index = csv_records.kept_records(parsed), RECORD_KEY, None
-    if config.keep_order:
-        kept, keys = _with_line_numbers(kept, config), (*RECORD_KEY, "line_no")
-        line_index = _write_line_index(kept, f"{report_dir}/{LINE_INDEX}")
+    kept, order = csv_records.kept_records(parsed), RECORD_KEY
+    if config.keep_order and config.input_format == "csv":
+        names = deliveries.list_csv_files(spark, config.input_path).select("file_id", "file_name")
+        kept, order = lookup(kept, store(names, "file-names"), ["file_id"], ["record_no"]), ("file_name", "record_no")
 
     def write_records() -> tuple[DataFrame, dict[str, int]]:
-        records = chat_records(kept, profile, keys)
-        lines = _chat_records_in_order(kept, profile) if config.keep_order else records
-        return records, write_corpus(lines, config.corpus_path, n_characters=_total_characters())
-
-    (records, written), n_quarantined, n_columns_missing = side_by_side(
+        if config.keep_order:
+            records = _chat_records_in_order(kept, order, profile)
+        else:
+            records = chat_records(kept, profile, RECORD_KEY)
+            records = materialize(records, "records") if keep_records else records
+        return records, write_corpus(records, config.corpus_path, n_characters=_total_characters())
+
+    (records, written), line_index, n_quarantined, n_columns_missing = side_by_side(
         spark,
         write_records,
+        lambda: _write_line_index(kept, order, f"{report_dir}/{LINE_INDEX}") if config.keep_order else None,
         lambda: write_quarantine(parsed, f"{report_dir}/{QUARANTINE}"),
         lambda: write_missing_report(csv_records.missing_fields(parsed), profile.columns, report_dir),
     )
+    if line_index is not None:
+        numbered = kept.join(line_index.select(*RECORD_KEY, "line_no"), list(RECORD_KEY))
+        records = chat_records(numbered, profile, (*RECORD_KEY, "line_no"))
     figures = {**read.get, "n_quarantined": n_quarantined, **written, "n_columns_missing": n_columns_missing}
     return BuildResult(records, _account(spark, figures, config.corpus_path, report_dir, started), line_index)
 
 
-def _with_line_numbers(kept: DataFrame, config: BuildConfig) -> DataFrame:
-    """Add each record's `line_no` in the corpus. Files follow their names, or in a table their ids."""
-    if config.input_format != "csv":
-        return number_rows(kept, RECORD_KEY, "line_no")
-    names = deliveries.list_csv_files(kept.sparkSession, config.input_path).select("file_id", "file_name")
-    named = lookup(kept, store(names, "file-names"), ["file_id"], ["record_no"])
-    return number_rows(named, ["file_name", "record_no"], "line_no")
-
-
-def _write_line_index(numbered: DataFrame, path: str) -> DataFrame:
-    origin = (name for name in ("file_name", *RECORD_KEY, "source_line") if name in numbered.columns)
-    index = numbered.select("line_no", *origin)
-    index.write.parquet(files.replaceable(numbered.sparkSession, path, "parquet"), mode="overwrite")
+def _write_line_index(kept: DataFrame, order: Sequence[str], path: str) -> DataFrame:
+    """Each record's origin with its `line_no` in the corpus. Only these few columns are sorted and stored for it."""
+    origin = [name for name in ("file_name", *RECORD_KEY, "source_line") if name in kept.columns]
+    index = number_rows(kept.select(*origin), order, "line_no").select("line_no", *origin)
+    index.write.parquet(files.replaceable(kept.sparkSession, path, "parquet"), mode="overwrite")
     return index
 
 
-def _chat_records_in_order(numbered: DataFrame, profile: Profile) -> DataFrame:
+def _chat_records_in_order(kept: DataFrame, order: Sequence[str], profile: Profile) -> DataFrame:
     """Rows are sorted while they are still short, unless the join with a long codebook would shuffle them again."""
     if isinstance(profile.codebook, DataFrame):
-        return in_order(chat_records(numbered, profile, ["line_no"]), ["line_no"])
-    return chat_records(in_order(numbered, ["line_no"]), profile)
+        return in_order(chat_records(kept, profile, order), order)
+    return chat_records(in_order(kept, order), profile)
 
 
 def _total_characters() -> Column:

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowprose.functions.chat import DECILES, LabelScheme, text_of_role
 from rowprose.functions.text import strip_long
 from rowprose.operators import records, sample
 from rowprose.operators.joins import lookup
-from rowprose.operators.layout import shuffle_width
+from rowprose.operators.layout import MAX_ORDERED_PARTS, shuffle_width
 from rowprose.operators.validate import Checks, with_violations
 from rowprose.plans.audit import AuditReport, check_lines
 from rowprose.sources import files, jsonl
@@ -64,12 +65,14 @@ class Subset:
         drawn: `decile`, `slot` and `position` of each record, and its `line_id` if it came from a table.
         available: Eligible records per class that occurs.
         written: Records per class as counted in the written files.
+        part_size: The records in each of its files but the last.
     """
 
     path: str
     drawn: DataFrame
     available: Mapping[int, int]
     written: Mapping[int, int]
+    part_size: int
 
     @property
     def is_balanced(self) -> bool:
@@ -77,8 +80,10 @@ class Subset:
 
     def read(self) -> DataFrame:
         """`drawn`, with each `record` read back from its position in the files."""
-        lines = jsonl.read_lines(self.drawn.sparkSession, self.path)
-        return self.drawn.join(lines.selectExpr("line_no AS position", "raw_line AS record"), "position")
+        part = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("bigint")
+        position = part * self.part_size + F.row_number().over(Window.partitionBy("path").orderBy("split", "line_id"))
+        lines = jsonl.scan_lines(self.drawn.sparkSession, self.path)
+        return self.drawn.join(lines.select(position.alias("position"), F.col("raw_line").alias("record")), "position")
 
 
 def subset_of_corpus(spark: SparkSession, input_path: str, output_path: str, settings: SubsetSettings) -> Subset:
@@ -146,11 +151,12 @@ def _write_subset(lines: DataFrame, index: DataFrame, keys: _Keys, path: str, se
 
     found = lookup(lines, drawn, keys.text, salt_by=(), how="left_semi").dropDuplicates(list(keys.text))
     texts = found.join(drawn.frame, list(keys.text)).withColumn("record", strip_long("raw_line"))
-    progress = (F.col("position") - 1) / max(drawn.n_rows, 1)
-    jsonl.write_records_in_order(texts, path, ["position"], progress, 1 + drawn.n_rows // _RECORDS_PER_FILE)
+    part_size = max(_RECORDS_PER_FILE, math.ceil(drawn.n_rows / MAX_ORDERED_PARTS))
+    part = F.expr(f"(position - 1) DIV {part_size:d}")
+    jsonl.write_records_in_parts(texts, path, ["position"], part, math.ceil(drawn.n_rows / part_size) or 1)
 
     classes = _read_back(lines.sparkSession, path, settings)
-    subset = Subset(path, drawn.frame, available, {row.decile: row.n_records for row in classes})
+    subset = Subset(path, drawn.frame, available, {row.decile: row.n_records for row in classes}, part_size)
     expected = {label: min(size, settings.quota) for label, size in available.items() if settings.quota}
     if subset.written != expected or any(row.n_errors for row in classes):
         raise RuntimeError(f"the subset at {path} is not what was drawn; did the corpus change during the run?")

@@ -91,8 +91,12 @@ def write_records_in_order(rows: DataFrame, path: str, order: Sequence[str], pro
     extra pass that a global sort spends on sampling.
     """
     n_parts = min(max(n_parts, 1), MAX_ORDERED_PARTS)
-    part = F.least((progress * n_parts).cast("int"), F.lit(n_parts - 1))
-    write_records(rows.repartitionById(n_parts, part).sortWithinPartitions(*order), path)
+    write_records_in_parts(rows, path, order, F.least(F.floor(progress * n_parts), F.lit(n_parts - 1)), n_parts)
+
+
+def write_records_in_parts(rows: DataFrame, path: str, order: Sequence[str], part: Column, n_parts: int) -> None:
+    """Write each `record` to the file with the number `part`, from 0, and every file along `order`."""
+    write_records(rows.repartitionById(n_parts, part.cast("int")).sortWithinPartitions(*order), path)
 
 
 def export_lines(lines: DataFrame, path: str, by_file: bool = False) -> None:

@@ -22,7 +22,7 @@ from rowprose.queries import all_queries
 from rowprose.sources import jsonl
 from rowprose.sources.tables import HOUSEHOLD
 from rowprose.workspace import OUTPUT_SETTING
-from tests.helpers import assert_same_rows, chat_line, frame, written_lines
+from tests.helpers import assert_same_rows, chat_line, frame, physical_plan, scratch_tables, written_lines
 
 SURVEY_CSV = (
     "nomor_kartu_keluarga,kecamatan,provinsi,jumlah_anggota_keluarga,desil_nasional\n"
@@ -285,6 +285,22 @@ def test_a_subset_depends_on_the_seed_but_not_on_the_layout(spark, tmp_path, cap
     assert "First response of decile 2:\nClass 2" in caplog.text
 
 
+def test_a_subset_of_many_parts_is_read_back_in_order_and_not_stored(spark, spark_settings, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowprose.plans.subset._RECORDS_PER_FILE", 9)
+    (tmp_path / "corpus.jsonl").write_text("\n".join(chat_line("Class 1", user=f"family {n}") for n in range(120)))
+    settings = SubsetSettings(total=100, labels=LabelScheme("class", 1))
+    subset = subset_of_corpus(spark, str(tmp_path / "corpus.jsonl"), str(tmp_path / "part-7"), settings)
+    spark_settings({"spark.sql.files.maxPartitionBytes": 700})
+    before = scratch_tables(spark)
+    read_back = sorted(subset.read().select("position", "record").collect())
+    assert (read_back, scratch_tables(spark)) == (list(enumerate(written_lines(tmp_path / "part-7"), 1)), before)
+
+
+@pytest.mark.parametrize("name", ["build_chat_dataset", "build_chat_dataset_from_table"])
+def test_the_returned_records_of_a_build_are_not_narrated_again(spark, data_dir, name):
+    assert "concat" not in physical_plan(all_queries()[name](spark, data_dir))
+
+
 def test_a_subset_is_right_although_the_corpus_is_split_anew_between_its_scans(spark, spark_settings, tmp_path):
     lines = [chat_line("Class 1", user=f"family {n % 150}") for n in range(200)]
     (tmp_path / "corpus.jsonl").write_text("\n".join(lines))
