@@ -42,7 +42,7 @@ _PAIR_DISCOUNT = 1
 # By this factor the odds between the classes differ from the overall ones in an n-gram that leans.
 _LEAN = 1000
 _LEANING_RATES = [10 ** (-step / 2) for step in range(2, 11)]
-_EVIDENCE_WORDS = 100
+_EVIDENCE_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_entries: int = MAX_ENTRIES) -> DataFrame:
     """Per row: `doc_id`, the `ordinary_log_likelihood` and `toxic_log_likelihood` per word, and a `score` from 0 to 1.
 
-    The score is the probability that a text of 100 words with this difference per word is toxic, so length as such
+    The score is the probability that a text of 200 words with this difference per word is toxic, so length as such
     does not count, and a text of any length is read whole. One that is null or has no word has null likelihoods, and
     the base rate as its score. Only the text is an input, so repeated rows and copies score alike and further columns
     play no part. An empty table gives no rows.

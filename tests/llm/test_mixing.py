@@ -39,6 +39,37 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, budgets):
     assert_same_rows(allocated.collect(), [*expected, ("en", "unlisted", 0)])
 
 
+def plain_budgets(capacities, weights, total, path=()):
+    """Share out by weight, cut back whoever gets more than it has, and share the rest out again."""
+    if path in capacities:
+        return {path: total}
+    room, shares = Counter(), {}
+    for leaf, capacity in capacities.items():
+        if leaf[: len(path)] == path:
+            room[leaf[len(path)]] += capacity
+    while left := room.keys() - shares.keys():
+        offers = {name: (total - sum(shares.values())) * weights[name] / sum(map(weights.get, left)) for name in left}
+        shares |= {name: room[name] for name in left if offers[name] > room[name]} or offers
+    below = (plain_budgets(capacities, weights, share, (*path, name)) for name, share in shares.items())
+    return {leaf: budget for budgets in below for leaf, budget in budgets.items()}
+
+
+@pytest.mark.parametrize("fill", [0.1, 0.5, 0.95])
+def test_budgets_of_random_trees_equal_those_of_repeated_sharing(spark, fill):
+    chance = random.Random(fill)
+    names = {"domain": ["d0", "d1", "d2"], "lang": ["en", "de", "fr"], "source": [f"s{n}" for n in range(12)]}
+    domains = {domain: names["source"][n::3] for n, domain in enumerate(names["domain"])}
+    weights = {level: {name: chance.uniform(0.1, 9) for name in members} for level, members in names.items()}
+    paths = [(domain, lang, source) for domain in domains for lang in names["lang"] for source in domains[domain]]
+    sizes = {path: int(10 ** chance.uniform(2, 6)) for path in chance.sample(paths, 28)}
+    total = int(fill * sum(sizes.values()))
+    leaves = frame(spark, [(*path[1:], n) for path, n in sizes.items()], "lang string, source string, leaf_tokens long")
+    found = allocate_budgets(leaves, Mixture(domains, weights, total_tokens=total, max_epochs=1)).collect()
+    expected = plain_budgets(sizes, weights["domain"] | weights["lang"] | weights["source"], total)
+    assert {(row.domain, row.lang, row.source): row.budget for row in found} == pytest.approx(expected, abs=3)
+    assert sum(row.budget for row in found) == total
+
+
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget(spark, no_broadcasts):
     chance = random.Random(1)
     rows = [(n, prose(n, chance.randrange(30)), "xx", "hot" if n < 900 else "small") for n in range(1000)]

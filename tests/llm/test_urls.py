@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from statistics import NormalDist, fmean, pvariance
 
 import pytest
 
 from rowprose.llm.queries import URL_RULES
-from rowprose.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, log_likelihood_ratios
+from rowprose.llm.urls import _CALIBRATION_FOLDS, ALLOW, BLOCK, UrlRule, judge_urls, log_likelihood_ratios
 from tests.helpers import assert_same_rows, frame, physical_plan
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -82,6 +83,20 @@ def test_urls_without_a_rule_go_the_way_of_those_that_they_resemble(spark):
     assert [round(row.block_probability, 1) for row in found] == [0] * 20 + [1] * 20
 
 
+def test_probabilities_equal_those_of_two_normal_densities_fitted_to_urls_that_trained_nothing(spark):
+    syllables = {"a": ("ka", "lo", "mi"), "b": ("ka", "lo", "tu"), "c": ("ka", "mi", "tu")}
+    urls = {f"x://{host}/{prose(n, 1 + n % 5, own)}" for host, own in syllables.items() for n in range(99)}
+    judged = judge_urls(pages(spark, enumerate(sorted(urls))), [UrlRule(ALLOW, "a"), UrlRule(BLOCK, "b")])
+    rows = judged.selectExpr("*", f"pmod(xxhash64('x://' || host || path), {_CALIBRATION_FOLDS}) = 0 AS held").collect()
+    held = [[row.log_ratio for row in rows if row.held and row.host == host] for host in "ab"]
+    allowed, blocked = (NormalDist(fmean(ratios), math.sqrt(fmean(map(pvariance, held)))).pdf for ratios in held)
+    expected = [blocked(row.log_ratio) / (blocked(row.log_ratio) + allowed(row.log_ratio)) for row in rows]
+    assert [row.block_probability for row in rows] == pytest.approx(expected)
+    url, trained = f"x://{rows[0].host}{rows[0].path}", [row for row in rows if not row.held]
+    low, high = (plain_log_likelihood(url, [f"x://{h}{r.path}" for r in trained if r.host == h], 4, 5) for h in "ab")
+    assert rows[0].log_ratio == pytest.approx(high - low)
+
+
 def test_blocking_wins_a_tie_and_nothing_is_learned_from_one_kind(spark):
     rules = [UrlRule(ALLOW, "a.test"), UrlRule(BLOCK, "A.test")]
     judged = judge_urls(pages(spark, enumerate(["http://a.test/", "http://aa.test/"])), rules)

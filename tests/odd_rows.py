@@ -69,6 +69,7 @@ _LINES = [
     _messages({"content": "x"}, _reply("none"), _reply("DESIL NASIONAL:07")),
     _messages(_reply(5), _reply("Desil Nasional: 4")),
     _messages({"role": 1, "content": True}, {"role": "user", "content": {"text": CARD}}),
+    _messages(_reply(f"{CARD} Desil Nasional: 4"), _reply("@"), 7, "@").replace('"@"', "[" * 1200 + "]" * 1200),
     chat_line("Desil Nasional: 9223372036854775808"),
     chat_line("Desil Nasional:\u2028１０", user="🏠" * 2001),
     chat_line(f"Skor Evaluasi: 45.67 skor evaluasi: 12.34 98.76.54.3210 x11.22 {CARD}", user="\x1f\u2003"),
