@@ -23,9 +23,9 @@ _HASH_TABLE_BYTES_PER_ROW = 96
 _SHARES = 1024
 _FEWEST_HOT_ROWS = 64
 # A block of a Bloom filter has this many 64-bit words, in each of which a key sets one bit (Putze et al., 2007). With
-# 40 keys to a block, under 1% of all other keys pass; with 160, half of them do.
+# 20 keys to a block, one in 10,000 of all other keys passes; with 160, half of them do.
 _BLOOM_WORDS = 8
-_KEYS_PER_BLOOM_BLOCK = 40
+_KEYS_PER_BLOOM_BLOCK = 20
 _MOST_KEYS_PER_BLOOM_BLOCK = 160
 
 
@@ -67,18 +67,42 @@ def sparse_lookup(
     pass it are shuffled; a left join then reads the facts twice. The filter's size is bounded by the heaps. It is left
     out if the table would fill it up, and the rows are the same in every case.
     """
-    block_bytes = _HASH_TABLE_BYTES_PER_ROW + 8 * (_BLOOM_WORDS + 1)
-    n_blocks = min(table.n_rows // _KEYS_PER_BLOOM_BLOCK + 1, _affordable_bytes(facts.sparkSession) // block_bytes)
-    if fits_broadcast(table) or table.n_rows > _MOST_KEYS_PER_BLOOM_BLOCK * n_blocks:
+    if fits_broadcast(table) or not _fits_filter(table, _MOST_KEYS_PER_BLOOM_BLOCK):
         return lookup(facts, table, on, salt_by, how)
-    key = _key_hash(facts, on)
-    block = F.pmod(key, F.lit(n_blocks))
-    bits = {f"_bloom_{word}": _bloom_bit(key, word) for word in range(_BLOOM_WORDS)}
-    words = table.frame.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
-    tested = facts.withColumn("_block", block).join(F.broadcast(materialize(words, "bloom-filter")), "_block", "left")
+    passing, others = _sift(facts, table, on)
+    found = lookup(passing, table, on, salt_by, how)
+    return found.unionByName(others, allowMissingColumns=True) if how == "left" else found
+
+
+def likely_matches(facts: DataFrame, keys: Sized, salt_by: Sequence[str]) -> DataFrame:
+    """All facts whose key is in a table of different keys, and at most about one in 10,000 of the others.
+
+    For a caller that verifies them anyway. While a Bloom filter of the keys is that exact, no fact is shuffled.
+    """
+    on = keys.frame.columns
+    if fits_broadcast(keys) or not _fits_filter(keys, _KEYS_PER_BLOOM_BLOCK):
+        return sparse_lookup(facts, keys, on, salt_by, "inner")
+    return _sift(facts, keys, on)[0]
+
+
+def _most_bloom_blocks(spark: SparkSession) -> int:
+    return _affordable_bytes(spark) // (_HASH_TABLE_BYTES_PER_ROW + 8 * (_BLOOM_WORDS + 1))
+
+
+def _fits_filter(table: Sized, keys_per_block: int) -> bool:
+    return table.n_rows <= keys_per_block * _most_bloom_blocks(table.frame.sparkSession)
+
+
+def _sift(facts: DataFrame, table: Sized, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The facts that pass a Bloom filter of the table's keys, and those that do not."""
+    n_blocks = min(table.n_rows // _KEYS_PER_BLOOM_BLOCK + 1, _most_bloom_blocks(facts.sparkSession))
+    hashed = {"_key": _key_hash(facts, on)}
+    block, bits = F.pmod("_key", F.lit(n_blocks)), {f"_bloom_{word}": _bloom_bit(word) for word in range(_BLOOM_WORDS)}
+    keys = table.frame.withColumns(hashed).select("_key", block.alias("_block")).repartition("_block")
+    words = materialize(keys.groupBy("_block").agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items())), "bloom")
+    tested = facts.withColumns(hashed).withColumn("_block", block).join(F.broadcast(words), "_block", "left")
     passes = reduce(and_, (F.col(name).bitwiseAND(bit).eqNullSafe(bit) for name, bit in bits.items()))
-    found = lookup(tested.where(passes).drop("_block", *bits), table, on, salt_by, how)
-    return found.unionByName(tested.where(~passes).drop("_block", *bits), True) if how == "left" else found
+    return tested.where(passes).drop("_key", "_block", *bits), tested.where(~passes).drop("_key", "_block", *bits)
 
 
 def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
@@ -87,9 +111,8 @@ def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in on))
 
 
-def _bloom_bit(key: Column, word: int) -> Column:
-    place = F.shiftright(F.xxhash64(key), 6 * word).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+def _bloom_bit(word: int) -> Column:
+    return F.expr(f"shiftleft(1L, int(shiftright(xxhash64(_key), {6 * word}) & 63))")
 
 
 def _affordable_bytes(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowprose.operators import sample
 from rowprose.operators.components import connected_components
-from rowprose.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup, sparse_lookup
+from rowprose.operators.joins import BROADCAST_SETTING, fits_broadcast, likely_matches, lookup, sparse_lookup
 from rowprose.operators.quantiles import lower_medians
 from rowprose.operators.ranking import rank_by_id
 from rowprose.operators.records import parse_records, with_label
@@ -74,6 +74,18 @@ def test_a_sparse_lookup_shuffles_few_facts_and_keeps_every_row(spark, spark_set
     assert 2999 <= shuffled_rows(joined) < 3400
 
 
+@pytest.mark.parametrize(("affordable_bytes", "most_shuffled"), [(10**6, 0), (5000, 8000), (1000, 52_000)])
+def test_likely_matches_lose_no_fact_whatever_filter_fits(
+    spark, spark_settings, monkeypatch, affordable_bytes, most_shuffled
+):
+    spark_settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr("rowprose.operators.joins._MOST_BROADCAST_BYTES", affordable_bytes)
+    likely = likely_matches(spark.range(50_000), store(spark.range(0, 50_000, 25), "test"), ["id"])
+    found = {row.id for row in likely.collect()}
+    assert found >= set(range(0, 50_000, 25)) and len(found) < 2020
+    assert shuffled_rows(likely) <= most_shuffled
+
+
 def test_ranks_by_id_put_null_first_and_follow_the_ties(spark):
     rows = [(None, "a"), (None, "b"), (-(2**63), "a"), (0, "a"), (0, "b"), (2**50, "a")]
     table = frame(spark, [(1, *row) for row in reversed(rows)], "file int, id bigint, name string")
