@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ def run_stages(table: DataFrame, stages: Sequence[Stage], folder: str | None = N
 
     With a `folder`, results are kept there under the number and name of their stage, and marked when they are whole. A
     later call with the same folder continues after the last marked result, so use a folder for one input and one set
-    of settings only. Nothing in it is removed, but an unmarked result is written again.
+    of settings only. Nothing in it is ever removed or replaced: every attempt at a stage writes to a new subfolder.
     """
     return _in_scratch(table, stages) if folder is None else _in_folder(table, stages, folder)
 
@@ -47,15 +48,18 @@ def _in_scratch(table: DataFrame, stages: Sequence[Stage]) -> DataFrame:
 
 
 def _in_folder(table: DataFrame, stages: Sequence[Stage], folder: str) -> DataFrame:
-    spark, is_resuming = table.sparkSession, True
+    """A result's name ends in the id of the attempt that it was made from, and in its own."""
+    spark, source = table.sparkSession, "input"
     for number, (name, stage) in enumerate(stages, 1):
-        path = f"{folder}/{number}-{name}"
-        is_resuming = is_resuming and files.exists(spark, files.literal(f"{path}/{_FINISHED}"))
-        if is_resuming:
+        prefix = f"{folder}/{number}-{name}-{source}"
+        if marks := files.glob(spark, f"{files.literal(prefix)}-*/{_FINISHED}"):
+            path = marks[0].removesuffix(f"/{_FINISHED}")
             _log.info("Stage %s was finished before; reading %s", name, path)
             table = spark.read.parquet(files.literal(path))
         else:
+            path = f"{prefix}-{uuid.uuid4().hex[:8]}"
             with scratch_scope(spark):
-                table = write_table(stage(table), files.replaceable(spark, path, "parquet"), "overwrite")
+                table = write_table(stage(table), path)
             files.touch(spark, f"{path}/{_FINISHED}")
+        source = path.rpartition("-")[2]
     return table

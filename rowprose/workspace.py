@@ -132,9 +132,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _current_owner(frame.sparkSession).materialize(frame, purpose)
 
 
-def write_table(frame: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write a DataFrame as Parquet, and read it from there."""
-    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode=mode)
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a DataFrame as Parquet to a new folder, and read it from there."""
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(files.literal(path))
 
 

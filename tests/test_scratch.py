@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,13 +68,15 @@ def test_a_chain_in_a_folder_continues_after_its_last_whole_result(spark, tmp_pa
     stages = [adding(1, calls), adding(10, calls), adding(100, calls)]
     assert [ids(run_stages(spark.range(2), stages, folder)) for _ in range(2)] == [[111, 112]] * 2
     assert (calls, new_tables()) == ([1, 10, 100], [])
-    assert sorted(path.name for path in Path(folder).iterdir()) == ["1-add1", "2-add10", "3-add100"]
     assert ids(run_stages(spark.range(2), [adding(2, calls), *stages[1:]], folder)) == [112, 113]
+    assert ids(run_stages(spark.range(2), stages, folder)) == [111, 112]
 
 
-def test_a_chain_does_not_replace_foreign_files(spark, tmp_path):
-    (tmp_path / "1-add1").mkdir()
-    (tmp_path / "1-add1" / "notes.txt").write_text("mine")
-    with pytest.raises(ValueError, match="would be replaced"):
-        run_stages(spark.range(2), [adding(1, [])], str(tmp_path))
-    assert (tmp_path / "1-add1" / "notes.txt").read_text() == "mine"
+def test_a_result_without_its_mark_is_made_again_with_all_later_ones_and_nothing_is_removed(spark, tmp_path):
+    calls = []
+    stages = [adding(1, calls), adding(10, calls)]
+    run_stages(spark.range(2), stages, str(tmp_path))
+    next(tmp_path.glob("1-add1-*/_COMPLETE")).unlink()
+    before = set(tmp_path.rglob("*"))
+    assert (ids(run_stages(spark.range(2), stages, str(tmp_path))), calls) == ([11, 12], [1, 10, 1, 10])
+    assert before < set(tmp_path.rglob("*"))
