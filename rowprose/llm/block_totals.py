@@ -36,10 +36,10 @@ class Routes:
 
     @classmethod
     def among(cls, n_blocks: int, counts: tuple[str, ...], max_fan_in: int = MAX_FAN_IN) -> Routes:
-        """As few levels as the fan-in allows, and the smallest radix that they need."""
+        """Two levels, so that no node hears from every block, or more if the fan-in requires; and the least radix."""
         if max_fan_in < 2:
             raise ValueError("max_fan_in must be at least 2")
-        n_levels = next(levels for levels in count(1) if max_fan_in**levels >= n_blocks)
+        n_levels = next(levels for levels in count(2) if max_fan_in**levels >= n_blocks)
         return cls(next(radix for radix in count(1) if radix**n_levels >= n_blocks), n_levels, counts)
 
     @property

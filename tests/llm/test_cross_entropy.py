@@ -74,6 +74,11 @@ def test_four_times_the_blocks_give_four_times_the_rows_per_shuffle_and_the_same
     assert [exchange(spark, n_blocks) for n_blocks in (16, 64)] == [(4, 4 * 16), (4, 4 * 64)]
 
 
+def test_no_node_hears_from_every_block_at_any_size():
+    routes = [Routes.among(n_blocks, ("n",)) for n_blocks in (3, 36, 181, 10**4, 10**8)]
+    assert [(route.radix, route.n_levels) for route in routes] == [(2, 2), (6, 2), (14, 2), (100, 2), (100, 4)]
+
+
 def test_a_document_that_occurs_twice_stands_out_under_the_background_model_only(spark):
     rows = [(n, prose(n % 95, 200)) for n in range(100)]
     scored = sorted(score_cross_entropy(documents(spark, rows), ids(spark, range(40, 90))).collect())
