@@ -31,7 +31,7 @@ from rowprose.llm.minhash import TILE_TEXTS, Banding, link_similar
 from rowprose.llm.tasks import fields, per_text, utf8
 from rowprose.llm.text import ngram_hashes, word_hashes, word_spans
 from rowprose.operators.components import connected_components
-from rowprose.operators.joins import sparse_lookup
+from rowprose.operators.joins import likely_matches, sparse_lookup
 from rowprose.workspace import Sized, materialize, scratch_scope, store
 
 MIN_WORDS = 50
@@ -134,7 +134,8 @@ def _suspects(docs: DataFrame, read: _Reader) -> DataFrame:
 def _collisions(signatures: DataFrame) -> Sized:
     bands = signatures.select("document", F.posexplode("bands").alias("place", "band"))
     repeated = store(bands.groupBy("band").count().where("count > 1").select("band"), "repeated-bands")
-    colliding = sparse_lookup(bands, repeated, ["band"], ["document"], "inner")
+    # A band that is taken for repeated by mistake is later found to be the first of its kind, and removes nothing.
+    colliding = likely_matches(bands, repeated, ["document"])
     by_document = colliding.groupBy("document").agg(F.collect_set("place").alias("collisions"))
     return store(by_document.orderBy("document").withColumn("doc_no", F.monotonically_increasing_id()), "collisions")
 

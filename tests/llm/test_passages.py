@@ -99,6 +99,12 @@ def test_crowded_buckets_lose_no_link(spark, no_broadcasts):
     assert 20 < sum(row.n_removed_words == 0 for row in found) < 100
 
 
+def test_bands_that_are_taken_for_repeated_by_mistake_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr("rowprose.llm.passages.likely_matches", lambda bands, *_: bands)
+    found = assert_like_plain(spark, [*(f"{prose(n, 70)}\n{prose(n * 2, 90)}" for n in "123"), prose("1", 70)])
+    assert [row.n_removed_words for row in found] == [0, 0, 0, 70]
+
+
 def test_odd_rows_keep_their_columns_and_only_emptied_documents_go(spark):
     rows = odd_documents(-(2**62))
     copies = [(7, rows[3][1], "xx", "web"), (None, rows[5][1], "xx", "web")]
