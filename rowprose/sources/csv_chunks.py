@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowprose.functions import csv_text
+from rowprose.operators.joins import lookup
 from rowprose.operators.layout import with_costly_columns
 from rowprose.sources.byte_chunks import hand_back, with_notes
-from rowprose.workspace import materialize
+from rowprose.workspace import materialize, store
 
 
 def blocks_of_chunks(chunks: DataFrame, encoding: str, traced: bool = False) -> DataFrame:
@@ -64,11 +65,11 @@ def _cuts_inside_records(outcomes: DataFrame) -> DataFrame:
 def _as_blocks(chunks: DataFrame, traced: bool) -> DataFrame:
     """Give each chunk of whole records its file's header and its place in the file, and take the header out."""
     in_order = Window.partitionBy("file_id").orderBy("chunk")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_record = F.min_by("first_record", F.when(F.col("n_records") > 0, F.col("chunk")))
+    headers = store(chunks.groupBy("file_id").agg(first_record.alias("header_record")), "csv-headers")
     places = chunks.select(
         "file_id",
         "chunk",
-        F.first("first_record", True).over(whole_file).alias("header_record"),
         (F.sum("n_records").over(in_order) - F.col("n_records")).alias("earlier"),
         (F.sum("n_lines").over(in_order) - F.col("n_lines")).alias("lines_before"),
     )
@@ -76,7 +77,7 @@ def _as_blocks(chunks: DataFrame, traced: bool) -> DataFrame:
     per_record = {"records": F.col("records")}
     if traced:
         per_record["source_lines"] = F.transform("source_lines", lambda line: line + F.col("lines_before"))
-    return with_notes(chunks, places).select(
+    return lookup(with_notes(chunks, places), headers, ["file_id"], ["chunk"]).select(
         "file_id",
         csv_text.header_names(F.col("header_record")).alias("header"),
         "starts_file",
