@@ -23,7 +23,6 @@ from rowprose.sources import files
 from rowprose.workspace import materialize, store
 
 CHUNK_BYTES = 512 * 1024
-COMPRESSED_NAME = r"\.(gz|bz2)$"
 FILE_ID = "xxhash64(_metadata.file_path) AS file_id"
 
 _SEPARATORS = (b",", b"\n", b"\r")
@@ -44,8 +43,8 @@ def of_files(spark: SparkSession, lengths: Mapping[str, int], chunk_bytes: int =
     """The chunks of files that `rowprose.sources.byte_ranges` cannot share among tasks, given with their lengths.
 
     Spark's text reader can cut a file at one chosen byte and leave all others alone. That is the comma, which every
-    record has whatever its line end. Only a compressed file, or one with a single column, is cut at the byte that ends
-    its header.
+    record has whatever its line end. Only a gzip file, or one with a single column, is cut at the byte that ends its
+    header.
     """
     with ThreadPoolExecutor(_PROBING_THREADS) as pool:
         layouts = pool.map(partial(_probe, spark), lengths, lengths.values())
@@ -99,16 +98,14 @@ def with_notes(chunks: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _probe(spark: SparkSession, name: str, length: int) -> _Layout:
-    is_compressed = re.search(COMPRESSED_NAME, name) is not None
-    last = 0 if is_compressed else max(length - _PROBE_BYTES, 0)
-    windows = files.read_windows(spark, name, sorted({0, last}), _PROBE_BYTES)
-    header = re.match(rb"[\s\xef\xbb\xbf]*[^\r\n]*\r?\n?", windows[0])[0]
-    # The end of a compressed file is out of reach. A line end too many does no harm there, but a comma would.
-    choices = _SEPARATORS[1:] if is_compressed else _SEPARATORS
+    head, tail = files.read_ends(spark, name, length, _PROBE_BYTES)
+    header = re.match(rb"[\s\xef\xbb\xbf]*[^\r\n]*\r?\n?", head)[0]
+    # Where the end is out of reach, a line end too many does no harm, but a comma would.
+    choices = _SEPARATORS[1:] if tail is None else _SEPARATORS
     separator = next((byte for byte in choices if byte in header), choices[0])
-    distance = min(len(window) // (window.count(separator) + 1) for window in windows)
-    ends_with_separator = is_compressed or windows[-1].endswith(separator)
-    return _Layout(separator, 1 << distance.bit_length(), windows[0].startswith(codecs.BOM_UTF8), ends_with_separator)
+    distance = min(len(window) // (window.count(separator) + 1) for window in (head, tail or head))
+    ends_with_separator = tail is None or tail.endswith(separator)
+    return _Layout(separator, 1 << distance.bit_length(), head.startswith(codecs.BOM_UTF8), ends_with_separator)
 
 
 def _runs(spark: SparkSession, names: Sequence[str], layout: _Layout, chunk_bytes: int) -> DataFrame:

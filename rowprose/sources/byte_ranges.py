@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowprose.operators.layout import shuffle_width
+from rowprose.sources.compression import UNPACKERS
 from rowprose.workspace import materialize, ship_library
 
 _CHUNKS = "file_id bigint, chunk bigint, starts_file boolean, content binary"
@@ -59,10 +60,13 @@ def of_plain_files(listing: DataFrame, n_bytes: int, chunk_bytes: int) -> DataFr
     return _read(ranges.repartitionById(n_tasks, task.cast("int")), chunk_bytes)
 
 
-def of_gzip_files(listing: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The chunks of gzip files. That format is one stream, so one task unpacks a file and deals out its chunks."""
-    whole = listing.selectExpr("file_id", "file_name", "0 AS start", "double('inf') AS stop")
-    chunks = _read(whole, chunk_bytes, "gzip")
+def of_compressed_files(listing: DataFrame, suffix: str, chunk_bytes: int) -> DataFrame:
+    """The chunks of files whose format is one stream. A task unpacks a file bit by bit, and deals out its chunks.
+
+    If the listing has `file_bytes`, those are unpacked and no file is opened.
+    """
+    whole = listing.selectExpr("*", "0 AS start", "double('inf') AS stop")
+    chunks = _read(whole, chunk_bytes, suffix.lower())
     return materialize(chunks.repartition(shuffle_width(listing), "file_id", "chunk"), "unpacked")
 
 
@@ -87,19 +91,26 @@ def read_lines(stream: BinaryIO, start: int, stop: float, chunk_bytes: int) -> I
         offset, is_own = offset + line_end.end(), True
 
 
-def _read(ranges: DataFrame, chunk_bytes: int, compression: str | None = None) -> DataFrame:
+def _read(ranges: DataFrame, chunk_bytes: int, suffix: str | None = None) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row for batch in batches for row in batch.to_pylist()):
-            with _open(part["file_name"]) as file:
-                stream = pa.CompressedInputStream(file, compression) if compression else file
-                for offset, content in read_lines(stream, part["start"], part["stop"], chunk_bytes):
-                    chunk = {"file_id": part["file_id"], "chunk": offset, "starts_file": not offset, "content": content}
-                    yield pa.RecordBatch.from_pylist([chunk])
+            for offset, content in _read_range(part, chunk_bytes, suffix):
+                chunk = {"file_id": part["file_id"], "chunk": offset, "starts_file": not offset, "content": content}
+                yield pa.RecordBatch.from_pylist([chunk])
 
     ship_library()
     return ranges.mapInArrow(read, _CHUNKS)
 
 
+def _read_range(part: dict, chunk_bytes: int, suffix: str | None) -> Iterator[tuple[int, bytes]]:
+    try:
+        with pa.BufferReader(part["file_bytes"]) if "file_bytes" in part else _open(part["file_name"]) as file:
+            yield from read_lines(UNPACKERS[suffix](file) if suffix else file, part["start"], part["stop"], chunk_bytes)
+    except Exception as error:
+        error.add_note(f"while reading {part['file_name']}")
+        raise
+
+
 def _open(file_name: str) -> pa.NativeFile:
     scheme, authority, path = _HADOOP_PATH.fullmatch(file_name).groups("")
     file_system, inner_path = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")

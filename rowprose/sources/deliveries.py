@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowprose.functions import csv_text
 from rowprose.operators.layout import shuffle_width
-from rowprose.sources import byte_chunks, byte_ranges, files
+from rowprose.sources import byte_chunks, byte_ranges, compression, files
 from rowprose.sources.csv_chunks import blocks_of_chunks
 
 DELIVERIES_SCHEMA = "file_id bigint, file_name string, file_encoding string, file_bytes binary"
@@ -106,11 +106,13 @@ def read_csv_files(
 
     A file that is compressed or longer than `whole_file_bytes` is shared among tasks in chunks of about `chunk_bytes`.
     Any other is read by one task, which saves several passes. The records are the same either way.
+
+    Compressed files end in `.gz`, `.bz2`, `.xz`, `.zst` or `.zip`. A ZIP archive must hold exactly one file.
     """
     name, length = F.col("file_name"), F.col("length")
     # Spark's text reader finds nothing at all in a file that is only a byte-order mark.
     by_size = F.when(length > max(whole_file_bytes, len(codecs.BOM_UTF8)), "large").otherwise("small")
-    kind = F.coalesce(F.nullif(F.regexp_extract(name, byte_chunks.COMPRESSED_NAME, 1), F.lit("")), by_size)
+    kind = F.coalesce(compression.suffix(name), by_size)
     listing = list_csv_files(spark, path)
     kinds = listing.groupBy(kind.alias("kind"))
     census = kinds.agg(F.sum(length).alias("n_bytes"), F.min(F.struct(name, length)).alias("example")).collect()
@@ -127,8 +129,9 @@ def read_csv_files(
 def _chunks_of_files(listing: DataFrame, found: Row, chunk_bytes: int) -> DataFrame:
     """By byte ranges, except where only Spark's reader can open a file, or can unpack it in many tasks."""
     spark = listing.sparkSession
-    if found.kind == "bz2" or not byte_ranges.can_open(spark, *found.example):
+    can_open = found.kind != "bz2" and byte_ranges.can_open(spark, *found.example)
+    if found.kind in ("large", "gz", "bz2") and not can_open:
         return byte_chunks.of_files(spark, dict(listing.select("file_name", "length").collect()), chunk_bytes)
-    if found.kind == "gz":
-        return byte_ranges.of_gzip_files(listing, chunk_bytes)
-    return byte_ranges.of_plain_files(listing, found.n_bytes, chunk_bytes)
+    if found.kind == "large":
+        return byte_ranges.of_plain_files(listing, found.n_bytes, chunk_bytes)
+    return byte_ranges.of_compressed_files(listing.drop("file_bytes") if can_open else listing, found.kind, chunk_bytes)

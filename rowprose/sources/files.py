@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing
 from itertools import count, pairwise
 
@@ -17,6 +17,9 @@ _BOOKKEEPING_NAME = re.compile(
 # The folders within Spark's output: partitions, and the parts of a saved model.
 _OUTPUT_FOLDER = re.compile(r"\w+=.*", re.DOTALL)
 _MODEL_FOLDER = re.compile(r"metadata|stages|data|\d+_\w+")
+# The last bits of a whole bzip2 file: its end mark, a checksum, and padding up to a full byte.
+_BZIP2_END = re.compile(f"{0x177245385090:048b}[01]{{32,39}}$")
+_BZIP2_END_BYTES = 11
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -72,16 +75,23 @@ def state(spark: SparkSession, path: str) -> str:
     return f"{qualified.toString()} {modified} {size_in_bytes(spark, path)}"
 
 
-def read_windows(spark: SparkSession, file: str, offsets: Sequence[int], n_bytes: int) -> list[bytes]:
-    """At most `n_bytes` from each offset of a file. A compressed file is unpacked, and can be read at offset 0 only."""
+def read_ends(spark: SparkSession, file: str, length: int, n_bytes: int) -> tuple[bytes, bytes | None]:
+    """At most `n_bytes` of the unpacked start and end of a file. The end of a gzip file is out of reach, and `None`.
+
+    Raises `ValueError` for a bzip2 file that is cut short, of which Spark might read the whole blocks and not complain.
+    """
     file_system, path = hadoop_path(spark, file)
     codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
-    codec, windows = codecs.getCodec(path), []
+    codec = codecs.getCodec(path)
     with closing(file_system.open(path)) as stream:
-        for offset in offsets:
-            stream.seek(offset)
-            windows.append(bytes((stream if codec is None else codec.createInputStream(stream)).readNBytes(n_bytes)))
-    return windows
+        head = bytes((stream if codec is None else codec.createInputStream(stream)).readNBytes(n_bytes))
+        stream.seek(max(length - n_bytes, 0))
+        tail = bytes(stream.readNBytes(n_bytes))
+        if not file.endswith(".bz2"):
+            return head, tail if codec is None else None
+        if not _BZIP2_END.search("".join(f"{byte:08b}" for byte in tail[-_BZIP2_END_BYTES:])):
+            raise ValueError(f"{file} is cut short, or is not in the bzip2 format")
+        return head, _bzip2_tail(spark, codec, stream, length, n_bytes)
 
 
 def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
@@ -136,6 +146,18 @@ def replaceable(spark: SparkSession, folder: str, kind: str) -> str:
     return folder
 
 
+def _bzip2_tail(spark: SparkSession, codec, stream, length: int, n_bytes: int) -> bytes:
+    """Unpack the blocks that start in an ever longer end of the file, until there is one."""
+    by_block = spark._jvm.org.apache.hadoop.io.compress.SplittableCompressionCodec.READ_MODE.BYBLOCK
+    start, reach, tail = length, 64, b""
+    while start and not tail:
+        start, reach = max(length - reach, 0), 4 * reach
+        blocks = codec.createInputStream(stream, codec.createDecompressor(), start, length, by_block)
+        while more := bytes(blocks.readNBytes(n_bytes)):
+            tail = (tail + more)[-n_bytes:]
+    return tail
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
     file_system, qualified = hadoop_path(spark, path)
     return file_system.isDirectory(qualified)

@@ -7,20 +7,25 @@ import csv
 import gzip
 import io
 import json
+import lzma
 import math
 import random
 import re
 import uuid
+import zipfile
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from rowprose.functions.csv_fields import NA_WORDS
 from rowprose.operators import csv_records
 from rowprose.queries import builds, builds_sql, deliveries, privacy_sql, streams
 from rowprose.sources import byte_ranges
+from rowprose.sources.compression import UNPACKERS
 from rowprose.sources.deliveries import (
     DELIVERIES_SCHEMA,
     PIECES_SCHEMA,
@@ -29,6 +34,7 @@ from rowprose.sources.deliveries import (
     split_deliveries,
     split_pieces,
 )
+from rowprose.sources.files import read_ends
 from rowprose.sources.tables import HOUSEHOLD, SCHEMAS
 from rowprose.workspace import OUTPUT_SETTING, output_path
 from tests.helpers import arrow_table, assert_same_rows, connect, frame, table_rows, written_lines
@@ -269,6 +275,7 @@ def test_a_range_inside_a_long_line_reads_little_beyond_itself():
         (["\n", "\r", "\r\n"], "100% [a]#?.csv", False),
         (["\n", "\r", "\r\n"], "large.csv.gz", False),
         (["\r", "\r"], "large.csv.bz2", False),
+        (["\n", "\r", "\r\n"], "large.csv.bz2", False),
         (["\n", "\r", "\r\n"], "large.csv", True),
     ],
 )
@@ -345,6 +352,61 @@ def test_compressed_files_and_very_long_fields_are_read(spark, tmp_path):
     assert sorted(rows.select("record_no", "text").collect()) == [(1, field), (1, "one"), (2, "end")]
 
 
+def zipped(*contents):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as packed:
+        packed.mkdir("survey")
+        packed.writestr("__MACOSX/survey/._0.csv", b"\x00\x05")
+        for index, content in enumerate(contents):
+            packed.writestr(f"survey/{index}.csv", content)
+    return archive.getvalue()
+
+
+def compressed(content, suffix):
+    """In two streams where the format allows it, as parallel compressors write them."""
+    packers = {"bz2": bz2.compress, "gz": gzip.compress, "xz": lzma.compress, "zst": pa.Codec("zstd").compress}
+    return zipped(content) if suffix == "zip" else b"".join(map(packers[suffix], (content[:999], content[999:])))
+
+
+@pytest.mark.parametrize(("suffixes", "is_foreign"), [(["zst", "ZIP"], False), (["xz", "GZ"], True)])
+def test_compressed_files_read_like_their_content(spark, tmp_path, suffixes, is_foreign):
+    contents = [awkward_csv(index, ["\n", "\r\n", "\r"]) for index in range(len(suffixes))]
+    for content, suffix in zip(contents, suffixes, strict=True):
+        (tmp_path / f"survey.csv.{suffix}").write_bytes(compressed(content, suffix.lower()))
+    path = behind_hadoop(spark, tmp_path) if is_foreign else str(tmp_path)
+    assert_read_like_python(read_csv_files(spark, path, traced=True, chunk_bytes=500), contents)
+
+
+@pytest.mark.parametrize("suffix", UNPACKERS)
+def test_a_stream_is_unpacked_whole_or_fails(suffix):
+    def unpacked(packed):
+        stream = UNPACKERS[suffix](pa.BufferReader(packed))
+        return b"".join(chunk for _, chunk in byte_ranges.read_lines(stream, 0, math.inf, 500))
+
+    content = awkward_csv(0, ["\n"])
+    assert unpacked(compressed(content, suffix)) == content
+    with pytest.raises((OSError, EOFError, zipfile.BadZipFile)):
+        unpacked(compressed(content, suffix)[:-30])
+
+
+def test_an_archive_of_several_files_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "both.zip").write_bytes(zipped(b"a\n1", b"a\n2"))
+    with pytest.raises(PySparkException, match=r"(?s)exactly one file, not 2.*both\.zip"):
+        read_csv_files(spark, str(tmp_path))
+
+
+def test_both_ends_of_a_bzip2_file_are_found_and_a_cut_one_is_refused(spark, tmp_path):
+    file, noise = tmp_path / "survey.csv.bz2", random.Random(1).randbytes(250_000)
+    for streams in ([b""], [b"a,b\n,"], [b"a,b\n", b""], [b"a," * 10**6], [noise], [noise, b"x,y\n" * 5, b""]):
+        packed, content = b"".join(bz2.compress(stream, 1) for stream in streams), b"".join(streams)
+        file.write_bytes(packed)
+        head, tail = read_ends(spark, str(file), len(packed), 16_384)
+        assert (head, tail[-20:]) == (content[:16_384], content[-20:])
+    file.write_bytes(packed[:150_000])
+    with pytest.raises(ValueError, match="cut short"):
+        read_csv_files(spark, str(file))
+
+
 @pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "no-such-code"])
 def test_unsupported_encodings_are_refused(spark, encoding):
     with pytest.raises(ValueError, match=encoding):
