@@ -1,8 +1,8 @@
 """Strict JSON (RFC 8259) in a column: whether a record is exactly one value, and the messages that it holds.
 
 Spark's variant parser is fast, but refuses valid JSON that repeats a key, is nested 1,000 deep, or has a number of
-over 1,000 digits or a key of over 50,000 characters. So `quick_reading` settles nearly every record, and the few that
-it rejects get a `patient_reading`, which has none of these limits.
+over 1,000 digits or a key of over 50,000 characters. It also confuses keys that hold half a surrogate pair. So
+`quick_reading` settles nearly every record, and the few others get a `patient_reading`, which has none of these limits.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ _STRICT_WITHOUT_LIMITS = {
 }
 _LONG_VALID_KEY = r'(?=(?:[^"\\]|\\.){1000}+)(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(?="\s*+:)'
 _ANY_STRING = rf'(?s)"(?:{_LONG_VALID_KEY}|((?:[^"\\]++|\\.)*+))("?)'
+# An escaped surrogate without its other half, or after a backslash, which might make that half only look like one.
+_LONE_SURROGATE = r"(?i)\\ud(?:[89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..\\ud)[c-f]|(?<=\\\\ud))"
 
 # In valid JSON: a string, with its colon if it is a key; a bracket or comma; or any other scalar.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?+|[\[\]{},]|[^\s"\[\]{},]++'
@@ -43,7 +45,8 @@ def sealed(record: Column) -> Column:
 def quick_reading(record: Column, variant: Column) -> Column:
     """A struct of `is_json` and the parsed `messages`, from the record's `sealed` variant. Null if that is unsure."""
     is_whole = F.try_variant_get(variant, "$[1]", "bigint") == F.xxhash64(record)
-    return F.when(is_whole, _reading(F.lit(True), parsed_messages(variant, "$[0].messages")))
+    has_lone_surrogate = record.contains("\\u") & record.rlike(_LONE_SURROGATE)
+    return F.when(is_whole & ~has_lone_surrogate, _reading(F.lit(True), parsed_messages(variant, "$[0].messages")))
 
 
 def patient_reading(record: Column) -> Column:

@@ -153,6 +153,22 @@ def test_the_last_of_a_repeated_key_counts(spark):
     assert (row.is_json, rules(row), row.label) == (True, [], 3)
 
 
+def test_keys_with_half_a_surrogate_pair_neither_stop_the_job_nor_hide_a_leak(spark):
+    alike = [r'"\ud800": 1, "\uD801": 2', r'"?": 1, "\udc00": 2', r'"\\ud83c?": 1, "\\ud83c\udfe0": 2']
+    line = chat_line(user="Meter 12345678")
+    in_role = [line.replace('"system"', f"{{{keys}}}") for keys in alike]
+    assert [rules(row) for row in examine(spark, in_role)] == [["wrong_role", "leak_long_number"]] * 3
+    many = "".join(rf'"\ud800{number}": 1, ' for number in range(40))
+    [row] = examine(spark, ["{" + many + line[1:]])
+    assert (rules(row), row.label) == (["leak_long_number"], 3)
+
+
+def test_whole_surrogate_pairs_take_the_quick_reading(spark):
+    quick = json_text.quick_reading(F.col("value"), json_text.sealed(F.col("value")))
+    line = json.dumps({"🏠": 1, "messages": [{"content": "🏠🏠 한"}]})
+    assert evaluate(spark, quick, [line]) == [(True, [(True, False, None, "🏠🏠 한")])]
+
+
 def test_violations_come_in_reporting_order(spark):
     expected = {
         " \t": [],
