@@ -4,16 +4,17 @@ Both spell a space and the text, so their tokens lie along the same bytes. The o
 them into *groups*, and a token of A and one of B whose bytes overlap are a *link*.
 
 Neither tokenizer joins a word with the space after it. So a batch of texts is cut before those spaces, and each
-different *word* is encoded and aligned once. Neither library ever sees more than a word of a long text.
+different *word* is encoded and aligned once. Neither library ever sees more than a word of a long text. Their calls are
+most of the work, so a process also remembers the ids of the words that it has met last.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +37,8 @@ _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _MAY_END_WHITE_SPACE = np.isin(np.arange(0x100), [chr(code).encode()[-1] for code in WHITE_SPACE])
 _SPACE_AFTER_WORD = re.compile(b"[^%b] " % re.escape(bytes(np.flatnonzero(_MAY_END_WHITE_SPACE).tolist())))
 _WORDS_AT_ONCE = 8192
+_REMEMBERED_BYTES = 6 * 1024 * 1024
+_IDS = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
@@ -68,13 +71,36 @@ class TokenizerPair:
     def encode(self, words: pa.BinaryArray) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of both tokenizers for words that start with a space. None at all unless both spell the word."""
         a, b = _load(self.a_file, self.b_file)
-        texts, kind = words.cast(pa.string()).to_pylist(), pa.list_(pa.int32())
-        lots = (a.encode_batch_fast(lot, add_special_tokens=False) for lot in batched(texts, _WORDS_AT_ONCE))
-        a_ids = pa.array([encoding.ids for lot in lots for encoding in lot], kind)
-        b_ids = pa.array(b.encode([text[1:] for text in texts], num_threads=1) if texts else [], kind)
+        a_lots, b_lots = [], []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            texts = words[start : start + _WORDS_AT_ONCE].cast(pa.string()).to_numpy(False).tolist()
+            a_lots.append(pa.array([found.ids for found in a.encode_batch_fast(texts, add_special_tokens=False)], _IDS))
+            b_lots.append(pa.array(b.encode([text[1:] for text in texts], num_threads=1), _IDS))
+        a_ids, b_ids = (pa.chunked_array(lots, _IDS).combine_chunks() for lots in (a_lots, b_lots))
         a_spelled, b_spelled = _joined(a_ids, self.a_tokens, b""), _joined(b_ids, self.b_tokens, b"")
         is_spelled = pc.and_(pc.equal(a_spelled, words), pc.equal(b_spelled, words))
-        return pc.if_else(is_spelled, a_ids, pa.scalar([], kind)), pc.if_else(is_spelled, b_ids, pa.scalar([], kind))
+        return pc.if_else(is_spelled, a_ids, pa.scalar([], _IDS)), pc.if_else(is_spelled, b_ids, pa.scalar([], _IDS))
+
+
+class WordMemory:
+    """The ids of the most recently used words, which have at most `n_bytes` together."""
+
+    def __init__(self, n_bytes: int = _REMEMBERED_BYTES) -> None:
+        self._n_bytes = n_bytes
+        self._known = pa.RecordBatch.from_pylist([], pa.schema({"word": pa.binary(), "a_ids": _IDS, "b_ids": _IDS}))
+
+    def recall(self, words: pa.BinaryArray, encode: Callable) -> tuple[pa.ListArray, pa.ListArray]:
+        """What `TokenizerPair.encode` gives for different words. Only the unknown ones are passed to it."""
+        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        known = pa.concat_batches([self._known, pa.record_batch([new, *encode(new)], self._known.schema)])
+        latest_first = np.append(rows, np.flatnonzero(places < 0))
+        fits = pc.binary_length(known["word"]).to_numpy()[latest_first].cumsum() <= self._n_bytes
+        self._known = known.take(latest_first[fits])
+        return known["a_ids"].take(rows), known["b_ids"].take(rows)
 
 
 class AlignedTexts:
@@ -83,7 +109,8 @@ class AlignedTexts:
     def __init__(self, texts: pa.BinaryArray, pair: TokenizerPair) -> None:
         words, owners = _cut_into_words(texts)
         distinct = words.dictionary_encode()
-        self._pair, self._lexicon = pair, _Lexicon(*pair.encode(distinct.dictionary), pair)
+        ids = _memory(pair.a_file, pair.b_file).recall(distinct.dictionary, pair.encode)
+        self._pair, self._lexicon = pair, _Lexicon(*ids, pair)
         entries = distinct.indices.to_numpy()
         is_misspelled = pc.list_value_length(self._lexicon.a_ids).to_numpy()[entries] == 0
         has_tokens = ~np.isin(owners, owners[is_misspelled])
@@ -175,6 +202,11 @@ def _load(a_file: bytes, b_file: bytes) -> tuple[Tokenizer, SentencePieceProcess
     return a, SentencePieceProcessor(model_proto=b_file)
 
 
+@lru_cache(maxsize=2)
+def _memory(_a_file: bytes, _b_file: bytes) -> WordMemory:
+    return WordMemory()
+
+
 def _byte_level_decoded(entry: str) -> bytes:
     return entry.translate(_BYTE_OF_CHARACTER).encode("latin-1", "replace")
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from rowprose.llm import alignment, queries
 from rowprose.llm.merges import Vocabulary
-from rowprose.llm.tokenizer_pair import AlignedTexts, TokenizerPair
+from rowprose.llm.tokenizer_pair import AlignedTexts, TokenizerPair, WordMemory
 from rowprose.workspace import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, prose
@@ -114,3 +114,16 @@ def test_a_tokenizer_that_is_not_byte_level_is_refused():
     folder = Path(os.environ["TOKENIZER_DIR"])
     with pytest.raises(ValueError, match="byte-level"):
         TokenizerPair.read(folder / "word_bpe_49k.json", folder / "piece_bpe_32k.model")
+
+
+def test_recent_words_are_not_encoded_again_and_older_ones_are_forgotten(pair):
+    memory, encoded = WordMemory(n_bytes=9), []
+
+    def encode(words):
+        encoded.append(b"".join(words.to_pylist()).decode())
+        return pair.encode(words)
+
+    for text in ("aa bb", "cc aa", "", "dd cc", "bb aa dd", "far-too-long ▁", "far-too-long"):
+        words = pa.array([f" {word}".encode() for word in text.split()], pa.binary())
+        assert memory.recall(words, encode) == pair.encode(words)
+    assert encoded == [" aa bb", " cc", "", " dd", " bb", " far-too-long ▁", " far-too-long"]
