@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rowprose.llm.segment_scan import INNER_PRODUCT, SQUARED_DISTANCE, Block, Scan
+from rowprose.llm.segment_scan import INNER_PRODUCT, SQUARED_DISTANCE, Block, Scan, tightening_shift
 from rowprose.llm.tasks import flattened
 from rowprose.llm.vectors import best_others, best_pairs, finite_vectors, numbered, pairs_schema
 from rowprose.operators.joins import lookup
@@ -136,8 +136,9 @@ def _scan_tile(query_block: pa.Table, candidate_block: pa.Table, scan: Scan) ->
         return pa.table({})
     asked, held = (dict(np.load(io.BytesIO(block["arrays"][0].as_py()))) for block in (query_block, candidate_block))
     contenders = _first_copies(held["values"], scan.k)
-    queries = Block.of(asked["vec_id"], asked["values"])
-    candidates = Block.of(held["vec_id"][contenders], held["values"][contenders])
+    shift = tightening_shift(held["values"][contenders])
+    queries = Block.of(asked["vec_id"], asked["values"], shift)
+    candidates = Block.of(held["vec_id"][contenders], held["values"][contenders], shift)
     rows, columns, scores = scan.best(queries, asked["floor"], candidates)
     query_ids, ids = queries.ids[rows], candidates.ids[columns]
     is_own = query_ids == ids

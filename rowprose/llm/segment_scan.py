@@ -6,6 +6,9 @@ lower bound on their own, and a tighter one for shorter segments. A pair is test
 shortest, and abandoned as soon as the bound shows that it cannot reach the query's *floor*, the score of its k-th best.
 
 Since 2 x·y = |x|² + |y|² - |x - y|², the same bound limits an inner product from above.
+
+A deviation does not tell a rising segment from a falling one. Moving all vectors by one *shift* changes no distance,
+but can make nearly all short segments fall, and so tightens the bound (Hwang et al., 2018).
 """
 
 from __future__ import annotations
@@ -28,24 +31,40 @@ _CANDIDATES_AT_ONCE = 1024
 _VALUES_AT_ONCE = 2**20
 # A matrix product costs less than picking out single pairs, until only this share of them is left.
 _SPARSE_SHARE = 1 / 32
+# The shift outweighs only this share of the steps within the shortest segments, so that outliers cannot set it.
+_OUTWEIGHED_SHARE = 0.98
 
 
 @dataclass(frozen=True)
 class Block:
-    """Vectors of one length as rows of `values`, with their `ids`, their squared lengths and their statistics."""
+    """Vectors of one length as rows of `values`, with their `ids` and their squared lengths.
+
+    `shifted_squares` and the statistics in `levels` are those after a shift, which blocks that meet must share.
+    """
 
     ids: np.ndarray
     values: np.ndarray
     squares: np.ndarray
+    shifted_squares: np.ndarray
     levels: tuple[np.ndarray, ...]
 
     @classmethod
-    def of(cls, ids: np.ndarray, values: np.ndarray) -> Block:
+    def of(cls, ids: np.ndarray, values: np.ndarray, shift: np.ndarray | float = 0.0) -> Block:
         real = values.astype(np.float64)
-        return cls(ids, values, _row_products(real, real), tuple(segment_statistics(real)))
+        moved = real + shift
+        squares = (_row_products(vectors, vectors) for vectors in (real, moved))
+        return cls(ids, values, *squares, tuple(segment_statistics(moved)))
 
     def __getitem__(self, rows: slice) -> Block:
-        return Block(self.ids[rows], self.values[rows], self.squares[rows], tuple(level[rows] for level in self.levels))
+        columns = (column[rows] for column in (self.ids, self.values, self.squares, self.shifted_squares))
+        return Block(*columns, tuple(level[rows] for level in self.levels))
+
+
+def tightening_shift(values: np.ndarray) -> np.ndarray:
+    """A zigzag after which, in these vectors, the first component of nearly every segment of two is the larger."""
+    steps = np.abs(np.subtract(values[:, :-1:2], values[:, 1::2], dtype=np.float64))
+    height = np.quantile(steps, _OUTWEIGHED_SHARE) if steps.size else 0.0
+    return np.resize([height / 2, -height / 2], values.shape[1])
 
 
 def segment_statistics(vectors: np.ndarray) -> Iterator[np.ndarray]:
@@ -106,11 +125,11 @@ class Scan:
     def _survivors(self, queries: Block, floors: np.ndarray, candidates: Block) -> tuple[np.ndarray, np.ndarray]:
         """The pairs whose lower bound, |x|² + |y|² - 2 s(x)·s(y), leaves room for the floor on every level.
 
-        The test is solved for the product of the statistics s, so that a level takes one multiplication.
+        Here x and y are shifted. The test is solved for the product of the statistics s, so that a level takes one
+        multiplication.
         """
-        weight = (0.5 if self.by_distance else 0.0) - _ROUNDING
-        of_queries = (floors / 2 if self.by_distance else floors) + weight * queries.squares
-        needed = np.add.outer(of_queries, weight * candidates.squares)
+        of_queries = (floors / 2 if self.by_distance else floors) + self._handicaps(queries)
+        needed = np.add.outer(of_queries, self._handicaps(candidates))
         abandoned, levels = np.zeros(needed.shape, bool), zip(queries.levels, candidates.levels, strict=True)
         for left, right in levels:
             abandoned |= left @ right.T < needed
@@ -122,6 +141,11 @@ class Scan:
             rows, columns = rows[stays], columns[stays]
         return rows, columns
 
+    def _handicaps(self, block: Block) -> np.ndarray:
+        """What each vector adds to the product of statistics that a pair needs."""
+        lengths = block.shifted_squares if self.by_distance else block.shifted_squares - block.squares
+        return lengths / 2 - _ROUNDING * (block.shifted_squares + block.squares)
+
     def _exact(
         self, queries: Block, others: Block, rows: np.ndarray, columns: np.ndarray, kind: np.dtype
     ) -> np.ndarray:

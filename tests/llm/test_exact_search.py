@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from rowprose.llm.exact_search import search
-from rowprose.llm.segment_scan import INNER_PRODUCT, SQUARED_DISTANCE, Block, Scan, segment_statistics
+from rowprose.llm.segment_scan import INNER_PRODUCT, SQUARED_DISTANCE, Block, Scan, segment_statistics, tightening_shift
 from rowprose.llm.vectors import quantize
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import with_clashing_columns
@@ -52,6 +52,30 @@ def test_few_pairs_are_computed_exactly_and_no_match_is_lost(measure):
     assert scan.n_scored < 0.02 * 50 * 6000
 
 
+@pytest.mark.parametrize("measure", [INNER_PRODUCT, SQUARED_DISTANCE])
+def test_the_shift_rules_out_pairs_of_independent_components_and_changes_no_result(measure):
+    vectors = np.floor(8 * np.random.default_rng(3).standard_normal((6000, 64))).astype(np.int8)
+    found, shares = [], []
+    for shift in (0.0, tightening_shift(vectors)):
+        scan, block = Scan(20, measure), Block.of(np.arange(6000), vectors, shift)
+        found.append(np.array(scan.best(block[:50], np.full(50, -(2**63)), block)).tolist())
+        shares.append(scan.n_scored / (50 * 6000))
+    assert found[0] == found[1]
+    assert shares[1] < 0.04 and shares[0] > 0.2
+
+
+@pytest.mark.parametrize("measure", [INNER_PRODUCT, SQUARED_DISTANCE])
+def test_shifted_bounds_lose_no_tie_whatever_the_lengths_and_scales(measure):
+    chance = np.random.default_rng(4)
+    for _ in range(300):
+        n_vectors, length, k = chance.integers(1, 80), chance.integers(0, 12), chance.integers(1, 6)
+        vectors = chance.integers(-2, 3, (n_vectors, length)) * chance.choice([1, 1, 1, 10**7], (n_vectors, 1))
+        block = Block.of(np.arange(n_vectors), vectors, tightening_shift(vectors))
+        _, columns, _ = Scan(k, measure).best(block, np.full(n_vectors, -(2**63)), block)
+        scores = 2 * vectors @ vectors.T - (measure == SQUARED_DISTANCE) * (vectors**2).sum(axis=1)
+        assert columns.tolist() == np.argsort(-scores, kind="stable")[:, :k].ravel().tolist()
+
+
 @pytest.mark.parametrize("measure", [INNER_PRODUCT, SQUARED_DISTANCE])
 def test_three_waves_equal_brute_force_with_ties_and_a_third_of_the_rows_alike(spark, no_broadcasts, measure):
     vectors = np.random.default_rng(2).integers(-3, 4, (900, 9))
