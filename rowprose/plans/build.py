@@ -21,7 +21,7 @@ from rowprose.operators.ranking import number_rows
 from rowprose.plans.ingest import SurveyStore
 from rowprose.profiles import Profile
 from rowprose.sources import deliveries, files, jsonl
-from rowprose.workspace import materialize, store
+from rowprose.workspace import PROSE_TABLE_OPTIONS, materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -108,8 +108,8 @@ def build_from_table(
     watched = table.observe(raw, missing.missing_counts(table, columns))
     records = chat_records(watched, profile, keys)
     if keys:
-        records = materialize(records, "records")
-    written = write_corpus(records, corpus_path)
+        records = materialize(records, "records", **PROSE_TABLE_OPTIONS)
+    written = write_corpus(records, corpus_path, table)
     counted = _one_row(table.sparkSession).select(constant_array(raw.get["counts"], "bigint").alias("counts"))
     gaps = missing.counts_by_column(counted, columns)
     figures = {**written, "n_columns_missing": write_missing_report(gaps, columns, report_dir)}
@@ -117,9 +117,14 @@ def build_from_table(
     return BuildResult(records, figures)
 
 
-def write_corpus(records: DataFrame, path: str, **figures: Column) -> dict[str, int]:
-    """Write chat contents as lines whose only field is `messages`. Returns `n_written` and any other `figures`."""
-    return jsonl.write_objects(records, path, [messages_column()], **figures)
+def write_corpus(records: DataFrame, path: str, *inputs: DataFrame, **figures: Column) -> dict[str, int]:
+    """Write chat contents as lines whose only field is `messages`. Returns `n_written` and any other `figures`.
+
+    The parts are compressed unless the input is small; see `rowprose.sources.jsonl.corpus_options`. For stored records,
+    name the `inputs` that they were narrated from.
+    """
+    options = jsonl.corpus_options(records.sparkSession, *(inputs or [records]))
+    return jsonl.write_objects(records, path, [messages_column()], options, **figures)
 
 
 def write_quarantine(parsed: DataFrame, path: str) -> int:
@@ -156,8 +161,8 @@ def _build_from_csv(spark: SparkSession, config: BuildConfig, keep_records: bool
             records = _chat_records_in_order(kept, order, profile)
         else:
             records = chat_records(kept, profile, RECORD_KEY)
-            records = materialize(records, "records") if keep_records else records
-        return records, write_corpus(records, config.corpus_path, n_characters=_total_characters())
+            records = materialize(records, "records", **PROSE_TABLE_OPTIONS) if keep_records else records
+        return records, write_corpus(records, config.corpus_path, parsed, n_characters=_total_characters())
 
     (records, written), line_index, n_quarantined, n_columns_missing = side_by_side(
         spark,
