@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowprose.plans.build import build_from_table
+from rowprose.plans.release import prepare_release
+from rowprose.plans.subset import SubsetSettings
 from rowprose.profiles import Profile
 from rowprose.sources import jsonl
 from tests.helpers import frame, written_lines
@@ -69,3 +71,10 @@ def test_the_session_can_fix_the_compression_at_any_size(spark, spark_settings,
     assert sorted(numbers(written_lines(build(register, "none")))) == list(range(N_ROWS))
     with pytest.raises(ValueError, match="auto, gzip or none"):
         build(small, "zip")
+
+
+def test_a_large_release_is_audited_and_sampled_from_short_compressed_files(register, tmp_path):
+    counts = prepare_release(register, PROFILE, str(tmp_path), SubsetSettings())
+    assert sorted(counts.collect()) == [(0, 0, 0, 0, 0), *((band, N_ROWS // 10, 0, 0, 100) for band in range(1, 11))]
+    assert [gzip.decompress(part.read_bytes()).count(b"\n") for part in parts(tmp_path / "corpus")] == [50_000, 10_000]
+    assert len(set(written_lines(tmp_path / "subset")) & set(unpacked_lines(tmp_path / "corpus"))) == 1000
