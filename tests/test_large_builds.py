@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowprose.plans.build import build_from_table
 from rowprose.plans.release import prepare_release
+from rowprose.plans.resume import ResumableBuild
 from rowprose.plans.subset import SubsetSettings
 from rowprose.profiles import Profile
 from rowprose.sources import jsonl
@@ -78,3 +79,17 @@ def test_a_large_release_is_audited_and_sampled_from_short_compressed_files(regi
     assert sorted(counts.collect()) == [(0, 0, 0, 0, 0), *((band, N_ROWS // 10, 0, 0, 100) for band in range(1, 11))]
     assert [gzip.decompress(part.read_bytes()).count(b"\n") for part in parts(tmp_path / "corpus")] == [50_000, 10_000]
     assert len(set(written_lines(tmp_path / "subset")) & set(unpacked_lines(tmp_path / "corpus"))) == 1000
+
+
+def test_a_large_resumed_build_compresses_every_part_and_replaces_a_cut_off_one(spark, register, tmp_path):
+    corpus = tmp_path / "corpus"
+    build = ResumableBuild(spark, str(corpus), str(tmp_path / "progress"))
+    assert build.run(register, PROFILE, "region", parts_per_step=1, max_steps=1) == 1
+    [finished] = parts(corpus)
+    (corpus / "part=1").mkdir()
+    (corpus / "part=1" / finished.name).write_bytes(finished.read_bytes()[:100])
+
+    assert build.run(register, PROFILE, "region") == 2
+    assert finished in parts(corpus)
+    assert sorted(numbers(unpacked_lines(corpus))) == list(range(N_ROWS))
+    assert dict(build.read().groupBy("part").count().collect()) == dict.fromkeys("012", N_ROWS // 3)
