@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowprose.functions.literals import quoted
+from rowprose.operators.joins import likely_matches
+from rowprose.workspace import store
 
 
 def recency() -> Column:
@@ -27,9 +29,10 @@ def latest_updates(updates: DataFrame, key: str) -> DataFrame:
 def newer_than_stored(updates: DataFrame, stored: DataFrame, key: str, **carried: Column) -> DataFrame:
     """The winning updates that are new or beat the stored row, each with the `carried` values of that row.
 
-    The stored table is first cut down to the updated keys, so only those rows are evaluated and shuffled further.
+    The stored table is first cut down, where it lies, to about the updated keys. Only those rows are evaluated, and
+    only their carried values are shuffled further.
     """
-    touched = stored.join(updates.select(key).distinct(), key, "left_semi")
+    touched = likely_matches(stored, store(updates.select(key).distinct(), "updated-keys"), salt_by=())
     previous = touched.select(key, recency().alias("_stored"), *(value.alias(name) for name, value in carried.items()))
     joined = latest_updates(updates, key).join(previous, key, "left")
     return joined.where(F.col("_stored").isNull() | (recency() > F.col("_stored"))).drop("_stored")

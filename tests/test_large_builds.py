@@ -9,13 +9,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rowprose.operators.joins import BROADCAST_SETTING
+from rowprose.operators.updates import newer_than_stored
 from rowprose.plans.build import build_from_table
+from rowprose.plans.refresh import ChatTable
 from rowprose.plans.release import prepare_release
 from rowprose.plans.resume import ResumableBuild
 from rowprose.plans.subset import SubsetSettings
 from rowprose.profiles import Profile
 from rowprose.sources import jsonl
-from tests.helpers import frame, written_lines
+from tests.helpers import frame, shuffled_rows, written_lines
 
 N_ROWS = 60_000
 PROFILE = Profile.from_settings(
@@ -93,3 +96,22 @@ def test_a_large_resumed_build_compresses_every_part_and_replaces_a_cut_off_one(
     assert finished in parts(corpus)
     assert sorted(numbers(unpacked_lines(corpus))) == list(range(N_ROWS))
     assert dict(build.read().groupBy("part").count().collect()) == dict.fromkeys("012", N_ROWS // 3)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [None, 1])
+def test_a_merge_and_a_read_shuffle_only_the_updated_rows(spark, spark_settings, register, tmp_path, broadcast_bytes):
+    no_help = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    spark_settings({**no_help, BROADCAST_SETTING: broadcast_bytes})
+    table = ChatTable(spark, str(tmp_path), PROFILE, key="id")
+    table.start_from(register)
+    schema = "id bigint, update_id bigint, surveyed_at timestamp, n int, band int"
+    updates = frame(spark, [(1, 10, None, 1, 2), (2, 11, None, 5, 3), (-1, 12, None, 6, 1)], schema)
+    winners = newer_than_stored(updates, table.read(), "id", earlier=F.col("user_content"))
+    assert {row.id: row.earlier for row in winners.collect()} == {1: "1", 2: "2", -1: None}
+    assert shuffled_rows(winners) < 100
+
+    table.merge(updates)
+    merged = table.read().select("id", "status", "user_content")
+    unchanged = [(n, "unchanged", str(n)) for n in range(N_ROWS) if n != 2]
+    assert sorted(merged.collect()) == sorted([(-1, "inserted", "6"), (2, "changed", "5"), *unchanged])
+    assert shuffled_rows(merged) < 100
