@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rowprose.config import BuildConfig
 from rowprose.operators.joins import BROADCAST_SETTING
 from rowprose.operators.updates import newer_than_stored
-from rowprose.plans.build import build_from_table
+from rowprose.plans.build import build_from_table, run_build
 from rowprose.plans.refresh import ChatTable
 from rowprose.plans.release import prepare_release
 from rowprose.plans.resume import ResumableBuild
@@ -115,3 +116,15 @@ def test_a_merge_and_a_read_shuffle_only_the_updated_rows(spark, spark_settings,
     unchanged = [(n, "unchanged", str(n)) for n in range(N_ROWS) if n != 2]
     assert sorted(merged.collect()) == sorted([(-1, "inserted", "6"), (2, "changed", "5"), *unchanged])
     assert shuffled_rows(merged) < 100
+
+
+def test_a_large_ordered_build_keeps_its_order_across_compressed_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jsonl, "_LINES_PER_GZIP_FILE", 2000)
+    order = [n * 7919 % 200_000 for n in range(200_000)]
+    (tmp_path / "export.csv").write_text("n,band\n" + "".join(f"{n},1\n" for n in order))
+    paths = (str(tmp_path / name) for name in ("export.csv", "corpus", "reports"))
+    built = run_build(spark, BuildConfig(*paths, PROFILE, keep_order=True))
+    assert numbers(unpacked_lines(tmp_path / "corpus")) == order
+    assert len(parts(tmp_path / "corpus")) >= 100
+    lines = jsonl.read_lines(spark, str(tmp_path / "corpus")).join(built.records, "line_no")
+    assert lines.where("get_json_object(raw_line, '$.messages[1].content') = user_content").count() == len(order)
