@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowprose.functions.literals import quoted
 from rowprose.operators.narrate import CONTENT_COLUMNS, chat_records, messages_column
 from rowprose.profiles.stored import StoredProfile
+from rowprose.session import setting
 from rowprose.sources import jsonl
 
 _SCHEMA = ", ".join(["profile_name string", "row_id bigint", *(f"{name} string" for name in CONTENT_COLUMNS)])
@@ -31,7 +32,7 @@ def build_catalogue(
     """Write each profile's corpus to its folder `profile_name=...` below `path`, replacing earlier output.
 
     Returns `profile_name`, `row_id` and the three contents of every record. `row_id` is the source's key before the
-    policy, and is not written. Every profile is checked before anything is written, and nothing is shuffled.
+    policy, and is not written. Every profile is checked before anything is written, and nothing is shuffled or sorted.
     """
     if unknown := sorted({profile.head.source_table for profile in profiles} - sources.keys()):
         raise ValueError(f"profiles narrate tables that are not offered: {unknown}")
@@ -39,7 +40,10 @@ def build_catalogue(
     for profile in profiles:
         records = records.unionByName(_records(profile, sources[profile.head.source_table]))
     lines = records.withColumn("record", F.to_json(F.struct(messages_column())))
-    jsonl.write_records(lines, path, folders_by=["profile_name"])
+    options = jsonl.corpus_options(spark, *(sources[profile.head.source_table].table for profile in profiles))
+    # Unless it may open more files than there are folders, a task sorts all its lines by folder before it writes any.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", len(profiles) + 1):
+        jsonl.write_records(lines, path, folders_by=["profile_name"], **options)
     return records
 
 

@@ -13,12 +13,15 @@ from rowprose.config import BuildConfig
 from rowprose.operators.joins import BROADCAST_SETTING
 from rowprose.operators.updates import newer_than_stored
 from rowprose.plans.build import build_from_table, run_build
+from rowprose.plans.catalogue import Source, build_catalogue
 from rowprose.plans.refresh import ChatTable
 from rowprose.plans.release import prepare_release
 from rowprose.plans.resume import ResumableBuild
 from rowprose.plans.subset import SubsetSettings
 from rowprose.profiles import Profile
+from rowprose.profiles.stored import StoredProfile
 from rowprose.sources import jsonl
+from rowprose.sources.tables import SCHEMAS
 from tests.helpers import frame, shuffled_rows, written_lines
 
 N_ROWS = 60_000
@@ -128,3 +131,20 @@ def test_a_large_ordered_build_keeps_its_order_across_compressed_files(spark, tm
     assert len(parts(tmp_path / "corpus")) >= 100
     lines = jsonl.read_lines(spark, str(tmp_path / "corpus")).join(built.records, "line_no")
     assert lines.where("get_json_object(raw_line, '$.messages[1].content') = user_content").count() == len(order)
+
+
+def test_the_corpora_of_stored_profiles_are_written_while_their_rows_are_still_coming(spark, register, tmp_path):
+    corpora, last = tmp_path / "corpora", N_ROWS - 1
+
+    @F.udf("string")
+    def progress(n):
+        # The other rows are long, so that no buffer between Python and the writer can hold them all.
+        return "x" * 500 if n < last else f"writing: {any(corpora.rglob('part-*'))}"
+
+    heads = frame(spark, [(name, "rows", "Assess.", "{n}", "{state}", "?") for name in "ab"], SCHEMAS["chat_profiles"])
+    profiles = [StoredProfile(head, [], [], []) for head in heads.collect()]
+    rows = register.select("id", "n", progress("n").alias("state"))
+    build_catalogue(spark, profiles, {"rows": Source(rows, "id")}, str(corpora))
+    written = spark.read.json(str(corpora)).selectExpr("profile_name", "messages[2].content AS state")
+    assert sorted(written.where("state LIKE 'writing%'").collect()) == [("a", "writing: True"), ("b", "writing: True")]
+    assert numbers(unpacked_lines(corpora)) == [*range(N_ROWS)] * 2
