@@ -10,7 +10,7 @@ from rowprose.profiles import Profile
 from rowprose.sources.byte_chunks import CHUNK_BYTES
 from rowprose.sources.deliveries import WHOLE_FILE_BYTES, read_deliveries
 from rowprose.streaming.job import StreamingJob
-from rowprose.workspace import materialize
+from rowprose.workspace import PROSE_TABLE_OPTIONS, materialize
 
 _RECORDS = "file_id bigint, record_no bigint, system_content string, user_content string, assistant_content string"
 
@@ -54,5 +54,5 @@ class CorpusBuild(StreamingJob):
 
     def _append_records(self, parsed: DataFrame, batch_id: int) -> None:
         records = self.batch_folder("records", batch_id)
-        csv_chat_records(parsed, self.profile).write.parquet(records, mode="overwrite")
-        write_corpus(self.spark.read.schema(_RECORDS).parquet(records), self.batch_folder("corpus", batch_id))
+        csv_chat_records(parsed, self.profile).write.options(**PROSE_TABLE_OPTIONS).parquet(records, mode="overwrite")
+        write_corpus(self.spark.read.schema(_RECORDS).parquet(records), self.batch_folder("corpus", batch_id), parsed)

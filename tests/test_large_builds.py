@@ -22,6 +22,7 @@ from rowprose.profiles import Profile
 from rowprose.profiles.stored import StoredProfile
 from rowprose.sources import jsonl
 from rowprose.sources.tables import SCHEMAS
+from rowprose.streaming.deliveries import CorpusBuild
 from tests.helpers import frame, shuffled_rows, written_lines
 
 N_ROWS = 60_000
@@ -148,3 +149,14 @@ def test_the_corpora_of_stored_profiles_are_written_while_their_rows_are_still_c
     written = spark.read.json(str(corpora)).selectExpr("profile_name", "messages[2].content AS state")
     assert sorted(written.where("state LIKE 'writing%'").collect()) == [("a", "writing: True"), ("b", "writing: True")]
     assert numbers(unpacked_lines(corpora)) == [*range(N_ROWS)] * 2
+
+
+def test_a_large_batch_of_a_stream_compresses_its_corpus_and_records(spark, tmp_path):
+    expected = [n * n % 2_147_483_647 for n in range(200_000)]
+    content = b"n,band\n" + b"".join(b"%d,1\n" % n for n in expected)
+    job = CorpusBuild(spark, str(tmp_path), PROFILE)
+    for _ in range(2):
+        job.store(frame(spark, [(1, "a.csv", None, content)], SCHEMAS["survey_files"]), batch_id=0)
+    assert sorted(numbers(unpacked_lines(tmp_path / "corpus"))) == sorted(expected)
+    assert {tuple(part.suffixes) for part in parts(tmp_path / "records")} == {(".zstd", ".parquet")}
+    assert job.result().count() == len(expected)
