@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 MISSING_REPORT, QUARANTINE, RUN_METRICS, LINE_INDEX = "missing_report", "quarantine", "run_metrics", "line_index"
 
 _REPORT_KINDS = {MISSING_REPORT: "txt", QUARANTINE: "json", RUN_METRICS: "json", LINE_INDEX: "parquet"}
+_RECORDS_PER_SPAN = 1024
 
 
 @dataclass(frozen=True)
@@ -172,8 +173,7 @@ def _build_from_csv(spark: SparkSession, config: BuildConfig, keep_records: bool
         lambda: write_missing_report(csv_records.missing_fields(parsed), profile.columns, report_dir),
     )
     if line_index is not None:
-        numbered = kept.join(line_index.select(*RECORD_KEY, "line_no"), list(RECORD_KEY))
-        records = chat_records(numbered, profile, (*RECORD_KEY, "line_no"))
+        records = chat_records(_with_line_no(kept, line_index), profile, (*RECORD_KEY, "line_no"))
     figures = {**read.get, "n_quarantined": n_quarantined, **written, "n_columns_missing": n_columns_missing}
     return BuildResult(records, _account(spark, figures, config.corpus_path, report_dir, started), line_index)
 
@@ -186,6 +186,21 @@ def _write_line_index(kept: DataFrame, order: Sequence[str], path: str) -> DataF
     return index
 
 
+def _with_line_no(kept: DataFrame, line_index: DataFrame) -> DataFrame:
+    """Add each record's `line_no`. A join with the whole index would shuffle and sort the wide rows once more.
+
+    Within a file, `line_no - record_no` changes only after a record that is set aside. So only those steps are looked
+    up, as one short list per span of records.
+    """
+    span = F.expr(f"record_no DIV {_RECORDS_PER_SPAN:d}")
+    stretches = line_index.groupBy("file_id", span.alias("_span"), F.expr("line_no - record_no AS shift"))
+    starts = stretches.agg(F.min("record_no").alias("start"))
+    steps = starts.groupBy("file_id", "_span").agg(F.collect_list(F.struct("start", "shift")).alias("_steps"))
+    stepped = lookup(kept.withColumn("_span", span), store(steps, "line-steps"), ["file_id", "_span"], salt_by=())
+    latest = F.array_max(F.filter("_steps", lambda step: step["start"] <= F.col("record_no")))
+    return stepped.withColumn("line_no", F.col("record_no") + latest["shift"]).drop("_span", "_steps")
+
+
 def _chat_records_in_order(kept: DataFrame, order: Sequence[str], profile: Profile) -> DataFrame:
     """Rows are sorted while they are still short, unless the join with a long codebook would shuffle them again."""
     if isinstance(profile.codebook, DataFrame):

@@ -8,17 +8,17 @@ from __future__ import annotations
 import codecs
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowprose.operators.joins import lookup
-from rowprose.operators.layout import shuffle_width
-from rowprose.operators.ranking import rank_by_id
+from rowprose.operators.layout import in_order, shuffle_width
 from rowprose.sources import files
 from rowprose.workspace import materialize, store
 
@@ -59,14 +59,25 @@ def of_files(spark: SparkSession, lengths: Mapping[str, int], chunk_bytes: int =
 
 
 def of_pieces(pieces: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of the one file that a table's `piece_bytes` make when they are joined in the order of `piece_id`."""
-    sizes = materialize(pieces.select("piece_id", F.length("piece_bytes").alias("n_bytes")), "piece-sizes")
-    per_run = max(int(chunk_bytes / (sizes.agg(F.avg("n_bytes")).first()[0] or 1)), 1)
-    ranks = store(rank_by_id(sizes.select("piece_id"), [], "piece_id", "rank"), "piece-ranks")
-    ranked = lookup(pieces, ranks, ["piece_id"], salt_by=()).withColumn("chunk", F.expr(f"rank DIV {per_run:d}"))
-    runs = ranked.repartition(shuffle_width(pieces), "chunk").groupBy("chunk")
-    joined = runs.agg(F.lit(0).cast("bigint").alias("file_id"), _joined("rank", "piece_bytes").alias("content"))
-    return _cut_at_line_ends(joined).select("file_id", "chunk", "starts_file", "content")
+    """The chunks of the one file that a table's `piece_bytes` make when they are joined in the order of `piece_id`.
+
+    Each task joins the neighbours in one sorted range of ids, so the bytes are shuffled once for any number of pieces.
+    """
+
+    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, run = None, bytearray()
+        for piece in (row for batch in batches for row in batch.to_pylist()):
+            if len(run) >= chunk_bytes:
+                yield pa.record_batch({"chunk": [place], "content": [bytes(run)]})
+                run.clear()
+            place = piece["place"]
+            run += piece["piece_bytes"] or b""
+        if place is not None:
+            yield pa.record_batch({"chunk": [place], "content": [bytes(run)]})
+
+    placed = in_order(pieces, ["piece_id"]).selectExpr("monotonically_increasing_id() AS place", "piece_bytes")
+    runs = placed.mapInArrow(join_neighbours, "chunk bigint, content binary").selectExpr("0L AS file_id", "*")
+    return _cut_at_line_ends(runs).select("file_id", "chunk", "starts_file", "content")
 
 
 def of_cells(table: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -130,7 +141,7 @@ def _cut_at_line_ends(runs: DataFrame) -> DataFrame:
     A CR counts only if the next byte is in sight and is no LF. Only one short row per run is ever ordered per file.
     """
     first_end = F.regexp_instr(F.decode("content", "ISO-8859-1"), F.lit(r"\n|\r[^\n]"))
-    stored = materialize(runs.withColumn("n_moved", F.nullif(first_end, F.lit(0))), "byte-runs")
+    stored = materialize(runs.withColumn("n_moved", F.nullif(first_end, F.lit(0))), "byte-runs", compression="zstd")
     whole_file = Window.partitionBy("file_id")
     before = whole_file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     keeps_bytes = F.when(F.col("starts_file") | F.isnotnull("n_moved"), F.col("chunk"))

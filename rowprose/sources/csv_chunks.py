@@ -18,12 +18,9 @@ from rowprose.workspace import materialize, store
 
 def blocks_of_chunks(chunks: DataFrame, encoding: str, traced: bool = False) -> DataFrame:
     """The blocks of `rowprose.sources.deliveries` from the chunks of `rowprose.sources.byte_chunks`."""
-    text = F.col("text")
     decoded = with_costly_columns(chunks, text=csv_text.decode(F.col("content"), encoding, F.col("starts_file")))
-    per_record = csv_text.per_record_arrays(text, traced)
-    split = _mend_cuts(decoded.drop("content")).withColumns({"n_lines": csv_text.count_lines(text), **per_record})
-    outlined = split.drop("text").withColumns({"n_records": F.size("records"), "first_record": F.get("records", 0)})
-    return _as_blocks(materialize(outlined, "csv-records"), traced)
+    mended = _mend_cuts(decoded.drop("content"))
+    return _as_blocks(mended, _outline(mended), traced)
 
 
 def _mend_cuts(chunks: DataFrame) -> DataFrame:
@@ -62,21 +59,31 @@ def _cuts_inside_records(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _as_blocks(chunks: DataFrame, traced: bool) -> DataFrame:
+def _outline(chunks: DataFrame) -> DataFrame:
+    """Each chunk's `n_lines`, `n_records` and `first_record`. Storing all records would be a copy of the whole file."""
+    text = F.col("text")
+    split = chunks.withColumns({"n_lines": csv_text.count_lines(text), "records": csv_text.split_records(text)})
+    figures = ("n_lines", "size(records) AS n_records", "get(records, 0) AS first_record")
+    return materialize(split.selectExpr("file_id", "chunk", *figures), "csv-outline")
+
+
+def _as_blocks(chunks: DataFrame, outline: DataFrame, traced: bool) -> DataFrame:
     """Give each chunk of whole records its file's header and its place in the file, and take the header out."""
     in_order = Window.partitionBy("file_id").orderBy("chunk")
     first_record = F.min_by("first_record", F.when(F.col("n_records") > 0, F.col("chunk")))
-    headers = store(chunks.groupBy("file_id").agg(first_record.alias("header_record")), "csv-headers")
-    places = chunks.select(
+    headers = store(outline.groupBy("file_id").agg(first_record.alias("header_record")), "csv-headers")
+    places = outline.select(
         "file_id",
         "chunk",
+        "n_lines",
+        "n_records",
         (F.sum("n_records").over(in_order) - F.col("n_records")).alias("earlier"),
         (F.sum("n_lines").over(in_order) - F.col("n_lines")).alias("lines_before"),
     )
     holds_header = (F.col("earlier") == 0).cast("int")
-    per_record = {"records": F.col("records")}
+    per_record = csv_text.per_record_arrays(F.col("text"), traced)
     if traced:
-        per_record["source_lines"] = F.transform("source_lines", lambda line: line + F.col("lines_before"))
+        per_record["source_lines"] = F.transform(per_record["source_lines"], lambda line: line + F.col("lines_before"))
     return lookup(with_notes(chunks, places), headers, ["file_id"], ["chunk"]).select(
         "file_id",
         csv_text.header_names(F.col("header_record")).alias("header"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -20,12 +22,14 @@ from rowprose.plans.resume import ResumableBuild
 from rowprose.plans.subset import SubsetSettings
 from rowprose.profiles import Profile
 from rowprose.profiles.stored import StoredProfile
-from rowprose.sources import jsonl
+from rowprose.sources import byte_chunks, jsonl
+from rowprose.sources.deliveries import PIECES_SCHEMA, split_pieces
 from rowprose.sources.tables import SCHEMAS
 from rowprose.streaming.deliveries import CorpusBuild
-from tests.helpers import frame, shuffled_rows, written_lines
+from tests.helpers import frame, scratch_tables, shuffled_rows, written_lines
 
 N_ROWS = 60_000
+FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 PROFILE = Profile.from_settings(
     {
         "system_prompt": "Assess the family in Étox, and say why. " * 3,
@@ -57,6 +61,16 @@ def numbers(lines):
     return [int(json.loads(line)["messages"][1]["content"]) for line in lines]
 
 
+def coded_export(spark):
+    """The records of a 600 KB file of random codes, and the file as 6,001 pieces in no order, with uneven ids."""
+    draw = random.Random(0)
+    records = [",".join(draw.choices("1234", k=30)) for _ in range(10_000)]
+    content = "\n".join(["n,band", *records]).encode()
+    pieces = [(start**3 - 10**9, content[start : start + 100]) for start in range(0, len(content), 100)]
+    draw.shuffle(pieces)
+    return records, frame(spark, pieces, PIECES_SCHEMA)
+
+
 def test_a_large_build_compresses_its_corpus_and_records_and_can_be_repeated(register, tmp_path):
     for _ in range(2):
         built = build_from_table(register, PROFILE, str(tmp_path / "corpus"), str(tmp_path / "reports"), ["id"])
@@ -134,6 +148,43 @@ def test_a_large_ordered_build_keeps_its_order_across_compressed_files(spark, tm
     assert lines.where("get_json_object(raw_line, '$.messages[1].content') = user_content").count() == len(order)
 
 
+def test_pieces_too_many_to_broadcast_are_shuffled_once_into_short_runs(spark, spark_settings, monkeypatch):
+    spark_settings({**FIXED_PLANS, BROADCAST_SETTING: 1})
+    monkeypatch.setattr(byte_chunks, "_cut_at_line_ends", lambda runs: runs.withColumn("starts_file", F.lit(False)))
+    records, pieces = coded_export(spark)
+    runs = byte_chunks.of_pieces(pieces, chunk_bytes=10_000)
+    contents = [run.content for run in sorted(runs.collect())]
+    assert b"".join(contents).decode().split("\n") == ["n,band", *records]
+    assert max(map(len, contents)) == 10_000
+    assert shuffled_rows(runs) == pieces.count()
+
+
+def test_a_file_in_pieces_takes_under_a_third_of_its_size_in_scratch_space(spark):
+    records, pieces = coded_export(spark)
+    before = scratch_tables(spark)
+    blocks = split_pieces(pieces, traced=True).select("records_before", "records", "source_lines").collect()
+    read = [pair for block in sorted(blocks) for pair in zip(block.source_lines, block.records, strict=True)]
+    assert read == list(enumerate(records, 2))
+    stored = sum(part.stat().st_size for table in scratch_tables(spark) - before for part in parts(table))
+    assert stored < sum(map(len, records)) / 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [None, 1])
+def test_ordered_records_find_their_lines_around_bad_ones(spark, spark_settings, tmp_path, broadcast_bytes):
+    spark_settings({**FIXED_PLANS, BROADCAST_SETTING: broadcast_bytes})
+    bad = {1, 2, 500, 1023, 1024, *range(2000, 3200), 5000, 5001, *range(6000, 7000, 2), 10_000}
+    (tmp_path / "in").mkdir()
+    for name, first in (("a", 1), ("b", 5001)):
+        lines = ("many" if n in bad else str(n) for n in range(first, first + 5000))
+        (tmp_path / "in" / f"{name}.csv").write_text("\n".join(["n", *lines]))
+    paths = (str(tmp_path / name) for name in ("in", "corpus", "reports"))
+    built = run_build(spark, BuildConfig(*paths, replace(PROFILE, strict=("n",)), keep_order=True))
+    records, kept = built.records.selectExpr("line_no", "int(user_content)"), sorted(set(range(1, 10_001)) - bad)
+    assert numbers(written_lines(tmp_path / "corpus")) == kept
+    assert sorted(records.collect()) == list(enumerate(kept, 1))
+    assert (shuffled_rows(records) == 0) == (broadcast_bytes is None)
+
+
 def test_the_corpora_of_stored_profiles_are_written_while_their_rows_are_still_coming(spark, register, tmp_path):
     corpora, last = tmp_path / "corpora", N_ROWS - 1
 
